@@ -1,0 +1,64 @@
+"""Questions about paths, answered by whichever Hadoop file system holds them."""
+
+import posixpath
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# Spark adds this file to an output folder once every task's output is in place.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the path in qualified form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that a glob pattern matches."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def escape(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When a job finished writing the folder, in epoch milliseconds; None if none has."""
+    markers = _statuses(spark, posixpath.join(escape(folder), SUCCESS_MARKER))
+    return markers[0].getModificationTime() if markers else None
+
+
+def changed_at(spark: SparkSession, pattern: str) -> int:
+    """When the matching paths or the files in them last changed; 0 if there are none."""
+    statuses = _statuses(spark, pattern) + _statuses(spark, posixpath.join(pattern, "*"))
+    return max((status.getModificationTime() for status in statuses), default=0)
+
+
+def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the folder is, holds or lies inside a path that the pattern names."""
+    mine = _as_folder(resolve(spark, folder)[1].toString())
+    named = [resolve(spark, pattern)[1].toString(), *matches(spark, pattern)]
+    return any(
+        other.startswith(mine) or mine.startswith(other) for other in map(_as_folder, named)
+    )
+
+
+def _statuses(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    system, location = resolve(spark, pattern)
+    return list(system.globStatus(location) or [])
+
+
+def _as_folder(path: str) -> str:
+    return path.rstrip("/") + "/"

@@ -1,0 +1,82 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor, cuts the lineage of iterative jobs, and gives
+the planner a true size to choose joins by. Each application works in a new folder of its own,
+which is removed when the application exits.
+"""
+
+import functools
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from reeltally.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path, not yet created, that every executor can reach."""
+    parent = _scope_folder.get() or _application_folder(spark, checkpoint_root(spark))
+    return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, and return them as a scan of the written table."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` that also evaluates aggregates of the rows during the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder, and remove that folder afterwards.
+
+    A stream wraps each batch in a scope, so that scratch space does not grow with its age.
+    """
+    folder = scratch_path(spark, "scope")
+    system, location = filesystem.resolve(spark, folder)
+    system.mkdirs(location)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system.delete(location, True)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
+    return context.getCheckpointDir()
+
+
+@functools.cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    folder = posixpath.join(root, f"reeltally-{uuid.uuid4().hex}")
+    system, location = filesystem.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
