@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.catalog import movie_genres, with_title
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.picks import eligible_ratings, picks_of_all_users, top_sets, user_scores
+from reeltally.operators.picks import best_ratings, picks_of_all_users, top_sets, user_scores
 
 # Means are compared at this precision, so that the order of summation cannot decide a tie.
 _MEAN_DECIMALS = 12
@@ -25,12 +25,8 @@ def tied_top_picks(ratings: DataFrame) -> DataFrame:
 
 def top_movies_per_user(ratings: DataFrame, movies: DataFrame, size: int = 5) -> DataFrame:
     """Each user's highest-rated distinct movies, with titles."""
-    best = (
-        eligible_ratings(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("rating").alias("rating"))
-    )
-    leaders = top_per_group(best, ["user_id"], [F.desc("rating"), "movie_id"], size)
+    order = [F.desc("rating"), "movie_id"]
+    leaders = top_per_group(best_ratings(ratings), ["user_id"], order, size)
     return with_title(leaders, movies).select("user_id", "position", "movie_id", "rating", "title")
 
 

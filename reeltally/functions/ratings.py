@@ -41,6 +41,11 @@ def is_high() -> Column:
     return has_ids() & (F.col("rating") >= HIGH_RATING) & ~F.isnan("rating")
 
 
+def clip_to_scale(rating: Column) -> Column:
+    """The nearest rating on the star scale."""
+    return F.least(F.greatest(rating, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+
+
 def preference(item: str = "movie_id", rating: str = "rating") -> Column:
     """A value that is least for the best rating: highest rating first, then smallest id.
 

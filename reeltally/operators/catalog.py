@@ -10,6 +10,8 @@ from reeltally.operators.joins import lookup
 PICK_TAG = "U"
 CATALOG_TAG = "M"
 
+MAX_GENRES = 10_000
+
 
 def one_name_per_movie(catalog: DataFrame, name: str = "movie_name") -> DataFrame:
     """Each named movie's bytewise greatest name, a choice that does not depend on row order."""
@@ -61,6 +63,14 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_sizes(genres: DataFrame) -> dict[str, int]:
+    """The number of movies in each genre, by genre name, for models with one slot per genre."""
+    rows = genres.groupBy("genre").count().take(MAX_GENRES + 1)
+    if len(rows) > MAX_GENRES:
+        raise ValueError(f"the catalog has over {MAX_GENRES} genres; is that the right column?")
+    return dict(sorted(rows))
+
+
 def tagged_union(picks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Picks and catalog entries under one key, with the user or the name as ``payload``."""
 

@@ -39,14 +39,16 @@ def top_rows(rows: DataFrame, order: Order, size: int) -> DataFrame:
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
-    """The first ``size`` rows of each group, with their ``position`` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, size: int, name: str = "position"
+) -> DataFrame:
+    """The first ``size`` rows of each group, with their position from 1 in column ``name``.
 
     For sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark applies the
     limit before the shuffle as well, so a hot group arrives as ``size`` rows per map task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= size)
+    return rows.withColumn(name, position).where(F.col(name) <= size)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

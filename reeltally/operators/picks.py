@@ -75,6 +75,15 @@ def top_sets(ratings: DataFrame) -> DataFrame:
     return at_top.groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))
 
 
+def best_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's highest eligible ``rating`` of each movie."""
+    return (
+        eligible_ratings(ratings)
+        .groupBy("user_id", "movie_id")
+        .agg(F.max("rating").alias("rating"))
+    )
+
+
 def rated_movies(ratings: DataFrame) -> DataFrame:
     """The distinct users and movies that share an eligible row."""
     return eligible_ratings(ratings).select("user_id", "movie_id").distinct()

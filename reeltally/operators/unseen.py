@@ -26,9 +26,7 @@ def first_unseen(seen: DataFrame, lists: DataFrame, order: Order, size: int) ->
     seen nothing. A user gets fewer movies only if their list runs out.
     """
     head_size = size + HEAD_MARGIN
-    head = materialize(
-        top_per_group(lists, ["list_id"], order, head_size).withColumnRenamed("position", "rank")
-    )
+    head = materialize(top_per_group(lists, ["list_id"], order, head_size, name="rank"))
     taken = F.collect_set("rank")
     reach = F.sequence(F.lit(1), F.least(F.size(taken) + size, F.lit(head_size)))
     exhausted = F.size("gaps") < size

@@ -172,7 +172,7 @@ INGEST_CATALOG_CLEAN_SQL = rf"""
 WITH {sql.CATALOG_ROWS}, records AS (
     SELECT regexp_extract({sql.trimmed("line")}, '^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}$',
                           ['id', 'title', 'genres']) AS record,
-           [record.id, record.title, record.genres] AS quoted,
+           [record['id'], record['title'], record['genres']] AS quoted,
            [if(x LIKE '"%', replace(x[2:-2], '""', '"'), x) FOR x IN quoted] AS unquoted,
            [{sql.trimmed("x")} FOR x IN unquoted] AS f
     FROM catalog_body

@@ -10,9 +10,12 @@ from reeltally.plans import (
     estimates,
     file_jobs,
     history,
+    incremental,
     likes,
+    models,
     movies,
     steps,
+    streams,
     suggestions,
     users,
 )
@@ -29,6 +32,9 @@ MODULES = (
     affinity,
     suggestions,
     estimates,
+    incremental,
+    streams,
+    models,
 )
 
 

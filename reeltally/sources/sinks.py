@@ -39,6 +39,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape(path))
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``write_table`` finished writing."""
+    if filesystem.finished_at(spark, path) is None:
+        raise FileNotFoundError(f"there is no finished table at {path}")
+    return spark.read.parquet(filesystem.escape(path))
+
+
 def check_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
     """Refuse output folders that overlap an input or each other, before anything is replaced."""
     for index, output in enumerate(outputs):
