@@ -79,7 +79,8 @@ def heavy_titles(named_picks: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("likes"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, where there is no sketch to finish.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("likes").alias("likes"),
     )

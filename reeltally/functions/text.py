@@ -17,14 +17,19 @@ _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def trim(text: Column | str) -> Column:
-    """Strip spaces, tabs and other control characters from both ends."""
-    return F.btrim(text, F.lit(PADDING))
+def trim(text: Column) -> Column:
+    """Strip spaces, tabs and other control characters from both ends.
+
+    Most text has none, and looking at its two ends is several times faster than stripping.
+    """
+    padded = (text < "!") | (_last_byte(text) < F.lit(b"!"))
+    return F.when(padded, F.btrim(text, F.lit(PADDING))).otherwise(text)
 
 
-def split_fields(line: Column | str, separator: str) -> Column:
+def split_fields(line: Column, separator: str) -> Column:
     """Split at a comma or tab. Empty fields at the end of the line do not count."""
-    return F.split(F.rtrim(line, F.lit(separator)), separator)
+    closed = F.regexp_replace(line, rf"(?<!{separator}){separator}++\z", "")
+    return F.split(F.when(line.endswith(separator), closed).otherwise(line), separator)
 
 
 def field(fields: Column | str, index: int) -> Column:
@@ -33,10 +38,10 @@ def field(fields: Column | str, index: int) -> Column:
 
 
 def csv_field(line: Column, index: int, width: int) -> Column:
-    """One unquoted, trimmed field of a CSV line; empty unless ``is_csv`` holds."""
+    """One unquoted field of a CSV line; empty unless ``is_csv`` holds."""
     raw = F.regexp_extract(line, _csv_line(width), index + 1)
     unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return trim(F.when(raw.startswith('"'), unquoted).otherwise(raw))
+    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
 def is_csv(line: Column, width: int) -> Column:
@@ -47,10 +52,12 @@ def is_csv(line: Column, width: int) -> Column:
 def to_double(text: Column) -> Column:
     """The number that the text spells, else null.
 
-    ``4.5f``, ``1e2``, ``0x1p2``, ``NaN`` and ``Infinity`` are numbers. ``inf`` and ``nan``,
-    which a plain cast would accept, are not.
+    ``4.5f``, ``1e2``, ``0x1p2``, ``NaN`` and ``Infinity`` are numbers. ``inf`` and ``nan`` are not.
+    Such words are all that a plain cast accepts beyond that, so text that ends in a digit can skip
+    the pattern.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    ends_in_digit = _last_byte(text).between(F.lit(b"0"), F.lit(b"9"))
+    return F.when(ends_in_digit | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
@@ -63,5 +70,9 @@ def to_instant(text: Column) -> Column:
     return F.timestamp_seconds(F.when(text.rlike(_EPOCH_SECONDS), text.try_cast("bigint")))
 
 
+def _last_byte(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1)
+
+
 def _csv_line(width: int) -> str:
     return r"\A" + ",".join([_CSV_FIELD] * width) + r"\z"

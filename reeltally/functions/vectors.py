@@ -34,7 +34,8 @@ def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
     return F.expr(f"array({listed})").cast("array<array<double>>")
 
 
-def weighted_sum(vector: str, weight: str, size: int) -> Column:
-    """Aggregate: the sum of a column of vectors, each times a column of weights."""
-    sums = ", ".join(f"sum(`{weight}` * `{vector}`[{index}])" for index in range(size))
+def sum_vectors(vector: str, size: int, weight: str | None = None) -> Column:
+    """Aggregate: the sum of a column of vectors, optionally each times a column of weights."""
+    factor = f"`{weight}` * " if weight else ""
+    sums = ", ".join(f"sum({factor}`{vector}`[{index}])" for index in range(size))
     return F.expr(f"array({sums})")

@@ -29,7 +29,12 @@ class _Stage:
 
 
 def run_chain(
-    spark: SparkSession, ratings_path: str, catalog_path: str, output_path: str
+    spark: SparkSession,
+    ratings_path: str,
+    catalog_path: str,
+    output_path: str,
+    *,
+    titles_per_line: int | None = None,
 ) -> JobResult:
     """Write picks, named picks, title counts and buckets, resuming after the last finished one.
 
@@ -39,12 +44,13 @@ def run_chain(
     folders = [posixpath.join(output_path, name) for name in STAGE_FOLDERS]
     check_outputs(spark, [ratings_path, catalog_path], folders)
     picks, named_picks, title_counts, buckets = folders
+    # The chain's own counts are trusted beyond 32 bits, or its greatest hit could vanish.
+    group_own_counts = partial(group_titles, count_type="bigint", titles_per_line=titles_per_line)
     stages = [
         _Stage(pick_permissively, [ratings_path], picks),
         _Stage(name_picks, [escape(picks), catalog_path], named_picks),
         _Stage(count_title_likes, [escape(named_picks)], title_counts),
-        # The chain's own counts are trusted beyond 32 bits, or its greatest hit could vanish.
-        _Stage(partial(group_titles, count_type="bigint"), [escape(title_counts)], buckets),
+        _Stage(group_own_counts, [escape(title_counts)], buckets),
     ]
     counters: Counters = {}
     for stage in _stages_to_run(spark, stages):

@@ -13,20 +13,17 @@ from reeltally.operators.picks import rated_movies
 from reeltally.sources.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import write_table
 
-KMEANS_SEED = 1
-KMEANS_STEPS = 20
-KMEANS_TOLERANCE = 0.005
+KMEANS_OPTIONS = {"seed": 1, "maxIter": 20, "tol": 0.005}
 
 
 def with_cluster(rows: DataFrame, name: str, clusters: int) -> DataFrame:
     """Add the number, from 0, of each row's k-means cluster by its ``vector``."""
     points, counted = materialize_measuring(rows, points=F.count("*"))
     if not counted["points"]:
-        return points.withColumn(name, F.lit(0))
+        return points.limit(0).withColumn(name, F.lit(0))
     featured = points.withColumn("features", array_to_vector("vector"))
-    kmeans = KMeans(
-        k=clusters, predictionCol=name, seed=KMEANS_SEED, maxIter=KMEANS_STEPS, tol=KMEANS_TOLERANCE
-    )
+    # The block solver fails if there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, predictionCol=name, solver="row", **KMEANS_OPTIONS)
     return kmeans.fit(featured).transform(featured).drop("features")
 
 

@@ -3,66 +3,94 @@
 Modularity is the share of high ratings that stay inside a community, less the share that would by
 chance. With the movies' communities fixed, every user can take their best one independently, and
 the other way round; so modularity never falls, and there is none of the oscillation that plain
-label propagation shows on bipartite graphs. Clusters of the movies' taste vectors give the start.
+label propagation shows on bipartite graphs. Clusters of the movies' taste vectors give the start,
+and communities that belong together are merged along the way.
 """
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.vectors import sum_vectors
 from reeltally.models.clustering import with_cluster
 from reeltally.models.embeddings import embed
 from reeltally.operators.joins import lookup
-from reeltally.operators.pairs import audience_sizes
 from reeltally.operators.picks import highly_rated_movies
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def fan_communities(
-    ratings: DataFrame, max_communities: int = 16, min_gain: float = 0.002
+    ratings: DataFrame, max_communities: int = 24, min_gain: float = 0.005
 ) -> DataFrame:
     """One row per user and per movie with a high rating, and the community that it belongs to.
 
-    ``node_type`` is ``user`` or ``movie``, and ``node_id`` the id. Users and movies change
-    community until a pass over both raises modularity by less than ``min_gain``.
+    ``node_type`` is ``user`` or ``movie``, and ``node_id`` the id. Users and movies take turns at
+    changing community until the movies' turn raises modularity by no more than ``min_gain``.
     """
     links = materialize(highly_rated_movies(ratings))
     vectors = embed(links.withColumn("weight", F.lit(1.0))).movies
-    degrees = audience_sizes(links).withColumnRenamed("audience", "degree")
-    movies = with_cluster(vectors.join(degrees, "movie_id"), "community_id", max_communities)
+    movies = with_cluster(vectors, "community_id", max_communities)
+    volumes = np.zeros(max_communities)
+    for community, volume in movies.groupBy("community_id").sum("audience").collect():
+        volumes[community] = volume
+
     while True:
-        users, before = _choose_communities(links, movies, "movie_id", "user_id")
-        movies, modularity = _choose_communities(links, users, "user_id", "movie_id")
-        logger.info("modularity %.4f", modularity)
-        if modularity - before < min_gain:
-            break
-
-    def nodes(members: DataFrame, node_type: str) -> DataFrame:
-        node_id = F.col(f"{node_type}_id").alias("node_id")
-        return members.select(F.lit(node_type).alias("node_type"), node_id, "community_id")
-
-    return nodes(users, "user").union(nodes(movies, "movie"))
-
-
-def _choose_communities(
-    links: DataFrame, settled: DataFrame, settled_key: str, key: str
-) -> tuple[DataFrame, float]:
-    """Give each node on one side the community where its links most exceed chance."""
-    volumes = dict(settled.groupBy("community_id").agg(F.sum("degree")).collect())
-    total = max(sum(volumes.values()), 1)
-    chances = [volumes.get(number, 0) / total for number in range(max(volumes, default=0) + 1)]
-
-    tallies = (F.count_if(F.col("community_id") == number) for number in range(len(chances)))
-    surpluses = F.array(*(tally - F.count("*") * chance for tally, chance in zip(tallies, chances)))
-    chosen = (
+        users, volumes, before = _take_turn(links, "user_id", movies, "movie_id", volumes)
+        movies, volumes, modularity = _take_turn(links, "movie_id", users, "user_id", volumes)
+        logger.info("%d communities, modularity %.4f", np.count_nonzero(volumes), modularity)
+        if modularity - before <= min_gain:
+            return _nodes(users, "user").union(_nodes(movies, "movie"))
+
+
+def _take_turn(
+    links: DataFrame, key: str, settled: DataFrame, settled_key: str, volumes: np.ndarray
+) -> tuple[DataFrame, np.ndarray, float]:
+    """Give each node on one side the community where its links most exceed chance, then merge.
+
+    A side's ``volumes`` are its communities' numbers of links. The result has this side's members
+    and volumes, and the modularity. Only the link counts between communities leave the cluster.
+    """
+    size = len(volumes)
+    tallies = ", ".join(f"count_if(community_id = {number})" for number in range(size))
+    chances = F.lit((volumes / max(volumes.sum(), 1)).tolist())
+    surpluses = F.zip_with("tallies", chances, lambda n, share: n - F.col("degree") * share)
+    best = F.array_position(surpluses, F.array_max(surpluses)) - 1
+    members = materialize(
         lookup(links, settled.select(settled_key, "community_id"), settled_key)
         .groupBy(key)
-        .agg(F.count("*").alias("degree"), surpluses.alias("surpluses"))
-        .withColumn("surplus", F.array_max("surpluses"))
-        .withColumn("community_id", (F.array_position("surpluses", F.col("surplus")) - 1).cast("int"))
+        .agg(F.count("*").alias("degree"), F.expr(f"array({tallies})").alias("tallies"))
+        .select(key, "tallies", best.cast("int").alias("community_id"))
     )
-    members, measured = materialize_measuring(chosen.drop("surpluses"), surplus=F.sum("surplus"))
-    return members, (measured["surplus"] or 0.0) / total
+    between = np.zeros((size, size))
+    totals = members.groupBy("community_id").agg(sum_vectors("tallies", size))
+    for community, row in totals.collect():
+        between[community] = row
+
+    merged_into, modularity = _merge(between)
+    label = F.get(F.lit(merged_into.tolist()), "community_id").alias("community_id")
+    own_volumes = np.bincount(merged_into, between.sum(axis=1), size)
+    return members.select(key, label), own_volumes, modularity
+
+
+def _merge(between: np.ndarray) -> tuple[np.ndarray, float]:
+    """Merge the best pair of communities while that pays. Gives the new numbers and modularity."""
+    shares = between / max(between.sum(), 1)
+    surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
+    merged_into = np.arange(len(between))
+    while True:
+        membership = np.eye(len(between))[merged_into]
+        merged = membership.T @ surplus @ membership
+        gains = np.triu(merged + merged.T, k=1)
+        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[kept, absorbed] <= 0:
+            return merged_into, float(merged.trace())
+        merged_into[merged_into == absorbed] = kept
+
+
+def _nodes(members: DataFrame, node_type: str) -> DataFrame:
+    node_id = F.col(f"{node_type}_id").alias("node_id")
+    return members.select(F.lit(node_type).alias("node_type"), node_id, "community_id")

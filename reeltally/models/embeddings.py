@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, clip_to_scale
-from reeltally.functions.vectors import dot, matrix_literal, scaled, unit, weighted_sum
+from reeltally.functions.vectors import dot, matrix_literal, scaled, sum_vectors, unit
 from reeltally.operators.joins import lookup
 from reeltally.operators.matrix import RatingMatrix
 from reeltally.operators.pairs import audience_sizes
@@ -30,7 +30,7 @@ _NEGLIGIBLE = 1e-12
 
 @dataclass(frozen=True)
 class TasteSpace:
-    """A ``vector`` of length 1 for every movie, and for every user: that of their movies' sum."""
+    """A ``vector`` of length 1 for every movie, with its ``audience``, and for every user."""
 
     movies: DataFrame
     users: DataFrame
@@ -52,7 +52,7 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES
     movies, counted = materialize_measuring(
         audience_sizes(entries).withColumn("vector", _noise(dimensions)), movies=F.count("*")
     )
-    total = weighted_sum("vector", "weight", dimensions)
+    total = sum_vectors("vector", dimensions, "weight")
     basis = spectrum = np.eye(dimensions)
     with RatingMatrix(entries) as matrix:
         movie_scale = 1 / F.sqrt(F.col("audience") + matrix.entry_count / max(counted["movies"], 1))
@@ -66,11 +66,7 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES
             movies = materialize(incoming.withColumn("vector", scaled("vector", movie_scale)))
             basis, spectrum = _orthogonalize(movies, dimensions)
 
-    movies = materialize(
-        movies.select("movie_id", _rotated(spectrum).alias("vector")).withColumn(
-            "vector", unit("vector")
-        )
-    )
+    movies = movies.withColumn("vector", _rotated(spectrum)).withColumn("vector", unit("vector"))
     users = lookup(entries, movies, "movie_id").groupBy("user_id").agg(total.alias("vector"))
     return TasteSpace(movies, users.withColumn("vector", unit("vector")))
 
@@ -93,7 +89,7 @@ def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, np.n
     rows = (
         movies.select("vector", F.posexplode("vector").alias("axis", "weight"))
         .groupBy("axis")
-        .agg(weighted_sum("vector", "weight", dimensions))
+        .agg(sum_vectors("vector", dimensions, "weight"))
     )
     products = np.zeros((dimensions, dimensions))
     for axis, row in rows.collect():

@@ -63,12 +63,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
         )
     )
     through_slice = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    # Inside a struct, null keys match each other.
+    part = F.struct(*keys, "_slice").alias("_part")
     shifts = (
         numbered.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
-        .select(*keys, "_slice", (through_slice - F.col("_last")).alias("_shift"))
+        .select(part, (through_slice - F.col("_last")).alias("_shift"))
     )
-    return lookup(numbered, shifts, [*keys, "_slice"]).select(
+    return lookup(numbered.select("*", part), shifts, "_part").select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias("position")
     )
 
@@ -87,7 +89,7 @@ def with_preceding(
 
     ``slice_by`` must be a coarser form of ``order``, such as the day of a timestamp. One window
     runs inside each slice and another over the slices' totals, so no task sees a whole group.
-    The first row of a group gets null.
+    The first row of a group gets null. Keys and slices must not be null.
     """
 
     def earlier(partition: Sequence[str], by: Column | str) -> Column:

@@ -61,7 +61,7 @@ def rejected(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """``user,movie,rating,epoch seconds``, read permissively. All four fields must be there."""
-    parsed = _parse_ratings(lines, trim("line"), 4, is_header(RATINGS_HEADER_WORD))
+    parsed = _parse_ratings(lines, trim(F.col("line")), 4, is_header(RATINGS_HEADER_WORD))
     return parsed.withColumn("rated_at", to_instant(field("fields", 3)))
 
 
@@ -73,9 +73,11 @@ def parse_rating_export(lines: DataFrame) -> DataFrame:
 def strict_ratings(lines: DataFrame) -> DataFrame:
     """The ratings of an export. Short lines are skipped; a non-numeric rating fails the job."""
     complaint = F.format_string("rating is not a number in %s: %s", "file_name", "line")
-    # The check is a filter so that it runs whichever columns the caller goes on to use.
-    passes = F.when(has_status(BAD_NUMBER), F.raise_error(complaint)).otherwise(has_status(VALID))
-    return parse_rating_export(lines).where(passes).select("user_id", "movie_id", "rating")
+    rating = F.array(F.struct("user_id", "movie_id", "rating"))
+    failure = F.raise_error(complaint)
+    checked = F.when(has_status(VALID), rating).when(has_status(BAD_NUMBER), failure)
+    # As a filter, the check could be overtaken by a later filter that drops the bad line first.
+    return parse_rating_export(lines).select(F.inline(checked))
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
@@ -95,8 +97,9 @@ def parse_catalog_csv(lines: DataFrame) -> DataFrame:
     """``movie,title,genres`` as proper CSV, with the release year and the genres as a list."""
     record = F.col("record")
     fields = F.when(is_csv(record, 3), F.array(*(csv_field(record, i, 3) for i in range(3))))
-    movie_id, title, genres = (F.get("fields", i) for i in range(3))
-    return _with_once(_with_once(lines, "record", trim("line")), "fields", fields).withColumns(
+    movie_id, title, genres = (field("fields", i) for i in range(3))
+    records = _with_once(lines, "record", trim(F.col("line")))
+    return _with_once(records, "fields", fields).withColumns(
         {
             "movie_id": movie_id,
             "title": title,
@@ -115,7 +118,7 @@ def parse_catalog_csv(lines: DataFrame) -> DataFrame:
 
 def parse_picks(lines: DataFrame) -> DataFrame:
     """``user<TAB>movie``. Further fields are ignored, and the user may be empty."""
-    return _with_once(lines, "fields", split_fields("line", "\t")).withColumns(
+    return _with_once(lines, "fields", split_fields(F.col("line"), "\t")).withColumns(
         {
             "user_id": field("fields", 0),
             "movie_id": field("fields", 1),
@@ -126,7 +129,7 @@ def parse_picks(lines: DataFrame) -> DataFrame:
 
 def parse_named_picks(lines: DataFrame) -> DataFrame:
     """``user<TAB>name``, with exactly two fields once the line is trimmed."""
-    return _with_once(lines, "fields", F.split(trim("line"), "\t")).withColumns(
+    return _with_once(lines, "fields", F.split(trim(F.col("line")), "\t")).withColumns(
         {
             "user_id": field("fields", 0),
             "movie_name": field("fields", 1),
@@ -138,7 +141,7 @@ def parse_named_picks(lines: DataFrame) -> DataFrame:
 def parse_title_counts(lines: DataFrame, count_type: str = "int") -> DataFrame:
     """``title<TAB>count``, with exactly two fields and a count that fits ``count_type``."""
     count = to_integer(field("fields", 1), count_type)
-    return _with_once(lines, "fields", F.split(trim("line"), "\t")).withColumns(
+    return _with_once(lines, "fields", F.split(trim(F.col("line")), "\t")).withColumns(
         {
             "title": field("fields", 0),
             "like_count": count.cast("bigint"),
@@ -162,8 +165,10 @@ def parse_buckets(lines: DataFrame) -> DataFrame:
 
 
 def _parse_ratings(lines: DataFrame, text: Column, width: int, header: Column) -> DataFrame:
-    split = _with_once(lines, "fields", split_fields(text, ","))
-    return _with_once(split, "rating", to_double(field("fields", 2))).withColumns(
+    records = lines.withColumn("record", text)
+    split = _with_once(records, "fields", split_fields(F.col("record"), ","))
+    spelled = split.withColumn("spelling", field("fields", 2))
+    return _with_once(spelled, "rating", to_double(F.col("spelling"))).withColumns(
         {
             "user_id": field("fields", 0),
             "movie_id": field("fields", 1),

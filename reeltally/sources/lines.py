@@ -68,10 +68,8 @@ def _as_line_table(scanned: DataFrame) -> DataFrame:
 
     The lines are written once in between, since two scans need not cut a file at the same places.
     """
-    at_lone_returns = F.explode(F.split("value", r"\r(?!\z)"))
-    lines = materialize(
-        scanned.withColumn("value", at_lone_returns).withColumn("before", _bytes_before_in_split())
-    )
+    records = _cut_at_lone_returns(scanned)
+    lines = materialize(records.withColumn("before", _bytes_before_in_split()))
     in_file = Window.partitionBy("file_path")
     # The reader swallows a byte order mark; the last line may lack its line feed.
     unread = F.col("file_size") - F.sum("size").over(in_file)
@@ -89,10 +87,17 @@ def _as_line_table(scanned: DataFrame) -> DataFrame:
     return lookup(lines, splits, _SPLIT).select(
         _file_name(),
         F.when(start == 0, start).otherwise(start + F.col("mark")).alias("byte_offset"),
-        _decoded(F.rtrim("value", F.lit("\r"))),
+        _decoded(F.replace("value", F.lit("\r"))),
     )
 
 
+def _cut_at_lone_returns(scanned: DataFrame) -> DataFrame:
+    """Splitting as Latin-1 keeps every byte; as UTF-8 it would replace the invalid ones."""
+    pieces = F.split(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\r(?!\z)")
+    cut = scanned.withColumn("value", F.explode(pieces))
+    return cut.withColumn("value", F.encode("value", "ISO-8859-1").cast("string"))
+
+
 def _bytes_before_in_split() -> Column:
     """A running total of line sizes that restarts with each split, in scan order.
 

@@ -33,8 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    # Dictionaries slow down the write, and make a table look smaller than its broadcast would be.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape(path))
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

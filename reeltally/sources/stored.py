@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.joins import lookup
-from reeltally.operators.ordering import top_per_group
+from reeltally.operators.ordering import sort_across_partitions, top_per_group
 from reeltally.sources import filesystem
-from reeltally.sources.scratch import materialize, scratch_scope
+from reeltally.sources.scratch import materialize_measuring, scratch_scope
 from reeltally.sources.sinks import write_table
 
 _COMMIT = "commit"
@@ -127,14 +127,19 @@ class KeyedTable(_CommittedTable):
     ) -> None:
         """Commit one row per key, after ``combine`` has merged each with its stored row.
 
-        The rows are written to scratch space first. That tells Spark their size, so that a small
-        load filters the stored table as it is scanned rather than having it shuffled.
+        The rows are written to scratch space first. Their size lets a small load filter the stored
+        table as it is scanned, without a shuffle, and their range in the first key lets the scan
+        skip the files that lie outside it.
         """
-        with scratch_scope(self.spark):
-            if version:
-                rows = materialize(rows)
-                rows = combine(self.rows_like(rows, self.keys, before=version).unionByName(rows))
+        if not version:
             self.upsert(version, rows, remove_if)
+            return
+        lead = F.col(self.keys[0])
+        with scratch_scope(self.spark):
+            load, span = materialize_measuring(rows, least=F.min(lead), greatest=F.max(lead))
+            nearby = self.read(before=version).where(lead.between(span["least"], span["greatest"]))
+            stored = nearby.join(load, self.keys, "semi")
+            self.upsert(version, combine(stored.unionByName(load)), remove_if)
 
     def _base(self, before: int) -> int:
         return max(self._finished(_SNAPSHOT, before), default=0)
@@ -162,7 +167,8 @@ class KeyedTable(_CommittedTable):
     def _write_snapshot(self, version: int) -> None:
         """Also remove the folders that this object wrote before the previous snapshot."""
         base = self._base(before=version)
-        write_table(self._overlay(base, version), self._folder(_SNAPSHOT, version))
+        in_key_order = sort_across_partitions(self._overlay(base, version), self.keys)
+        write_table(in_key_order, self._folder(_SNAPSHOT, version))
         self._own_folders[self._folder(_SNAPSHOT, version)] = version
         for folder in [folder for folder, made in self._own_folders.items() if made < base]:
             system, location = filesystem.resolve(self.spark, folder)

@@ -25,7 +25,7 @@ class DailyRatingTracker(StreamJob):
             self.path("days"),
             "movie_id bigint, rating_day date,"
             " rating_count bigint, rating_sum double, top_rating double",
-            ["movie_id", "rating_day"],
+            ["rating_day", "movie_id"],
         )
         self.set_aside = AppendTable(spark, self.path("set_aside"), RATING_SCHEMA)
 

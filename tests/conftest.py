@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from reeltally.session import open_session
+from tests.samples import odd_tables, taste_tables
+from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def taste_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("tastes"), **taste_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))

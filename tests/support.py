@@ -2,7 +2,8 @@
 
 import inspect
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reeltally.plans.index import all_queries
 
@@ -50,6 +54,12 @@ def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares every use of it a Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(struct)), struct)
+
+
 def write_data_dir(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a data folder with the given rows; tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -130,6 +140,25 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``check`` with the parameters of every selected test that uses the fixture.
+
+    A Spark job on a few rows leaves most cores idle, so this makes a long list much faster.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_arguments, **_options) -> None:
+    raise Stopped
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it finally ran."""
     frame.collect()
