@@ -119,7 +119,7 @@ def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTI
 
 
 def sampled_like_counts(ratings: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Like counts scaled up from a sample of users, chosen by a hash of the id before any shuffle."""
+    """Like counts scaled up from a sample of users, drawn by a hash of the id during the scan."""
     draw = F.shiftrightunsigned(F.xxhash64("user_id", F.lit(seed)), 1)
     sample = ratings.where(draw <= (2**63 - 1) // one_in)
     return top_picks(sample).groupBy("movie_id").agg((F.count("*") * one_in).alias("approx_likes"))

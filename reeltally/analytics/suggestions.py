@@ -49,7 +49,7 @@ def _fans(ratings: DataFrame) -> DataFrame:
 
 
 def _fan_favorites(ratings: DataFrame, fans: DataFrame) -> DataFrame:
-    """How many fans of each pick rate each other movie highly. A user has one pick, so no fan-out."""
+    """How many fans of each pick rate each other movie highly."""
     return (
         lookup(highly_rated_movies(ratings), fans, "user_id")
         .where(F.col("movie_id") != F.col("pick_movie_id"))

@@ -1,41 +1,52 @@
-"""Arithmetic on short vectors, held as arrays of doubles."""
+"""Arithmetic on short vectors, held as array columns and named by their column names.
 
-from collections.abc import Sequence
+Where the size is known, terms are written out, which Spark evaluates far faster than nested
+higher-order functions. They are written as SQL, which takes one call to the JVM, not hundreds.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product."""
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+def dot(vector: str, weights: Sequence[float]) -> Column:
+    """The inner product with a constant vector."""
+    return F.expr(_dot(f"`{vector}`", _literal(weights), len(weights)))
 
 
-def distance(left: Column | str, right: Column | str) -> Column:
-    """The Euclidean distance."""
-    squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
+def project(vector: str, axes: Sequence[Sequence[float]]) -> Column:
+    """The vector of inner products with each of several constant vectors."""
+    matrix = f"array({', '.join(map(_literal, axes))})"
+    return F.expr(f"transform({matrix}, axis -> {_dot(f'`{vector}`', 'axis', len(axes[0]))})")
+
+
+def sum_vectors(vector: str, size: int, *weights: str) -> Column:
+    """Aggregate: the sum of a column of vectors, each times the given columns of weights."""
+    factors = "".join(f"`{weight}` * " for weight in weights)
+    sums = ", ".join(f"sum({factors}`{vector}`[{index}])" for index in range(size))
+    return F.expr(f"array({sums})")
 
 
-def scaled(vector: Column | str, factor: Column) -> Column:
-    """The vector times a number, which is computed once per row."""
-    return F.zip_with(vector, F.array_repeat(factor, F.size(vector)), lambda x, y: x * y)
+def length(vector: Column | str) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def unit(vector: Column | str) -> Column:
+def distance(left: str, right: str) -> Column:
+    """The Euclidean distance."""
+    return length(F.zip_with(left, right, lambda x, y: x - y))
+
+
+def unit(vector: str) -> Column:
     """The vector scaled to length 1. The zero vector stays as it is."""
-    return scaled(vector, F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(dot(vector, vector)))))
+    lengths = F.array_repeat(length(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, whole: F.coalesce(F.try_divide(x, whole), x))
 
 
-def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
-    """A small constant matrix as an array of its rows, sent to Spark in one call."""
-    listed = ", ".join(f"array({', '.join(f'{float(x)!r}D' for x in row)})" for row in rows)
-    return F.expr(f"array({listed})").cast("array<array<double>>")
+def _dot(left: str, right: str, size: int) -> str:
+    return " + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(size))
 
 
-def sum_vectors(vector: str, size: int, weight: str | None = None) -> Column:
-    """Aggregate: the sum of a column of vectors, optionally each times a column of weights."""
-    factor = f"`{weight}` * " if weight else ""
-    sums = ", ".join(f"sum({factor}`{vector}`[{index}])" for index in range(size))
-    return F.expr(f"array({sums})")
+def _literal(values: Iterable[float]) -> str:
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

@@ -9,11 +9,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from reeltally.jobs.favorites import name_picks, pick_permissively
-from reeltally.jobs.popularity import BUCKET_COLUMNS, count_title_likes, group_titles
+from reeltally.jobs.popularity import count_title_likes, group_titles, read_buckets
 from reeltally.jobs.result import Counters, JobResult
 from reeltally.sources.filesystem import changed_at, escape, finished_at
-from reeltally.sources.formats import accepted, parse_buckets
-from reeltally.sources.lines import read_lines
 from reeltally.sources.sinks import check_outputs
 
 logger = logging.getLogger(__name__)
@@ -56,8 +54,7 @@ def run_chain(
     for stage in _stages_to_run(spark, stages):
         logger.info("writing %s", stage.output)
         counters |= stage.job(spark, *stage.inputs, stage.output).counters
-    written = parse_buckets(read_lines(spark, escape(buckets)))
-    return JobResult(accepted(written, *BUCKET_COLUMNS), counters)
+    return JobResult(read_buckets(spark, buckets), counters)
 
 
 def _stages_to_run(spark: SparkSession, stages: list[_Stage]) -> list[_Stage]:

@@ -56,7 +56,7 @@ def pick_counters(tallies: DataFrame) -> DataFrame:
     )
 
 
-def name_counters(pick_lines: DataFrame, catalog_lines: DataFrame) -> DataFrame:
+def name_counters(parsed_picks: DataFrame, parsed_catalog: DataFrame) -> DataFrame:
     """The counters of the name job. Both inputs are counted per movie; nothing is joined."""
     valid = has_status(VALID)
 
@@ -65,8 +65,8 @@ def name_counters(pick_lines: DataFrame, catalog_lines: DataFrame) -> DataFrame:
         return parsed.select(movie_id, "status", F.lit(is_pick).alias("is_pick"))
 
     per_movie = (
-        keyed(parse_picks(pick_lines), True)
-        .union(keyed(parse_catalog(catalog_lines), False))
+        keyed(parsed_picks, is_pick=True)
+        .union(keyed(parsed_catalog, is_pick=False))
         .groupBy("movie_id", "status")
         .agg(F.count_if("is_pick").alias("picks"), F.count_if(~F.col("is_pick")).alias("entries"))
     )
@@ -89,7 +89,8 @@ def quality_counters(rating_lines: DataFrame, catalog_lines: DataFrame) -> DataF
     """What the pick job and then the name job would count, without writing their output."""
     tallies = materialize(tally_ratings(rating_lines))
     pick_lines = tallied_picks(tallies).select(tab_separated("user_id", "movie_id").alias("line"))
-    return pick_counters(tallies).union(name_counters(pick_lines, catalog_lines))
+    named = name_counters(parse_picks(pick_lines), parse_catalog(catalog_lines))
+    return pick_counters(tallies).union(named)
 
 
 def _total(column: str, condition: Column) -> Column:

@@ -10,7 +10,7 @@ from reeltally.sources import filesystem
 from reeltally.sources.formats import accepted, parse_catalog, parse_picks, strict_ratings
 from reeltally.sources.lines import read_lines
 from reeltally.sources.scratch import materialize
-from reeltally.sources.sinks import check_outputs, write_tsv
+from reeltally.sources.sinks import check_outputs, read_tsv, write_tsv
 
 PICK_COLUMNS = ("user_id", "movie_id")
 NAMED_PICK_COLUMNS = ("user_id", "movie_name")
@@ -44,17 +44,12 @@ def name_picks(
 ) -> JobResult:
     """Write each pick with its movie's name in place of the id, in order of the id."""
     check_outputs(spark, [picks_path, catalog_path], [output_path])
-    pick_lines = read_lines(spark, picks_path)
-    catalog_lines = read_lines(spark, catalog_path)
-    named = materialize(
-        join_names(
-            accepted(parse_picks(pick_lines), *PICK_COLUMNS),
-            accepted(parse_catalog(catalog_lines), "movie_id", "movie_name"),
-        )
-    )
+    picks = parse_picks(read_lines(spark, picks_path))
+    catalog = parse_catalog(read_lines(spark, catalog_path))
+    named = join_names(accepted(picks, *PICK_COLUMNS), accepted(catalog, "movie_id", "movie_name"))
     write_tsv(named, output_path, NAMED_PICK_COLUMNS, order=["movie_id", "user_id"], replace=True)
-    counters = report(name_counters(pick_lines, catalog_lines))
-    return JobResult(named.select(*NAMED_PICK_COLUMNS), counters)
+    written = read_tsv(spark, output_path, "user_id string, movie_name string")
+    return JobResult(written, report(name_counters(picks, catalog)))
 
 
 def name_favorites(

@@ -6,20 +6,17 @@ from reeltally.jobs.result import JobResult
 from reeltally.operators.likes import bucket_lists, bucket_pages, count_likes, join_titles
 from reeltally.sources.formats import accepted, parse_named_picks, parse_title_counts
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import materialize
-from reeltally.sources.sinks import check_outputs, write_tsv
+from reeltally.sources.sinks import check_outputs, read_tsv, write_tsv
 
 COUNT_COLUMNS = ("title", "like_count")
-BUCKET_COLUMNS = ("like_count", "titles")
 
 
 def count_title_likes(spark: SparkSession, named_picks_path: str, output_path: str) -> JobResult:
     """Write how many named picks each title has, in order of the title."""
     check_outputs(spark, [named_picks_path], [output_path])
     named_picks = accepted(parse_named_picks(read_lines(spark, named_picks_path)), "movie_name")
-    counts = materialize(count_likes(named_picks))
-    write_tsv(counts, output_path, COUNT_COLUMNS, order=["title"], replace=True)
-    return JobResult(counts)
+    write_tsv(count_likes(named_picks), output_path, COUNT_COLUMNS, order=["title"], replace=True)
+    return JobResult(read_tsv(spark, output_path, "title string, like_count bigint"))
 
 
 def group_titles(
@@ -54,11 +51,15 @@ def rank_popularity(
     return _write_buckets(counts, output_path, titles_per_line)
 
 
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a bucket folder as ``like_count`` and ``titles``."""
+    return read_tsv(spark, path, "like_count bigint, titles string")
+
+
 def _write_buckets(counts: DataFrame, path: str, titles_per_line: int | None) -> JobResult:
     if titles_per_line is None:
         grouped, order = bucket_lists(counts), ["like_count"]
     else:
         grouped, order = bucket_pages(counts, titles_per_line), ["like_count", "page"]
-    buckets = materialize(join_titles(grouped))
-    write_tsv(buckets, path, BUCKET_COLUMNS, order=order, replace=True)
-    return JobResult(buckets)
+    write_tsv(join_titles(grouped), path, ["like_count", "titles"], order=order, replace=True)
+    return JobResult(read_buckets(counts.sparkSession, path))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, clip_to_scale
 from reeltally.operators.fixed_point import solve
 from reeltally.operators.joins import lookup
-from reeltally.operators.matrix import RatingMatrix
+from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import user_scores
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.sources.scratch import materialize_measuring
 from reeltally.sources.sinks import read_table, write_table
 
 
@@ -56,13 +56,14 @@ class BiasModel:
         """Write the model, and return it as a scan of what was written."""
         users = write_table(self.users, posixpath.join(folder, "users"))
         movies = write_table(self.movies, posixpath.join(folder, "movies"))
-        overall = users.sparkSession.range(1, numPartitions=1).select(F.lit(self.mean).alias("mean"))
-        write_table(overall, posixpath.join(folder, "mean"))
+        one_row = users.sparkSession.range(1, numPartitions=1)
+        write_table(one_row.select(F.lit(self.mean).alias("mean")), posixpath.join(folder, "mean"))
         return type(self)(self.mean, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``predicted_rating`` on the star scale. A new user or movie has no bias."""
-        known = lookup(lookup(pairs, self.users, "user_id", "left"), self.movies, "movie_id", "left")
+        known = lookup(pairs, self.users, "user_id", "left")
+        known = lookup(known, self.movies, "movie_id", "left")
         total = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("movie_bias")
         return known.select(*pairs.columns, clip_to_scale(total).alias("predicted_rating"))
 
@@ -84,12 +85,6 @@ def _movie_biases(residuals: DataFrame, penalty: float, tolerance: float) -> Dat
     A step multiplies the greatest error by at most ``echo`` on its way back to a movie, so the
     greatest of ``change / (1 - echo)`` bounds the error that is left.
     """
-    start = materialize(
-        residuals.groupBy("movie_id").agg(
-            F.count("*").alias("rater_count"),
-            _shrunk_mean(F.col("residual"), penalty).alias("value"),
-        )
-    )
     per_user = {
         "user_bias": _shrunk_mean(F.col("residual") - F.col("value"), penalty),
         "echo": _shrunk_mean(F.lit(1.0), penalty),
@@ -103,10 +98,12 @@ def _movie_biases(residuals: DataFrame, penalty: float, tolerance: float) -> Dat
         "weight": F.col("rater_count") + penalty,
     }
 
-    with RatingMatrix(residuals) as matrix:
+    with rating_matrix(residuals) as matrix:
 
         def step(movies: DataFrame) -> DataFrame:
-            users = matrix.to_users(movies.select("movie_id", "value"), per_user)
-            return movies.join(matrix.to_movies(users, per_movie), "movie_id").withColumns(progress)
+            refitted = matrix.through_users(movies.select("movie_id", "value"), per_user, per_movie)
+            return movies.join(refitted, "movie_id").withColumns(progress)
 
-        return solve(start, step, tolerance).withColumnRenamed("value", "movie_bias")
+        audiences = matrix.by_movie.sizes.withColumnRenamed("size", "rater_count")
+        solved = solve(audiences.withColumn("value", F.lit(0.0)), step, tolerance)
+    return solved.withColumnRenamed("value", "movie_bias")

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, clip_to_scale
-from reeltally.functions.vectors import dot, matrix_literal, scaled, sum_vectors, unit
+from reeltally.functions.vectors import project, sum_vectors, unit
 from reeltally.operators.joins import lookup
-from reeltally.operators.matrix import RatingMatrix
-from reeltally.operators.pairs import audience_sizes
+from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import best_ratings
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.sources.scratch import materialize
 
 DIMENSIONS = 16
 PASSES = 4
@@ -48,26 +47,34 @@ def movie_embeddings(ratings: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
 
 
 def embed(entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES) -> TasteSpace:
-    """Embed a written table with one ``weight`` per ``user_id`` and ``movie_id``."""
-    movies, counted = materialize_measuring(
-        audience_sizes(entries).withColumn("vector", _noise(dimensions)), movies=F.count("*")
-    )
-    total = sum_vectors("vector", dimensions, "weight")
-    basis = spectrum = np.eye(dimensions)
-    with RatingMatrix(entries) as matrix:
-        movie_scale = 1 / F.sqrt(F.col("audience") + matrix.entry_count / max(counted["movies"], 1))
-        user_scale = 1 / (F.count("*") + matrix.entry_count / max(matrix.user_count, 1))
+    """Embed a written table with one ``weight`` per ``user_id`` and ``movie_id``.
+
+    Vectors stay plain sums between passes. The division on the way into a row or column and the
+    one on the way out are applied together, as its ``scale``.
+    """
+    total = sum_vectors("vector", dimensions, "weight", "scale")
+    basis = axes = np.eye(dimensions)
+    with rating_matrix(entries, width=dimensions + 1) as matrix:
+        per_user = {"vector": total, "scale": 1 / (F.count("*") + matrix.by_user.mean_size)}
+        per_movie = {
+            "vector": total,
+            "scale": 1 / (F.count("*") + matrix.by_movie.mean_size),
+            "audience": F.count("*"),
+        }
+        way_out = 1 / F.sqrt(F.col("size") + matrix.by_movie.mean_size)
+        movies = matrix.by_movie.sizes.withColumns({"vector": _noise(dimensions), "scale": way_out})
         for _ in range(passes):
-            outgoing = scaled(_rotated(basis), movie_scale).alias("vector")
-            users = matrix.to_users(
-                movies.select("movie_id", outgoing), {"vector": scaled(total, user_scale)}
-            )
-            incoming = matrix.to_movies(users, {"audience": F.count("*"), "vector": total})
-            movies = materialize(incoming.withColumn("vector", scaled("vector", movie_scale)))
-            basis, spectrum = _orthogonalize(movies, dimensions)
-
-    movies = movies.withColumn("vector", _rotated(spectrum)).withColumn("vector", unit("vector"))
-    users = lookup(entries, movies, "movie_id").groupBy("user_id").agg(total.alias("vector"))
+            orthonormal = movies.withColumn("vector", project("vector", basis))
+            movies = materialize(matrix.through_users(orthonormal, per_user, per_movie))
+            basis, axes = _orthogonalize(movies, dimensions)
+
+    principal = movies.select("movie_id", "audience", project("vector", axes).alias("vector"))
+    movies = principal.withColumn("vector", unit("vector"))
+    users = (
+        lookup(entries, movies, "movie_id")
+        .groupBy("user_id")
+        .agg(sum_vectors("vector", dimensions, "weight").alias("vector"))
+    )
     return TasteSpace(movies, users.withColumn("vector", unit("vector")))
 
 
@@ -77,19 +84,15 @@ def _noise(dimensions: int) -> Column:
     return F.transform(axes, lambda axis: F.xxhash64("movie_id", axis) / 2.0**63)
 
 
-def _rotated(axes: np.ndarray) -> Column:
-    return F.transform(matrix_literal(axes), lambda axis: dot(axis, "vector"))
-
-
 def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Rotations onto the vectors' principal axes, strongest first: rescaled to 1, and as they are.
 
     Only the small square matrix of the coordinates' inner products leaves the cluster.
     """
     rows = (
-        movies.select("vector", F.posexplode("vector").alias("axis", "weight"))
+        movies.select("vector", "scale", F.posexplode("vector").alias("axis", "coordinate"))
         .groupBy("axis")
-        .agg(sum_vectors("vector", dimensions, "weight"))
+        .agg(sum_vectors("vector", dimensions, "scale", "coordinate"))
     )
     products = np.zeros((dimensions, dimensions))
     for axis, row in rows.collect():

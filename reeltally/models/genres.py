@@ -14,7 +14,7 @@ from reeltally.sources.scratch import materialize, materialize_measuring
 logger = logging.getLogger(__name__)
 
 # Each user spreads about this many votes over their movies. Whole numbers subtract exactly.
-VOTES_PER_USER = 100_000
+VOTES_PER_USER = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,62 +34,59 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     """
     rated = materialize(rated_movies(ratings))
     genres = materialize(movie_genres(movies))
-    listed = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-    voters = _voters(rated, genres)
-
-    # The null genre counts one stake per rater: what any genre of the movie itself has added.
-    received = (
-        lookup(rated, voters, "user_id")
-        .select("movie_id", F.inline("ballot"))
-        .groupBy("movie_id", "genre")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("movie_id")
-        .agg(
-            F.max(F.when(F.col("genre").isNull(), F.col("votes"))).alias("own_votes"),
-            F.map_from_entries(
-                F.collect_list(F.when(F.col("genre").isNotNull(), F.struct("genre", "votes")))
-            ).alias("votes"),
-        )
-    )
-    guesses = received.join(listed, "movie_id", "left").select(
-        "movie_id", "genres", _winner(genre_sizes(genres)).alias("predicted_genre")
+    own_genres = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    guesses = (
+        rated.select("movie_id")
+        .distinct()
+        .join(_polls(rated, genres), "movie_id", "left")
+        .join(own_genres, "movie_id", "left")
+        .select("movie_id", "genres", _winner(genre_sizes(genres)).alias("predicted_genre"))
     )
-    is_right = F.coalesce(F.array_contains("genres", F.col("predicted_genre")), F.lit(False))
     has_genres = F.col("genres").isNotNull()
+    is_right = F.array_contains("genres", F.col("predicted_genre"))
     written, measured = materialize_measuring(
-        guesses, accuracy=F.avg(F.when(has_genres, is_right.cast("int")))
+        guesses, accuracy=F.try_divide(F.count_if(is_right), F.count_if(has_genres))
     )
     logger.info("accuracy on movies with known genres: %(accuracy)s", measured)
     predictions = written.select("movie_id", has_genres.alias("has_genres"), "predicted_genre")
     return GenreGuesses(predictions, measured["accuracy"])
 
 
-def _voters(rated: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each user's ``ballot``: votes per genre, and under the null genre their stake per movie."""
-    labelled = lookup(rated, genres, "movie_id").unionByName(rated, allowMissingColumns=True)
-    is_total = F.col("genre").isNull()
-    tallies = (
-        labelled.groupBy("user_id", "genre")
-        .count()
+def _polls(rated: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each movie's ``poll``: per genre, its raters' ``votes`` and their ``stakes`` in one movie."""
+    stakes = rated.groupBy("user_id").agg(F.ceil(VOTES_PER_USER / F.count("*")).alias("stake"))
+    voters = (
+        lookup(rated, genres, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.count("*").alias("movies"))
         .groupBy("user_id")
-        .agg(
-            F.ceil(VOTES_PER_USER / F.max("count")).alias("stake"),
-            F.collect_list(
-                F.struct("genre", F.when(is_total, 1).otherwise(F.col("count")).alias("votes"))
-            ).alias("counts"),
-        )
+        .agg(F.collect_list(F.struct("genre", "movies")).alias("ballot"))
+        .join(stakes, "user_id")
+    )
+    tally = F.struct(
+        F.sum(F.col("stake") * F.col("movies")).alias("votes"), F.sum("stake").alias("stakes")
+    )
+    return (
+        lookup(rated, voters, "user_id")
+        .select("movie_id", "stake", F.inline("ballot"))
+        .groupBy("movie_id", "genre")
+        .agg(tally.alias("tally"))
+        .groupBy("movie_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "tally"))).alias("poll"))
     )
-    ballot = F.transform("counts", lambda entry: entry.withField("votes", entry.votes * F.col("stake")))
-    return tallies.select("user_id", ballot.alias("ballot"))
 
 
 def _winner(sizes: dict[str, int]) -> Column:
-    """Among the genres that other movies have: most votes, then most movies, then first by name."""
+    """The best of the genres that other movies have; ties go to more movies, then by name.
+
+    Votes are divided by the root of the genre's size, or the largest genres would win too often.
+    """
 
     def standing(genre: Column, size: Column) -> Column:
         own = F.zeroifnull(F.array_contains("genres", genre).cast("int"))
-        votes = F.zeroifnull(F.try_element_at("votes", genre)) - own * F.col("own_votes")
-        return F.when(size > own, F.struct(-votes, own - size, genre.alias("genre")))
+        tally = F.try_element_at("poll", genre)
+        votes, others = F.zeroifnull(tally["votes"] - own * tally["stakes"]), size - own
+        return F.when(others > 0, F.struct(-votes / F.sqrt(others), -others, genre.alias("genre")))
 
     names = F.lit(list(sizes)).cast("array<string>")
     counts = F.lit(list(sizes.values())).cast("array<bigint>")

@@ -47,7 +47,7 @@ def backtest_ratings(ratings: DataFrame, cutoff: datetime, model_path: str) -> B
         model=_root_mean_squared_error(F.col("predicted_rating")),
         baseline=_root_mean_squared_error(F.coalesce("movie_mean", F.lit(model.mean))),
     )
-    logger.info("error on later ratings: %(model)s; of the movie-mean baseline: %(baseline)s", errors)
+    logger.info("error on later ratings: %(model)s; with movie means: %(baseline)s", errors)
     return Backtest(
         predictions.select("user_id", "movie_id", "actual_rating", "predicted_rating"),
         errors["model"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.analytics.likes import tie_shared_like_counts
 from reeltally.operators.fixed_point import solve
 from reeltally.operators.joins import lookup
-from reeltally.operators.matrix import RatingMatrix
+from reeltally.operators.matrix import pin, rating_matrix
 from reeltally.operators.picks import rated_movies, top_picks
 from reeltally.sources.scratch import materialize
 
@@ -24,27 +24,26 @@ def preference_rank(
     visits is within a share ``e`` of the truth, and every score within about twice that.
     """
     picks = top_picks(ratings).select("user_id", F.col("movie_id").alias("pick"))
-    defeats = materialize(
+    # A pick's link to itself weighs nothing; it only keeps the movie in the table.
+    links = materialize(
         lookup(rated_movies(ratings), picks, "user_id")
         .groupBy("movie_id", "pick")
         .agg(F.count_if(F.col("movie_id") != F.col("pick")).alias("users"))
     )
-    start = defeats.groupBy("movie_id").agg(F.sum("users").alias("exits"), F.lit(1.0).alias("value"))
-    links = defeats.where(F.col("users") > 0)
+    start = links.groupBy("movie_id").agg(F.sum("users").alias("exits"), F.lit(1.0).alias("value"))
+    share = F.try_divide("value", "exits").alias("share")
+    inflow = F.sum(F.col("users") * F.col("share")).alias("inflow")
+    image = 1 + damping * F.zeroifnull("inflow")
+    update = {"image": image, "error": image - F.col("value"), "weight": F.lit(1.0)}
 
-    def step(visits: DataFrame) -> DataFrame:
-        shares = visits.select("movie_id", F.try_divide("value", "exits").alias("share"))
-        inflow = (
-            lookup(links, shares, "movie_id")
-            .groupBy(F.col("pick").alias("movie_id"))
-            .agg(F.sum(F.col("users") * F.col("share")).alias("inflow"))
-        )
-        image = 1 + damping * F.coalesce("inflow", F.lit(0.0))
-        return visits.join(inflow, "movie_id", "left").withColumns(
-            {"image": image, "error": image - F.col("value"), "weight": F.lit(1.0)}
-        )
+    with pin(links, "movie_id", spread_by="pick", width=1) as by_source:
 
-    visits = solve(start, step, tolerance=relative_error / (2 + relative_error))
+        def step(movies: DataFrame) -> DataFrame:
+            sent = by_source.join(movies.select("movie_id", share))
+            received = sent.groupBy(F.col("pick").alias("movie_id")).agg(inflow)
+            return movies.join(received, "movie_id", "left").withColumns(update)
+
+        visits = solve(start, step, tolerance=relative_error / (2 + relative_error))
     total = visits.agg(F.sum("value")).scalar()
     return visits.select("movie_id", (F.col("value") / total).alias("score"))
 
@@ -66,6 +65,8 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
         .agg(F.sum("wins").alias("wins"), F.lit(0.0).alias("value"))
     )
     strength = F.exp("value")
+    per_user = {"share": 1 / F.sum("strength")}
+    per_movie = {"exposure": F.sum("share"), "slope": F.sum(F.col("share") * F.col("share"))}
     credit, exposure = F.col("wins") + 1, F.col("exposure") + 1
     # A strong movie inflates its own users' totals, which makes the plain update fall short.
     stretch = exposure / F.greatest(exposure - strength * F.col("slope"), exposure / _MAX_STRETCH)
@@ -75,13 +76,12 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
         "weight": credit,
     }
 
-    with RatingMatrix(entries) as matrix:
+    with rating_matrix(entries) as matrix:
 
         def step(movies: DataFrame) -> DataFrame:
             strengths = movies.select("movie_id", strength.alias("strength"))
-            users = matrix.to_users(strengths, {"share": 1 / F.sum("strength")})
-            sums = {"exposure": F.sum("share"), "slope": F.sum(F.col("share") * F.col("share"))}
-            return movies.join(matrix.to_movies(users, sums), "movie_id").withColumns(update)
+            exposures = matrix.through_users(strengths, per_user, per_movie)
+            return movies.join(exposures, "movie_id").withColumns(update)
 
         solved = solve(start, step, tolerance=relative_error / (1 + relative_error))
     return solved.select("movie_id", strength.alias("strength"))

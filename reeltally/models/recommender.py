@@ -50,7 +50,10 @@ class SegmentRecommender:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` wrote."""
-        return cls(*(read_table(spark, posixpath.join(folder, name)) for name in ("users", "scores")))
+        return cls(
+            read_table(spark, posixpath.join(folder, "users")),
+            read_table(spark, posixpath.join(folder, "scores")),
+        )
 
     def save(self, folder: str) -> Self:
         """Write the model, and return it as a scan of what was written."""
@@ -67,8 +70,10 @@ class SegmentRecommender:
         lists = self.scores.select(F.col("segment").alias("list_id"), "movie_id", "score")
         readers = self.users.select("user_id", F.col("segment").alias("list_id"))
         own = materialize(_offers(readers, rated, lists, F.desc("score"), size))
+        served = own.where(F.col("position") == size)
         short, counted = materialize_measuring(
-            readers.join(own.where(F.col("position") == size), "user_id", "anti"), users=F.count("*")
+            readers.join(served, "user_id", "anti").withColumn("list_id", F.lit(0)),
+            users=F.count("*"),
         )
         if not counted["users"]:
             return own
@@ -76,7 +81,7 @@ class SegmentRecommender:
             F.sum("raters").alias("raters"), F.lit(0).alias("list_id"), F.lit(0.0).alias("score")
         )
         taken = rated.select("user_id", "movie_id").union(own.select("user_id", "movie_id"))
-        spare = _offers(short.withColumn("list_id", F.lit(0)), taken, overall, F.desc("raters"), size)
+        spare = _offers(short, taken, overall, F.desc("raters"), size)
         return top_per_group(own.union(spare), ["user_id"], [F.desc("score"), "position"], size)
 
 

@@ -6,14 +6,13 @@ The history stays in the table; only the inner products of the changes leave the
 """
 
 import logging
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.vectors import dot, sum_vectors
 from reeltally.sources.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
@@ -38,43 +37,41 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     ``error``, whose greatest magnitude bounds the error of all current values. The result has the
     columns of ``start``.
     """
-    empty = F.array().cast("array<double>")
-    table = start.withColumns({"images": empty, "changes": empty})
+    change = (F.col("image") - F.col("value")) * F.sqrt("weight")
+    history = {
+        "images": F.slice(F.array_prepend("images", F.col("image")), 1, MEMORY),
+        "changes": F.slice(F.array_prepend("changes", change), 1, MEMORY),
+    }
+    measures = {
+        "error": F.zeroifnull(F.max(F.abs("error"))),
+        "products": sum_vectors("changes", MEMORY, "change"),
+    }
+    table = start.withColumns(dict.fromkeys(history, F.array_repeat(F.lit(0.0), MEMORY)))
     products = np.zeros((0, 0))
     for number in range(1, MAX_STEPS + 1):
-        depth = min(len(products) + 1, MEMORY)
-        table, error, newest = _take_step(step(table), start.columns, depth)
-        logger.info("step %d: error bound %.3g", number, error)
-        if error <= tolerance:
+        stepped = step(table).withColumns({**history, "change": change})
+        table, measured = materialize_measuring(
+            stepped.select(*start.columns, *history, "change", "error"), **measures
+        )
+        logger.info("step %d: error bound %.3g", number, measured["error"])
+        if measured["error"] <= tolerance:
             return table.select(*start.columns)
-        if depth > 2 and not newest[0] <= _SETBACK * products[0, 0]:
-            table = table.withColumn("value", F.get("images", 1))
-            products = np.zeros((0, 0))
-            continue
-        products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
-        products[0, :] = products[:, 0] = newest
-        shares = F.lit(_blend(products).tolist())
-        terms = (F.get("images", age) * F.get(shares, age) for age in range(depth))
-        table = table.withColumn("value", reduce(operator.add, terms))
-    raise NotConverged(f"the error bound is still {error:.3g} after {MAX_STEPS} steps")
-
-
-def _take_step(
-    stepped: DataFrame, columns: list[str], depth: int
-) -> tuple[DataFrame, float, list[float]]:
-    """Write the step with its history, newest first, and measure it on the way."""
-    change = (F.col("image") - F.col("value")) * F.sqrt("weight")
-    recorded = stepped.select(
-        *columns,
-        "error",
-        F.slice(F.array_prepend("images", F.col("image")), 1, depth).alias("images"),
-        F.slice(F.array_prepend("changes", change), 1, depth).alias("changes"),
-    )
-    products = (F.sum(F.get("changes", 0) * F.get("changes", age)) for age in range(depth))
-    table, measured = materialize_measuring(
-        recorded, error=F.max(F.abs("error")), products=F.array(*products)
-    )
-    return table.drop("error"), measured["error"] or 0.0, list(measured["products"])
+        products, shares = _next_start(products, np.array(measured["products"]))
+        table = table.withColumn("value", dot("images", shares))
+    raise NotConverged(f"the error bound is still {measured['error']:.3g} after {MAX_STEPS} steps")
+
+
+def _next_start(products: np.ndarray, newest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the newest change's inner products, and choose a share of each image, newest first."""
+    shares = np.zeros(MEMORY)
+    if len(products) > 1 and not newest[0] <= _SETBACK * products[0, 0]:
+        shares[1] = 1
+        return np.zeros((0, 0)), shares
+    depth = min(len(products) + 1, MEMORY)
+    products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
+    products[0, :] = products[:, 0] = newest[:depth]
+    shares[:depth] = _blend(products)
+    return products, shares
 
 
 def _blend(products: np.ndarray) -> np.ndarray:

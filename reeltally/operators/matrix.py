@@ -1,66 +1,109 @@
-"""The sparse matrix of users and movies, laid out for passing values across it many times."""
+"""Rows that an iterative job joins with new values at every step, without moving them again."""
 
-from collections.abc import Mapping
-from typing import Self
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
-from reeltally.sources.scratch import materialize_measuring
+from reeltally.sources.scratch import materialize, materialize_measuring
 
-MOVIES_PER_SHARD = 10_000
-ENTRIES_PER_PARTITION = 2_000_000
+ROWS_PER_SHARD = 50_000
+ROWS_PER_PARTITION = 2_000_000
+MAX_PARTITIONS = 500_000
 
+# Values are broadcast only if they come to at most this many numbers, which is 32 MB.
+MAX_BROADCAST_NUMBERS = 4_000_000
+
+
+@dataclass(frozen=True)
+class PinnedRows:
+    """``rows``, the ``size`` of each key's group, and a ``join`` with one row per key."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    mean_size: float
+    join: Callable[[DataFrame], DataFrame]
 
-class RatingMatrix:
-    """Entries with one row per ``user_id`` and ``movie_id``, cached by user inside a ``with`` block.
 
-    The entries are shuffled once; after that, each pass brings the users' values to them. A user
-    with very many movies is split into shards that each get a copy of the user's value. Partitions
-    that are lost with an executor are rebuilt from ``entries``, which should be a written table.
+@contextmanager
+def pin(
+    rows: DataFrame, key: str, spread_by: str, width: int | None = None
+) -> Iterator[PinnedRows]:
+    """Prepare rows for many joins on ``key``.
+
+    If the values will have ``width`` numbers per key and the keys are few enough, the values are
+    broadcast. Otherwise the rows are shuffled once and cached. A hot key is then salted: its rows
+    are split into shards by ``spread_by``, and each shard gets a copy of its value. Partitions lost
+    with an executor are rebuilt from ``rows``, which should therefore come from a written table.
     """
+    size = F.col("size")
+    sizes, found = materialize_measuring(
+        rows.groupBy(key).agg(F.count("*").alias("size")),
+        keys=F.count("*"),
+        total=F.zeroifnull(F.sum(size)),
+        hot=F.count_if(size > ROWS_PER_SHARD),
+    )
+    mean_size = found["total"] / max(found["keys"], 1)
+    if width and found["keys"] * (width + 1) <= MAX_BROADCAST_NUMBERS:
+        yield PinnedRows(rows, sizes, mean_size, lambda values: rows.join(F.broadcast(values), key))
+        return
+
+    hot_sizes = sizes.where(size > ROWS_PER_SHARD).withColumnRenamed("size", "_size")
+    hot = materialize(hot_sizes) if found["hot"] else None
+    join_keys = [key] if hot is None else [key, f"{key}_shard"]
+    shards = shard_count("_size", ROWS_PER_SHARD)
+
+    def salted(side: DataFrame, shard: Column) -> DataFrame:
+        if hot is None:
+            return side
+        return lookup(side, hot, key, "left").withColumn(join_keys[1], shard).drop("_size")
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(max(cores, found["total"] // ROWS_PER_PARTITION), MAX_PARTITIONS)
+    cached = (
+        salted(rows, shard_of(spread_by, shards))
+        .repartition(partitions, *join_keys)
+        .sortWithinPartitions(*join_keys)
+        .persist()
+    )
+
+    def join(values: DataFrame) -> DataFrame:
+        return cached.join(salted(values, every_shard(shards)).hint("merge"), join_keys)
+
+    try:
+        # Spark only plans around a cache's partitioning once the cache is filled.
+        cached.count()
+        yield PinnedRows(cached, sizes, mean_size, join)
+    finally:
+        cached.unpersist()
+
+
+@dataclass(frozen=True)
+class RatingMatrix:
+    """The sparse matrix of users and movies, pinned for passing values in both directions."""
+
+    by_user: PinnedRows
+    by_movie: PinnedRows
+
+    def through_users(
+        self, movies: DataFrame, per_user: Mapping[str, Column], per_movie: Mapping[str, Column]
+    ) -> DataFrame:
+        """Aggregate the movies' values over each user's entries, and the results per movie."""
+        users = self.by_movie.join(movies).groupBy("user_id").agg(*_named(per_user))
+        return self.by_user.join(users).groupBy("movie_id").agg(*_named(per_movie))
+
 
-    def __init__(self, entries: DataFrame) -> None:
-        size = F.col("size")
-        sizes, totals = materialize_measuring(
-            entries.groupBy("user_id").agg(F.count("*").alias("size")),
-            users=F.count("*"),
-            entries=F.coalesce(F.sum(size), F.lit(0)),
-            large=F.count_if(size > MOVIES_PER_SHARD),
-        )
-        self.user_count: int = totals["users"]
-        self.entry_count: int = totals["entries"]
-        if totals["large"]:
-            large = sizes.where(size > MOVIES_PER_SHARD)
-            sharded = lookup(entries, large, "user_id", "left")
-            sharded = sharded.withColumn("shards", shard_count(size, MOVIES_PER_SHARD)).drop("size")
-        else:
-            sharded = entries.withColumn("shards", F.lit(1))
-        cores = entries.sparkSession.sparkContext.defaultParallelism
-        self._entries = (
-            sharded.withColumn("shard", shard_of("movie_id", F.col("shards")))
-            .repartition(max(cores, self.entry_count // ENTRIES_PER_PARTITION), "user_id", "shard")
-            .sortWithinPartitions("user_id", "shard")
-        )
-
-    def __enter__(self) -> Self:
-        self._entries.persist().count()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._entries.unpersist()
-
-    def to_users(self, movies: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Aggregate, per user, the entries joined with one row per movie."""
-        joined = lookup(self._entries, movies, "movie_id")
-        return joined.groupBy("user_id", "shards").agg(*_named(aggregates))
-
-    def to_movies(self, users: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Aggregate, per movie, the entries joined with a result of ``to_users``."""
-        copies = users.withColumn("shard", every_shard(F.col("shards"))).drop("shards")
-        joined = self._entries.join(copies.hint("merge"), ["user_id", "shard"])
-        return joined.groupBy("movie_id").agg(*_named(aggregates))
+@contextmanager
+def rating_matrix(entries: DataFrame, width: int = 1) -> Iterator[RatingMatrix]:
+    """Pin one row per ``user_id`` and ``movie_id``, for values of ``width`` numbers per movie."""
+    with (
+        pin(entries, "user_id", spread_by="movie_id") as by_user,
+        pin(by_user.rows, "movie_id", spread_by="user_id", width=width) as by_movie,
+    ):
+        yield RatingMatrix(by_user, by_movie)
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

@@ -10,6 +10,8 @@ from reeltally.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+SMALL_GROUP = 50_000
+
 # For each running aggregate, how two partial results combine. Null stands for "no rows".
 _COMBINE: dict[Callable[..., Column], Callable[[Column, Column], Column]] = {
     F.min: F.least,
@@ -51,12 +53,18 @@ def top_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= size)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, largest_group: int | None = None
+) -> DataFrame:
     """Give all rows of each group a ``position`` from 1, however large the group is.
 
     The rows are range-sorted and numbered inside each partition. Only one count per group and
-    partition goes through a window, to tell how many rows come before that partition's.
+    partition goes through a window, to tell how many rows come before that partition's. If the
+    caller has measured the ``largest_group`` and it is small, a plain window does instead.
     """
+    if largest_group is not None and largest_group <= SMALL_GROUP:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("position", position.cast("bigint"))
     numbered = materialize(
         sort_across_partitions(rows, [*keys, *order]).withColumns(
             {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
 from reeltally.operators.ordering import number_rows
 from reeltally.operators.pairs import audience_sizes
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, materialize_measuring
 
 BITMAP_WORDS = 4
 USERS_PER_SHARD = 1_000
@@ -32,17 +32,14 @@ def similar_baskets(baskets: DataFrame, threshold: float, min_size: int) -> Data
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    users = materialize(
+    users, found = materialize_measuring(
         baskets.groupBy("user_id")
         .agg(F.count("*").alias("size"), *_bitmap_words())
-        .where(F.col("size") >= min_size)
+        .where(F.col("size") >= min_size),
+        largest=F.zeroifnull(F.max("size")),
     )
-    entries = lookup(
-        lookup(baskets, users.select("user_id"), "user_id", "semi"),
-        materialize(audience_sizes(baskets)),
-        "movie_id",
-    )
-    ranked = number_rows(entries, ["user_id"], ["audience", "movie_id"])
+    entries = lookup(baskets, materialize(audience_sizes(baskets)), "movie_id")
+    ranked = number_rows(entries, ["user_id"], ["audience", "movie_id"], found["largest"])
     # "remaining" counts this movie and the commoner ones: the most that can be shared from here on.
     postings = materialize(
         lookup(ranked, users, "user_id")

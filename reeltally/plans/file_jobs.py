@@ -99,9 +99,8 @@ PAGED_TITLES_BY_COUNT_SQL = f"""
 WITH {sql.COUNT_ROWS}, numbered AS (
     SELECT *, row_number() OVER (PARTITION BY like_count ORDER BY title) AS position FROM count_rows
 )
-SELECT like_count, (position - 1) // {TITLES_PER_PAGE} + 1 AS page,
-       string_agg(title, ' ' ORDER BY title) AS titles
-FROM numbered GROUP BY ALL
+SELECT like_count, string_agg(title, ' ' ORDER BY title) AS titles
+FROM numbered GROUP BY like_count, (position - 1) // {TITLES_PER_PAGE}
 """
 
 

@@ -1,9 +1,10 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
+import functools
 import posixpath
 import re
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # Spark adds this file to an output folder once every task's output is in place.
@@ -13,8 +14,9 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path in qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    make_path, configuration = _hadoop(spark)
+    location = make_path(path)
+    system = location.getFileSystem(configuration)
     return system, system.makeQualified(location)
 
 
@@ -55,6 +57,12 @@ def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
     )
 
 
+@functools.cache
+def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+    """Hadoop's ``Path`` class and configuration, for which PySpark has no public API."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list[JavaObject]:
     system, location = resolve(spark, pattern)
     return list(system.globStatus(location) or [])

@@ -152,18 +152,6 @@ def parse_title_counts(lines: DataFrame, count_type: str = "int") -> DataFrame:
     )
 
 
-def parse_buckets(lines: DataFrame) -> DataFrame:
-    """``count<TAB>titles``, as the popularity job writes it."""
-    count = to_integer(field("fields", 0), "bigint")
-    return _with_once(lines, "fields", F.split("line", "\t", 2)).withColumns(
-        {
-            "like_count": count,
-            "titles": F.get("fields", 1),
-            "status": _first_match({FIELD_COUNT: F.size("fields") < 2, BAD_NUMBER: count.isNull()}),
-        }
-    )
-
-
 def _parse_ratings(lines: DataFrame, text: Column, width: int, header: Column) -> DataFrame:
     records = lines.withColumn("record", text)
     split = _with_once(records, "fields", split_fields(F.col("record"), ","))

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.operators.ordering import sort_across_partitions
 from reeltally.sources import filesystem
+from reeltally.sources.lines import read_lines
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -33,6 +35,15 @@ def write_tsv(
     writer.mode("overwrite" if replace else "errorifexists").text(path)
 
 
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``write_tsv`` wrote, provided that only their last column holds tabs."""
+    columns = StructType.fromDDL(schema)
+    fields = F.split("line", "\t", len(columns))
+    return read_lines(spark, filesystem.escape(path)).select(
+        [fields[i].cast(column.dataType).alias(column.name) for i, column in enumerate(columns)]
+    )
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
     rows.write.options(**filesystem.MARK_SUCCESS).mode("overwrite").parquet(path)

@@ -33,7 +33,7 @@ class TopPickTracker(StreamJob):
 
 
 class PickNamer(StreamJob):
-    """Appends arriving pick lines to ``named``, or to ``unknown`` if the catalog lacks the movie."""
+    """Appends arriving pick lines to ``named``, or to ``unknown`` if the movie is not listed."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog_lines: DataFrame) -> None:
         super().__init__(spark, folder)

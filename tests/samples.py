@@ -92,7 +92,7 @@ TEXT_TABLES = {
         "b.tsv": [" 8 \t 80 ", "9\t\t10", "10\t010", "11\t10\t\t", "\t"],
     },
     "named_pick_lines": {
-        "a.tsv": ["1\tA (1990),X", "1\tA (1990),X", "2\tA (1990),Y", "3\tE (F) (1999),X", "4\tNone"],
+        "a.tsv": ["1\tA (1990),X", "1\tA (1990),X", "2\tA (1990),Y", "3\tE (F) (1999),X", "4\tD"],
         "b.tsv": ["5\tA (1990)\tx", "\tA (1990)", "6\t", " 7 \t B (1991) \t", '8\t"C, The (1)",Z'],
         "c.tsv": ["9\t\N{GRINNING FACE})", "10\t\N{FULLWIDTH TILDE})", "11\ta (1990)", "12\t)", ""],
     },

@@ -84,7 +84,10 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, exact):
         "movies_per_user": "count(DISTINCT movie_id) FROM eligible GROUP BY user_id",
         "raters_per_movie": "count(DISTINCT user_id) FROM eligible GROUP BY movie_id",
     }
-    values = {name: sorted(v for (v,) in exact(f"SELECT {body}")) for name, body in measures.items()}
+    values = {
+        name: sorted(value for (value,) in exact(f"SELECT {body}"))
+        for name, body in measures.items()
+    }
     assert [row[:2] for row in found] == [(name, p) for name in measures for p in PERCENTILES]
     for name, percentile, value in found:
         first, last = bisect_left(values[name], value) + 1, bisect_right(values[name], value)

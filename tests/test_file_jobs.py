@@ -191,7 +191,8 @@ def test_loads_account_for_every_line_however_often_they_run(
     files = write_text_files(tmp_path / "in", TEXT_TABLES[source])
     for _ in range(2):
         assert run(command, files, tmp_path / "table", tmp_path / "quarantine") == 0
-    table, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("table", "quarantine"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_matches_sql(table, STATEMENTS[query], odd_dir)
     assert quarantine.columns == ["file_name", "line", "reason"]
     assert quarantine.count() == rejects

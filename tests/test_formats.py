@@ -12,8 +12,9 @@ from reeltally.functions.text import PADDING, to_double, trim
 from reeltally.functions.titles import cut_title, genre_list, release_year
 from reeltally.sources import formats
 from reeltally.sources.formats import BAD_NUMBER, EMPTY_FIELD, FIELD_COUNT, MALFORMED_CSV
+from reeltally.sources.lines import read_lines
 from tests.samples import INFINITY, NAN
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_text_files
 
 RATING = ("user_id", "movie_id", "rating")
 
@@ -47,7 +48,11 @@ CASES = {
     ),
     formats.parse_catalog: (
         ("movie_id", "movie_name"),
-        {' 2 , "B, The (1996)",Drama': ("2", '"B, The (1996)",Drama'), "5,": ("5", ""), "7": FIELD_COUNT},
+        {
+            ' 2 , "B, The (1996)",Drama': ("2", '"B, The (1996)",Drama'),
+            "5,": ("5", ""),
+            "7": FIELD_COUNT,
+        },
     ),
     formats.parse_catalog_csv: (
         ("movie_id", "title", "release_year", "genres"),
@@ -96,9 +101,11 @@ def test_lines_are_accepted_or_rejected(spark, parse):
     assert_same_rows(formats.rejected(parsed, "line"), bad)
 
 
-def test_strict_reading_fails_even_if_the_rating_is_never_used(spark):
-    with pytest.raises(PySparkException, match="a.csv: 1,10,abc"):
-        formats.strict_ratings(later_lines(spark, ["1,10,4", "1,10,abc"])).count()
+@pytest.mark.parametrize("condition", ["true", "rating > 0", "user_id = '1'"])
+def test_strict_reading_fails_even_if_the_bad_line_is_never_used(spark, tmp_path, condition):
+    lines = read_lines(spark, write_text_files(tmp_path, {"a.csv": ["head", "1,10,4", "2,10,abc"]}))
+    with pytest.raises(PySparkException, match="a.csv: 2,10,abc"):
+        formats.strict_ratings(lines).where(condition).count()
 
 
 def test_very_long_fields_are_parsed_whole(spark):
@@ -120,7 +127,8 @@ def test_what_a_name_says(spark):
     ]
     name = F.col("name")
     names = frame(spark, [row[:1] for row in expected], "name string")
-    assert_same_rows(names.select(name, cut_title(name), release_year(name), genre_list(name)), expected)
+    parts = names.select(name, cut_title(name), release_year(name), genre_list(name))
+    assert_same_rows(parts, expected)
 
 
 def spelled_number(text: str) -> float | None:
@@ -128,7 +136,8 @@ def spelled_number(text: str) -> float | None:
         return float(text)
     if match := re.fullmatch(r"([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?", text):
         return float(match[1])
-    if match := re.fullmatch(r"(?i)([+-]?0x([0-9a-f]+\.?[0-9a-f]*|\.[0-9a-f]+)p[+-]?[0-9]+)[fd]?", text):
+    hexadecimal = r"(?i)([+-]?0x([0-9a-f]+\.?[0-9a-f]*|\.[0-9a-f]+)p[+-]?[0-9]+)[fd]?"
+    if match := re.fullmatch(hexadecimal, text):
         return float.fromhex(match[1])
     return None
 

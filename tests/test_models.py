@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reeltally.models import clustering, genres, prediction, preference, recommender
 from reeltally.models.biases import BiasModel
@@ -65,7 +64,8 @@ def test_preference_rank_is_the_stationary_distribution(spark, islands_dir):
 
 
 def test_strengths_solve_their_equations(spark, islands_dir):
-    _, movies, rated = dense(exact(islands_dir, "SELECT DISTINCT user_id, movie_id, 1 FROM eligible"))
+    entries = exact(islands_dir, "SELECT DISTINCT user_id, movie_id, 1 FROM eligible")
+    _, movies, rated = dense(entries)
     won = dict(exact(islands_dir, "SELECT movie_id, sum(1 / tie_size) FROM top_sets GROUP BY 1"))
     wins = np.array([won.get(movie, 0) for movie in movies])
     expected = np.ones(len(movies))
@@ -108,7 +108,7 @@ def test_predictions_beat_movie_means_and_survive_saving(spark, taste_dir, tmp_p
     )
     overall = training[training > 0].mean()
     means = dict(zip(movies, training.sum(axis=0) / (training > 0).sum(axis=0)))
-    misses = [(guess - actual, means.get(movie, overall) - actual) for _, movie, actual, guess in found]
+    misses = [(guess - true, means.get(movie, overall) - true) for _, movie, true, guess in found]
     errors = np.sqrt(np.square(misses).mean(axis=0))
     assert found[0][3] == pytest.approx(overall)
     assert [backtest.model_error, backtest.baseline_error] == pytest.approx(errors)
@@ -124,7 +124,7 @@ def checked_recommendations(spark, data_dir: str, folder) -> tuple[dict, dict]:
         read_ratings(spark, data_dir), TRAINING_CUTOFF, f"{folder}/model", f"{folder}/offers"
     )
     seen, lists = defaultdict(set), defaultdict(list)
-    for user, movie in exact(data_dir, f"SELECT user_id, movie_id FROM on_scale WHERE {IS_TRAINING}"):
+    for user, movie, *_ in exact(data_dir, f"FROM on_scale WHERE {IS_TRAINING}"):
         seen[user].add(movie)
     for user, *offer in rows_of(offers):
         lists[user].append(offer)
@@ -148,7 +148,8 @@ def test_recommendations_beat_the_overall_chart_on_later_ratings(spark, taste_di
         return sum((user, movie) in later for user in lists for movie in lists[user])
 
     assert hits(offered) > 2 * hits(popular)
-    assert recommender.SegmentRecommender.load(spark, f"{tmp_path}/model").users.count() == len(seen)
+    saved = recommender.SegmentRecommender.load(spark, f"{tmp_path}/model")
+    assert saved.users.count() == len(seen)
 
 
 def test_recommendations_go_on_when_a_segments_list_runs_out(spark, odd_dir, tmp_path):
@@ -212,7 +213,8 @@ def test_embeddings_put_movies_of_one_audience_together(spark, taste_dir):
 
 def test_embeddings_of_fewer_movies_than_dimensions(spark, odd_dir):
     found = rows_of(QUERIES["movie_embeddings"](spark, odd_dir))
-    assert [row[:1] for row in found] == sorted(set(exact(odd_dir, "SELECT movie_id FROM eligible")))
+    rated = exact(odd_dir, "SELECT DISTINCT movie_id FROM eligible ORDER BY 1")
+    assert [row[:1] for row in found] == rated
     assert all(np.linalg.norm(vector) == pytest.approx(1) for _, vector in found)
 
 

@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reeltally.operators import fixed_point, matrix, pairs, set_similarity, unseen
+from reeltally.operators import fixed_point, matrix, ordering, pairs, set_similarity, unseen
 from reeltally.operators.components import connected_components
 from reeltally.operators.itemsets import frequent_sets
 from reeltally.operators.likes import bucket_lists
@@ -33,7 +33,7 @@ def baskets() -> dict[int, dict[int, float]]:
     movies = [*range(-3, 36), 2**50]
     sizes = [40, 39, 38, 15, 12, *(rng.randint(1, 7) for _ in range(80))]
     chosen = {user: {0, *rng.sample(movies[: 3 * size], size)} for user, size in enumerate(sizes)}
-    return {user: {movie: rng.randint(1, 10) / 2 for movie in held} for user, held in chosen.items()}
+    return {user: {m: rng.randint(1, 10) / 2 for m in held} for user, held in chosen.items()}
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,8 @@ def test_top_picks_ignore_order_copies_and_partitioning(spark, rows, partitions)
 
 
 def test_top_picks_work_on_other_columns_and_without_a_floor(spark):
-    rows = [("01", "2", -1.0), ("01", "10", -1.0), ("1", "7", NAN), ("1", "8", -9.0), ("2", "7", NAN)]
+    negative = [("01", "2", -1.0), ("01", "10", -1.0), ("1", "8", -9.0)]
+    rows = [*negative, ("1", "7", NAN), ("2", "7", NAN)]
     reviews = frame(spark, rows, "reader string, book string, stars double")
     picks = top_picks(reviews, user="reader", item="book", rating="stars", floor=None)
     assert rows_of(picks) == [("01", "10", -1.0), ("1", "8", -9.0)]
@@ -101,7 +102,7 @@ def test_running_aggregates_carry_over_slices(spark, aggregate, brute_force):
         slice_by=F.floor(F.col("step") / 25),
     )
     earlier = [[v for k, s, v in rows if k == key and s < step] for key, step, _ in rows]
-    expected = [(*row, brute_force(values) if values else None) for row, values in zip(rows, earlier)]
+    expected = [(*row, brute_force(past) if past else None) for row, past in zip(rows, earlier)]
     assert_same_rows(running, expected)
 
 
@@ -149,12 +150,16 @@ def test_frequent_sets_are_exact(baskets, entries):
     assert_same_rows(found.select(F.sort_array("movies"), "user_count"), expected)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 5), (0.3, 1), (1.0, 2)])
-def test_no_similar_pair_is_missed(monkeypatch, baskets, entries, threshold, min_size):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "small_group"), [(0.5, 5, 100), (0.3, 1, 10), (1.0, 2, 100)]
+)
+def test_no_similar_pair_is_missed(monkeypatch, baskets, entries, threshold, min_size, small_group):
+    monkeypatch.setattr(ordering, "SMALL_GROUP", small_group)
     monkeypatch.setattr(set_similarity, "USERS_PER_SHARD", 3)
     large = {user: held.keys() for user, held in baskets.items() if len(held) >= min_size}
     similarities = [
-        (a, b, len(large[a] & large[b]) / len(large[a] | large[b])) for a, b in combinations(large, 2)
+        (a, b, len(large[a] & large[b]) / len(large[a] | large[b]))
+        for a, b in combinations(large, 2)
     ]
     expected = [row for row in similarities if row[2] >= threshold]
     assert expected
@@ -178,7 +183,7 @@ def test_first_unseen_movies(spark, monkeypatch, baskets, margin):
     monkeypatch.setattr(unseen, "HEAD_MARGIN", margin)
     lists = {0: list(range(-3, 40)), 1: list(range(35, -4, -1)), 2: [1, 0], 3: []}
     histories = {**baskets, 1_000: [None]}
-    listed = [(key, movie, place) for key, held in lists.items() for place, movie in enumerate(held)]
+    listed = [(key, movie, place) for key in lists for place, movie in enumerate(lists[key])]
     seen = [(user, user % 4, movie) for user, held in histories.items() for movie in held]
     offers = unseen.first_unseen(
         frame(spark, seen * 2, "user_id bigint, list_id int, movie_id bigint"),
@@ -194,15 +199,19 @@ def test_first_unseen_movies(spark, monkeypatch, baskets, margin):
     assert_same_rows(offers.select("user_id", "position", "movie_id"), expected)
 
 
-def test_values_cross_a_sharded_matrix(monkeypatch, baskets, entries):
-    monkeypatch.setattr(matrix, "MOVIES_PER_SHARD", 6)
+@pytest.mark.parametrize("shard_size", [6, 1_000], ids=["salted", "unsalted"])
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_values_cross_the_matrix(monkeypatch, baskets, entries, shard_size, broadcast_limit):
+    monkeypatch.setattr(matrix, "ROWS_PER_SHARD", shard_size)
+    monkeypatch.setattr(matrix, "MAX_BROADCAST_NUMBERS", broadcast_limit)
     expected = Counter()
     for held in baskets.values():
         expected.update(dict.fromkeys(held, 2 * sum(held.values())))
     values = entries.select("movie_id", F.lit(2).alias("value")).distinct()
-    with matrix.RatingMatrix(entries) as laid_out:
-        users = laid_out.to_users(values, {"total": F.sum(F.col("value") * F.col("score"))})
-        assert_same_rows(laid_out.to_movies(users, {"total": F.sum("total")}), expected.items())
+    per_user = {"total": F.sum(F.col("value") * F.col("score"))}
+    with matrix.rating_matrix(entries) as pinned:
+        totals = pinned.through_users(values, per_user, {"total": F.sum("total")})
+        assert_same_rows(totals, expected.items())
 
 
 def test_the_solver_says_so_if_it_does_not_converge(spark, monkeypatch):

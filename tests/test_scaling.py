@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators import matrix
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import partition_by_range, top_per_group
 from reeltally.operators.pairs import count_pairs
@@ -66,6 +67,16 @@ def test_a_basket_with_a_third_of_all_rows_is_never_unpacked(spark):
     assert rows_of(counted.groupBy("common_users").count()) == [(3, movies // 2)]
 
 
+def test_pinned_rows_are_balanced_and_never_shuffled_again(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(matrix, "ROWS_PER_SHARD", 500)
+    monkeypatch.setattr(matrix, "ROWS_PER_PARTITION", 5_000)
+    with matrix.pin(hot_rows, "key", spread_by="id") as pinned:
+        assert largest_partition_share(pinned.rows) < 0.15
+        plan = executed_plan(pinned.join(pinned.sizes))
+    above_the_cache = plan[: plan.index("TableCacheQueryStage")]
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_top_picks_need_one_shuffle_of_combined_rows_and_three_columns(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = executed_plan(QUERIES["top_pick_per_user"](spark, odd_dir))

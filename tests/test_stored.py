@@ -36,7 +36,7 @@ def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = keyed(spark, tmp_path / "odd [name]")
     assert rows_of(table.read()) == []
     table.upsert(0, frame(spark, [(1, 1)], SCHEMA))
-    failing = spark.range(9).select(F.col("id").alias("key"), F.expr("1 div (id - 8)").alias("value"))
+    failing = spark.range(9).selectExpr("id AS key", "1 div (id - 8) AS value")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.upsert(1, failing)
     assert (rows_of(table.read()), table.next_version()) == ([(1, 1)], 1)
