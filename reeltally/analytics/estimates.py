@@ -16,11 +16,11 @@ from reeltally.sources.sinks import write_table
 # HyperLogLog sketches have at most 2^12 registers, for a standard error of about 1.6%.
 REGISTER_BITS = 12
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5_000
+# A KLL quantile sketch of this size misses a rank by about 0.02% of the values at most.
+QUANTILE_SKETCH_SIZE = 16_384
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# Frequent-item sketches from this many tasks are merged before the final merge.
+# Sketches of a whole table are merged in groups of this many tasks before the final merge.
 SKETCH_FAN_IN = 256
 
 
@@ -71,9 +71,8 @@ def heavy_titles(named_picks: DataFrame, min_share: float = 0.002) -> DataFrame:
     tracked = F.lit(math.ceil(16 / min_share))
     reported = F.lit(math.ceil(2 / min_share))
     partial = (
-        extract_titles(named_picks)
-        .withColumn("shard", F.floor(F.spark_partition_id() / SKETCH_FAN_IN))
-        .groupBy("shard")
+        _with_task_group(extract_titles(named_picks))
+        .groupBy("task_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"),
             F.count("*").alias("likes"),
@@ -101,21 +100,20 @@ def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTI
         "likes_per_movie": top_picks(ratings).groupBy("movie_id").count().select("count"),
         "delay_seconds": eligible_ratings(ratings).select(F.floor(load_delay() / 1_000_000)),
     }
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = [
-        values.toDF("value").agg(
-            F.lit(measure).alias("measure"),
-            F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("values"),
-        )
-        for measure, values in measures.items()
-    ]
-    return (
-        reduce(DataFrame.union, summaries)
-        .select("measure", F.posexplode("values").alias("index", "approx_value"))
-        .select(
-            "measure", F.get(F.lit(list(percentiles)), "index").alias("percentile"), "approx_value"
-        )
+    labelled = reduce(
+        DataFrame.union,
+        (rows.toDF("value").withColumn("measure", F.lit(name)) for name, rows in measures.items()),
     )
+    sketches = (
+        _with_task_group(labelled.dropna())
+        .groupBy("measure", "task_group")
+        .agg(F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("measure")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), values)
+    return sketches.select("measure", F.explode(by_percentile).alias("percentile", "approx_value"))
 
 
 def sampled_like_counts(ratings: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -123,3 +121,7 @@ def sampled_like_counts(ratings: DataFrame, one_in: int = 10, seed: int = 0) ->
     draw = F.shiftrightunsigned(F.xxhash64("user_id", F.lit(seed)), 1)
     sample = ratings.where(draw <= (2**63 - 1) // one_in)
     return top_picks(sample).groupBy("movie_id").agg((F.count("*") * one_in).alias("approx_likes"))
+
+
+def _with_task_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("task_group", F.floor(F.spark_partition_id() / SKETCH_FAN_IN))

@@ -5,31 +5,32 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, RATING_IDENTITY
 from reeltally.functions.times import ALLOWED_DELAY, load_delay, micros, utc_day
-from reeltally.operators.joins import lookup
 from reeltally.operators.picks import user_scores
 
 
 def daily_load_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per load day, how many rows are incomplete, off-scale, for unknown movies, late or repeated.
 
-    A day's repeats are its rows less the distinct ratings that first loaded on it, so the copies
-    of a rating are combined before the shuffle and never ranked.
+    Rows are counted per day and movie before they meet the catalog. A day's repeats are its rows
+    less the distinct ratings that first loaded on it, so copies are combined and never ranked.
     """
+    flags = {
+        "row_count": F.lit(True),
+        "incomplete_rows": F.greatest(*(F.col(name).isNull() for name in RATING_IDENTITY)),
+        "off_scale_rows": ~F.col("rating").between(LOWEST_SCORE, HIGHEST_SCORE),
+        "unknown_movie_rows": F.col("movie_id").isNotNull(),
+        "late_rows": load_delay() > micros(ALLOWED_DELAY),
+    }
+    per_movie = ratings.groupBy(utc_day("loaded_at").alias("load_day"), "movie_id").agg(
+        *(F.count_if(flag).alias(name) for name, flag in flags.items())
+    )
     listed = movies.select("movie_id", F.lit(True).alias("listed")).distinct()
-    incomplete = F.greatest(*(F.col(name).isNull() for name in RATING_IDENTITY))
-    unknown = F.col("movie_id").isNotNull() & F.col("listed").isNull()
+    unless_listed = F.when(F.col("listed"), 0).otherwise(F.col("unknown_movie_rows"))
     flagged = (
-        lookup(ratings, listed, "movie_id", "left")
-        .groupBy(utc_day("loaded_at").alias("load_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(incomplete).alias("incomplete_rows"),
-            F.count_if(~F.col("rating").between(LOWEST_SCORE, HIGHEST_SCORE)).alias(
-                "off_scale_rows"
-            ),
-            F.count_if(unknown).alias("unknown_movie_rows"),
-            F.count_if(load_delay() > micros(ALLOWED_DELAY)).alias("late_rows"),
-        )
+        per_movie.join(listed, "movie_id", "left")
+        .withColumn("unknown_movie_rows", unless_listed)
+        .groupBy("load_day")
+        .agg(*(F.sum(name).alias(name) for name in flags))
     )
     originals = (
         ratings.groupBy(*RATING_IDENTITY)

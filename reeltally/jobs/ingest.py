@@ -43,12 +43,12 @@ def load_catalog_names(spark: SparkSession, catalog_path: str, table_path: str)
     """Load one raw name per movie id, with counts that show repeated and conflicting names."""
     check_outputs(spark, [catalog_path], [table_path])
     catalog = accepted(parse_catalog(read_lines(spark, catalog_path)), "movie_id", "movie_name")
-    return JobResult(write_table(name_conflicts(catalog), table_path))
+    return JobResult(write_table(name_conflicts(catalog), table_path, replace=True))
 
 
 def _load(
     parsed: DataFrame, columns: Sequence[str], table_path: str, quarantine_path: str
 ) -> JobResult:
     """The quarantine comes first, so a finished table always has a finished quarantine."""
-    write_table(rejected(parsed, *QUARANTINE_COLUMNS), quarantine_path)
-    return JobResult(write_table(accepted(parsed, *columns), table_path))
+    write_table(rejected(parsed, *QUARANTINE_COLUMNS), quarantine_path, replace=True)
+    return JobResult(write_table(accepted(parsed, *columns), table_path, replace=True))

@@ -18,7 +18,7 @@ from reeltally.operators.pairs import audience_sizes
 from reeltally.sources.scratch import materialize, materialize_measuring
 
 BITMAP_WORDS = 4
-USERS_PER_SHARD = 1_000
+USERS_PER_SHARD = 2_000
 
 # Filters compare with this much slack, so that rounding cannot make them too strict.
 _SLACK = 1e-6
@@ -63,20 +63,23 @@ def _bitmap_words() -> list[Column]:
 def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a smaller and a larger (``other_``) basket that pass every filter.
 
-    The smaller baskets under one movie are cut into shards, and each larger basket visits every
-    shard, so a movie that many baskets start with is spread over many tasks.
+    Under each movie both sides are cut into shards, and every two shards meet under a join key of
+    their own. A movie that many baskets start with is thus spread over many tasks.
     """
     share = threshold / (1 + threshold)
-    smaller = postings.where(F.col("remaining") >= 2 * share * F.col("size") - _SLACK)
-    shards = smaller.groupBy("movie_id").agg(
-        shard_count(F.count("*"), USERS_PER_SHARD).alias("shards")
+    can_be_smaller = F.col("remaining") >= 2 * share * F.col("size") - _SLACK
+    grids = postings.groupBy("movie_id").agg(
+        shard_count(F.count_if(can_be_smaller), USERS_PER_SHARD).alias("rows"),
+        shard_count(F.count("*"), USERS_PER_SHARD).alias("columns"),
     )
-    indexed = lookup(smaller, shards, "movie_id").withColumn(
-        "shard", shard_of("user_id", F.col("shards"))
+    placed = lookup(postings, materialize(grids), "movie_id")
+    smaller = placed.where(can_be_smaller).withColumns(
+        {"row": shard_of("user_id", F.col("rows")), "column": every_shard(F.col("columns"))}
     )
-    probes = lookup(postings, shards, "movie_id").select(
+    larger = placed.withColumn("row", every_shard(F.col("rows"))).select(
         "movie_id",
-        every_shard(F.col("shards")).alias("shard"),
+        "row",
+        shard_of("user_id", F.col("columns")).alias("column"),
         *(F.col(name).alias(f"other_{name}") for name in ["user_id", "size", "remaining", *_WORDS]),
     )
     total = F.col("size") + F.col("other_size")
@@ -86,7 +89,7 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
     )
     most_shared = F.least("remaining", "other_remaining", (total - differing) / 2)
     return (
-        probes.join(indexed.hint("merge"), ["movie_id", "shard"])
+        larger.join(smaller.hint("merge"), ["movie_id", "row", "column"])
         .where(most_shared >= share * total - _SLACK)
         .where(F.struct("size", "user_id") < F.struct("other_size", "other_user_id"))
         .select("user_id", "other_user_id", total.alias("total"))

@@ -159,10 +159,8 @@ EXPORT_TSV_CREATE_SQL = f"SELECT user_id || chr(9) || movie_id AS line FROM ({IN
 
 
 def export_tsv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a folder of raw count lines after the validated counts have replaced them."""
+    """The lines of a folder after the validated counts were exported in place of its content."""
     folder = scratch_path(spark, "title_counts")
-    raw = read_lines(spark, table_path(data_dir, "title_count_lines"))
-    write_tsv(raw, folder, ["line"], order=["line"])
     counts = ingest_title_counts(spark, data_dir)
     write_tsv(counts, folder, COUNT_COLUMNS, order=["title"], replace=True)
     return read_lines(spark, escape(folder)).select("line")

@@ -1,8 +1,9 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Paths on whichever Hadoop file system holds them: local, HDFS or an object store."""
 
 import functools
 import posixpath
 import re
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -52,9 +53,17 @@ def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the folder is, holds or lies inside a path that the pattern names."""
     mine = _as_folder(resolve(spark, folder)[1].toString())
     named = [resolve(spark, pattern)[1].toString(), *matches(spark, pattern)]
-    return any(
-        other.startswith(mine) or mine.startswith(other) for other in map(_as_folder, named)
-    )
+    return any(other.startswith(mine) or mine.startswith(other) for other in map(_as_folder, named))
+
+
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Free a path by keeping what is there under a sibling name that Spark's readers ignore."""
+    system, location = resolve(spark, path)
+    parent, name = posixpath.split(location.toString())
+    kept = posixpath.join(parent, f"_{name}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    if not system.rename(location, resolve(spark, kept)[1]):
+        raise OSError(f"could not move {path} to {kept}")
+    return kept
 
 
 @functools.cache

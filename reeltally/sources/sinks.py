@@ -1,8 +1,13 @@
-"""Output folders: sorted tab-separated text, and Parquet tables."""
+"""Output folders: sorted tab-separated text, and Parquet tables.
 
+Writing to an existing folder is an error unless ``replace`` is set. Even then nothing is deleted:
+the earlier folder is kept beside the new one, so a mistyped path cannot destroy data.
+"""
+
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +15,8 @@ from reeltally.operators.ordering import sort_across_partitions
 from reeltally.sources import filesystem
 from reeltally.sources.lines import read_lines
 
+logger = logging.getLogger(__name__)
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -27,12 +34,10 @@ def write_tsv(
 ) -> None:
     """Write ``columns`` as tab-separated lines, ascending by ``order`` across the part files.
 
-    The order may use columns that are not written. An existing folder is an error unless
-    ``replace`` is set.
+    The order may use columns that are not written.
     """
     lines = sort_across_partitions(rows, order).select(_keeping_mark(tab_separated(*columns)))
-    writer = lines.write.options(**filesystem.MARK_SUCCESS, maxRecordsPerFile=0)
-    writer.mode("overwrite" if replace else "errorifexists").text(path)
+    _writer(lines, path, replace).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,9 +49,9 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return a scan of it."""
-    rows.write.options(**filesystem.MARK_SUCCESS).mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table, and return a scan of it."""
+    _writer(rows, path, replace).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape(path))
 
 
@@ -65,6 +70,14 @@ def check_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[
                 raise ValueError(f"output folder {output} overlaps {other}")
 
 
+def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
+    spark = rows.sparkSession
+    if replace and filesystem.exists(spark, path):
+        kept = filesystem.set_aside(spark, path)
+        logger.info("the earlier %s is kept as %s", path, kept)
+    return rows.write.options(**filesystem.MARK_SUCCESS)
+
+
 def _keeping_mark(line: Column) -> Column:
     """Readers drop a byte order mark that opens a file, so one that is data is written twice."""
     first_id_of_partition = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

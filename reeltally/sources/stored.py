@@ -37,7 +37,7 @@ class _CommittedTable:
     def _write_commit(self, version: int, rows: DataFrame) -> None:
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is already past version {version}")
-        write_table(rows, self._folder(_COMMIT, version))
+        write_table(rows, self._folder(_COMMIT, version), replace=True)
 
     def _folder(self, kind: str, version: int) -> str:
         return posixpath.join(self.path, f"{kind}-{version:08d}")
@@ -168,7 +168,7 @@ class KeyedTable(_CommittedTable):
         """Also remove the folders that this object wrote before the previous snapshot."""
         base = self._base(before=version)
         in_key_order = sort_across_partitions(self._overlay(base, version), self.keys)
-        write_table(in_key_order, self._folder(_SNAPSHOT, version))
+        write_table(in_key_order, self._folder(_SNAPSHOT, version), replace=True)
         self._own_folders[self._folder(_SNAPSHOT, version)] = version
         for folder in [folder for folder, made in self._own_folders.items() if made < base]:
             system, location = filesystem.resolve(self.spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import preference
 from reeltally.functions.times import micros, period_number
+from reeltally.operators.joins import lookup
 from reeltally.operators.picks import eligible_ratings
 from reeltally.sources.scratch import materialize
 from reeltally.sources.stored import KeyedTable
@@ -39,8 +40,8 @@ class SessionTracker(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(_spans(batch))
-        stored = self.sessions.rows_like(arrived, ["user_id"], before=version)
-        self.sessions.replace(version, stored, _join_spans(stored.unionByName(arrived)))
+        nearby = _within_reach(self.sessions.read(before=version), arrived)
+        self.sessions.replace(version, nearby, _join_spans(nearby.unionByName(arrived)))
 
 
 def _spans(ratings: DataFrame) -> DataFrame:
@@ -53,11 +54,24 @@ def _spans(ratings: DataFrame) -> DataFrame:
     return _combine(rows, period_number(at, SESSION_GAP))
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions that lie among their user's new spans, or a short pause away from them."""
+    reach = spans.groupBy("user_id").agg(
+        F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+    )
+    apart = _is_break("session_end", "earliest") | _is_break("latest", "session_start")
+    return lookup(sessions, reach, "user_id").where(~apart).select(*sessions.columns)
+
+
 def _join_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("session_start") - F.unix_micros(reached) > micros(SESSION_GAP)
-    return _combine(spans.withColumn("opens", opens), F.count_if("opens").over(in_order))
+    marked = spans.withColumn("opens", _is_break(reached, "session_start"))
+    return _combine(marked, F.count_if("opens").over(in_order))
+
+
+def _is_break(earlier: Column | str, later: Column | str) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) > micros(SESSION_GAP)
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:

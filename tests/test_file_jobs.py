@@ -108,6 +108,8 @@ def test_strict_job_refuses_an_existing_folder(ratings, stale, capsys):
 def test_permissive_job_replaces_its_folder_and_reports_counters(ratings, stale, capsys):
     assert run("pick", ratings, stale) == 0
     assert written_lines(stale) == PICKS
+    (earlier,) = Path(stale).parent.glob("_*.replaced-*")
+    assert written_lines(earlier) == ["left over"]
     assert capsys.readouterr().out.splitlines() == PICK_COUNTERS
 
 
