@@ -1,16 +1,13 @@
 """Which movies, and which users, go together."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
-from reeltally.operators.itemsets import frequent_sets
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.pairs import PairMeasure, count_pairs
-from reeltally.operators.picks import highly_rated_movies, rated_movies, top_sets, user_scores
+from reeltally.operators.picks import rated_movies, top_sets, user_scores
 from reeltally.operators.set_similarity import similar_baskets
 from reeltally.sources.scratch import materialize
 
@@ -92,20 +89,6 @@ def movie_rating_correlations(ratings: DataFrame, min_users: int = 10) -> DataFr
     )
 
 
-def frequent_movie_sets(
-    ratings: DataFrame, max_size: int = 4, min_users: int = 5, one_user_in: int = 2_000
-) -> DataFrame:
-    """Sets of movies that at least ``min_users``, and one user in so many, all rate highly."""
-    baskets = materialize(highly_rated_movies(ratings))
-    users = baskets.select("user_id").distinct().count()
-    support = max(min_users, math.ceil(users / one_user_in))
-    return frequent_sets(baskets, support, max_size).select(
-        F.array_join(F.sort_array("movies").cast("array<string>"), ",").alias("movie_ids"),
-        F.size("movies").alias("set_size"),
-        "user_count",
-    )
-
-
 def similar_users(
     ratings: DataFrame, min_similarity: float = 0.5, min_movies: int = 5
 ) -> DataFrame:

@@ -11,34 +11,27 @@ from reeltally.sources.scratch import materialize
 
 
 def pick_history(ratings: DataFrame) -> DataFrame:
-    """Each user's picks as periods from ``valid_from`` to ``valid_to``, null for the last.
-
-    Both running comparisons are cut into days, so a busy account's history is spread over tasks.
-    """
-    instants = (
-        eligible_ratings(_dated(ratings))
-        .groupBy("user_id", F.col("rated_at").alias("valid_from"))
-        .agg(F.min(preference()).alias("best"))
-    )
-    day = F.unix_date(utc_day("valid_from"))
-    compared = with_preceding(
-        instants, "held", F.min, "best", keys=["user_id"], order=F.asc("valid_from"), slice_by=day
-    )
-    best, held = F.col("best"), F.col("held")
-    changes = materialize(
-        compared.where(held.isNull() | ((best < held) & (best["item"] != held["item"]))).select(
-            "user_id", "valid_from", best["item"].alias("movie_id")
-        )
-    )
-    return with_preceding(
-        changes,
+    """Each user's picks as periods from ``valid_from`` to ``valid_to``, null for the last."""
+    periods = with_preceding(
+        materialize(_pick_changes(ratings).drop("former_movie_id")),
         "valid_to",
         F.min,
         "valid_from",
         keys=["user_id"],
         order=F.desc("valid_from"),
-        slice_by=-day,
-    ).select("user_id", "valid_from", "valid_to", "movie_id")
+        slice_by=-F.unix_date(utc_day("valid_from")),
+    )
+    return periods.select("user_id", "valid_from", "valid_to", "movie_id")
+
+
+def like_flows(ratings: DataFrame) -> DataFrame:
+    """Whom each movie loses its fans to: how many users' picks moved straight to another movie."""
+    return (
+        _pick_changes(ratings)
+        .where(F.col("former_movie_id").isNotNull())
+        .groupBy("former_movie_id", "movie_id")
+        .agg(F.count_distinct("user_id").alias("user_count"))
+    )
 
 
 def monthly_like_chart(ratings: DataFrame, size: int = 20) -> DataFrame:
@@ -80,6 +73,34 @@ def like_counts_over_time(ratings: DataFrame) -> DataFrame:
     return flows.withColumn("like_count", F.sum(F.col("gained") - F.col("lost")).over(movie_months))
 
 
+def _pick_changes(ratings: DataFrame) -> DataFrame:
+    """The instants at which a user's pick becomes another movie.
+
+    The running best is cut into days, so a busy account's history is spread over many tasks.
+    """
+    instants = (
+        eligible_ratings(_dated(ratings))
+        .groupBy("user_id", F.col("rated_at").alias("valid_from"))
+        .agg(F.min(preference()).alias("best"))
+    )
+    compared = with_preceding(
+        instants,
+        "held",
+        F.min,
+        "best",
+        keys=["user_id"],
+        order=F.asc("valid_from"),
+        slice_by=utc_day("valid_from"),
+    )
+    best, held = F.col("best"), F.col("held")
+    return compared.where(held.isNull() | ((best < held) & (best["item"] != held["item"]))).select(
+        "user_id",
+        "valid_from",
+        held["item"].alias("former_movie_id"),
+        best["item"].alias("movie_id"),
+    )
+
+
 def _dated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").isNotNull())
 

@@ -128,11 +128,7 @@ def lost_likes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def title_collisions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies that share a cut title, with their own likes and the title's merged count."""
-    titled = (
-        cut_titles(movies)
-        .join(likes_per_movie(top_picks(ratings)), "movie_id", "left")
-        .fillna({"like_count": 0})
-    )
+    titled = _likes_of_titled_movies(ratings, movies)
     shared = (
         titled.groupBy("title")
         .agg(F.count("*").alias("movies"), F.sum("like_count").alias("title_like_count"))
@@ -141,3 +137,33 @@ def title_collisions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(titled, shared, "title").select(
         "movie_id", "title", "like_count", "title_like_count"
     )
+
+
+def title_variants(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Titles whose likes are split because they differ only in case, spacing or Unicode form.
+
+    Every spelling in the catalog gets its own ``like_count``, the most-liked spelling as
+    ``main_title``, and the ``merged_like_count`` of all of them.
+    """
+    spaced = F.trim(F.regexp_replace("title", r"(?U)\s+", " "))
+    spellings = (
+        _likes_of_titled_movies(ratings, movies)
+        .groupBy("title")
+        .agg(F.sum("like_count").alias("like_count"))
+        .withColumn("folded", F.collate(spaced, "UNICODE_CI"))
+    )
+    split = (
+        spellings.groupBy("folded")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min_by("title", F.struct(-F.col("like_count"), "title")).alias("main_title"),
+            F.sum("like_count").alias("merged_like_count"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return lookup(spellings, split, "folded").drop("folded", "spellings")
+
+
+def _likes_of_titled_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    liked = cut_titles(movies).join(likes_per_movie(top_picks(ratings)), "movie_id", "left")
+    return liked.fillna({"like_count": 0})

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, RATING_IDENTITY
+from reeltally.functions.ratings import (
+    HIGHEST_SCORE,
+    LOWEST_SCORE,
+    RATING_IDENTITY,
+    preferred_movie,
+)
 from reeltally.functions.times import ALLOWED_DELAY, load_delay, micros, utc_day
-from reeltally.operators.picks import user_scores
+from reeltally.operators.joins import lookup
+from reeltally.operators.picks import eligible_ratings, user_scores
+from reeltally.sources.scratch import materialize
 
 
 def daily_load_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -66,3 +73,30 @@ def rating_bursts(
         .where((raters >= min_raters) & (prior_days * raters > factor * F.col("prior_raters")))
         .select("movie_id", "rating_day", "rater_count", "prior_raters", "mean_score")
     )
+
+
+def likes_without_bursts(ratings: DataFrame) -> DataFrame:
+    """The movies whose likes depend on bursts, with their ``calm_like_count`` without them.
+
+    A user whose pick was rated during its burst falls back on their next best movie.
+    """
+    bursts = rating_bursts(ratings).select("movie_id", "rating_day", F.lit(True).alias("in_burst"))
+    rows = eligible_ratings(ratings).withColumn("rating_day", utc_day("rated_at"))
+    both_picks = (
+        lookup(rows, materialize(bursts), ["movie_id", "rating_day"], "left")
+        .groupBy("user_id")
+        .agg(
+            preferred_movie(F.lit(True)).alias("actual"),
+            preferred_movie(F.col("in_burst").isNull()).alias("calm"),
+        )
+    )
+    return (
+        both_picks.unpivot([], ["actual", "calm"], "pick", "movie_id")
+        .where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id")
+        .agg(
+            F.count_if(F.col("pick") == "actual").alias("like_count"),
+            F.count_if(F.col("pick") == "calm").alias("calm_like_count"),
+        )
+        .where(F.col("like_count") != F.col("calm_like_count"))
+    )

@@ -43,7 +43,7 @@ class SegmentRecommender:
         )
         # One row per segment, so the broadcast does not grow with the data.
         scores = raters.join(F.broadcast(sizes), "segment").select(
-            "segment", "movie_id", "raters", (F.col("raters") / F.col("users")).alias("score")
+            "segment", "movie_id", (F.col("raters") / F.col("users")).alias("score")
         )
         return cls(users, scores)
 
@@ -69,19 +69,15 @@ class SegmentRecommender:
         """
         lists = self.scores.select(F.col("segment").alias("list_id"), "movie_id", "score")
         readers = self.users.select("user_id", F.col("segment").alias("list_id"))
-        own = materialize(_offers(readers, rated, lists, F.desc("score"), size))
+        own = materialize(_offers(readers, rated, lists, size))
         served = own.where(F.col("position") == size)
         short, counted = materialize_measuring(
-            readers.join(served, "user_id", "anti").withColumn("list_id", F.lit(0)),
-            users=F.count("*"),
+            self.users.join(served, "user_id", "anti"), users=F.count("*")
         )
         if not counted["users"]:
             return own
-        overall = self.scores.groupBy("movie_id").agg(
-            F.sum("raters").alias("raters"), F.lit(0).alias("list_id"), F.lit(0.0).alias("score")
-        )
         taken = rated.select("user_id", "movie_id").union(own.select("user_id", "movie_id"))
-        spare = _offers(short, taken, overall, F.desc("raters"), size)
+        spare = _most_rated_unseen(short, taken, rated, size).withColumn("score", F.lit(0.0))
         return top_per_group(own.union(spare), ["user_id"], [F.desc("score"), "position"], size)
 
 
@@ -89,15 +85,46 @@ def recommend_movies(
     ratings: DataFrame, cutoff: datetime, model_path: str, output_path: str, size: int = 10
 ) -> DataFrame:
     """Train on the on-scale ratings before the cutoff; write the model and its recommendations."""
-    training = ratings.where(is_on_scale() & (F.col("rated_at") < cutoff))
-    rated = materialize(training.select("user_id", "movie_id").distinct())
+    rated = materialize(_rated_when(ratings, F.col("rated_at") < cutoff))
     model = SegmentRecommender.fit(rated).save(model_path)
     return write_table(model.recommend(rated, size), output_path)
 
 
-def _offers(
-    readers: DataFrame, rated: DataFrame, lists: DataFrame, best_first: Column, size: int
-) -> DataFrame:
-    seen = lookup(rated, readers, "user_id").unionByName(readers, allowMissingColumns=True)
-    offers = first_unseen(seen, lists, [best_first, "movie_id"], size)
+def backtest_recommendations(ratings: DataFrame, cutoff: datetime, size: int = 10) -> DataFrame:
+    """Judge the ``segments`` model beside the ``most_rated`` chart, both trained before the cutoff.
+
+    A hit is an offer that its user rated from the cutoff on. ``movie_count`` is the number of
+    different movies offered.
+    """
+    rated = materialize(_rated_when(ratings, F.col("rated_at") < cutoff))
+    later = _rated_when(ratings, F.col("rated_at") >= cutoff).withColumn("is_hit", F.lit(True))
+    model = SegmentRecommender.fit(rated)
+    personal = model.recommend(rated, size).withColumn("model", F.lit("segments"))
+    chart = _most_rated_unseen(model.users, rated, rated, size)
+    return (
+        personal.union(chart.withColumn("model", F.lit("most_rated")))
+        .join(later, ["user_id", "movie_id"], "left")
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("offer_count"),
+            F.count("is_hit").alias("hit_count"),
+            (F.count("is_hit") / F.count("*")).alias("hit_rate"),
+            F.count_distinct("movie_id").alias("movie_count"),
+        )
+    )
+
+
+def _rated_when(ratings: DataFrame, period: Column) -> DataFrame:
+    return ratings.where(is_on_scale() & period).select("user_id", "movie_id").distinct()
+
+
+def _most_rated_unseen(users: DataFrame, seen: DataFrame, rated: DataFrame, size: int) -> DataFrame:
+    one_list = F.lit(0).alias("list_id")
+    chart = rated.groupBy("movie_id").agg(one_list, F.count("*").cast("double").alias("score"))
+    return _offers(users.select("user_id", one_list), seen, chart, size)
+
+
+def _offers(readers: DataFrame, seen: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    history = lookup(seen, readers, "user_id").unionByName(readers, allowMissingColumns=True)
+    offers = first_unseen(history, lists, [F.desc("score"), "movie_id"], size)
     return offers.select("user_id", "position", "movie_id", "score")

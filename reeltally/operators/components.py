@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.toDF("node", "neighbor"))
     passes = []
     for seed in count():
-        passes.append(materialize(_representatives(edges, seed)))
+        passes.append(_representatives(edges, seed))
         edges, left = materialize_measuring(_contract(edges, passes[-1]), edges=F.count("*"))
         if not left["edges"]:
             break

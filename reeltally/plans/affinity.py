@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.analytics import affinity
+from reeltally.analytics import affinity, bundles
 from reeltally.plans import definitions as sql
 from reeltally.sources.tables import read_ratings
 
@@ -16,6 +16,19 @@ _OVERLAPS = f"""{sql.PICKS}, audiences AS (
     GROUP BY ALL HAVING count(*) >= 3
 )"""
 
+_FREQUENT_SETS = f"""{sql.PICKS}, baskets AS MATERIALIZED (
+    SELECT DISTINCT user_id, movie_id FROM eligible WHERE rating >= 4
+), held (user_id, movies) AS (
+    SELECT user_id, [movie_id] FROM baskets
+    UNION ALL
+    SELECT user_id, list_append(movies, movie_id)
+    FROM held JOIN baskets USING (user_id) WHERE movie_id > movies[-1] AND len(movies) < 4
+    QUALIFY count(*) OVER (PARTITION BY movies, movie_id)
+            >= (SELECT greatest(5, count(DISTINCT user_id) / 2000) FROM baskets)
+), frequent AS (
+    SELECT movies, count(*) AS user_count FROM held GROUP BY movies
+)"""
+
 
 def co_favorite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies that at least two users put jointly at the top."""
@@ -80,23 +93,32 @@ GROUP BY ALL HAVING count(*) >= 10
 
 def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four movies that many users all rate highly."""
-    return affinity.frequent_movie_sets(read_ratings(spark, data_dir))
+    return bundles.frequent_movie_sets(read_ratings(spark, data_dir))
 
 
 FREQUENT_MOVIE_SETS_SQL = f"""
-WITH RECURSIVE {sql.PICKS}, baskets AS MATERIALIZED (
-    SELECT DISTINCT user_id, movie_id FROM eligible WHERE rating >= 4
-), held (user_id, movies) AS (
-    SELECT user_id, [movie_id] FROM baskets
-    UNION ALL
-    SELECT user_id, list_append(movies, movie_id)
-    FROM held JOIN baskets USING (user_id) WHERE movie_id > movies[-1] AND len(movies) < 4
-    QUALIFY count(*) OVER (PARTITION BY movies, movie_id)
-            >= (SELECT greatest(5, count(DISTINCT user_id) / 2000) FROM baskets)
+WITH RECURSIVE {_FREQUENT_SETS}
+SELECT array_to_string(movies, ',') AS movie_ids, len(movies)::INT AS set_size, user_count
+FROM frequent WHERE len(movies) > 1
+"""
+
+
+def movie_bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For frequent sets, the movie that most who rate the rest highly also rate highly."""
+    return bundles.bundle_rules(read_ratings(spark, data_dir))
+
+
+MOVIE_BUNDLE_RULES_SQL = f"""
+WITH RECURSIVE {_FREQUENT_SETS}, rules AS (
+    SELECT *, [other FOR other IN movies IF other <> movie_id] AS given
+    FROM (SELECT *, unnest(movies) AS movie_id FROM frequent)
 )
-SELECT array_to_string(movies, ',') AS movie_ids, len(movies)::INT AS set_size,
-       count(*) AS user_count
-FROM held WHERE len(movies) > 1 GROUP BY movies
+SELECT array_to_string(given, ',') AS given_movie_ids, movie_id, rules.user_count,
+       rules.user_count / premise.user_count AS confidence,
+       confidence * (SELECT count(DISTINCT user_id) FROM baskets) / outcome.user_count AS lift
+FROM rules JOIN frequent premise ON premise.movies = given
+JOIN frequent outcome ON outcome.movies = [movie_id]
+WHERE confidence >= 0.5
 """
 
 

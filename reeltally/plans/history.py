@@ -34,6 +34,18 @@ FROM changes
 """
 
 
+def like_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users' top picks moved from one movie straight to another."""
+    return history.like_flows(read_ratings(spark, data_dir))
+
+
+LIKE_FLOWS_SQL = f"""
+WITH periods AS ({PICK_HISTORY_SQL})
+SELECT a.movie_id AS former_movie_id, b.movie_id, count(DISTINCT a.user_id) AS user_count
+FROM periods a JOIN periods b ON a.user_id = b.user_id AND a.valid_to = b.valid_from GROUP BY ALL
+"""
+
+
 def monthly_like_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 20 most-liked movies, with their previous positions."""
     return history.monthly_like_chart(read_ratings(spark, data_dir))
@@ -120,3 +132,19 @@ FROM days d LEFT JOIN days p
 ON p.movie_id = d.movie_id AND d.rating_day - p.rating_day BETWEEN 1 AND 28
 WHERE d.rater_count >= 10 GROUP BY ALL HAVING 28 * d.rater_count > 5 * prior_raters
 """
+
+
+def likes_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies whose like count changes if the ratings of burst days are left out."""
+    return loads.likes_without_bursts(read_ratings(spark, data_dir))
+
+
+LIKES_WITHOUT_BURSTS_SQL = f"""
+WITH {sql.PICKS}, calm AS (
+    FROM (SELECT *, (rated_at AT TIME ZONE 'UTC')::DATE AS rating_day FROM eligible)
+    ANTI JOIN ({RATING_BURSTS_SQL}) USING (movie_id, rating_day)
+)
+SELECT movie_id, count(picks.rating) AS like_count, count(calm_picks.rating) AS calm_like_count
+FROM picks FULL JOIN ({sql.best_per_user("calm")}) calm_picks USING (user_id, movie_id)
+GROUP BY movie_id HAVING like_count <> calm_like_count
+"""

@@ -123,3 +123,8 @@ SELECT movie_id, title, coalesce(like_count, 0) AS like_count,
        coalesce(sum(like_count) OVER (PARTITION BY title), 0)::BIGINT AS title_like_count
 FROM cut_titles LEFT JOIN likes USING (movie_id) QUALIFY count(*) OVER (PARTITION BY title) > 1
 """
+
+
+def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one title, whose likes are counted apart."""
+    return likes.title_variants(read_ratings(spark, data_dir), read_movies(spark, data_dir))

@@ -52,6 +52,11 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often those recommendations were rated after the cutoff, beside the overall chart's."""
+    return recommender.backtest_recommendations(read_ratings(spark, data_dir), TRAINING_CUTOFF)
+
+
 def cluster_users_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's segment, one of eight, by the genres they rate."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)

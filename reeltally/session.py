@@ -22,11 +22,22 @@ SQL_DEFAULTS = {
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the cluster's size come from ``spark-submit``."""
+    """Start or join a session. ``settings`` take precedence over those above.
+
+    The master and the cluster's size come from ``spark-submit``.
+    """
     builder = SparkSession.builder.appName("reeltally")
     spark = builder.config(map={**LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
+    defaults = dict(SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, defaults)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set the SQL settings that nobody has chosen a value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that a glob pattern matches."""
     return [status.getPath().toString() for status in _statuses(spark, pattern)]

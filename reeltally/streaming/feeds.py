@@ -17,7 +17,7 @@ def rating_feed(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Typed ratings from a Parquet file or a folder of them."""
-    return _reader(spark, files_per_batch).schema(RATING_SCHEMA).parquet(_as_pattern(spark, path))
+    return _reader(spark, files_per_batch).schema(RATING_SCHEMA).parquet(_streamable(spark, path))
 
 
 def line_feed(
@@ -26,17 +26,17 @@ def line_feed(
     """A line table or text files. ``sources.lines.locate`` turns each batch into lines."""
     reader = _reader(spark, files_per_batch)
     if is_line_table(path):
-        return reader.schema(LINE_SCHEMA).parquet(_as_pattern(spark, path))
-    return scan_text(reader, _as_pattern(spark, path), offsets)
+        return reader.schema(LINE_SCHEMA).parquet(_streamable(spark, path))
+    return scan_text(reader, _streamable(spark, path), offsets)
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _as_pattern(spark: SparkSession, path: str) -> str:
+def _streamable(spark: SparkSession, path: str) -> str:
     """A stream refuses the path of a single file, but accepts a pattern that matches it."""
-    if not filesystem.matches(spark, path):
-        raise FileNotFoundError(f"there is nothing to read at {path}")
-    folder, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(folder, "{" + name + "}")
+    if not filesystem.is_file(spark, path):
+        return path
+    folder, name = posixpath.split(filesystem.escape(path))
+    return posixpath.join(folder, "{" + name.replace(",", r"\,") + "}")

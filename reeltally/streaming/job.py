@@ -2,13 +2,12 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.session import apply_defaults
 from reeltally.sources.scratch import scratch_scope
 from reeltally.streaming.feeds import FILES_PER_BATCH
 
@@ -52,8 +51,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._commit_in_scope)
         )
-        with _unless_chosen(self.spark, STATE_SETTINGS):
+        # A stream copies the session's settings as it starts, so the session need not keep these.
+        applied = apply_defaults(self.spark, STATE_SETTINGS)
+        try:
             return writer.start()
+        finally:
+            for name in applied:
+                self.spark.conf.unset(name)
 
     def catch_up(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> Self:
         """Process every file that has not been processed yet, and wait until that is done."""
@@ -67,16 +71,3 @@ class StreamJob(ABC):
     def _commit_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.commit(batch, batch_id)
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a stream takes its copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -141,13 +141,18 @@ def checked_recommendations(spark, data_dir: str, folder) -> tuple[dict, dict]:
 def test_recommendations_beat_the_overall_chart_on_later_ratings(spark, taste_dir, tmp_path):
     offered, seen = checked_recommendations(spark, taste_dir, tmp_path)
     later = set(exact(taste_dir, f"SELECT user_id, movie_id FROM on_scale WHERE NOT {IS_TRAINING}"))
-    chart = [movie for movie, _ in Counter(m for held in seen.values() for m in held).most_common()]
+    raters = Counter(movie for held in seen.values() for movie in held)
+    chart = sorted(raters, key=lambda movie: (-raters[movie], movie))
     popular = {user: [movie for movie in chart if movie not in seen[user]][:10] for user in seen}
 
     def hits(lists: dict) -> int:
         return sum((user, movie) in later for user in lists for movie in lists[user])
 
     assert hits(offered) > 2 * hits(popular)
+    baseline, model = rows_of(QUERIES["recommendation_hit_rates"](spark, taste_dir))
+    offers, variety = 10 * len(seen), len(set().union(*popular.values()))
+    assert baseline == ("most_rated", offers, hits(popular), hits(popular) / offers, variety)
+    assert model[:3] == ("segments", offers, pytest.approx(hits(offered), rel=0.05))
     saved = recommender.SegmentRecommender.load(spark, f"{tmp_path}/model")
     assert saved.users.count() == len(seen)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from reeltally.cli import main
 from reeltally.plans import definitions as sql
@@ -184,5 +184,5 @@ def test_a_late_row_joins_two_sessions_while_the_stream_runs(spark, tmp_path):
 
 
 def test_a_missing_source_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         TopPickTracker(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "missing"))
