@@ -20,6 +20,7 @@ from reeltally.plans.index import all_queries
 from reeltally.session import open_session
 from reeltally.sources.lines import read_lines
 from reeltally.sources.sinks import check_outputs, write_table
+from reeltally.sources.stored import open_table
 from reeltally.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 from reeltally.streaming.daily import DailyRatingTracker
 from reeltally.streaming.feeds import FILES_PER_BATCH
@@ -110,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
 
+    command("export", _export, "table", "output")
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     with_paths(query, "data", "output")
@@ -174,6 +177,12 @@ def _stream(
     stream_job.start(source_path, every, files_per_batch).awaitTermination()
 
 
+def _export(spark: SparkSession, table_path: str, output_path: str) -> None:
+    """Write the current rows of a table that merge or stream maintains as plain Parquet."""
+    check_outputs(spark, [table_path], [output_path])
+    write_table(open_table(spark, table_path).read(), output_path)
+
+
 def _query(spark: SparkSession, name: str, data_path: str, output_path: str) -> None:
     """Run a named query on a data folder, and write its result as a Parquet table."""
     check_outputs(spark, [data_path], [output_path])

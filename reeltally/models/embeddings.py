@@ -7,6 +7,7 @@ joins and sums only, so unlike alternating least squares it never gathers a hit'
 task, and ids need not fit 32 bits.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from reeltally.operators.picks import best_ratings
 from reeltally.sources.scratch import materialize
 
 DIMENSIONS = 16
-PASSES = 4
+MIN_PASSES = 3
 
 # Directions this much weaker than the strongest are rounding noise, and are set to zero.
 _NEGLIGIBLE = 1e-12
@@ -46,7 +47,7 @@ def movie_embeddings(ratings: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
     return movies.select("movie_id", F.col("vector").cast("array<float>").alias("embedding"))
 
 
-def embed(entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES) -> TasteSpace:
+def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> TasteSpace:
     """Embed a written table with one ``weight`` per ``user_id`` and ``movie_id``.
 
     Vectors stay plain sums between passes. The division on the way into a row or column and the
@@ -63,7 +64,8 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES
         }
         way_out = 1 / F.sqrt(F.col("size") + matrix.by_movie.mean_size)
         movies = matrix.by_movie.sizes.withColumns({"vector": _noise(dimensions), "scale": way_out})
-        for _ in range(passes):
+        # The more movies, the less of a random start lies in the leading directions.
+        for _ in range(max(MIN_PASSES, math.ceil(math.log10(matrix.by_movie.key_count + 1)))):
             orthonormal = movies.withColumn("vector", project("vector", basis))
             movies = materialize(matrix.through_users(orthonormal, per_user, per_movie))
             basis, axes = _orthogonalize(movies, dimensions)

@@ -11,7 +11,10 @@ from reeltally.operators.picks import rated_movies, top_picks
 from reeltally.sources.scratch import materialize
 
 # A Newton step for one strength may be at most this many times the plain update.
-_MAX_STRETCH = 3.0
+_MAX_STRETCH = 2.0
+
+# Acceleration may move the logarithm of a strength at most this far beyond its step.
+_MAX_LEAP = 2.0
 
 
 def preference_rank(
@@ -83,5 +86,5 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
             exposures = matrix.through_users(strengths, per_user, per_movie)
             return movies.join(exposures, "movie_id").withColumns(update)
 
-        solved = solve(start, step, tolerance=relative_error / (1 + relative_error))
+        solved = solve(start, step, relative_error / (1 + relative_error), _MAX_LEAP)
     return solved.select("movie_id", strength.alias("strength"))

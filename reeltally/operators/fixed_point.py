@@ -6,7 +6,8 @@ The history stays in the table; only the inner products of the changes leave the
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,58 +21,64 @@ logger = logging.getLogger(__name__)
 MEMORY = 12
 MAX_STEPS = 500
 
-# A blend that makes the squared change this many times greater is thrown away.
-_SETBACK = 100.0
+# Keeps the blend defined when recent changes point the same way.
 _RIDGE = 1e-10
 
+# A relative change below this is the rounding noise of a hit's sums, and counts as no error.
+_NOISE = 1e-11
+
 
 class NotConverged(RuntimeError):
     """The steps ran out before the error bound was met."""
 
 
-def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+def solve(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_leap: float = math.inf,
+) -> DataFrame:
     """Iterate from ``start`` until no row's ``error`` exceeds the tolerance.
 
     ``step`` receives the table with its current ``value`` and returns it with three more columns:
     ``image``, which is ``f(value)``; ``weight``, how much a change in that row matters; and
     ``error``, whose greatest magnitude bounds the error of all current values. The result has the
-    columns of ``start``.
+    columns of ``start``. If ``f`` is not linear, ``max_leap`` should limit how far a blend may land
+    from the newest image.
     """
     change = (F.col("image") - F.col("value")) * F.sqrt("weight")
     history = {
         "images": F.slice(F.array_prepend("images", F.col("image")), 1, MEMORY),
         "changes": F.slice(F.array_prepend("changes", change), 1, MEMORY),
     }
+    settled = F.abs(F.col("image") - F.col("value")) < _NOISE * (1 + F.abs("value"))
+    progress = {"change": change, "error": F.when(settled, 0.0).otherwise(F.abs("error"))}
     measures = {
-        "error": F.zeroifnull(F.max(F.abs("error"))),
+        "error": F.zeroifnull(F.max("error")),
         "products": sum_vectors("changes", MEMORY, "change"),
     }
     table = start.withColumns(dict.fromkeys(history, F.array_repeat(F.lit(0.0), MEMORY)))
     products = np.zeros((0, 0))
     for number in range(1, MAX_STEPS + 1):
-        stepped = step(table).withColumns({**history, "change": change})
+        stepped = step(table).withColumns(history | progress)
         table, measured = materialize_measuring(
-            stepped.select(*start.columns, *history, "change", "error"), **measures
+            stepped.select(*start.columns, *history, *progress), **measures
         )
         logger.info("step %d: error bound %.3g", number, measured["error"])
         if measured["error"] <= tolerance:
             return table.select(*start.columns)
-        products, shares = _next_start(products, np.array(measured["products"]))
-        table = table.withColumn("value", dot("images", shares))
+        products = _with_newest(products, measured["products"])
+        newest = F.get("images", 0)
+        blended = F.greatest(dot("images", _blend(products)), newest - max_leap)
+        table = table.withColumn("value", F.least(blended, newest + max_leap))
     raise NotConverged(f"the error bound is still {measured['error']:.3g} after {MAX_STEPS} steps")
 
 
-def _next_start(products: np.ndarray, newest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add the newest change's inner products, and choose a share of each image, newest first."""
-    shares = np.zeros(MEMORY)
-    if len(products) > 1 and not newest[0] <= _SETBACK * products[0, 0]:
-        shares[1] = 1
-        return np.zeros((0, 0)), shares
-    depth = min(len(products) + 1, MEMORY)
-    products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
-    products[0, :] = products[:, 0] = newest[:depth]
-    shares[:depth] = _blend(products)
-    return products, shares
+def _with_newest(products: np.ndarray, newest: Sequence[float]) -> np.ndarray:
+    """The inner products of the remembered changes, newest first, after one more step."""
+    extended = np.pad(products, (1, 0))[:MEMORY, :MEMORY]
+    extended[0, :] = extended[:, 0] = newest[: len(extended)]
+    return extended
 
 
 def _blend(products: np.ndarray) -> np.ndarray:

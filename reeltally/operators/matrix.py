@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class PinnedRows:
 
     rows: DataFrame
     sizes: DataFrame
+    key_count: int
     mean_size: float
     join: Callable[[DataFrame], DataFrame]
 
@@ -46,9 +48,14 @@ def pin(
         total=F.zeroifnull(F.sum(size)),
         hot=F.count_if(size > ROWS_PER_SHARD),
     )
-    mean_size = found["total"] / max(found["keys"], 1)
+    pinned = partial(
+        PinnedRows,
+        sizes=sizes,
+        key_count=found["keys"],
+        mean_size=found["total"] / max(found["keys"], 1),
+    )
     if width and found["keys"] * (width + 1) <= MAX_BROADCAST_NUMBERS:
-        yield PinnedRows(rows, sizes, mean_size, lambda values: rows.join(F.broadcast(values), key))
+        yield pinned(rows, join=lambda values: rows.join(F.broadcast(values), key))
         return
 
     hot_sizes = sizes.where(size > ROWS_PER_SHARD).withColumnRenamed("size", "_size")
@@ -76,7 +83,7 @@ def pin(
     try:
         # Spark only plans around a cache's partitioning once the cache is filled.
         cached.count()
-        yield PinnedRows(cached, sizes, mean_size, join)
+        yield pinned(cached, join=join)
     finally:
         cached.unpersist()
 

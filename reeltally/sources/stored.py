@@ -17,11 +17,14 @@ from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import sort_across_partitions, top_per_group
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import materialize_measuring, scratch_scope
-from reeltally.sources.sinks import write_table
+from reeltally.sources.sinks import read_table, write_table
 
 _COMMIT = "commit"
 _SNAPSHOT = "snapshot"
 
+# Key columns carry their place in the key under this name in the Parquet schema.
+_KEY_PLACE = "key_place"
+
 
 class _CommittedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -43,10 +46,9 @@ class _CommittedTable:
         return posixpath.join(self.path, f"{kind}-{version:08d}")
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = f"{filesystem.escape(self.path)}/{kind}-*/{filesystem.SUCCESS_MARKER}"
         versions = sorted(
             int(posixpath.dirname(marker).rpartition("-")[2])
-            for marker in filesystem.matches(self.spark, markers)
+            for marker in filesystem.matches(self.spark, _marker_pattern(self.path, kind))
         )
         return [version for version in versions if before is None or version < before]
 
@@ -106,7 +108,10 @@ class KeyedTable(_CommittedTable):
     def upsert(self, version: int, rows: DataFrame, remove_if: Column | bool = False) -> None:
         """Commit one row per key; where ``remove_if`` holds, the key is removed instead."""
         marks = {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(remove_if)}
-        self._write_commit(version, rows.withColumns(marks).select(*self.columns, *marks))
+        changes = rows.withColumns(marks).select(*self.columns, *marks)
+        for place, key in enumerate(self.keys):
+            changes = changes.withMetadata(key, {_KEY_PLACE: place})
+        self._write_commit(version, changes)
         self._own_folders[self._folder(_COMMIT, version)] = version
         if version and version % self._snapshot_every == 0:
             self._write_snapshot(version)
@@ -174,3 +179,21 @@ class KeyedTable(_CommittedTable):
             system, location = filesystem.resolve(self.spark, folder)
             system.delete(location, True)
             del self._own_folders[folder]
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
+    """An existing stored table, with the columns and keys of its latest commit."""
+    markers = filesystem.matches(spark, _marker_pattern(path, _COMMIT))
+    if not markers:
+        raise FileNotFoundError(f"there is no stored table at {path}")
+    written = read_table(spark, posixpath.dirname(max(markers))).schema
+    fields = [field for field in written if not field.name.startswith("_")]
+    schema = StructType(fields).toDDL()
+    keys = {f.metadata[_KEY_PLACE]: f.name for f in fields if _KEY_PLACE in f.metadata}
+    if not keys:
+        return AppendTable(spark, path, schema)
+    return KeyedTable(spark, path, schema, [keys[place] for place in sorted(keys)])
+
+
+def _marker_pattern(path: str, kind: str) -> str:
+    return f"{filesystem.escape(path)}/{kind}-*/{filesystem.SUCCESS_MARKER}"

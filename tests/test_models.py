@@ -174,7 +174,7 @@ def test_taste_segments_are_tight_around_their_means(request, spark, tmp_path, d
     )
     vectors = counts / counts.sum(axis=1, keepdims=True)
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    found = rows_of(clustering.cluster_users_by_taste(ratings, movies, str(tmp_path)))
+    found = rows_of(clustering.cluster_users_by_taste(ratings, movies, f"{tmp_path}/centers"))
     segments = np.array([row[1] for row in found])
     assert [row[0] for row in found] == users and set(segments) == set(range(8))
 
@@ -185,7 +185,7 @@ def test_taste_segments_are_tight_around_their_means(request, spark, tmp_path, d
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.95
     assert np.square(own).sum() <= 0.5 * np.square(vectors - vectors.mean(axis=0)).sum()
     expected = [(s, name, float(x)) for s in range(8) for name, x in zip(names, centers[s])]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/centers"), expected)
 
 
 def test_missing_genres_are_recovered(spark, taste_dir):

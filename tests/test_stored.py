@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.cli import main
 from reeltally.sources.stored import AppendTable, KeyedTable
 from tests.support import frame, rows_of
 
@@ -52,3 +53,14 @@ def test_a_replayed_commit_replaces_itself_and_an_older_one_is_refused(spark, tm
 
     (tmp_path / "commit-00000001" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(0, 0)]
+
+
+def test_tables_are_exported_without_naming_their_columns_or_keys(spark, tmp_path):
+    by_key, appended = keyed(spark, tmp_path / "a"), AppendTable(spark, f"{tmp_path}/b", SCHEMA)
+    for version, rows in enumerate([[(1, 1), (2, 1)], [(2, 2)], []]):
+        by_key.upsert(version, frame(spark, rows, SCHEMA))
+        appended.append(version, frame(spark, rows, SCHEMA))
+    for table, expected in [(by_key, [(1, 1), (2, 2)]), (appended, [(1, 1), (2, 1), (2, 2)])]:
+        assert main(["export", table.path, f"{table.path}-export"]) == 0
+        assert rows_of(spark.read.parquet(f"{table.path}-export")) == expected
+    assert main(["export", f"{tmp_path}/missing", f"{tmp_path}/out"]) == 1
