@@ -16,7 +16,7 @@ OUTCOMES = ("no_pick", "no_name", "no_parenthesis", "counted")
 
 def popularity_buckets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Top pick, name, title, count and grouping in one plan, without intermediate files."""
-    return join_titles(bucket_lists(likes_per_title(ratings, movies)))
+    return join_titles(bucket_lists(likes_per_title(ratings, movies))).drop("page")
 
 
 def most_liked_titles(ratings: DataFrame, movies: DataFrame, size: int = 100) -> DataFrame:

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -48,10 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and print its counters as ``stage<TAB>counter<TAB>n``."""
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
+    main_input = options[options.pop("main_input")]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reeltally").setLevel(logging.INFO)
     try:
-        result = run(open_session(), **options)
+        result = run(open_session(inputs=[main_input]), **options)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"reeltally: {error}", file=sys.stderr)
         return 1
@@ -65,13 +66,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltally", description="Movie rating jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *paths: str, **choice: Iterable[str]
+    ) -> argparse.ArgumentParser:
+        """Add a command that takes at most one choice, and then paths, the main input first."""
         text = inspect.getdoc(run)
         added = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        added.set_defaults(run=run)
-        return with_paths(added, *paths)
-
-    def with_paths(added: argparse.ArgumentParser, *paths: str) -> argparse.ArgumentParser:
+        added.set_defaults(run=run, main_input=f"{paths[0]}_path")
+        for what, names in choice.items():
+            added.add_argument(what, choices=names, metavar=what.upper(), help="one of %(choices)s")
         for path in paths:
             added.add_argument(f"{path}_path", metavar=path.upper())
         return added
@@ -93,29 +96,17 @@ def _parser() -> argparse.ArgumentParser:
     command("load-catalog-names", ingest.load_catalog_names, "catalog", "table")
     command("check-strict", _check_strict, "ratings", "output")
     command("compare-readers", _compare_readers, "ratings", "output")
+    command("list-rejected", _list_rejected, "input", "output", source=audit.PARSERS)
 
-    rejects = command("list-rejected", _list_rejected)
-    rejects.add_argument("source", choices=audit.PARSERS)
-    with_paths(rejects, "input", "output")
-
-    merge = command("merge", _merge)
-    merge.add_argument("table", choices=["picks", "ratings", "likes", "catalog"])
-    with_paths(merge, "load", "table")
-
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
-    with_paths(stream, "source", "output")
+    command("query", _query, "data", "output", query=all_queries())
+    command("merge", _merge, "load", "table", kind=["picks", "ratings", "likes", "catalog"])
+    command("export", _export, "table", "output")
+    stream = command("stream", _stream, "source", "output", job=STREAMS)
     stream.add_argument(
         "--catalog", help="catalog files for name-picks; the typed movies table for like-counts"
     )
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
-
-    command("export", _export, "table", "output")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    with_paths(query, "data", "output")
     return parser
 
 
@@ -138,17 +129,17 @@ def _list_rejected(spark: SparkSession, source: str, input_path: str, output_pat
     write_table(audit.rejected_lines({source: lines}), output_path)
 
 
-def _merge(spark: SparkSession, table: str, load_path: str, table_path: str) -> None:
+def _merge(spark: SparkSession, kind: str, load_path: str, table_path: str) -> None:
     """Merge typed ratings, or catalog files, into a stored table; the first load creates it."""
     check_outputs(spark, [load_path], [table_path])
-    if table == "catalog":
+    if kind == "catalog":
         lines = read_lines(spark, load_path, offsets=True)
         upsert_deliveries(catalog_table(spark, table_path), lines)
         return
     load = spark.read.schema(RATING_SCHEMA).parquet(load_path)
-    if table == "picks":
+    if kind == "picks":
         merge_picks(pick_table(spark, table_path), load)
-    elif table == "ratings":
+    elif kind == "ratings":
         upsert_ratings(current_rating_table(spark, table_path), load)
     else:
         LikeLedger(spark, table_path).apply(load)
@@ -183,7 +174,7 @@ def _export(spark: SparkSession, table_path: str, output_path: str) -> None:
     write_table(open_table(spark, table_path).read(), output_path)
 
 
-def _query(spark: SparkSession, name: str, data_path: str, output_path: str) -> None:
+def _query(spark: SparkSession, query: str, data_path: str, output_path: str) -> None:
     """Run a named query on a data folder, and write its result as a Parquet table."""
     check_outputs(spark, [data_path], [output_path])
-    write_table(all_queries()[name](spark, data_path), output_path)
+    write_table(all_queries()[query](spark, data_path), output_path)

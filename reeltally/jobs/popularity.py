@@ -29,8 +29,8 @@ def group_titles(
 ) -> JobResult:
     """Write one line per like count with all its titles, from kept count files.
 
-    Lines whose count does not fit ``count_type`` are skipped. With ``titles_per_line``, a bucket
-    continues over as many lines as it needs, for catalogs whose largest bucket outgrows a line.
+    Lines whose count does not fit ``count_type`` are skipped. A bucket continues over further lines
+    if it has more than ``titles_per_line`` titles, or would make a line of over a gigabyte.
     """
     check_outputs(spark, [counts_path], [output_path])
     parsed = parse_title_counts(read_lines(spark, counts_path), count_type)
@@ -56,10 +56,8 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame:
     return read_tsv(spark, path, "like_count bigint, titles string")
 
 
-def _write_buckets(counts: DataFrame, path: str, titles_per_line: int | None) -> JobResult:
-    if titles_per_line is None:
-        grouped, order = bucket_lists(counts), ["like_count"]
-    else:
-        grouped, order = bucket_pages(counts, titles_per_line), ["like_count", "page"]
-    write_tsv(join_titles(grouped), path, ["like_count", "titles"], order=order, replace=True)
+def _write_buckets(counts: DataFrame, path: str, per_line: int | None) -> JobResult:
+    pages = bucket_lists(counts) if per_line is None else bucket_pages(counts, per_line)
+    order = ["like_count", "page"]
+    write_tsv(join_titles(pages), path, ["like_count", "titles"], order, replace=True)
     return JobResult(read_buckets(counts.sparkSession, path))

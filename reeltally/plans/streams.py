@@ -74,7 +74,7 @@ STREAM_LIKE_COUNTS_SQL = f"WITH {sql.TITLE_LIKES} FROM title_likes"
 def stream_popularity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of titles that share each like count."""
     job = BucketTracker(spark, scratch_path(spark, "stream"))
-    return job.catch_up(table_path(data_dir, "named_pick_lines")).buckets.read()
+    return job.catch_up(table_path(data_dir, "named_pick_lines")).buckets.read().drop("page")
 
 
 STREAM_POPULARITY_BUCKETS_SQL = f"""

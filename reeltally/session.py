@@ -1,9 +1,11 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from reeltally.sources import filesystem
+
 # Settings that must be in place before the application starts.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,18 +24,28 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Unless their number is chosen, shuffles get a partition for about this much input.
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+MIN_CLUSTER_PARTITIONS = 200
+
 
-def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` take precedence over those above.
+def open_session(
+    settings: Mapping[str, str] | None = None, inputs: Sequence[str] = ()
+) -> SparkSession:
+    """Start or join a session, with shuffles sized for the input paths.
 
-    The master and the cluster's size come from ``spark-submit``.
+    ``settings`` take precedence over those above. The master and the cluster's size come from
+    ``spark-submit``.
     """
     builder = SparkSession.builder.appName("reeltally")
     spark = builder.config(map={**LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
-    defaults = dict(SQL_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    apply_defaults(spark, defaults)
+    context = spark.sparkContext
+    partitions = max(
+        context.defaultParallelism,
+        1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS,
+        sum(filesystem.size_of(spark, path) for path in inputs) // INPUT_BYTES_PER_PARTITION,
+    )
+    apply_defaults(spark, {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
     return spark
 
 

@@ -55,6 +55,13 @@ def changed_at(spark: SparkSession, pattern: str) -> int:
     return max((status.getModificationTime() for status in statuses), default=0)
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files at or under the matching paths."""
+    system, _ = resolve(spark, pattern)
+    matched = (status.getPath() for status in _statuses(spark, pattern))
+    return sum(system.getContentSummary(path).getLength() for path in matched)
+
+
 def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the folder is, holds or lies inside a path that the pattern names."""
     mine = _as_folder(resolve(spark, folder)[1].toString())

@@ -53,8 +53,8 @@ class BucketTracker(StreamJob):
         self.buckets = KeyedTable(
             spark,
             self.path("buckets"),
-            "like_count bigint, title_count bigint, titles array<string>",
-            ["like_count"],
+            "like_count bigint, page int, title_count bigint, titles array<string>",
+            ["like_count", "page"],
         )
 
     def read(self, source: str, files_per_batch: int) -> DataFrame:

@@ -175,6 +175,29 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def scrambled_tables() -> dict[str, list[tuple]]:
+    """Line tables of random fields, apart from the export, which a bad rating would fail."""
+    rng = random.Random(8)
+    pieces = [*'11250.-e "|)é\t\x01', "", "", '""', "(1999)", "NaN", "userId", "MOVIEID"]
+
+    def line(separator: str, width: int) -> str:
+        count = rng.choice([width, width, rng.randint(0, width + 2)])
+        fields = ("".join(rng.choices(pieces, k=rng.choice([1, 1, 2, 4]))) for _ in range(count))
+        return separator.join(fields)
+
+    layouts = {
+        "rating_lines": (",", 4),
+        "movie_lines": (",", 3),
+        "pick_lines": ("\t", 2),
+        "named_pick_lines": ("\t", 2),
+        "title_count_lines": ("\t", 2),
+    }
+    return {
+        name: line_rows({f"{file}.txt": [line(*layout) for _ in range(40)] for file in range(100)})
+        for name, layout in layouts.items()
+    }
+
+
 def taste_tables(users: int = 900, tastes: int = 8, movies_each: int = 15) -> dict[str, list]:
     """Ratings with a known structure. ``id % tastes`` is a user's taste and a movie's genre.
 

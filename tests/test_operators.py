@@ -10,10 +10,9 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reeltally.operators import fixed_point, matrix, ordering, pairs, set_similarity, unseen
+from reeltally.operators import fixed_point, likes, matrix, ordering, pairs, set_similarity, unseen
 from reeltally.operators.components import connected_components
 from reeltally.operators.itemsets import frequent_sets
-from reeltally.operators.likes import bucket_lists
 from reeltally.operators.ordering import number_rows, with_preceding
 from reeltally.operators.picks import top_picks
 from tests.samples import NAN
@@ -80,12 +79,19 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_bucket_that_spans_partitions_is_whole_and_sorted(spark):
+def test_a_bucket_that_spans_partitions_is_whole_and_sorted(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(rng.choice(["same", f"title {n}"]), rng.choice([1, 1, 1, n])) for n in range(400)]
     counts = frame(spark, rows, "title string, like_count bigint").repartition(5)
     expected = {count: sorted(t for t, c in rows if c == count) for _, count in rows}
-    assert_same_rows(bucket_lists(counts), expected.items())
+    assert_same_rows(likes.bucket_lists(counts).drop("page"), expected.items())
+
+    monkeypatch.setattr(likes, "MAX_BUCKET_BYTES", 1_000)
+    pages = defaultdict(list)
+    for count, _, titles in rows_of(likes.bucket_lists(counts)):
+        pages[count].append(titles)
+    assert {count: sum(parts, []) for count, parts in pages.items()} == expected
+    assert [count for count, parts in pages.items() if len(parts) > 1] == [1]
 
 
 @pytest.mark.parametrize(("aggregate", "brute_force"), [(F.min, min), (F.max, max), (F.sum, sum)])

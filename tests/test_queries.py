@@ -2,15 +2,26 @@
 
 import pytest
 
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql, settings, side_by_side
-
-DATA_SETS = ["generated", "odd", "empty"]
+from tests.samples import scrambled_tables
+from tests.support import (
+    QUERIES,
+    STATEMENTS,
+    assert_matches_sql,
+    settings,
+    side_by_side,
+    write_data_dir,
+)
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, odd_dir, empty_dir):
+def checks(request, spark, data_root, odd_dir, empty_dir, tmp_path_factory):
     """The session's time zone is far from UTC meanwhile, which no result may depend on."""
-    folders = dict(zip(DATA_SETS, [str(data_root / "sf0.001"), odd_dir, empty_dir]))
+    folders = {
+        "generated": str(data_root / "sf0.001"),
+        "odd": odd_dir,
+        "empty": empty_dir,
+        "scrambled": write_data_dir(tmp_path_factory.mktemp("scrambled"), **scrambled_tables()),
+    }
 
     def check(name, data_set):
         result = QUERIES[name](spark, folders[data_set])
@@ -25,12 +36,18 @@ def checks(request, spark, data_root, odd_dir, empty_dir):
         yield from side_by_side(request, check)
 
 
-@pytest.mark.parametrize("data_set", DATA_SETS)
+@pytest.mark.parametrize("data_set", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(request, checks, name, data_set):
     checks[request.node.name].result()
 
 
+@pytest.mark.parametrize("data_set", ["scrambled"])
+@pytest.mark.parametrize("name", [name for name, text in STATEMENTS.items() if "_lines" in text])
+def test_text_query_matches_its_sql_on_random_lines(request, checks, name, data_set):
+    checks[request.node.name].result()
+
+
 @pytest.mark.parametrize("data_set", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_query_without_sql_gives_no_rows_without_input(request, checks, name, data_set):

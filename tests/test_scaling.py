@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally import session
 from reeltally.operators import matrix
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import partition_by_range, top_per_group
 from reeltally.operators.pairs import count_pairs
 from reeltally.sources import scratch
-from tests.support import QUERIES, executed_plan, rows_of, settings
+from tests.support import QUERIES, executed_plan, rows_of, settings, write_text_files
 
 # As if the test's rows were far too many to broadcast, or to join in one task.
 AS_IF_HUGE = {
@@ -104,3 +105,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_root(cluster)
+
+
+def test_shuffles_are_sized_by_the_input_unless_chosen(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    inputs = [write_text_files(tmp_path, {"a": ["x" * 4_999], "b": ["x" * 4_999]})]
+    name = "spark.sql.shuffle.partitions"
+    with settings(spark, {name: 3}):
+        assert session.open_session(inputs=inputs).conf.get(name) == "3"
+        spark.conf.unset(name)
+        assert session.open_session(inputs=inputs).conf.get(name) == "1000"

@@ -86,7 +86,7 @@ CASES = {
     "buckets": Case(
         lambda spark, folder, _: BucketTracker(spark, folder),
         "named_pick_lines",
-        lambda job: {STATEMENTS["stream_popularity_buckets"]: job.buckets.read()},
+        lambda job: {STATEMENTS["stream_popularity_buckets"]: job.buckets.read().drop("page")},
     ),
     "daily ratings": Case(
         lambda spark, folder, _: DailyRatingTracker(spark, folder),
