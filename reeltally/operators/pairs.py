@@ -8,8 +8,8 @@ pairs are counted where they are unpacked, and only those with enough users beco
   array of the basket's more popular movies. The greatest hit therefore receives nothing.
 * Large baskets are cut into tiles and large audiences into shards, so that no array, group or
   task grows with a hot user or movie.
-* A pair with ``n`` users also occurs outside any ``n - 1`` baskets. That many giant baskets are
-  never unpacked; they are only probed for the pairs that the others turn up.
+* A pair with ``n`` users also occurs outside any ``n - 1`` baskets. Up to that many giant baskets
+  are never unpacked; they are only probed for the pairs that the others turn up.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,11 +22,15 @@ from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
 from reeltally.sources.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 512
-GIANT_BASKET_SIZE = 2_048
 USERS_PER_SHARD = 10_000
 PAIRS_PER_TASK = 1_000_000
 MAX_TASKS = 500_000
 
+# Probing means keeping pairs that are still short of the threshold. That only pays for a basket
+# of more than this size, whose pairs come to at least this share of the ordinary baskets' pairs.
+GIANT_BASKET_SIZE = 2_048
+GIANT_PAIR_SHARE = 0.25
+
 _PAIR = ["movie_id", "other_movie_id"]
 
 
@@ -84,20 +88,23 @@ class _Layout:
         size = F.col("size")
         sizes, totals = materialize_measuring(
             entries.groupBy("user_id").agg(F.count("*").alias("size")),
-            pairs=F.sum(F.pow(size, 2) / 2),
+            pairs=F.zeroifnull(F.sum(F.pow(size, 2) / 2)),
             large=F.count_if(size > TILE_SIZE),
             giant=F.count_if(size > GIANT_BASKET_SIZE),
         )
-        giants = sizes.orderBy(-size, "user_id").take(min(totals["giant"], max_giants))
-        pairs = (totals["pairs"] or 0) - sum(row["size"] ** 2 / 2 for row in giants)
+        largest = sizes.orderBy(-size, "user_id").take(min(totals["giant"], max_giants))
+        pairs_of = {user: movies**2 / 2 for user, movies in largest}
+        ordinary = totals["pairs"] - sum(pairs_of.values())
+        giants = [user for user, pairs in pairs_of.items() if pairs >= GIANT_PAIR_SHARE * ordinary]
+        unpacked = totals["pairs"] - sum(pairs_of[user] for user in giants)
         tile_counts = sizes.where(size > TILE_SIZE).select(
             "user_id", shard_count(size, TILE_SIZE).alias("tiles")
         )
         cores = entries.sparkSession.sparkContext.defaultParallelism
         return cls(
-            giants=[row.user_id for row in giants],
+            giants=giants,
             tile_counts=tile_counts if totals["large"] > len(giants) else None,
-            tasks=min(max(cores, int(pairs / PAIRS_PER_TASK)), MAX_TASKS),
+            tasks=min(max(cores, int(unpacked / PAIRS_PER_TASK)), MAX_TASKS),
         )
 
 
@@ -155,7 +162,8 @@ def _count_stripes(
     gathered = stripes.withColumn("shard", shard_of("user_id", shards)).repartition(
         layout.tasks, "movie_id", "shard"
     )
-    unpacked = gathered.withColumn("index", every_shard(F.size("other_movie_id"))).withColumns(
+    every_index = F.explode(F.sequence(F.lit(0), F.size("other_movie_id") - 1))
+    unpacked = gathered.withColumn("index", every_index).withColumns(
         {f"other_{name}": F.get(f"other_{name}", "index") for name in carried}
     )
     per_shard = unpacked.groupBy(*_PAIR, "audience", "shard").agg(

@@ -19,6 +19,8 @@ from reeltally.sources import filesystem
 from reeltally.sources.scratch import materialize_measuring, scratch_scope
 from reeltally.sources.sinks import read_table, write_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _COMMIT = "commit"
 _SNAPSHOT = "snapshot"
 
@@ -89,17 +91,21 @@ class KeyedTable(_CommittedTable):
         self._snapshot_every = snapshot_every
         self._own_folders: dict[str, int] = {}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version was committed."""
+    def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
+        """The current rows, or those before a version was committed.
+
+        ``only`` is a filter or semi-join. It is applied to the base before the recent commits are,
+        so that a few rows can be fetched without shuffling the whole table.
+        """
         commits = self._finished(_COMMIT, before)
         if not commits:
             return self._scan([], self.schema).limit(0)
-        return self._overlay(self._base(before=commits[-1] + 1), commits[-1])
+        return self._overlay(self._base(before=commits[-1] + 1), commits[-1], only)
 
     def rows_like(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The stored rows, before a version, that agree with any of ``rows`` in some columns."""
         wanted = rows.select(*on).distinct()
-        return lookup(self.read(before), wanted, on, "semi").select(*self.columns)
+        return self.read(before, only=lambda stored: lookup(stored, wanted, on, "semi"))
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one commit wrote, without those that it removed."""
@@ -124,11 +130,7 @@ class KeyedTable(_CommittedTable):
         self.upsert(version, both, remove_if=F.col("_new").isNull())
 
     def merge(
-        self,
-        version: int,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        remove_if: Column | bool = False,
+        self, version: int, rows: DataFrame, combine: Transform, remove_if: Column | bool = False
     ) -> None:
         """Commit one row per key, after ``combine`` has merged each with its stored row.
 
@@ -142,25 +144,28 @@ class KeyedTable(_CommittedTable):
         lead = F.col(self.keys[0])
         with scratch_scope(self.spark):
             load, span = materialize_measuring(rows, least=F.min(lead), greatest=F.max(lead))
-            nearby = self.read(before=version).where(lead.between(span["least"], span["greatest"]))
-            stored = nearby.join(load, self.keys, "semi")
+            near = lead.between(span["least"], span["greatest"])
+            stored = self.read(version, lambda old: old.where(near).join(load, self.keys, "semi"))
             self.upsert(version, combine(stored.unionByName(load)), remove_if)
 
     def _base(self, before: int) -> int:
         return max(self._finished(_SNAPSHOT, before), default=0)
 
-    def _overlay(self, base: int, last: int) -> DataFrame:
+    def _overlay(self, base: int, last: int, only: Transform | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return (only(rows) if only else rows).select(*self.columns)
+
         if base:
-            rows = self._scan([self._folder(_SNAPSHOT, base)], self.schema)
+            rows = wanted(self._scan([self._folder(_SNAPSHOT, base)], self.schema))
         else:
-            rows = self.written_at(0)
+            rows = wanted(self.written_at(0))
         if last == base:
             return rows
         changes = self._changes(range(base + 1, last + 1))
         untouched = rows.join(changes, self.keys, "anti").select(*self.columns)
         if last > base + 1:
             changes = top_per_group(changes, self.keys, [F.desc("_version")], 1, name="_age")
-        return untouched.union(self._kept(changes))
+        return untouched.union(wanted(self._kept(changes)))
 
     def _changes(self, versions: Iterable[int]) -> DataFrame:
         folders = [self._folder(_COMMIT, version) for version in versions]

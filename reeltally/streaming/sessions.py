@@ -40,7 +40,7 @@ class SessionTracker(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(_spans(batch))
-        nearby = _within_reach(self.sessions.read(before=version), arrived)
+        nearby = self.sessions.read(version, only=lambda stored: _within_reach(stored, arrived))
         self.sessions.replace(version, nearby, _join_spans(nearby.unionByName(arrived)))
 
 
@@ -60,7 +60,7 @@ def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
         F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
     )
     apart = _is_break("session_end", "earliest") | _is_break("latest", "session_start")
-    return lookup(sessions, reach, "user_id").where(~apart).select(*sessions.columns)
+    return lookup(sessions, reach, "user_id").where(~apart)
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter at scale."""
 
 import re
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,15 @@ from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import partition_by_range, top_per_group
 from reeltally.operators.pairs import count_pairs
 from reeltally.sources import scratch
-from tests.support import QUERIES, executed_plan, rows_of, settings, write_text_files
+from tests.support import (
+    QUERIES,
+    STATEMENTS,
+    assert_matches_sql,
+    executed_plan,
+    rows_of,
+    settings,
+    write_text_files,
+)
 
 # As if the test's rows were far too many to broadcast, or to join in one task.
 AS_IF_HUGE = {
@@ -115,3 +124,24 @@ def test_shuffles_are_sized_by_the_input_unless_chosen(spark, monkeypatch, tmp_p
         assert session.open_session(inputs=inputs).conf.get(name) == "3"
         spark.conf.unset(name)
         assert session.open_session(inputs=inputs).conf.get(name) == "1000"
+
+
+@pytest.mark.parametrize("name", ["titles_by_count", "order_by_key", "quality_counters"])
+def test_results_survive_the_loss_of_shuffle_output(spark, odd_dir, name):
+    """Forgetting all map output every so often is what losing the executors looks like."""
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def keep_losing_output():
+        for _ in range(20):
+            if not finished.wait(0.25):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing_output)
+    saboteur.start()
+    try:
+        with settings(spark, AS_IF_HUGE):
+            assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    finally:
+        finished.set()
+        saboteur.join()
