@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import load_delay, utc_month
 from reeltally.operators.catalog import extract_titles, movie_genres
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import eligible_ratings, rated_movies, top_picks
 from reeltally.sources.sinks import write_table
 
@@ -42,7 +42,8 @@ def store_genre_sketches(ratings: DataFrame, movies: DataFrame, path: str) -> Da
     dated = eligible_ratings(ratings).where(F.col("rated_at").isNotNull())
     monthly = dated.select("user_id", "movie_id", utc_month("rated_at").alias("month_start"))
     sketches = (
-        lookup(monthly, movie_genres(movies), "movie_id")
+        LookupTable(movie_genres(movies))
+        .join_to(monthly, "movie_id")
         .groupBy("month_start", "genre")
         .agg(F.hll_sketch_agg("user_id", REGISTER_BITS).alias("raters"))
     )

@@ -10,9 +10,8 @@ from reeltally.functions.ratings import (
     preferred_movie,
 )
 from reeltally.functions.times import ALLOWED_DELAY, load_delay, micros, utc_day
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import eligible_ratings, user_scores
-from reeltally.sources.scratch import materialize
 
 
 def daily_load_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def likes_without_bursts(ratings: DataFrame) -> DataFrame:
     bursts = rating_bursts(ratings).select("movie_id", "rating_day", F.lit(True).alias("in_burst"))
     rows = eligible_ratings(ratings).withColumn("rating_day", utc_day("rated_at"))
     both_picks = (
-        lookup(rows, materialize(bursts), ["movie_id", "rating_day"], "left")
+        LookupTable(bursts)
+        .join_to(rows, ["movie_id", "rating_day"], "left")
         .groupBy("user_id")
         .agg(
             preferred_movie(F.lit(True)).alias("actual"),

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.picks import highly_rated_movies, likes_per_movie, top_picks
 from reeltally.operators.unseen import first_unseen
-from reeltally.sources.scratch import materialize
 
 
 def fans_also_like(ratings: DataFrame, size: int = 5) -> DataFrame:
@@ -15,7 +14,7 @@ def fans_also_like(ratings: DataFrame, size: int = 5) -> DataFrame:
     fans = _fans(ratings)
     order = [F.desc("fan_count"), "movie_id"]
     leaders = top_per_group(_fan_favorites(ratings, fans), ["pick_movie_id"], order, size)
-    fan_totals = fans.groupBy("pick_movie_id").agg(F.count("*").alias("all_fans"))
+    fan_totals = fans.rows.groupBy("pick_movie_id").agg(F.count("*").alias("all_fans"))
     return leaders.join(fan_totals, "pick_movie_id").select(
         F.col("pick_movie_id").alias("movie_id"),
         "position",
@@ -36,22 +35,24 @@ def recommend_unseen_popular(ratings: DataFrame, size: int = 5) -> DataFrame:
 def recommend_from_fellow_fans(ratings: DataFrame, size: int = 5) -> DataFrame:
     """For each user, the unseen movies that most fans of their own pick rate highly."""
     fans = _fans(ratings)
-    lists = _fan_favorites(ratings, fans).withColumnRenamed("pick_movie_id", "list_id")
-    seen = lookup(ratings.select("user_id", "movie_id"), fans.toDF("user_id", "list_id"), "user_id")
+    as_list = {"pick_movie_id": "list_id"}
+    lists = _fan_favorites(ratings, fans).withColumnsRenamed(as_list)
+    rated = ratings.select("user_id", "movie_id")
+    seen = fans.join_to(rated, "user_id").withColumnsRenamed(as_list)
     return first_unseen(seen, lists, [F.desc("fan_count"), "movie_id"], size).select(
         "user_id", "position", F.col("list_id").alias("pick_movie_id"), "movie_id", "fan_count"
     )
 
 
-def _fans(ratings: DataFrame) -> DataFrame:
+def _fans(ratings: DataFrame) -> LookupTable:
     picks = top_picks(ratings)
-    return materialize(picks.select("user_id", F.col("movie_id").alias("pick_movie_id")))
+    return LookupTable(picks.select("user_id", F.col("movie_id").alias("pick_movie_id")))
 
 
-def _fan_favorites(ratings: DataFrame, fans: DataFrame) -> DataFrame:
+def _fan_favorites(ratings: DataFrame, fans: LookupTable) -> DataFrame:
     """How many fans of each pick rate each other movie highly."""
     return (
-        lookup(highly_rated_movies(ratings), fans, "user_id")
+        fans.join_to(highly_rated_movies(ratings), "user_id")
         .where(F.col("movie_id") != F.col("pick_movie_id"))
         .groupBy("pick_movie_id", "movie_id")
         .agg(F.count("*").alias("fan_count"))

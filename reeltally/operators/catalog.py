@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.titles import cut_title, genre_list
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 
 # The tags that tell picks from catalog entries in a tagged union.
 PICK_TAG = "U"
@@ -35,7 +35,7 @@ def name_conflicts(catalog: DataFrame) -> DataFrame:
 
 def join_names(picks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``movie_name`` to the picks whose movie is known. Repeated ids do not multiply picks."""
-    return lookup(picks, one_name_per_movie(catalog), "movie_id")
+    return LookupTable(one_name_per_movie(catalog)).join_to(picks, "movie_id")
 
 
 def extract_titles(named_picks: DataFrame) -> DataFrame:

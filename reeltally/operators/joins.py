@@ -1,10 +1,66 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``LookupTable`` is for rows straight from a scan, where skew is at its worst and a second pass to
+find the hot keys is cheap. ``lookup`` is for rows that have been combined already.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.sources.scratch import materialize_measuring
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key with more rows than one shard takes is hot. Only the hottest are salted, and only so far,
+# which bounds the list of them and the copies of their partners. Spark splits whatever is left.
+ROWS_PER_SHARD = 100_000
+MAX_HOT_KEYS = 10_000
+MAX_SHARDS = 10_000
+
+
+def can_broadcast(rows: int, columns: int, text_bytes: int = 0) -> bool:
+    """Whether a table is small enough. A row takes eight bytes per column, and sixteen besides."""
+    return rows * (8 * columns + 16) + text_bytes <= MAX_BROADCAST_BYTES
+
+
+class LookupTable:
+    """A written table of scalar columns that is broadcast if measured to be small, else salted."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        text_bytes = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts))))
+        self.rows, found = materialize_measuring(rows, count=F.count("*"), text=text_bytes)
+        self._is_small = can_broadcast(found["count"], len(rows.columns), found["text"])
+
+    def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows``, whose keys may be hot, with this table.
+
+        A hot key's rows take their salt from the partition that they are read in, which also
+        separates rows that are exact copies.
+        """
+        keys = _as_list(on)
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), keys, how)
+        hottest = (
+            rows.groupBy(*keys)
+            .agg(F.count("*").alias("_size"))
+            .where(F.col("_size") > ROWS_PER_SHARD)
+            .orderBy(F.desc("_size"), *keys)
+            .limit(MAX_HOT_KEYS)
+        )
+        shards = F.least(shard_count("_size", ROWS_PER_SHARD), F.lit(MAX_SHARDS))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.join(F.broadcast(hottest), keys, "left")
+            return sized.withColumn("_salt", salt).drop("_size")
+
+        tagged = rows.withColumn("_salt", F.spark_partition_id())
+        spread = salted(tagged, F.pmod("_salt", shards))
+        copied = salted(self.rows, every_shard(shards))
+        return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -16,7 +72,7 @@ def lookup(
     shuffles to itself, though: one that shares a partitioning with an aggregate before or after
     it runs the hot key in one task. Recomputing the key on the way in and out prevents that.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
 
     def detached(side: DataFrame) -> DataFrame:
         return side.withColumns({key: F.greatest(key, key) for key in keys})
@@ -25,7 +81,7 @@ def lookup(
 
 
 def shard_count(group_size: Column | str, shard_size: int) -> Column:
-    """Into how many shards of about ``shard_size`` rows a group of the given size is split."""
+    """Into how many shards of about ``shard_size`` rows a group is split; 1 for a null size."""
     size = F.col(group_size) if isinstance(group_size, str) else group_size
     return F.greatest(F.ceil(size / shard_size), F.lit(1)).cast("int")
 
@@ -38,3 +94,7 @@ def shard_of(member: str, shards: Column) -> Column:
 def every_shard(shards: Column) -> Column:
     """Generator: one row for each shard number."""
     return F.explode(F.sequence(F.lit(0), shards - 1))
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -8,16 +8,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
+from reeltally.operators.joins import can_broadcast, every_shard, lookup, shard_count, shard_of
 from reeltally.sources.scratch import materialize, materialize_measuring
 
 ROWS_PER_SHARD = 50_000
 ROWS_PER_PARTITION = 2_000_000
 MAX_PARTITIONS = 500_000
 
-# Values are broadcast only if they come to at most this many numbers, which is 32 MB.
-MAX_BROADCAST_NUMBERS = 4_000_000
-
 
 @dataclass(frozen=True)
 class PinnedRows:
@@ -54,7 +51,7 @@ def pin(
         key_count=found["keys"],
         mean_size=found["total"] / max(found["keys"], 1),
     )
-    if width and found["keys"] * (width + 1) <= MAX_BROADCAST_NUMBERS:
+    if width and can_broadcast(found["keys"], columns=width + 1):
         yield pinned(rows, join=lambda values: rows.join(F.broadcast(values), key))
         return
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
+from reeltally.operators.joins import LookupTable, every_shard, lookup, shard_count, shard_of
 from reeltally.sources.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 512
@@ -59,8 +59,8 @@ def count_pairs(
     """
     carried = ["movie_id", "score"] if measures else ["movie_id"]
     measures = {"common_users": PairMeasure(F.sum, F.lit(1)), **(measures or {})}
-    audiences = materialize(audience_sizes(baskets).where(F.col("audience") >= min_users))
-    entries = lookup(baskets.select("user_id", *carried), audiences, "movie_id")
+    audiences = LookupTable(audience_sizes(baskets).where(F.col("audience") >= min_users))
+    entries = audiences.join_to(baskets.select("user_id", *carried), "movie_id")
     layout = _Layout.measure(entries, max_giants=min_users - 1)
 
     is_giant = F.col("user_id").isin(layout.giants)
@@ -70,7 +70,7 @@ def count_pairs(
         counts = _add_giants(materialize(counts), entries.where(is_giant), carried, measures)
     return lookup(
         counts.where(F.col("common_users") >= min_users),
-        audiences.toDF("other_movie_id", "other_audience"),
+        audiences.rows.toDF("other_movie_id", "other_audience"),
         "other_movie_id",
     )
 

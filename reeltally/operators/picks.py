@@ -14,8 +14,7 @@ from reeltally.functions.ratings import (
     preference,
     preferred_movie,
 )
-from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize
+from reeltally.operators.joins import LookupTable
 
 
 def eligible_ratings(
@@ -70,8 +69,8 @@ def likes_per_movie(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def top_sets(ratings: DataFrame) -> DataFrame:
     """Every distinct movie that has its user's highest eligible ``rating``."""
     rows = eligible_ratings(ratings).select("user_id", "movie_id", "rating")
-    tops = materialize(rows.groupBy("user_id").agg(F.max("rating").alias("top_rating")))
-    at_top = lookup(rows, tops, "user_id").where(F.col("rating") >= F.col("top_rating"))
+    tops = LookupTable(rows.groupBy("user_id").agg(F.max("rating").alias("top_rating")))
+    at_top = tops.join_to(rows, "user_id").where(F.col("rating") >= F.col("top_rating"))
     return at_top.groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import every_shard, lookup, shard_count, shard_of
+from reeltally.operators.joins import LookupTable, every_shard, lookup, shard_count, shard_of
 from reeltally.operators.ordering import number_rows
 from reeltally.operators.pairs import audience_sizes
 from reeltally.sources.scratch import materialize, materialize_measuring
@@ -38,7 +38,7 @@ def similar_baskets(baskets: DataFrame, threshold: float, min_size: int) -> Data
         .where(F.col("size") >= min_size),
         largest=F.zeroifnull(F.max("size")),
     )
-    entries = lookup(baskets, materialize(audience_sizes(baskets)), "movie_id")
+    entries = LookupTable(audience_sizes(baskets)).join_to(baskets, "movie_id")
     ranked = number_rows(entries, ["user_id"], ["audience", "movie_id"], found["largest"])
     # "remaining" counts this movie and the commoner ones: the most that can be shared from here on.
     postings = materialize(

@@ -8,14 +8,16 @@ only for the others are the lists ranked to the end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.ordering import Order, number_rows, top_per_group
 from reeltally.sources.scratch import materialize, materialize_measuring
 
 # The head of a list is this much longer than the number of movies asked for.
-HEAD_MARGIN = 100
+HEAD_MARGIN = 250
 
 _READER = ["user_id", "list_id"]
+_ENTRY = ["list_id", "movie_id"]
+_SLOT = ["list_id", "rank"]
 
 
 def first_unseen(seen: DataFrame, lists: DataFrame, order: Order, size: int) -> DataFrame:
@@ -26,12 +28,12 @@ def first_unseen(seen: DataFrame, lists: DataFrame, order: Order, size: int) ->
     seen nothing. A user gets fewer movies only if their list runs out.
     """
     head_size = size + HEAD_MARGIN
-    head = materialize(top_per_group(lists, ["list_id"], order, head_size, name="rank"))
+    head = LookupTable(top_per_group(lists, ["list_id"], order, head_size, name="rank"))
     taken = F.collect_set("rank")
     reach = F.sequence(F.lit(1), F.least(F.size(taken) + size, F.lit(head_size)))
     exhausted = F.size("gaps") < size
     users, found = materialize_measuring(
-        _seen_ranks(seen, head)
+        head.join_to(seen, _ENTRY, "left")
         .groupBy(*_READER)
         .agg(F.slice(F.array_except(reach, taken), 1, size).alias("gaps")),
         exhausted=F.count_if(exhausted),
@@ -41,30 +43,26 @@ def first_unseen(seen: DataFrame, lists: DataFrame, order: Order, size: int) ->
         .select(*_READER, F.posexplode("gaps").alias("position", "rank"))
         .withColumn("position", F.col("position") + 1)
     )
-    offers = lookup(slots, head, ["list_id", "rank"])
+    offers = head.join_to(slots, _SLOT)
     if found["exhausted"]:
         avid = users.where(exhausted).select(*_READER)
         offers = offers.unionByName(_search_whole_lists(avid, seen, lists, order, size))
     return offers.select("user_id", "position", *lists.columns)
 
 
-def _seen_ranks(seen: DataFrame, ranked: DataFrame) -> DataFrame:
-    ranks = ranked.select("list_id", "movie_id", "rank")
-    return lookup(seen, ranks, ["list_id", "movie_id"], "left").select(*_READER, "rank")
-
-
 def _search_whole_lists(
     users: DataFrame, seen: DataFrame, lists: DataFrame, order: Order, size: int
 ) -> DataFrame:
     """Each of the first ``size`` gaps lies at most ``size`` ranks after a seen one or the start."""
-    needed = lookup(lists, users.select("list_id").distinct(), "list_id", "semi")
+    avid = LookupTable(users)
+    needed = lookup(lists, avid.rows.select("list_id").distinct(), "list_id", "semi")
     ranked = number_rows(needed, ["list_id"], order).withColumnRenamed("position", "rank")
-    history = lookup(seen, users.select("user_id"), "user_id", "semi")
-    taken = materialize(_seen_ranks(history, ranked).dropna().distinct())
+    history = avid.join_to(seen, _READER, "semi").distinct()
+    taken = materialize(lookup(history, ranked, _ENTRY).select(*_READER, "rank"))
     slots = (
-        taken.unionByName(users.withColumn("rank", F.lit(0)))
+        taken.unionByName(avid.rows.withColumn("rank", F.lit(0)))
         .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + size)))
         .distinct()
         .join(taken, [*_READER, "rank"], "anti")
     )
-    return lookup(top_per_group(slots, _READER, ["rank"], size), ranked, ["list_id", "rank"])
+    return lookup(top_per_group(slots, _READER, ["rank"], size), ranked, _SLOT)

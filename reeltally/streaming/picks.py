@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.incremental.picks import pick_table
 from reeltally.operators.catalog import one_name_per_movie
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import top_picks
 from reeltally.sources.formats import accepted, parse_catalog, parse_picks
 from reeltally.sources.lines import locate
@@ -41,13 +41,13 @@ class PickNamer(StreamJob):
         self.named = AppendTable(spark, self.path("named_picks"), f"{pick}, movie_name string")
         self.unknown = AppendTable(spark, self.path("unknown_picks"), f"{pick}, movie_id string")
         catalog = accepted(parse_catalog(catalog_lines), "movie_id", "movie_name")
-        self._names = materialize(one_name_per_movie(catalog))
+        self._names = LookupTable(one_name_per_movie(catalog))
 
     def read(self, source: str, files_per_batch: int) -> DataFrame:
         return line_feed(self.spark, source, files_per_batch, offsets=True)
 
     def commit(self, batch: DataFrame, version: int) -> None:
         picks = accepted(parse_picks(locate(batch, offsets=True)), *self.unknown.columns)
-        joined = materialize(lookup(picks, self._names, "movie_id", "left"))
+        joined = materialize(self._names.join_to(picks, "movie_id", "left"))
         self.named.append(version, joined.where(F.col("movie_name").isNotNull()))
         self.unknown.append(version, joined.where(F.col("movie_name").isNull()))

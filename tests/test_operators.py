@@ -10,7 +10,16 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reeltally.operators import fixed_point, likes, matrix, ordering, pairs, set_similarity, unseen
+from reeltally.operators import (
+    fixed_point,
+    joins,
+    likes,
+    matrix,
+    ordering,
+    pairs,
+    set_similarity,
+    unseen,
+)
 from reeltally.operators.components import connected_components
 from reeltally.operators.itemsets import frequent_sets
 from reeltally.operators.ordering import number_rows, with_preceding
@@ -206,10 +215,10 @@ def test_first_unseen_movies(spark, monkeypatch, baskets, margin):
 
 
 @pytest.mark.parametrize("shard_size", [6, 1_000], ids=["salted", "unsalted"])
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("broadcast_limit", [0, 100_000], ids=["shuffled", "broadcast"])
 def test_values_cross_the_matrix(monkeypatch, baskets, entries, shard_size, broadcast_limit):
     monkeypatch.setattr(matrix, "ROWS_PER_SHARD", shard_size)
-    monkeypatch.setattr(matrix, "MAX_BROADCAST_NUMBERS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     expected = Counter()
     for held in baskets.values():
         expected.update(dict.fromkeys(held, 2 * sum(held.values())))

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally import session
-from reeltally.operators import matrix
-from reeltally.operators.joins import lookup
+from reeltally.operators import joins, matrix
 from reeltally.operators.ordering import partition_by_range, top_per_group
 from reeltally.operators.pairs import count_pairs
 from reeltally.sources import scratch
@@ -56,7 +55,37 @@ def test_a_lookup_between_two_aggregates_still_splits_its_hot_key(spark, hot_row
 
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" not in plan(hot_rows.join(means, "key"))
-        assert "skew=true" in plan(lookup(hot_rows, means, "key"))
+        assert "skew=true" in plan(joins.lookup(hot_rows, means, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_table_too_large_to_broadcast_is_salted(spark, monkeypatch, hot_rows, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 500)
+    rows = hot_rows.select(F.nullif("key", F.lit(7)).alias("key"))
+    names = spark.range(4_000).selectExpr("id AS key", "string(id) AS name")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.LookupTable(names).join_to(rows, "key", how)
+        assert "SortMergeJoin" in executed_plan(joined)
+        assert largest_partition_share(joined) < 0.15
+        assert rows_of(joined) == rows_of(rows.join(names, "key", how))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "favorite_names",
+        "stream_favorite_names",
+        "co_favorite_pairs",
+        "recommend_unseen_popular",
+        "recommend_from_fellow_fans",
+    ],
+)
+def test_salting_does_not_change_a_result(spark, monkeypatch, odd_dir, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
 def test_sorting_spreads_equal_rows(spark, hot_rows):
