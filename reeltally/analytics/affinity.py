@@ -9,7 +9,7 @@ from reeltally.operators.ordering import top_per_group
 from reeltally.operators.pairs import PairMeasure, count_pairs
 from reeltally.operators.picks import rated_movies, top_sets, user_scores
 from reeltally.operators.set_similarity import similar_baskets
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 _CORRELATION_DECIMALS = 9
 

@@ -13,7 +13,7 @@ from reeltally.operators.itemsets import frequent_sets
 from reeltally.operators.joins import lookup
 from reeltally.operators.pairs import audience_sizes
 from reeltally.operators.picks import highly_rated_movies
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 MAX_SET_SIZE = 4
 MIN_USERS = 5

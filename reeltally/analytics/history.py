@@ -7,7 +7,7 @@ from reeltally.functions.ratings import preference
 from reeltally.functions.times import utc_day, utc_month
 from reeltally.operators.ordering import number_rows, with_preceding
 from reeltally.operators.picks import eligible_ratings, likes_per_movie, top_picks
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 
 def pick_history(ratings: DataFrame) -> DataFrame:

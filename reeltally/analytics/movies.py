@@ -7,7 +7,7 @@ from reeltally.operators.catalog import with_title
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import top_rows, with_preceding
 from reeltally.operators.picks import likes_per_movie, rated_movies, top_picks, user_scores
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 # A movie's histogram of scores is accumulated in this many slices per star.
 _SLICES_PER_STAR = 1_000

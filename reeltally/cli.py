@@ -48,11 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and print its counters as ``stage<TAB>counter<TAB>n``."""
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
-    main_input = options[options.pop("main_input")]
+    paths = [value for name, value in options.items() if name.endswith("_path")]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reeltally").setLevel(logging.INFO)
     try:
-        result = run(open_session(inputs=[main_input]), **options)
+        result = run(open_session(inputs=paths), **options)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"reeltally: {error}", file=sys.stderr)
         return 1
@@ -69,10 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable, *paths: str, **choice: Iterable[str]
     ) -> argparse.ArgumentParser:
-        """Add a command that takes at most one choice, and then paths, the main input first."""
+        """Add a command that takes at most one choice, and then paths."""
         text = inspect.getdoc(run)
         added = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        added.set_defaults(run=run, main_input=f"{paths[0]}_path")
+        added.set_defaults(run=run)
         for what, names in choice.items():
             added.add_argument(what, choices=names, metavar=what.upper(), help="one of %(choices)s")
         for path in paths:

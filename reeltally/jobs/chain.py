@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from reeltally.filesystem import changed_at, escape, finished_at
 from reeltally.jobs.favorites import name_picks, pick_permissively
 from reeltally.jobs.popularity import count_title_likes, group_titles, read_buckets
 from reeltally.jobs.result import Counters, JobResult
-from reeltally.sources.filesystem import changed_at, escape, finished_at
 from reeltally.sources.sinks import check_outputs
 
 logger = logging.getLogger(__name__)

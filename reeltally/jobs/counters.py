@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import can_win, preferred_movie
+from reeltally.scratch import materialize
 from reeltally.sources.formats import (
     BAD_NUMBER,
     FIELD_COUNT,
@@ -18,7 +19,6 @@ from reeltally.sources.formats import (
     parse_picks,
     parse_ratings,
 )
-from reeltally.sources.scratch import materialize
 from reeltally.sources.sinks import tab_separated
 
 

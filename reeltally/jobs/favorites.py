@@ -2,14 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from reeltally import filesystem
 from reeltally.jobs.counters import name_counters, pick_counters, tallied_picks, tally_ratings
 from reeltally.jobs.result import JobResult, report
 from reeltally.operators.catalog import join_names
 from reeltally.operators.picks import top_picks
-from reeltally.sources import filesystem
+from reeltally.scratch import materialize
 from reeltally.sources.formats import accepted, parse_catalog, parse_picks, strict_ratings
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import materialize
 from reeltally.sources.sinks import check_outputs, read_tsv, write_tsv
 
 PICK_COLUMNS = ("user_id", "movie_id")

@@ -12,7 +12,7 @@ from reeltally.operators.fixed_point import solve
 from reeltally.operators.joins import lookup
 from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import user_scores
-from reeltally.sources.scratch import materialize_measuring
+from reeltally.scratch import materialize_measuring
 from reeltally.sources.sinks import read_table, write_table
 
 

@@ -10,7 +10,7 @@ from reeltally.functions.vectors import distance
 from reeltally.operators.catalog import genre_sizes, movie_genres
 from reeltally.operators.joins import lookup
 from reeltally.operators.picks import rated_movies
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import write_table
 
 KMEANS_OPTIONS = {"seed": 1, "maxIter": 20, "tol": 0.005}

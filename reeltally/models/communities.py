@@ -18,7 +18,7 @@ from reeltally.models.clustering import with_cluster
 from reeltally.models.embeddings import embed
 from reeltally.operators.joins import lookup
 from reeltally.operators.picks import highly_rated_movies
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -19,7 +19,7 @@ from reeltally.functions.vectors import project, sum_vectors, unit
 from reeltally.operators.joins import lookup
 from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import best_ratings
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 DIMENSIONS = 16
 MIN_PASSES = 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.catalog import genre_sizes, movie_genres
 from reeltally.operators.joins import lookup
 from reeltally.operators.picks import rated_movies
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import is_on_scale
 from reeltally.models.biases import BiasModel
 from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 

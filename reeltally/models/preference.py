@@ -8,7 +8,7 @@ from reeltally.operators.fixed_point import solve
 from reeltally.operators.joins import lookup
 from reeltally.operators.matrix import pin, rating_matrix
 from reeltally.operators.picks import rated_movies, top_picks
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 # A Newton step for one strength may be at most this many times the plain update.
 _MAX_STRETCH = 2.0

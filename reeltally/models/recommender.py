@@ -19,7 +19,7 @@ from reeltally.models.embeddings import embed
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.unseen import first_unseen
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import read_table, write_table
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import dot, sum_vectors
-from reeltally.sources.scratch import materialize_measuring
+from reeltally.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
 

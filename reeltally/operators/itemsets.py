@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
 from reeltally.operators.pairs import count_pairs
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_users: int, max_size: int) -> DataFrame:

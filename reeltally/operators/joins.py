@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import materialize_measuring
+from reeltally.scratch import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 

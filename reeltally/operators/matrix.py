@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import can_broadcast, every_shard, lookup, shard_count, shard_of
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 ROWS_PER_SHARD = 50_000
 ROWS_PER_PARTITION = 2_000_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 
 Order = Sequence[Column | str]
 

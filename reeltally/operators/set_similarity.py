@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.joins import LookupTable, every_shard, lookup, shard_count, shard_of
 from reeltally.operators.ordering import number_rows
 from reeltally.operators.pairs import audience_sizes
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 BITMAP_WORDS = 4
 USERS_PER_SHARD = 2_000
@@ -66,6 +66,7 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
     Under each movie both sides are cut into shards, and every two shards meet under a join key of
     their own. A movie that many baskets start with is thus spread over many tasks.
     """
+    # Two baskets qualify if they have this share of their summed sizes in common.
     share = threshold / (1 + threshold)
     can_be_smaller = F.col("remaining") >= 2 * share * F.col("size") - _SLACK
     grids = postings.groupBy("movie_id").agg(

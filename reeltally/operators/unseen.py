@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.ordering import Order, number_rows, top_per_group
-from reeltally.sources.scratch import materialize, materialize_measuring
+from reeltally.scratch import materialize, materialize_measuring
 
 # The head of a list is this much longer than the number of movies asked for.
 HEAD_MARGIN = 250

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import estimates
 from reeltally.plans.steps import ingest_named_picks
-from reeltally.sources.scratch import scratch_path
+from reeltally.scratch import scratch_path
 from reeltally.sources.tables import read_movies, read_ratings
 
 

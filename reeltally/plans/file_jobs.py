@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs import audit, chain, counters, favorites, ingest, popularity
 from reeltally.plans import definitions as sql
+from reeltally.scratch import scratch_path
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import table_path
 
 TITLES_PER_PAGE = 100

@@ -8,8 +8,8 @@ from reeltally.incremental.likes import LikeLedger
 from reeltally.incremental.picks import compare_picks, merge_picks, pick_table
 from reeltally.incremental.ratings import current_rating_table, upsert_ratings
 from reeltally.plans import definitions as sql
+from reeltally.scratch import scratch_path
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_rating_updates, read_ratings, table_path
 
 _ALL_LOADS = """all_loads AS (

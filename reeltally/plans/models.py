@@ -14,7 +14,7 @@ from reeltally.models import (
     preference,
     recommender,
 )
-from reeltally.sources.scratch import scratch_path
+from reeltally.scratch import scratch_path
 from reeltally.sources.tables import read_movies, read_ratings
 
 # Ratings from this instant on are held out of training, so that the models can be judged by them.

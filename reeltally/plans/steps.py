@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.filesystem import escape
 from reeltally.jobs.favorites import NAMED_PICK_COLUMNS, PICK_COLUMNS
 from reeltally.jobs.popularity import COUNT_COLUMNS
 from reeltally.operators import catalog, picks
 from reeltally.operators.ordering import number_rows
 from reeltally.plans import definitions as sql
+from reeltally.scratch import scratch_path
 from reeltally.sources import formats
-from reeltally.sources.filesystem import escape
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.sinks import write_tsv
 from reeltally.sources.tables import read_ratings, table_path
 

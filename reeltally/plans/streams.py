@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.plans import definitions as sql
+from reeltally.scratch import scratch_path
 from reeltally.sources.lines import read_lines
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_movies, table_path
 from reeltally.streaming.daily import DailyRatingTracker
 from reeltally.streaming.ingest import RatingDeduplicator, RatingLoader

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from reeltally.sources import filesystem
+from reeltally import filesystem
 
 # Settings that must be in place before the application starts.
 LAUNCH_SETTINGS = {

@@ -1 +1 @@
-"""Reading and writing: typed tables, text folders, scratch space and stored tables."""
+"""Reading and writing: typed tables, text lines, output folders and stored tables."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 from reeltally.sources.tables import LINE_SCHEMA, TABLE_SUFFIX
 
 _BYTE_ORDER_MARK_SIZE = 3

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally import filesystem
 from reeltally.operators.ordering import sort_across_partitions
-from reeltally.sources import filesystem
-from reeltally.sources.lines import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -43,8 +42,8 @@ def write_tsv(
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows that ``write_tsv`` wrote, provided that only their last column holds tabs."""
     columns = StructType.fromDDL(schema)
-    fields = F.split("line", "\t", len(columns))
-    return read_lines(spark, filesystem.escape(path)).select(
+    fields = F.split("value", "\t", len(columns))
+    return spark.read.text(filesystem.escape(path)).select(
         [fields[i].cast(column.dataType).alias(column.name) for i, column in enumerate(columns)]
     )
 

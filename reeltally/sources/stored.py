@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally import filesystem
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import sort_across_partitions, top_per_group
-from reeltally.sources import filesystem
-from reeltally.sources.scratch import materialize_measuring, scratch_scope
+from reeltally.scratch import materialize_measuring, scratch_scope
 from reeltally.sources.sinks import read_table, write_table
 
 Transform = Callable[[DataFrame], DataFrame]

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from reeltally.sources import filesystem
+from reeltally import filesystem
 from reeltally.sources.lines import is_line_table, scan_text
 from reeltally.sources.tables import LINE_SCHEMA, RATING_SCHEMA
 
@@ -31,7 +31,7 @@ def line_feed(
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, latestFirst=False)
 
 
 def _streamable(spark: SparkSession, path: str) -> str:

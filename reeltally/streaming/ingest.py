@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import RATING_IDENTITY
 from reeltally.jobs.ingest import QUARANTINE_COLUMNS, RATING_COLUMNS
+from reeltally.scratch import materialize
 from reeltally.sources import formats
 from reeltally.sources.lines import locate
-from reeltally.sources.scratch import materialize
 from reeltally.sources.stored import AppendTable, KeyedTable
 from reeltally.streaming.feeds import line_feed, rating_feed
 from reeltally.streaming.job import StreamJob

@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.scratch import scratch_scope
 from reeltally.session import apply_defaults
-from reeltally.sources.scratch import scratch_scope
 from reeltally.streaming.feeds import FILES_PER_BATCH
 
 # State that is never forgotten belongs on disk rather than on the executors' heaps.

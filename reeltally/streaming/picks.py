@@ -7,9 +7,9 @@ from reeltally.incremental.picks import pick_table
 from reeltally.operators.catalog import one_name_per_movie
 from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import top_picks
+from reeltally.scratch import materialize
 from reeltally.sources.formats import accepted, parse_catalog, parse_picks
 from reeltally.sources.lines import locate
-from reeltally.sources.scratch import materialize
 from reeltally.sources.stored import AppendTable
 from reeltally.streaming.feeds import line_feed, rating_feed
 from reeltally.streaming.job import StreamJob

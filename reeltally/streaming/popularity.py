@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.filesystem import finished_at
 from reeltally.incremental.likes import add_likes, like_shifts
 from reeltally.incremental.picks import pick_table
 from reeltally.operators.catalog import cut_titles
@@ -10,7 +11,7 @@ from reeltally.operators.likes import bucket_lists, count_likes
 from reeltally.operators.picks import top_picks
 from reeltally.sources.formats import accepted, parse_named_picks
 from reeltally.sources.lines import locate
-from reeltally.sources.scratch import materialize
+from reeltally.sources.sinks import read_table, write_table
 from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.feeds import line_feed, rating_feed
 from reeltally.streaming.job import StreamJob
@@ -22,14 +23,17 @@ class LikeCounter(StreamJob):
     """Keeps like ``counts`` per title from a stream of ratings.
 
     Each user's former pick comes from the stored ``picks``, so that when a pick moves, the old
-    title loses the like that the new one gains.
+    title loses the like that the new one gains. The titles are stored at the first start and kept
+    from then on, since a like must leave the same title that it went to.
     """
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
         self.picks = pick_table(spark, self.path("picks"))
         self.counts = KeyedTable(spark, self.path("title_counts"), _COUNT_SCHEMA, ["title"])
-        self._titles = materialize(cut_titles(movies))
+        if finished_at(spark, self.path("titles")) is None:
+            write_table(cut_titles(movies), self.path("titles"), replace=True)
+        self._titles = read_table(spark, self.path("titles"))
 
     def read(self, source: str, files_per_batch: int) -> DataFrame:
         return rating_feed(self.spark, source, files_per_batch).select(*self.picks.columns)

@@ -9,7 +9,7 @@ from reeltally.functions.ratings import preference
 from reeltally.functions.times import micros, period_number
 from reeltally.operators.joins import lookup
 from reeltally.operators.picks import eligible_ratings
-from reeltally.sources.scratch import materialize
+from reeltally.scratch import materialize
 from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.feeds import rating_feed
 from reeltally.streaming.job import StreamJob

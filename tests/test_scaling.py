@@ -8,11 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally import session
+from reeltally import scratch, session
 from reeltally.operators import joins, matrix
 from reeltally.operators.ordering import partition_by_range, top_per_group
 from reeltally.operators.pairs import count_pairs
-from reeltally.sources import scratch
 from tests.support import (
     QUERIES,
     STATEMENTS,
