@@ -6,6 +6,7 @@ import re
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Spark adds this file to an output folder once every task's output is in place.
@@ -15,7 +16,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path in qualified form."""
-    make_path, configuration = _hadoop(spark)
+    make_path, configuration = _hadoop(spark.sparkContext)
     location = make_path(path)
     system = location.getFileSystem(configuration)
     return system, system.makeQualified(location)
@@ -80,9 +81,9 @@ def set_aside(spark: SparkSession, path: str) -> str:
 
 
 @functools.cache
-def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
     """Hadoop's ``Path`` class and configuration, for which PySpark has no public API."""
-    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def _statuses(spark: SparkSession, pattern: str) -> list[JavaObject]:

@@ -14,17 +14,25 @@ from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import write_table
 
 KMEANS_OPTIONS = {"seed": 1, "maxIter": 20, "tol": 0.005}
+POINTS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 
 
-def with_cluster(rows: DataFrame, name: str, clusters: int) -> DataFrame:
-    """Add the number, from 0, of each row's k-means cluster by its ``vector``."""
+def with_cluster(rows: DataFrame, key: str, name: str, clusters: int) -> DataFrame:
+    """Add the number, from 0, of each row's k-means cluster by its ``vector``.
+
+    K-means draws its start by position, so it is given the rows in an order that follows from
+    their ``key`` alone. The same rows then give the same clusters in every run.
+    """
     points, counted = materialize_measuring(rows, points=F.count("*"))
     if not counted["points"]:
         return points.limit(0).withColumn(name, F.lit(0))
     featured = points.withColumn("features", array_to_vector("vector"))
+    partitions = max(MIN_PARTITIONS, counted["points"] // POINTS_PER_PARTITION)
     # The block solver fails if there are fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, predictionCol=name, solver="row", **KMEANS_OPTIONS)
-    return kmeans.fit(featured).transform(featured).drop("features")
+    model = kmeans.fit(featured.repartition(partitions, key).sortWithinPartitions(key))
+    return model.transform(featured).drop("features")
 
 
 def cluster_users_by_taste(
@@ -50,7 +58,8 @@ def cluster_users_by_taste(
     shares = F.transform(
         names, lambda genre: F.zeroifnull(F.try_element_at("counts", genre)) / F.col("total")
     )
-    users = with_cluster(tallies.select("user_id", shares.alias("vector")), "segment", segments)
+    tastes = tallies.select("user_id", shares.alias("vector"))
+    users = with_cluster(tastes, "user_id", "segment", segments)
 
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
     centers = materialize(users.groupBy("segment").agg(mean.alias("center")))

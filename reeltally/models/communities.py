@@ -33,7 +33,7 @@ def fan_communities(
     """
     links = materialize(highly_rated_movies(ratings))
     vectors = embed(links.withColumn("weight", F.lit(1.0))).movies
-    movies = with_cluster(vectors, "community_id", max_communities)
+    movies = with_cluster(vectors, "movie_id", "community_id", max_communities)
     volumes = np.zeros(max_communities)
     for community, volume in movies.groupBy("community_id").sum("audience").collect():
         volumes[community] = volume

@@ -100,6 +100,8 @@ def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, np.n
     for axis, row in rows.collect():
         products[axis] = row
     squares, directions = np.linalg.eigh(products)
+    # An axis may point either way. Fixing the choice keeps the vectors the same from run to run.
+    directions *= np.copysign(1, directions.sum(axis=0))
     squares, axes = squares[::-1], directions.T[::-1]
     lengths = np.sqrt(np.where(squares > _NEGLIGIBLE * squares[0], squares, np.inf))
     return axes / lengths[:, np.newaxis], axes

@@ -34,7 +34,7 @@ class SegmentRecommender:
     def fit(cls, rated: DataFrame, segments: int = 24) -> Self:
         """Learn from a written table of distinct ``user_id`` and ``movie_id``."""
         vectors = embed(rated.withColumn("weight", F.lit(1.0))).users
-        users = materialize(with_cluster(vectors, "segment", segments).drop("vector"))
+        users = materialize(with_cluster(vectors, "user_id", "segment", segments).drop("vector"))
         sizes = users.groupBy("segment").agg(F.count("*").alias("users"))
         raters = (
             lookup(rated, users, "user_id")

@@ -31,7 +31,10 @@ _FREQUENT_SETS = f"""{sql.PICKS}, baskets AS MATERIALIZED (
 
 
 def co_favorite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of movies that at least two users put jointly at the top."""
+    """Pairs of movies that at least two users put jointly at the top.
+
+    Shows which movies compete for the same likes under the tie rule.
+    """
     return affinity.co_favorite_pairs(read_ratings(spark, data_dir))
 
 
@@ -44,7 +47,11 @@ GROUP BY ALL HAVING count(*) >= 2
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the ten whose audiences overlap most with its own."""
+    """For each movie, the ten whose audiences overlap most with its own.
+
+    For a list of related movies. Similarity is the users in both audiences over those in either; a
+    pair needs three users in common.
+    """
     return affinity.similar_movies(read_ratings(spark, data_dir))
 
 
@@ -59,7 +66,11 @@ FROM shared QUALIFY position <= 10
 
 
 def movie_audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of movies connected by strongly overlapping audiences."""
+    """Groups of movies connected by strongly overlapping audiences.
+
+    Finds series and niches. Two movies are linked if they share at least three users and a tenth of
+    their joint audience; a movie without links is a group of one.
+    """
     return affinity.movie_audience_groups(read_ratings(spark, data_dir))
 
 
@@ -75,7 +86,11 @@ SELECT movie_id, min(source) AS group_id, count(*) AS group_size FROM reached GR
 
 
 def movie_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For pairs with at least ten common raters, their preferences and correlation."""
+    """For pairs with at least ten common raters, their preferences and correlation.
+
+    Compares two movies only among those who scored both. The correlation is null if either movie's
+    scores are all equal there.
+    """
     return affinity.movie_rating_correlations(read_ratings(spark, data_dir))
 
 
@@ -92,7 +107,10 @@ GROUP BY ALL HAVING count(*) >= 10
 
 
 def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four movies that many users all rate highly."""
+    """Sets of two to four movies that many users all rate highly.
+
+    Candidates for bundles. A set needs at least five users, and one in every 2,000.
+    """
     return bundles.frequent_movie_sets(read_ratings(spark, data_dir))
 
 
@@ -104,7 +122,10 @@ FROM frequent WHERE len(movies) > 1
 
 
 def movie_bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For frequent sets, the movie that most who rate the rest highly also rate highly."""
+    """For frequent sets, the movie that most who rate the rest highly also rate highly.
+
+    Tells what to offer next. A lift near 1 means that the movie is simply popular.
+    """
     return bundles.bundle_rules(read_ratings(spark, data_dir))
 
 
@@ -123,7 +144,11 @@ WHERE confidence >= 0.5
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who share at least half of their movies. The search misses none."""
+    """Pairs of users who share at least half of their movies. The search misses none.
+
+    Finds kindred spirits and duplicate accounts. Both users need five movies, and the share is of
+    the movies that either rated.
+    """
     return affinity.similar_users(read_ratings(spark, data_dir))
 
 

@@ -9,27 +9,43 @@ from reeltally.sources.tables import read_movies, read_ratings
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's estimated number of distinct raters."""
+    """Each movie's estimated number of distinct raters.
+
+    Needs a few kilobytes per movie and no shuffle of the users. The typical error is under 2%.
+    """
     return estimates.raters_per_movie(read_ratings(spark, data_dir))
 
 
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct raters per genre by month, year and overall, from stored sketches."""
+    """Estimated distinct raters per genre by month, year and overall, from stored sketches.
+
+    Distinct counts cannot be added up, but sketches can, so longer periods never need the ratings
+    again.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     sketches = estimates.store_genre_sketches(ratings, movies, scratch_path(spark, "sketches"))
     return estimates.genre_reach(sketches)
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles with at least 0.2% of all named picks, and their estimated counts."""
+    """The titles with at least 0.2% of all named picks, and their estimated counts.
+
+    Needs no count for each title. Titles from 0.1% up may be listed too.
+    """
     return estimates.heavy_titles(ingest_named_picks(spark, data_dir))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of user activity, movie audience, like counts and load delay."""
+    """Approximate percentiles of user activity, movie audience, like counts and load delay.
+
+    A quick picture of how skewed and how late the data is, without sorting it.
+    """
     return estimates.activity_quantiles(read_ratings(spark, data_dir))
 
 
 def sampled_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like counts previewed from a repeatable one-in-ten sample of users."""
+    """Like counts previewed from a repeatable one-in-ten sample of users.
+
+    A sampled user keeps all their rows, so their pick is the true one.
+    """
     return estimates.sampled_like_counts(read_ratings(spark, data_dir))

@@ -12,7 +12,11 @@ TITLES_PER_PAGE = 100
 
 
 def favorite_ids_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's highest-rated movie id in the export files; a bad rating fails the run."""
+    """Each user's highest-rated movie id in the export files; a bad rating fails the run.
+
+    For exports that are meant to be clean, where a bad rating points to a broken file. Every file's
+    first line is dropped, and three fields are enough.
+    """
     ratings = table_path(data_dir, "rating_export_lines")
     return favorites.pick_strictly(spark, ratings, scratch_path(spark, "picks")).rows
 
@@ -24,7 +28,11 @@ SELECT user_id, movie_id FROM ({sql.best_per_user("(FROM strict_lines WHERE byte
 
 
 def favorite_ids_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's highest-rated movie id in the rating files, with bad lines skipped."""
+    """Each user's highest-rated movie id in the rating files, with bad lines skipped.
+
+    For files that are known to be dirty. A line needs four fields and a numeric rating; the job
+    reports how many lines and users it left out.
+    """
     ratings = table_path(data_dir, "rating_lines")
     return favorites.pick_permissively(spark, ratings, scratch_path(spark, "picks")).rows
 
@@ -35,7 +43,11 @@ WITH {sql.RATING_ROWS} SELECT user_id, movie_id FROM ({sql.best_per_user("rating
 
 
 def favorite_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pick in the pick files, with its movie's name in place of the id."""
+    """Each pick in the pick files, with its movie's name in place of the id.
+
+    Makes picks readable. Picks of unknown movies are dropped, repeated picks stay, and an id with
+    several names gets the bytewise greatest.
+    """
     return favorites.name_picks(
         spark,
         table_path(data_dir, "pick_lines"),
@@ -51,7 +63,11 @@ SELECT user_id, movie_name FROM pick_rows JOIN catalog_names USING (movie_id)
 
 
 def favorite_names_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name of each user's highest-rated movie, from the rating and catalog files."""
+    """The name of each user's highest-rated movie, from the rating and catalog files.
+
+    Runs the pick job and then the name job on its folder. A user whose pick is unknown is dropped
+    rather than given their next best movie.
+    """
     return favorites.name_favorites(
         spark,
         table_path(data_dir, "rating_lines"),
@@ -68,7 +84,11 @@ SELECT user_id, movie_name FROM pick_rows JOIN catalog_names USING (movie_id)
 
 
 def like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many named picks each title has."""
+    """How many named picks each title has.
+
+    The popularity job's first stage, whose folder is kept for later runs. Every line counts, so a
+    repeated user counts again.
+    """
     named_picks = table_path(data_dir, "named_pick_lines")
     return popularity.count_title_likes(spark, named_picks, scratch_path(spark, "counts")).rows
 
@@ -77,7 +97,11 @@ LIKE_COUNTS_SQL = f"WITH {sql.named_pick_rows('named_pick_lines')} FROM title_co
 
 
 def titles_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that share each count in the kept count files."""
+    """The titles that share each count in the kept count files.
+
+    The popularity job's second stage on its own. Counts must be 32-bit integers and are not added
+    up; the titles of a count ascend and are joined by spaces.
+    """
     counts = table_path(data_dir, "title_count_lines")
     return popularity.group_titles(spark, counts, scratch_path(spark, "buckets")).rows
 
@@ -86,7 +110,10 @@ TITLES_BY_COUNT_SQL = f"WITH {sql.COUNT_ROWS} {sql.buckets('count_rows')}"
 
 
 def paged_titles_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same buckets in pages of bounded size, for catalogs whose buckets outgrow one row."""
+    """The same buckets in pages of bounded size, for catalogs whose buckets outgrow one row.
+
+    A count has as many rows as it needs, each with up to 100 titles.
+    """
     return popularity.group_titles(
         spark,
         table_path(data_dir, "title_count_lines"),
@@ -105,7 +132,10 @@ FROM numbered GROUP BY like_count, (position - 1) // {TITLES_PER_PAGE}
 
 
 def popularity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that share each like count, from the named picks."""
+    """The titles that share each like count, from the named picks.
+
+    Shows which titles are equally liked. Both stages run, and both write their folder.
+    """
     return popularity.rank_popularity(
         spark,
         table_path(data_dir, "named_pick_lines"),
@@ -120,7 +150,11 @@ WITH {sql.named_pick_rows("named_pick_lines")} {sql.buckets("title_counts")}
 
 
 def popularity_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that share each like count, by all jobs in turn from the raw files."""
+    """The titles that share each like count, by all jobs in turn from the raw files.
+
+    Every stage reads what the one before wrote, so the chain can resume from any kept folder. A
+    pick is lost on the way if an id or name is empty, or the name holds a tab.
+    """
     return chain.run_chain(
         spark,
         table_path(data_dir, "rating_lines"),
@@ -137,7 +171,11 @@ WITH written_names AS (
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table loaded from the rating files."""
+    """The typed table loaded from the rating files.
+
+    Spares later jobs the parsing. Rejected lines go to a quarantine, and a time that is not in
+    epoch seconds becomes null.
+    """
     return ingest.load_ratings(
         spark,
         table_path(data_dir, "rating_lines"),
@@ -156,7 +194,11 @@ FROM (SELECT *, {sql.trimmed("f[4]")} AS seconds FROM rating_rows)
 
 
 def ingest_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog table with unquoted titles, release years and genre lists."""
+    """The catalog table with unquoted titles, release years and genre lists.
+
+    For uses that need real titles rather than raw names. Lines that are not three CSV fields, or
+    lack an id or title, go to a quarantine.
+    """
     return ingest.load_clean_catalog(
         spark,
         table_path(data_dir, "movie_lines"),
@@ -186,7 +228,10 @@ FROM records WHERE f[1] <> '' AND f[2] <> ''
 
 
 def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog table with one name per id, and counts of repeated and conflicting names."""
+    """The catalog table with one name per id, and counts of repeated and conflicting names.
+
+    A ``name_count`` above 1 marks an id for which the name job had to choose.
+    """
     catalog = table_path(data_dir, "movie_lines")
     return ingest.load_catalog_names(spark, catalog, scratch_path(spark, "catalog")).rows
 
@@ -200,7 +245,10 @@ FROM catalog_rows GROUP BY movie_id
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each stage of the pick and name jobs keeps, skips or fails to match."""
+    """How many records each stage of the pick and name jobs keeps, skips or fails to match.
+
+    A health check before a real run. All thirteen counters are listed, zeros included.
+    """
     return counters.quality_counters(
         read_lines(spark, table_path(data_dir, "rating_lines")),
         read_lines(spark, table_path(data_dir, "movie_lines")),
@@ -235,7 +283,10 @@ FROM pick_rows FULL JOIN catalog_names USING (movie_id) WHERE user_id IS NULL OR
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that the jobs drop as malformed, with where it is and why."""
+    """Every line that the jobs drop as malformed, with where it is and why.
+
+    Tells a sender exactly what to fix. Headers are not listed.
+    """
     sources = {
         name: read_lines(spark, table_path(data_dir, name), offsets=True) for name in audit.PARSERS
     }
@@ -261,7 +312,11 @@ FROM count_lines WHERE len(f) <> 2 OR like_count IS NULL
 
 
 def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each rating file, whether and where it would fail the strict job."""
+    """For each rating file, whether and where it would fail the strict job.
+
+    Finds all bad files in one run, where the job stops at the first. ``loses_data_row`` marks files
+    whose first line is a rating that the job would take for a header.
+    """
     lines = read_lines(spark, table_path(data_dir, "rating_lines"), offsets=True)
     return audit.strict_file_check(lines)
 
@@ -280,7 +335,11 @@ FROM strict_lines GROUP BY file_name
 
 
 def reader_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose pick differs between the strict and the permissive reading of the same files."""
+    """Users whose pick differs between the strict and the permissive reading of the same files.
+
+    Shows who is affected by switching between the two jobs, which differ on headers and on the
+    number of fields. A missing pick is null.
+    """
     return audit.reader_disagreements(read_lines(spark, table_path(data_dir, "rating_lines")))
 
 

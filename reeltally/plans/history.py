@@ -14,7 +14,11 @@ _BY_MONTH = f"""{sql.PICKS}, by_month AS (
 
 
 def pick_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each user's top pick changed over time, as periods of validity."""
+    """How each user's top pick changed over time, as periods of validity.
+
+    Answers what a user's pick was at any instant. A period ends when another movie takes over; the
+    last has no end.
+    """
     return history.pick_history(read_ratings(spark, data_dir))
 
 
@@ -35,7 +39,10 @@ FROM changes
 
 
 def like_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users' top picks moved from one movie straight to another."""
+    """How many users' top picks moved from one movie straight to another.
+
+    Shows to whom a movie loses its fans.
+    """
     return history.like_flows(read_ratings(spark, data_dir))
 
 
@@ -47,7 +54,11 @@ FROM periods a JOIN periods b ON a.user_id = b.user_id AND a.valid_to = b.valid_
 
 
 def monthly_like_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's 20 most-liked movies, with their previous positions."""
+    """Each month's 20 most-liked movies, with their previous positions.
+
+    Picks are taken from each month's ratings alone. The previous position may lie beyond 20, and is
+    null if nobody picked the movie that month.
+    """
     return history.monthly_like_chart(read_ratings(spark, data_dir))
 
 
@@ -67,7 +78,11 @@ WHERE chart.position <= 20
 
 
 def like_counts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's all-time like count at month ends, with fans gained and lost."""
+    """Each movie's all-time like count at month ends, with fans gained and lost.
+
+    Rebuilds the history that a monthly run would have recorded. Months without a change have no
+    row.
+    """
     return history.like_counts_over_time(read_ratings(spark, data_dir))
 
 
@@ -90,7 +105,11 @@ FROM fans GROUP BY ALL HAVING gained + lost > 0
 
 
 def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load day's incomplete, off-scale, unknown-movie, late and repeated rows."""
+    """Each load day's incomplete, off-scale, unknown-movie, late and repeated rows.
+
+    For spotting the day on which a feed broke. A row may count under several headings, and is late
+    if it loads over a week after it was rated.
+    """
     return loads.daily_load_audit(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -114,7 +133,11 @@ GROUP BY load_day
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days when a movie drew far more raters than usual."""
+    """Days when a movie drew far more raters than usual.
+
+    A sign of a vote campaign: at least ten raters, and over five times the daily mean of the 28
+    days before.
+    """
     return loads.rating_bursts(read_ratings(spark, data_dir))
 
 
@@ -135,7 +158,10 @@ WHERE d.rater_count >= 10 GROUP BY ALL HAVING 28 * d.rater_count > 5 * prior_rat
 
 
 def likes_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies whose like count changes if the ratings of burst days are left out."""
+    """The movies whose like count changes if the ratings of burst days are left out.
+
+    Measures how far such campaigns distort the counts, and at whose expense.
+    """
     return loads.likes_without_bursts(read_ratings(spark, data_dir))
 
 

@@ -23,7 +23,10 @@ _CURRENT_ROW = """row_number() OVER (
 
 
 def merge_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored picks after merging the updates, and whether each is new, moved or the same."""
+    """The stored picks after merging the updates, and whether each is new, moved or the same.
+
+    Keeps picks current at the cost of the new loads alone; old ratings are not read again.
+    """
     table = pick_table(spark, scratch_path(spark, "picks"))
     merge_picks(table, read_ratings(spark, data_dir))
     start = table.read()
@@ -43,7 +46,10 @@ LEFT JOIN ({sql.best_per_user("(FROM all_loads WHERE NOT is_update)")}) start US
 
 
 def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored current rating per user and movie after upserting the updates."""
+    """The stored current rating per user and movie after upserting the updates.
+
+    The rating given last counts, whenever it loads, so a late row cannot undo a newer one.
+    """
     table = current_rating_table(spark, scratch_path(spark, "ratings"))
     upsert_ratings(table, read_ratings(spark, data_dir))
     upsert_ratings(table, read_rating_updates(spark, data_dir))
@@ -56,7 +62,11 @@ WITH {_ALL_LOADS} SELECT * EXCLUDE (is_update) FROM all_loads QUALIFY {_CURRENT_
 
 
 def refresh_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the updates change each movie's stored like count, when only current ratings count."""
+    """How the updates change each movie's stored like count, when only current ratings count.
+
+    A user who rates their pick down takes the like away again. Only the users in the updates are
+    looked at.
+    """
     ledger = LikeLedger(spark, scratch_path(spark, "likes"))
     ledger.apply(read_ratings(spark, data_dir))
     ledger.apply(read_rating_updates(spark, data_dir))
@@ -78,7 +88,11 @@ GROUP BY movie_id
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalog after its first delivery and then all later ones."""
+    """The stored catalog after its first delivery and then all later ones.
+
+    Lets corrections win: the name comes from the last file that has the id, rather than being the
+    greatest.
+    """
     lines = read_lines(spark, table_path(data_dir, "movie_lines"), offsets=True)
     (first_file,) = lines.agg(F.min("file_name")).first()
     table = catalog_table(spark, scratch_path(spark, "catalog"))

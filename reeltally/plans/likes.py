@@ -8,7 +8,10 @@ from reeltally.sources.tables import read_movies, read_ratings
 
 
 def popularity_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that share each like count, straight from the typed tables."""
+    """The titles that share each like count, straight from the typed tables.
+
+    All three core questions in one plan, without the intermediate folders.
+    """
     return likes.popularity_buckets(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -16,7 +19,10 @@ POPULARITY_END_TO_END_SQL = f"WITH {sql.TITLE_LIKES} {sql.buckets('title_likes')
 
 
 def most_liked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 titles that most users have as their top pick."""
+    """The 100 titles that most users have as their top pick.
+
+    Ties go by title. ``like_share`` is the title's part of all likes that have a title.
+    """
     return likes.most_liked_titles(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -29,7 +35,10 @@ FROM title_likes QUALIFY position <= 100
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most-liked movies of each genre."""
+    """The ten most-liked movies of each genre.
+
+    A movie competes with all its likes in each of its genres. Ties go to the smallest id.
+    """
     return likes.top_movies_per_genre(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -43,7 +52,11 @@ FROM likes JOIN genres USING (movie_id) LEFT JOIN names USING (movie_id) QUALIFY
 
 
 def likes_by_genre_and_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likes by genre and release decade, with subtotals that count each user once."""
+    """Likes by genre and release decade, with subtotals that count each user once.
+
+    ``level`` tells a subtotal from the movies that lack a genre or year, since both have null
+    there.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     return likes.likes_by_genre_and_decade(ratings, movies)
 
@@ -61,7 +74,10 @@ FROM described GROUP BY CUBE (genre, decade) HAVING count(*) > 0
 
 
 def like_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each like-count bucket, and the cumulative share of likes."""
+    """The size of each like-count bucket, and the cumulative share of likes.
+
+    Shows how much of all liking a few hits take. Listed movies that nobody picked count too.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     return likes.like_count_distribution(ratings, movies)
 
@@ -79,7 +95,10 @@ FROM counted
 
 
 def tie_shared_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's least, greatest, actual and evenly shared like count."""
+    """Each movie's least, greatest, actual and evenly shared like count.
+
+    Ties go to the smallest id, which flatters old catalog entries; this shows by how much.
+    """
     return likes.tie_shared_like_counts(read_ratings(spark, data_dir))
 
 
@@ -92,7 +111,10 @@ FROM top_sets LEFT JOIN likes USING (movie_id) GROUP BY movie_id
 
 
 def lost_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is counted on the way from ratings to like counts, and where the others drop out."""
+    """Who is counted on the way from ratings to like counts, and where the others drop out.
+
+    Reconciles the number of users with the sum of the like counts. There are always four rows.
+    """
     return likes.lost_likes(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -113,7 +135,10 @@ LEFT JOIN fates USING (outcome) GROUP BY outcome
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different movies whose likes merge because they share a title."""
+    """Different movies whose likes merge because they share a title.
+
+    Splits a merged count by movie, including movies that nobody picked.
+    """
     return likes.title_collisions(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -126,5 +151,9 @@ FROM cut_titles LEFT JOIN likes USING (movie_id) QUALIFY count(*) OVER (PARTITIO
 
 
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of one title, whose likes are counted apart."""
+    """Spellings of one title, whose likes are counted apart.
+
+    The opposite of a collision: shows which catalog entries to unify, and what the title would
+    gain.
+    """
     return likes.title_variants(read_ratings(spark, data_dir), read_movies(spark, data_dir))

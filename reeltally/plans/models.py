@@ -22,28 +22,47 @@ TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def movie_preference_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's share of a random walk from rated movies to their users' picks."""
+    """Each movie's share of a random walk from rated movies to their users' picks.
+
+    A ranking in which beating strong movies counts for more than beating weak ones. Scores sum to 1
+    and are within 0.1% of exact.
+    """
     return preference.preference_rank(read_ratings(spark, data_dir))
 
 
 def pick_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's power to become a top pick, allowing for its rivals."""
+    """Each movie's power to become a top pick, allowing for its rivals.
+
+    Unlike a pick rate, it does not favor movies whose raters rate little else. Strengths average 1
+    and are within 1% of exact.
+    """
     return preference.pick_strengths(read_ratings(spark, data_dir))
 
 
 def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's score net of how generous or harsh its raters are."""
+    """Each movie's score net of how generous or harsh its raters are.
+
+    Makes movies with different audiences comparable. Movies with few raters are pulled towards the
+    overall mean.
+    """
     return biases.debiased_movie_ratings(read_ratings(spark, data_dir))
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual ratings of the movies that users first rated after the cutoff."""
+    """Predicted and actual ratings of the movies that users first rated after the cutoff.
+
+    The model is saved, and its error is logged beside that of predicting each movie's mean.
+    """
     ratings, model_path = read_ratings(spark, data_dir), scratch_path(spark, "model")
     return prediction.backtest_ratings(ratings, TRAINING_CUTOFF, model_path).predictions
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen movies for each user, learned from the ratings before the cutoff."""
+    """Ten unseen movies for each user, learned from the ratings before the cutoff.
+
+    ``score`` is the share of users with a similar taste who rated the movie. The model and the
+    recommendations are both written.
+    """
     return recommender.recommend_movies(
         read_ratings(spark, data_dir),
         TRAINING_CUTOFF,
@@ -53,27 +72,46 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often those recommendations were rated after the cutoff, beside the overall chart's."""
+    """How often those recommendations were rated after the cutoff, beside the overall chart's.
+
+    The check to run before a new model replaces the old one.
+    """
     return recommender.backtest_recommendations(read_ratings(spark, data_dir), TRAINING_CUTOFF)
 
 
 def cluster_users_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's segment, one of eight, by the genres they rate."""
+    """Each user's segment, one of eight, by the genres they rate.
+
+    For addressing groups rather than single users. Each segment's center is written by genre, and
+    ``distance`` tells how typical the user is.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     return clustering.cluster_users_by_taste(ratings, movies, scratch_path(spark, "centers"))
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated movie's genre, as inferred from its raters' other movies."""
+    """Each rated movie's genre, as inferred from its raters' other movies.
+
+    Fills gaps in the catalog and questions existing labels, which never inform their own movie's
+    prediction. The accuracy on known genres is logged.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     return genres.predict_genres(ratings, movies).predictions
 
 
 def movie_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A compact vector for each rated movie; similar audiences give similar vectors."""
+    """A compact vector for each rated movie; similar audiences give similar vectors.
+
+    For similarity search and as features for other models. Vectors have length 1, so their inner
+    product is the cosine similarity.
+    """
     return embeddings.movie_embeddings(read_ratings(spark, data_dir))
 
 
 def fan_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taste community of every user and movie that shares a high rating."""
+    """The taste community of every user and movie that shares a high rating.
+
+    Most high ratings stay inside a community. Unlike taste segments, communities need no genres,
+    and their number follows from the data.
+    """
     return communities.fan_communities(read_ratings(spark, data_dir))

@@ -8,7 +8,10 @@ from reeltally.sources.tables import read_movies, read_ratings
 
 
 def movie_pick_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each movie's raters who rank it first."""
+    """The share of each movie's raters who rank it first.
+
+    Sets likes against the size of the audience, so that small but loved movies show up.
+    """
     return movies.movie_pick_rates(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -22,7 +25,10 @@ LEFT JOIN likes USING (movie_id) LEFT JOIN names USING (movie_id)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's number of raters and the mean, median and spread of their scores."""
+    """Each movie's number of raters and the mean, median and spread of their scores.
+
+    Each user counts once per movie. The spread is null for a single score.
+    """
     return movies.movie_rating_stats(read_ratings(spark, data_dir))
 
 
@@ -35,7 +41,10 @@ FROM scores GROUP BY movie_id
 
 
 def best_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 best-rated movies, with means damped towards the overall mean."""
+    """The 100 best-rated movies, with means damped towards the overall mean.
+
+    Every movie gets 25 imaginary average raters, so a few enthusiasts cannot top the chart.
+    """
     return movies.best_rated_movies(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 

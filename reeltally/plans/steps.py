@@ -114,7 +114,11 @@ SELECT movie_id, user_id, movie_name FROM pick_rows JOIN catalog_names USING (mo
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Picks and catalog entries under one movie key, each tagged with its source."""
+    """Picks and catalog entries under one movie key, each tagged with its source.
+
+    ``U`` rows carry a user and ``M`` rows a name. Nothing is joined or dropped, so all that is
+    known about an id can be seen together.
+    """
     return catalog.tagged_union(ingest_picks(spark, data_dir), ingest_catalog(spark, data_dir))
 
 
@@ -126,7 +130,10 @@ UNION ALL SELECT movie_id, 'M', movie_name FROM catalog_rows
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movie ids that were picked but have no name, and catalog ids that nobody picked."""
+    """Movie ids that were picked but have no name, and catalog ids that nobody picked.
+
+    Lists what the name job only counts, so that gaps in the catalog can be filled.
+    """
     return catalog.unmatched_keys(ingest_picks(spark, data_dir), ingest_catalog(spark, data_dir))
 
 

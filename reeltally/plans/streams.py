@@ -15,7 +15,10 @@ from reeltally.streaming.trending import TrendingChart
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters per file of the continuous rating load."""
+    """The counters per file of the continuous rating load.
+
+    Valid lines are appended to a typed table, and rejected ones to a quarantine with their reason.
+    """
     job = RatingLoader(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "rating_lines")).counters.read()
 
@@ -31,7 +34,11 @@ FROM permissive_lines GROUP BY file_name
 
 
 def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct rating once."""
+    """Each distinct rating once.
+
+    Senders deliver some ratings again in later loads. Rows are copies if they agree in all but
+    ``loaded_at``.
+    """
     job = RatingDeduplicator(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "ratings")).ratings.read()
 
@@ -40,7 +47,10 @@ STREAM_DEDUPE_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at
 
 
 def stream_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's top pick and its rating."""
+    """Every user's top pick and its rating.
+
+    The batch result, kept current as ratings arrive.
+    """
     job = TopPickTracker(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "ratings")).picks.read()
 
@@ -49,7 +59,10 @@ STREAM_TOP_PICKS_SQL = f"WITH {sql.PICKS} SELECT user_id, movie_id, rating FROM
 
 
 def stream_favorite_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pick line of a known movie, with the movie's name."""
+    """Every pick line of a known movie, with the movie's name.
+
+    Picks of unknown movies are kept in a side table, to be named once the catalog has them.
+    """
     catalog_lines = read_lines(spark, table_path(data_dir, "movie_lines"))
     job = PickNamer(spark, scratch_path(spark, "stream"), catalog_lines)
     return job.catch_up(table_path(data_dir, "pick_lines")).named.read()
@@ -63,7 +76,11 @@ FROM pick_rows JOIN catalog_names USING (movie_id)
 
 
 def stream_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The like count of every title that is some user's pick."""
+    """The like count of every title that is some user's pick.
+
+    Live counts: when a pick moves, the old title loses the like, and a title without likes has no
+    row.
+    """
     job = LikeCounter(spark, scratch_path(spark, "stream"), read_movies(spark, data_dir))
     return job.catch_up(table_path(data_dir, "ratings")).counts.read()
 
@@ -72,7 +89,10 @@ STREAM_LIKE_COUNTS_SQL = f"WITH {sql.TITLE_LIKES} FROM title_likes"
 
 
 def stream_popularity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of titles that share each like count."""
+    """The list of titles that share each like count.
+
+    A title moves up a bucket with each like, and a bucket that empties is removed.
+    """
     job = BucketTracker(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "named_pick_lines")).buckets.read().drop("page")
 
@@ -85,7 +105,11 @@ FROM title_counts GROUP BY like_count
 
 
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's count, mean and highest of on-time ratings per day."""
+    """Each movie's count, mean and highest of on-time ratings per day.
+
+    A day's figures are final a week after it ends. Rows that load later, or before they were rated,
+    go to a side table.
+    """
     job = DailyRatingTracker(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "ratings")).daily_ratings()
 
@@ -99,7 +123,11 @@ FROM on_scale WHERE loaded_at BETWEEN rated_at AND rated_at + INTERVAL 168 HOUR
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every seven-day window, the ten movies that most users rated highly."""
+    """For every seven-day window, the ten movies that most users rated highly.
+
+    A window starts every day, a user counts once in it, and a late row revises the old windows that
+    it falls in.
+    """
     job = TrendingChart(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "ratings")).chart.read()
 
@@ -120,7 +148,10 @@ FROM counted QUALIFY position <= 10
 
 
 def stream_session_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sittings, with the best movie of each."""
+    """Each user's sittings, with the best movie of each.
+
+    A pause of over half an hour ends a sitting. A late row can extend one, or join two.
+    """
     job = SessionTracker(spark, scratch_path(spark, "stream"))
     return job.catch_up(table_path(data_dir, "ratings")).sessions.read().drop("rating")
 

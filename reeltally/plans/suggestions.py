@@ -13,7 +13,10 @@ _FAN_FAVORITES = f"""{sql.PICKS}, fan_favorites AS (
 
 
 def fans_also_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each picked movie, the five others that most of its fans rate highly."""
+    """For each picked movie, the five others that most of its fans rate highly.
+
+    A movie's fans are the users who picked it, and a high rating is four or more.
+    """
     return suggestions.fans_also_like(read_ratings(spark, data_dir))
 
 
@@ -29,7 +32,11 @@ WHERE f.movie_id <> pick_movie_id QUALIFY position <= 5
 
 
 def recommend_unseen_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, the five most-liked movies that they have not rated."""
+    """For every user, the five most-liked movies that they have not rated.
+
+    A fallback that works for users without a pick too. Any row counts as having seen the movie,
+    even one without a rating.
+    """
     return suggestions.recommend_unseen_popular(read_ratings(spark, data_dir))
 
 
@@ -48,7 +55,10 @@ QUALIFY position <= 5
 
 
 def recommend_from_fellow_fans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, five unseen movies that people with the same pick rate highly."""
+    """For each user, five unseen movies that people with the same pick rate highly.
+
+    A personal suggestion that needs no model and is easy to explain.
+    """
     return suggestions.recommend_from_fellow_fans(read_ratings(spark, data_dir))
 
 

@@ -9,7 +9,11 @@ from reeltally.sources.tables import read_movies, read_ratings
 
 
 def top_pick_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's highest-rated movie."""
+    """Each user's highest-rated movie.
+
+    The basis of all like counts. Ties go to the smallest id, and a later, lower rating does not
+    replace an earlier one.
+    """
     return top_picks(read_ratings(spark, data_dir)).drop("rating")
 
 
@@ -17,7 +21,11 @@ TOP_PICK_PER_USER_SQL = f"WITH {sql.PICKS} SELECT user_id, movie_id FROM picks"
 
 
 def users_without_pick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who have ratings but get no pick."""
+    """The users who have ratings but get no pick.
+
+    They are missing from every like count, since none of their rows has a movie and a positive
+    rating.
+    """
     return users.users_without_pick(read_ratings(spark, data_dir))
 
 
@@ -29,7 +37,10 @@ FROM ratings ANTI JOIN picks USING (user_id) WHERE user_id IS NOT NULL GROUP BY
 
 
 def tied_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie that shares a user's highest rating."""
+    """Every movie that shares a user's highest rating.
+
+    Many users give their top rating to several movies; this shows what the tie rule hides.
+    """
     return users.tied_top_picks(read_ratings(spark, data_dir))
 
 
@@ -37,7 +48,10 @@ TIED_TOP_PICKS_SQL = f"WITH {sql.TOP_SETS} FROM top_sets"
 
 
 def top_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five highest-rated movies, with titles."""
+    """Each user's five highest-rated movies, with titles.
+
+    For a profile page. Ties go to the smallest id, and a movie without a title keeps its place.
+    """
     return users.top_movies_per_user(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -53,7 +67,11 @@ QUALIFY position <= 5
 
 
 def favorite_genre_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre each user rates highest on average."""
+    """The genre each user rates highest on average.
+
+    A score counts in each genre of its movie. Ties go to the genre with more movies, then to the
+    first by name.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     return users.favorite_genre_per_user(ratings, movies)
 
@@ -69,7 +87,10 @@ QUALIFY row_number() OVER (
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much and how generously each user rates, and how far they stray from the crowd."""
+    """How much and how generously each user rates, and how far they stray from the crowd.
+
+    Helps to tell harsh, generous and contrary raters apart.
+    """
     return users.user_rating_profiles(read_ratings(spark, data_dir))
 
 

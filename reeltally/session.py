@@ -11,6 +11,8 @@ LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Observed metrics arrive through this queue, which drops events when a large stage fills it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # Iterative jobs and streams cycle through more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down plan building.

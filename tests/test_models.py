@@ -5,11 +5,14 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.models import clustering, genres, prediction, preference, recommender
+from reeltally.models import clustering, embeddings, genres, prediction, preference, recommender
 from reeltally.models.biases import BiasModel
+from reeltally.operators.picks import rated_movies
 from reeltally.plans import definitions as sql
 from reeltally.plans.models import TRAINING_CUTOFF
+from reeltally.scratch import materialize
 from reeltally.sources.tables import read_movies, read_ratings
 from tests.samples import odd_tables
 from tests.support import QUERIES, assert_same_rows, database, frame, rows_of, write_data_dir
@@ -240,3 +243,14 @@ def test_communities_are_at_least_as_dense_as_the_planted_ones(request, spark, d
 
     planted = modularity([node % TASTES for _, node in nodes])
     assert modularity([row[2] for row in found]) >= max(planted - 0.01, 0)
+
+
+def test_models_do_not_depend_on_row_order_or_partitioning(spark, taste_dir):
+    rated = rated_movies(read_ratings(spark, taste_dir)).withColumn("weight", F.lit(1.0))
+
+    def clustered(entries):
+        vectors = embeddings.embed(materialize(entries)).movies
+        found = clustering.with_cluster(vectors, "movie_id", "cluster", 12)
+        return found.select("movie_id", "cluster", F.posexplode("vector"))
+
+    assert_same_rows(clustered(rated.repartition(5)), rows_of(clustered(rated)))
