@@ -68,7 +68,7 @@ def movie_rating_correlations(ratings: DataFrame, min_users: int = 10) -> DataFr
         "xy": x * y,
     }
     measures = {name: PairMeasure(F.sum, value) for name, value in sums.items()}
-    # Sums cannot tell equal scores from nearly equal ones once they round; extremes can.
+    # Floating-point sums cannot tell equal scores from nearly equal ones; extremes can.
     for name in ("x", "y"):
         measures[f"min_{name}"] = PairMeasure(F.min, sums[name])
         measures[f"max_{name}"] = PairMeasure(F.max, sums[name])

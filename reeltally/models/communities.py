@@ -2,9 +2,9 @@
 
 Modularity is the share of high ratings that stay inside a community, less the share that would by
 chance. With the movies' communities fixed, every user can take their best one independently, and
-the other way round; so modularity never falls, and there is none of the oscillation that plain
-label propagation shows on bipartite graphs. Clusters of the movies' taste vectors give the start,
-and communities that belong together are merged along the way.
+so can the movies in turn. Modularity therefore never falls, and there is none of the oscillation
+that plain label propagation shows on bipartite graphs. Clusters of the movies' taste vectors give
+the start, and communities that belong together are merged along the way.
 """
 
 import logging

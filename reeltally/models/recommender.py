@@ -91,7 +91,7 @@ def recommend_movies(
 
 
 def backtest_recommendations(ratings: DataFrame, cutoff: datetime, size: int = 10) -> DataFrame:
-    """Judge the ``segments`` model beside the ``most_rated`` chart, both trained before the cutoff.
+    """Compare the ``segments`` model with the ``most_rated`` chart, both trained before the cutoff.
 
     A hit is an offer that its user rated from the cutoff on. ``movie_count`` is the number of
     different movies offered.

@@ -17,7 +17,7 @@ from reeltally.models import (
 from reeltally.scratch import scratch_path
 from reeltally.sources.tables import read_movies, read_ratings
 
-# Ratings from this instant on are held out of training, so that the models can be judged by them.
+# Ratings from this instant on are held out of training, so that the models can be tested on them.
 TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 

@@ -14,9 +14,9 @@ from reeltally.streaming.job import StreamJob
 class DailyRatingTracker(StreamJob):
     """Keeps on-time ratings summed up in ``days``, and appends the others to ``set_aside``.
 
-    A row is on time if it loads within a week after it was rated. A watermark would judge it by
-    the other rows of its batch instead, and drop it without a trace. Loads are read in their order,
-    so a batch revises only the stored days of its last week; any other order gives the same result.
+    A row is on time if it loads within a week after it was rated. A watermark would go by the other
+    rows instead, and drop a late one without a trace. Loads are read in their order, so a batch
+    revises only the stored days of its last week; any other order gives the same result.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

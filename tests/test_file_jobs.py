@@ -60,6 +60,7 @@ NAME_COUNTERS = [
     "join\toutput_records\t6",
     "join\tno_join\t2",
 ]
+CHAIN_OUTPUT = dict(zip(chain.STAGE_FOLDERS, [PICKS, NAMED_PICKS, TITLE_COUNTS, BUCKETS]))
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -229,53 +230,56 @@ def test_a_named_query_is_written_as_a_table(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), STATEMENTS["lost_likes"], odd_dir)
 
 
-class TestChain:
-    EXPECTED = dict(zip(chain.STAGE_FOLDERS, [PICKS, NAMED_PICKS, TITLE_COUNTS, BUCKETS]))
-
-    @pytest.fixture(scope="class")
-    def finished_run(self, spark, tmp_path_factory):
-        root = tmp_path_factory.mktemp("chain")
-        write_text_files(root / "ratings", {"ratings.csv": RATING_FILE})
-        write_text_files(root / "catalog", {"movies.csv": CATALOG_FILE})
-        self.rewritten_by_a_run(root)
-        return root
-
-    @pytest.fixture
-    def root(self, finished_run, tmp_path):
-        return shutil.copytree(finished_run, tmp_path / "copy")
-
-    @staticmethod
-    def rewritten_by_a_run(root: Path, status: int = 0) -> list[str]:
-        before = set(root.glob("out/*/part-*"))
-        assert run("chain", root / "ratings", root / "catalog", root / "out") == status
-        fresh = {part.parent.name for part in set(root.glob("out/*/part-*")) - before}
-        return [name for name in chain.STAGE_FOLDERS if name in fresh]
-
-    @staticmethod
-    def contents(root: Path) -> dict[str, list[str]]:
-        return {name: written_lines(root / "out" / name) for name in chain.STAGE_FOLDERS}
-
-    def test_four_folders_are_kept_and_a_second_run_leaves_them(self, root):
-        assert self.rewritten_by_a_run(root) == []
-        assert self.contents(root) == self.EXPECTED
-
-    def test_a_half_written_folder_and_those_after_it_are_written_again(self, root):
-        (root / "out/title_counts/_SUCCESS").unlink()
-        write_text_files(root / "out/title_counts", {"part-99999": ["Half Written (2000)\t1"]})
-        assert self.rewritten_by_a_run(root) == ["title_counts", "buckets"]
-        assert self.contents(root) == self.EXPECTED
-
-    def test_a_new_catalog_file_redoes_all_but_the_picks(self, root):
-        write_text_files(root / "catalog", {"more.csv": ["99,Found Again (2020),Drama"]})
-        assert self.rewritten_by_a_run(root) == ["named_picks", "title_counts", "buckets"]
-        assert self.contents(root)["buckets"][0] == f"{BUCKETS[0]} Found Again (2020)"
-
-    def test_one_kept_folder_is_enough_to_go_on(self, tmp_path):
-        kept = {"part-00000": ["Huge Hit (2000)\t5000000000"], "_SUCCESS": []}
-        write_text_files(tmp_path / "out/title_counts", kept)
-        assert self.rewritten_by_a_run(tmp_path) == ["buckets"]
-        assert self.contents(tmp_path)["buckets"] == ["5000000000\tHuge Hit (2000)"]
-
-    def test_a_failed_stage_stops_the_later_ones(self, tmp_path):
-        write_text_files(tmp_path / "ratings", {"ratings.csv": RATING_FILE})
-        assert self.rewritten_by_a_run(tmp_path, status=1) == ["picks"]
+@pytest.fixture(scope="module")
+def finished_chain(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("chain")
+    write_text_files(root / "ratings", {"ratings.csv": RATING_FILE})
+    write_text_files(root / "catalog", {"movies.csv": CATALOG_FILE})
+    rewritten_by_the_chain(root)
+    return root
+
+
+@pytest.fixture
+def root(finished_chain, tmp_path):
+    return shutil.copytree(finished_chain, tmp_path / "copy")
+
+
+def rewritten_by_the_chain(root: Path, status: int = 0) -> list[str]:
+    before = set(root.glob("out/*/part-*"))
+    assert run("chain", root / "ratings", root / "catalog", root / "out") == status
+    fresh = {part.parent.name for part in set(root.glob("out/*/part-*")) - before}
+    return [name for name in chain.STAGE_FOLDERS if name in fresh]
+
+
+def contents(root: Path) -> dict[str, list[str]]:
+    return {name: written_lines(root / "out" / name) for name in chain.STAGE_FOLDERS}
+
+
+def test_the_chain_keeps_four_folders_and_a_second_run_leaves_them(root):
+    assert rewritten_by_the_chain(root) == []
+    assert contents(root) == CHAIN_OUTPUT
+
+
+def test_a_half_written_folder_and_those_after_it_are_written_again(root):
+    (root / "out/title_counts/_SUCCESS").unlink()
+    write_text_files(root / "out/title_counts", {"part-99999": ["Half Written (2000)\t1"]})
+    assert rewritten_by_the_chain(root) == ["title_counts", "buckets"]
+    assert contents(root) == CHAIN_OUTPUT
+
+
+def test_a_new_catalog_file_redoes_all_but_the_picks(root):
+    write_text_files(root / "catalog", {"more.csv": ["99,Found Again (2020),Drama"]})
+    assert rewritten_by_the_chain(root) == ["named_picks", "title_counts", "buckets"]
+    assert contents(root)["buckets"][0] == f"{BUCKETS[0]} Found Again (2020)"
+
+
+def test_one_kept_folder_is_enough_to_go_on(tmp_path):
+    kept = {"part-00000": ["Huge Hit (2000)\t5000000000"], "_SUCCESS": []}
+    write_text_files(tmp_path / "out/title_counts", kept)
+    assert rewritten_by_the_chain(tmp_path) == ["buckets"]
+    assert contents(tmp_path)["buckets"] == ["5000000000\tHuge Hit (2000)"]
+
+
+def test_a_failed_stage_stops_the_later_ones(tmp_path):
+    write_text_files(tmp_path / "ratings", {"ratings.csv": RATING_FILE})
+    assert rewritten_by_the_chain(tmp_path, status=1) == ["picks"]

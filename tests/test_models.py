@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.models import clustering, embeddings, genres, prediction, preference, recommender
+from reeltally.models import clustering, embeddings, genres, prediction, recommender
 from reeltally.models.biases import BiasModel
 from reeltally.operators.picks import rated_movies
 from reeltally.plans import definitions as sql
@@ -15,7 +15,15 @@ from reeltally.plans.models import TRAINING_CUTOFF
 from reeltally.scratch import materialize
 from reeltally.sources.tables import read_movies, read_ratings
 from tests.samples import odd_tables
-from tests.support import QUERIES, assert_same_rows, database, frame, rows_of, write_data_dir
+from tests.support import (
+    QUERIES,
+    assert_same_rows,
+    database,
+    frame,
+    rows_of,
+    side_by_side,
+    write_data_dir,
+)
 
 TASTES = 8
 IS_TRAINING = f"rated_at < TIMESTAMPTZ '{TRAINING_CUTOFF}'"
@@ -48,7 +56,24 @@ def islands_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("islands"), ratings=ratings)
 
 
-def test_preference_rank_is_the_stationary_distribution(spark, islands_dir):
+@pytest.fixture(scope="module")
+def running(request, spark, islands_dir, taste_dir, odd_dir):
+    paths = {"islands_dir": islands_dir, "taste_dir": taste_dir, "odd_dir": odd_dir}
+    yield from side_by_side(request, lambda name, data: rows_of(QUERIES[name](spark, paths[data])))
+
+
+@pytest.fixture
+def found(request, running, name, data) -> list[tuple]:
+    """The rows of the query that the test names with ``runs``."""
+    return running[request.node.name].result()
+
+
+def runs(name: str, *folders: str) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize(("name", "data"), [(name, folder) for folder in folders])
+
+
+@runs("movie_preference_rank", "islands_dir")
+def test_preference_rank_is_the_stationary_distribution(found, islands_dir):
     movies, _, links = dense(
         exact(
             islands_dir,
@@ -61,12 +86,13 @@ def test_preference_rank_is_the_stationary_distribution(spark, islands_dir):
     follow = 0.85 * links / np.maximum(exits, 1)
     walk = follow + (1 - follow.sum(axis=1, keepdims=True)) / len(movies)
     expected = np.linalg.matrix_power(walk, 512)[0]
-    scores = dict(rows_of(QUERIES["movie_preference_rank"](spark, islands_dir)))
+    scores = dict(found)
     assert scores == pytest.approx(dict(zip(movies, expected)), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_strengths_solve_their_equations(spark, islands_dir):
+@runs("pick_strengths", "islands_dir")
+def test_strengths_solve_their_equations(found, islands_dir):
     entries = exact(islands_dir, "SELECT DISTINCT user_id, movie_id, 1 FROM eligible")
     _, movies, rated = dense(entries)
     won = dict(exact(islands_dir, "SELECT movie_id, sum(1 / tie_size) FROM top_sets GROUP BY 1"))
@@ -74,18 +100,17 @@ def test_strengths_solve_their_equations(spark, islands_dir):
     expected = np.ones(len(movies))
     for _ in range(20_000):
         expected = (wins + 1) / (rated.T @ (1 / (rated @ expected)) + 1)
-    strengths = dict(rows_of(preference.pick_strengths(read_ratings(spark, islands_dir))))
-    assert strengths == pytest.approx(dict(zip(movies, expected)), rel=0.01)
+    assert dict(found) == pytest.approx(dict(zip(movies, expected)), rel=0.01)
 
 
-def test_debiased_ratings_are_the_ridge_solution(spark, islands_dir):
+@runs("debiased_movie_ratings", "islands_dir")
+def test_debiased_ratings_are_the_ridge_solution(found, islands_dir):
     users, movies, scores = dense(exact(islands_dir, "FROM scores"))
     user_of, movie_of = np.nonzero(scores)
     design = np.hstack([np.eye(len(users))[user_of], np.eye(len(movies))[movie_of]])
     given = scores[user_of, movie_of]
     normal = design.T @ design + 5 * np.eye(design.shape[1])
     biases = np.linalg.solve(normal, design.T @ (given - given.mean()))[len(users) :]
-    found = rows_of(QUERIES["debiased_movie_ratings"](spark, islands_dir))
     assert [row[:2] for row in found] == list(zip(movies, (scores > 0).sum(axis=0)))
     assert [row[2] for row in found] == pytest.approx(given.mean() + biases, abs=2e-4)
 
@@ -211,28 +236,28 @@ def test_a_movies_own_genres_never_inform_its_prediction(spark):
     assert predicted({1: "A", 2: "B", 3: "C", 9: "C"}) == ["B", "A", "A", "C"]
 
 
-def test_embeddings_put_movies_of_one_audience_together(spark, taste_dir):
-    movies, vectors = map(np.array, zip(*rows_of(QUERIES["movie_embeddings"](spark, taste_dir))))
+@runs("movie_embeddings", "taste_dir")
+def test_embeddings_put_movies_of_one_audience_together(found):
+    movies, vectors = map(np.array, zip(*found))
     assert vectors.shape == (120, 16)
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(120))
     nearest = (vectors @ vectors.T - 2 * np.eye(120)).argmax(axis=1)
     assert np.mean(movies[nearest] % TASTES == movies % TASTES) >= 0.98
 
 
-def test_embeddings_of_fewer_movies_than_dimensions(spark, odd_dir):
-    found = rows_of(QUERIES["movie_embeddings"](spark, odd_dir))
+@runs("movie_embeddings", "odd_dir")
+def test_embeddings_of_fewer_movies_than_dimensions(found, odd_dir):
     rated = exact(odd_dir, "SELECT DISTINCT movie_id FROM eligible ORDER BY 1")
     assert [row[:1] for row in found] == rated
     assert all(np.linalg.norm(vector) == pytest.approx(1) for _, vector in found)
 
 
-@pytest.mark.parametrize("data", ["taste_dir", "odd_dir"])
-def test_communities_are_at_least_as_dense_as_the_planted_ones(request, spark, data):
+@runs("fan_communities", "taste_dir", "odd_dir")
+def test_communities_are_at_least_as_dense_as_the_planted_ones(request, found, data):
     data_dir = request.getfixturevalue(data)
     users, movies, links = dense(
         exact(data_dir, "SELECT DISTINCT user_id, movie_id, 1 FROM eligible WHERE rating >= 4")
     )
-    found = rows_of(QUERIES["fan_communities"](spark, data_dir))
     nodes = [*(("movie", movie) for movie in movies), *(("user", user) for user in users)]
     assert [row[:2] for row in found] == nodes
     surplus = links - np.outer(links.sum(axis=1), links.sum(axis=0)) / links.sum()
