@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import distance
 from reeltally.operators.catalog import genre_sizes, movie_genres
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import write_table
@@ -43,10 +43,10 @@ def cluster_users_by_taste(
     ``distance`` is how far the user is from the mean of the segment. Those means are written to
     ``centers_path`` as ``segment``, ``genre`` and ``share``.
     """
-    genres = materialize(movie_genres(movies))
-    names = F.lit(list(genre_sizes(genres))).cast("array<string>")
+    genres = LookupTable(movie_genres(movies))
+    names = F.lit(list(genre_sizes(genres.rows))).cast("array<string>")
     tallies = (
-        lookup(rated_movies(ratings), genres, "movie_id")
+        genres.join_to(rated_movies(ratings), "movie_id")
         .groupBy("user_id", "genre")
         .count()
         .groupBy("user_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import genre_sizes, movie_genres
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
 
@@ -33,14 +33,14 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     votes, the genre that most other movies have is predicted.
     """
     rated = materialize(rated_movies(ratings))
-    genres = materialize(movie_genres(movies))
-    own_genres = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    genres = LookupTable(movie_genres(movies))
+    own_genres = genres.rows.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
     guesses = (
         rated.select("movie_id")
         .distinct()
         .join(_polls(rated, genres), "movie_id", "left")
         .join(own_genres, "movie_id", "left")
-        .select("movie_id", "genres", _winner(genre_sizes(genres)).alias("predicted_genre"))
+        .select("movie_id", "genres", _winner(genre_sizes(genres.rows)).alias("predicted_genre"))
     )
     has_genres = F.col("genres").isNotNull()
     is_right = F.array_contains("genres", F.col("predicted_genre"))
@@ -52,11 +52,11 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     return GenreGuesses(predictions, measured["accuracy"])
 
 
-def _polls(rated: DataFrame, genres: DataFrame) -> DataFrame:
+def _polls(rated: DataFrame, genres: LookupTable) -> DataFrame:
     """Each movie's ``poll``: per genre, its raters' ``votes`` and their ``stakes`` in one movie."""
     stakes = rated.groupBy("user_id").agg(F.ceil(VOTES_PER_USER / F.count("*")).alias("stake"))
     voters = (
-        lookup(rated, genres, "movie_id")
+        genres.join_to(rated, "movie_id")
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movies"))
         .groupBy("user_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import is_on_scale
 from reeltally.models.clustering import with_cluster
 from reeltally.models.embeddings import embed
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.unseen import first_unseen
 from reeltally.scratch import materialize, materialize_measuring
@@ -34,10 +34,10 @@ class SegmentRecommender:
     def fit(cls, rated: DataFrame, segments: int = 24) -> Self:
         """Learn from a written table of distinct ``user_id`` and ``movie_id``."""
         vectors = embed(rated.withColumn("weight", F.lit(1.0))).users
-        users = materialize(with_cluster(vectors, "user_id", "segment", segments).drop("vector"))
-        sizes = users.groupBy("segment").agg(F.count("*").alias("users"))
+        users = LookupTable(with_cluster(vectors, "user_id", "segment", segments).drop("vector"))
+        sizes = users.rows.groupBy("segment").agg(F.count("*").alias("users"))
         raters = (
-            lookup(rated, users, "user_id")
+            users.join_to(rated, "user_id")
             .groupBy("segment", "movie_id")
             .agg(F.count("*").alias("raters"))
         )
@@ -45,7 +45,7 @@ class SegmentRecommender:
         scores = raters.join(F.broadcast(sizes), "segment").select(
             "segment", "movie_id", (F.col("raters") / F.col("users")).alias("score")
         )
-        return cls(users, scores)
+        return cls(users.rows, scores)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

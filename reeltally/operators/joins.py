@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``LookupTable`` is for rows straight from a scan, where skew is at its worst and a second pass to
-find the hot keys is cheap. ``lookup`` is for rows that have been combined already.
+``LookupTable`` is for rows that are scanned from a table, where a second pass to find the hot keys
+is cheap. ``lookup`` is for the middle of a plan, where that pass would repeat all earlier work.
 """
 
 from collections.abc import Sequence

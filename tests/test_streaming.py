@@ -167,6 +167,21 @@ def test_a_moved_pick_takes_its_like_along(spark, odd_dir, tmp_path):
         assert rows_of(counts.read()) == expected
 
 
+def test_a_stop_between_a_batchs_two_tables_is_repaired(spark, odd_dir, tmp_path):
+    def job() -> LikeCounter:
+        return LikeCounter(spark, str(tmp_path / "job"), read_movies(spark, odd_dir))
+
+    inbox = deliver_ratings(tmp_path / "inbox", [(1, 1, 3.0, NOON, NOON), (2, 1, 3.0, NOON, NOON)])
+    interrupted = job().catch_up(inbox)
+    interrupted.counts.upsert = stop
+    deliver_ratings(tmp_path / "inbox", [(1, 3, 4.0, NOON, NOON)])
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        interrupted.catch_up(inbox)
+    assert rows_of(job().counts.read()) == [("Paper Moonrise (1995)", 2)]
+    repaired = job().catch_up(inbox).counts.read()
+    assert rows_of(repaired) == [("Long Harbor (2001)", 1), ("Paper Moonrise (1995)", 1)]
+
+
 def test_a_late_row_joins_two_sessions_while_the_stream_runs(spark, tmp_path):
     half_past, one = NOON + timedelta(minutes=30), NOON + timedelta(minutes=60)
     inbox = deliver_ratings(tmp_path / "inbox", [(1, 5, 3.0, NOON, one), (1, 6, 4.0, one, one)])
