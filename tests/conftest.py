@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+    # The callbacks of failed streams hold their tracebacks, and with them the tests' objects.
+    session.sparkContext._gateway.gateway_property.pool.clear()
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +111,10 @@ CASES = {
 }
 
 
+def expecting_a_stop():
+    return pytest.raises(StreamingQueryException, match="Stopped")
+
+
 def deliver_ratings(inbox: Path, rows) -> str:
     inbox.mkdir(exist_ok=True)
     pq.write_table(arrow_table(rows, RATINGS), inbox / f"load-{len(list(inbox.iterdir()))}")
@@ -141,8 +146,7 @@ def resumed(request, spark, odd_dir, tmp_path_factory):
             if version == 1:
                 stop()
 
-        interrupted.commit = commit_then_stop
-        with pytest.raises(StreamingQueryException, match="Stopped"):
+        with patch.object(interrupted, "commit", commit_then_stop), expecting_a_stop():
             interrupted.catch_up(inbox, files_per_batch=1)
 
         job = case.make(spark, folder, odd_dir).catch_up(inbox, files_per_batch=1)
@@ -173,9 +177,8 @@ def test_a_stop_between_a_batchs_two_tables_is_repaired(spark, odd_dir, tmp_path
 
     inbox = deliver_ratings(tmp_path / "inbox", [(1, 1, 3.0, NOON, NOON), (2, 1, 3.0, NOON, NOON)])
     interrupted = job().catch_up(inbox)
-    interrupted.counts.upsert = stop
     deliver_ratings(tmp_path / "inbox", [(1, 3, 4.0, NOON, NOON)])
-    with pytest.raises(StreamingQueryException, match="Stopped"):
+    with patch.object(interrupted.counts, "upsert", stop), expecting_a_stop():
         interrupted.catch_up(inbox)
     assert rows_of(job().counts.read()) == [("Paper Moonrise (1995)", 2)]
     repaired = job().catch_up(inbox).counts.read()
