@@ -3,6 +3,7 @@
 import functools
 import posixpath
 import re
+from contextlib import closing
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -70,6 +71,13 @@ def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
     return any(other.startswith(mine) or mine.startswith(other) for other in map(_as_folder, named))
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. Fails if the path is taken."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def set_aside(spark: SparkSession, path: str) -> str:
     """Free a path by keeping what is there under a sibling name that Spark's readers ignore."""
     system, location = resolve(spark, path)

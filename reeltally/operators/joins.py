@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``LookupTable`` is for rows that are scanned from a table, where a second pass to find the hot keys
-is cheap. ``lookup`` is for the middle of a plan, where that pass would repeat all earlier work.
+``LookupTable`` and ``salted_join`` are for rows that are scanned from a table, where a second pass
+to find the hot keys is cheap. ``lookup`` is for the middle of a plan, where that pass would repeat
+all earlier work.
 """
 
 from collections.abc import Sequence
@@ -35,31 +36,38 @@ class LookupTable:
         self._is_small = can_broadcast(found["count"], len(rows.columns), found["text"])
 
     def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows``, whose keys may be hot, with this table.
-
-        A hot key's rows take their salt from the partition that they are read in, which also
-        separates rows that are exact copies.
-        """
-        keys = _as_list(on)
+        """An inner, left, semi or anti join of ``rows``, whose keys may be hot, with this table."""
         if self._is_small:
-            return rows.join(F.broadcast(self.rows), keys, how)
-        hottest = (
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_size"))
-            .where(F.col("_size") > ROWS_PER_SHARD)
-            .orderBy(F.desc("_size"), *keys)
-            .limit(MAX_HOT_KEYS)
-        )
-        shards = F.least(shard_count("_size", ROWS_PER_SHARD), F.lit(MAX_SHARDS))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sized = side.join(F.broadcast(hottest), keys, "left")
-            return sized.withColumn("_salt", salt).drop("_size")
-
-        tagged = rows.withColumn("_salt", F.spark_partition_id())
-        spread = salted(tagged, F.pmod("_salt", shards))
-        copied = salted(self.rows, every_shard(shards))
-        return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+            return rows.join(F.broadcast(self.rows), _as_list(on), how)
+        return salted_join(rows, self.rows, on, how)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that first counts the keys of ``rows`` to salt hot ones.
+
+    A hot key's rows take their salt from the partition that they are read in, which also
+    separates rows that are exact copies.
+    """
+    keys = _as_list(on)
+    hottest = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"))
+        .where(F.col("_size") > ROWS_PER_SHARD)
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    shards = F.least(shard_count("_size", ROWS_PER_SHARD), F.lit(MAX_SHARDS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hottest), keys, "left")
+        return sized.withColumn("_salt", salt).drop("_size")
+
+    tagged = rows.withColumn("_salt", F.spark_partition_id())
+    spread = salted(tagged, F.pmod("_salt", shards))
+    copied = salted(other, every_shard(shards))
+    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

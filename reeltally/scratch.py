@@ -25,10 +25,15 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path, not yet created, that every executor can reach."""
-    parent = _scope_folder.get() or _application_folder(spark, checkpoint_root(spark))
+    parent = _scope_folder.get() or application_folder(spark)
     return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder that lasts until the application exits, whatever scope is open."""
+    return _application_folder(spark, checkpoint_root(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as a scan of the written table."""
     spark = rows.sparkSession
