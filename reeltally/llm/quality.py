@@ -122,9 +122,8 @@ def shouts(text: Text) -> bool:
 
 
 def abusive(text: Text) -> bool:
-    """Two or more words are ``INSULTS``; a single one is often meant literally."""
-    words = text.data.translate(_FOLD).split()
-    return sum(map(words.count, INSULTS.intersection(words))) >= 2
+    """A word is among the ``INSULTS``. Like any block list, this also rejects literal uses."""
+    return not INSULTS.isdisjoint(text.data.translate(_FOLD).split())
 
 
 BASE_RULES: tuple[Rule, ...] = (too_short, repeats_phrases)

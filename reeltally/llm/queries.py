@@ -3,8 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import archive, line_dedup, packing, quality, warc
-from reeltally.llm.corpus import read_documents, read_pages, texts_of, unique_documents
+from reeltally.llm import (
+    archive,
+    decontamination,
+    line_dedup,
+    packing,
+    paragraph_dedup,
+    quality,
+    simhash,
+    suffix_dedup,
+    warc,
+)
+from reeltally.llm.corpus import (
+    read_benchmark,
+    read_documents,
+    read_pages,
+    texts_of,
+    unique_documents,
+)
 from reeltally.llm.tokens import tokenizer_path
 from reeltally.scratch import scratch_path
 
@@ -106,3 +122,51 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return packing.pieces_of(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
+
+
+def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages of earlier ones, and how much it lost."""
+    texts = unique_documents(texts_of(read_documents(spark, data_dir)))
+    spans = F.col("spans")
+    removal = paragraph_dedup.remove_words(F.col("text"), spans)
+    return (
+        texts.join(paragraph_dedup.repeated_spans(texts), "doc_id", "left")
+        .select("doc_id", spans.isNotNull().alias("has_repeats"), removal.alias("left"))
+        .select("doc_id", "has_repeats", "left.removed_words", "left.cuts", "left.text")
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document shares with earlier ones, and a digest of the rest."""
+    zero = F.lit(0).cast("bigint")
+    removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
+    return suffix_dedup.dedup_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether and how many benchmark items it holds, and how fully at most."""
+    docs = read_documents(spark, data_dir)
+    leaks = (
+        decontamination.find_leaks(docs, read_benchmark(spark, data_dir))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
+    )
+    ids = texts_of(docs).select("doc_id").dropna().distinct()
+    return ids.join(leaks, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.zeroifnull("containment").alias("containment"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -40,6 +40,11 @@ class Words:
         vocabulary = pc.utf8_trim(pc.utf8_lower(self.vocabulary), PUNCTUATION)
         return Words(vocabulary, self.ids, self.offsets)._without_empty()
 
+    def of(self, text: int) -> list[str]:
+        """The words of one text."""
+        ids = self.ids[self.offsets[text] : self.offsets[text + 1]]
+        return self.vocabulary.take(ids).to_numpy(zero_copy_only=False).tolist()
+
     def spellings(self) -> list[bytes]:
         """The vocabulary in UTF-8."""
         return self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
