@@ -95,15 +95,15 @@ def _losing_lines(lines: DataFrame, min_docs: int) -> DataFrame:
     The windows run on the ranges as they lie. A crowded hash is cut into slices that may fall in
     different ranges, so its keeper and its number of documents come from an aggregate instead.
     """
-    group, order = ["hash", "slice"], [F.desc("doc_id"), "position"]
-    stream = Window.partitionBy(*group).orderBy(*order)
+    group, latest_first = ["hash", "slice"], F.desc("doc_id")
+    stream = Window.partitionBy(*group).orderBy(latest_first)
     so_far = stream.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     holders = F.max("holder").over(Window.partitionBy(*group))
     return (
         lines.join(F.broadcast(_crowded_hashes(lines)), "hash", "left")
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "position"), "slices"))
         .repartitionByRange(*group)
-        .sortWithinPartitions(*group, *order)
+        .sortWithinPartitions(*group, latest_first, "position")
         .withColumn("keeper", F.coalesce("keeper", F.first("doc_id").over(so_far)))
         .withColumn("holder", F.dense_rank().over(stream))
         .withColumn("holders", F.coalesce("holders", holders))
