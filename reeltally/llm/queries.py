@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reeltally.llm import (
     archive,
     decontamination,
+    extraction,
+    licenses,
     line_dedup,
     packing,
     paragraph_dedup,
@@ -170,3 +172,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licenses that each document states, and the strictest with its terms and coverage."""
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("strictest", licenses.strictest(F.col("matches"))).select(
+        "doc_id",
+        "strictest.license",
+        "strictest.terms",
+        "strictest.coverage",
+        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extraction.extract_main_text(read_pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
