@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import movie_genres, with_title
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.picks import best_ratings, picks_of_all_users, top_sets, user_scores
+from reeltally.scratch import materialize
 
 # Means are compared at this precision, so that the order of summation cannot decide a tie.
 _MEAN_DECIMALS = 12
@@ -33,7 +34,8 @@ def top_movies_per_user(ratings: DataFrame, movies: DataFrame, size: int = 5) ->
 def favorite_genre_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The genre with each user's highest mean score; ties go to more movies, then by name."""
     per_genre = (
-        lookup(user_scores(ratings), movie_genres(movies), "movie_id")
+        LookupTable(movie_genres(movies))
+        .join_to(user_scores(ratings), "movie_id")
         .groupBy("user_id", "genre")
         .agg(F.avg("score").alias("mean_score"), F.count("*").alias("movie_count"))
     )
@@ -46,10 +48,11 @@ def user_rating_profiles(ratings: DataFrame) -> DataFrame:
 
     ``crowd_gap`` is the mean distance between the user's score and the movie's mean score.
     """
-    scores = user_scores(ratings)
+    scores = materialize(user_scores(ratings))
     crowd = scores.groupBy("movie_id").agg(F.avg("score").alias("crowd_score"))
     return (
-        lookup(scores, crowd, "movie_id")
+        LookupTable(crowd)
+        .join_to(scores, "movie_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("movie_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, clip_to_scale
 from reeltally.operators.fixed_point import solve
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_join
 from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import user_scores
 from reeltally.scratch import materialize_measuring
@@ -38,7 +38,7 @@ class BiasModel:
         mean, residuals = _center(scores)
         movies = _movie_biases(residuals, penalty, tolerance).drop("rater_count")
         users = (
-            lookup(residuals, movies, "movie_id")
+            salted_join(residuals, movies, "movie_id")
             .groupBy("user_id")
             .agg(_shrunk_mean(F.col("residual") - F.col("movie_bias"), penalty).alias("user_bias"))
         )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, clip_to_scale
 from reeltally.functions.vectors import project, sum_vectors, unit
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_join
 from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import best_ratings
 from reeltally.scratch import materialize
@@ -73,7 +73,7 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> TasteSpace:
     principal = movies.select("movie_id", "audience", project("vector", axes).alias("vector"))
     movies = principal.withColumn("vector", unit("vector"))
     users = (
-        lookup(entries, movies, "movie_id")
+        salted_join(entries, movies, "movie_id")
         .groupBy("user_id")
         .agg(sum_vectors("vector", dimensions, "weight").alias("vector"))
     )

@@ -5,31 +5,35 @@ graph shrinks to the links between those representatives. A constant share of th
 expected to vanish per pass, so even one long chain takes only logarithmically many.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import join_for
 from reeltally.scratch import materialize, materialize_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of undirected links, with a ``component`` label.
 
-    Two nodes have the same label exactly if they are connected.
+    Two nodes have the same label exactly if they are connected. A pass with a hub salts its joins.
     """
     edges = materialize(links.toDF("node", "neighbor"))
     passes = []
     for seed in count():
-        passes.append(_representatives(edges, seed))
-        edges, left = materialize_measuring(_contract(edges, passes[-1]), edges=F.count("*"))
+        chosen, found = materialize_measuring(
+            _representatives(edges, seed), degree=F.zeroifnull(F.max("degree"))
+        )
+        passes.append((chosen.drop("degree"), join_for(found["degree"])))
+        edges, left = materialize_measuring(_contract(edges, *passes[-1]), edges=F.count("*"))
         if not left["edges"]:
             break
 
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = lookup(earlier, labels.toDF("component", "final"), "component", "left").select(
+    labels, _ = passes.pop()
+    for earlier, join in reversed(passes):
+        labels = join(earlier, labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -43,12 +47,16 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
         F.least(shuffled("node"), shuffled("neighbor")).alias("lesser"),
         F.explode(F.array("node", "neighbor")).alias("node"),
     )
-    return ends.groupBy("node").agg(F.min("lesser")["node"].alias("component"))
+    return ends.groupBy("node").agg(
+        F.min("lesser")["node"].alias("component"), F.count("*").alias("degree")
+    )
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    moved = lookup(edges, representatives, "node")
-    moved = lookup(moved, representatives.toDF("neighbor", "other"), "neighbor")
+def _contract(
+    edges: DataFrame, representatives: DataFrame, join: Callable[..., DataFrame]
+) -> DataFrame:
+    moved = join(edges, representatives, "node")
+    moved = join(moved, representatives.toDF("neighbor", "other"), "neighbor")
     return (
         moved.where(F.col("component") != F.col("other"))
         .select(

@@ -5,7 +5,7 @@ to find the hot keys is cheap. ``lookup`` is for the middle of a plan, where tha
 all earlier work.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +88,11 @@ def lookup(
     return detached(detached(rows).join(detached(other), keys, how))
 
 
+def join_for(largest_group: int) -> Callable[..., DataFrame]:
+    """``salted_join``, or ``lookup`` where the caller has measured that no key is hot."""
+    return salted_join if largest_group > ROWS_PER_SHARD else lookup
+
+
 def shard_count(group_size: Column | str, shard_size: int) -> Column:
     """Into how many shards of about ``shard_size`` rows a group is split; 1 for a null size."""
     size = F.col(group_size) if isinstance(group_size, str) else group_size
