@@ -1,4 +1,8 @@
-"""Folders of arriving files, as streams. Files are taken oldest first, which is load order."""
+"""Folders of arriving files, as streams.
+
+Every file is read once, however old its date. Files are taken in order of modification, which is
+load order if each load is written as it arrives. No job's result depends on that order.
+"""
 
 import posixpath
 
@@ -12,6 +16,10 @@ from reeltally.sources.tables import LINE_SCHEMA, RATING_SCHEMA
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+# Spark skips a file that is dated this long before the newest one, by default a week. A backfill
+# often keeps its files' old dates, so the limit is put beyond any date.
+_MAX_FILE_AGE = "3650000d"
+
 
 def rating_feed(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
@@ -31,7 +39,9 @@ def line_feed(
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, latestFirst=False)
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, latestFirst=False, maxFileAge=_MAX_FILE_AGE
+    )
 
 
 def _streamable(spark: SparkSession, path: str) -> str:
