@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally import filesystem
 from reeltally.operators.ordering import top_per_group
 from reeltally.sources.tables import table_path
 
@@ -36,6 +37,12 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Judgements of some documents: ``doc_id``, ``quality`` and ``toxic``; None if there are none."""
+    path = table_path(data_dir, "labels")
+    return spark.read.parquet(path) if filesystem.exists(spark, path) else None
+
+
 def or_empty(name: str) -> Column:
     """A text column with the empty string in place of null."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)

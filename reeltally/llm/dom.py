@@ -50,6 +50,8 @@ _HINT_WORDS = {
 _HINTS = {hint: frozenset(words.split()) for hint, words in _HINT_WORDS.items()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits. Eight already say that the character does not exist.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SHARE_STEPS = (0.001, 0.05, 0.2, 0.5, 0.8)
 
 
@@ -70,7 +72,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order, from a root that every page has. Broken markup is tolerated."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     nodes = builder.nodes
     for node in reversed(nodes[1:]):

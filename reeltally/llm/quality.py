@@ -6,6 +6,7 @@ rule is timed on a sample, and those that reject the most per unit of time go fi
 Every row is judged alone, whatever its id. A null or empty text has no words and is rejected.
 """
 
+import operator
 import string
 import time
 from collections import Counter
@@ -27,12 +28,6 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 # Characters that prose hardly uses, but markup, tables and spam do.
 SYMBOLS = b"#*$%&|<>"
 
-# Common English terms of abuse.
-INSULTS = frozenset(
-    b"""asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jackass loser
-    losers moron morons pathetic scum scumbag stupid trash worthless""".split()
-)
-
 _NOT_A_WORD_CHARACTER = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -121,13 +116,27 @@ def shouts(text: Text) -> bool:
     return 2 * text.count(string.ascii_uppercase.encode()) > text.word_chars
 
 
-def abusive(text: Text) -> bool:
-    """A word is among the ``INSULTS``. Like any block list, this also rejects literal uses."""
-    return not INSULTS.isdisjoint(text.data.translate(_FOLD).split())
+def stutters(text: Text) -> bool:
+    """Over two fifths of the words equal the word before them."""
+    return 5 * sum(map(operator.eq, text.words, text.words[1:])) > 2 * text.n_words
+
+
+def blocking(words: frozenset[bytes]) -> Rule:
+    """A rule against texts with any of these words. Like any block list, it ignores context."""
+
+    def has_blocked_word(text: Text) -> bool:
+        return not words.isdisjoint(plain_words(text.data))
+
+    return has_blocked_word
+
+
+def plain_words(data: bytes) -> list[bytes]:
+    """The runs between white space and ASCII punctuation, with A to Z in lower case."""
+    return data.translate(_FOLD).split()
 
 
 BASE_RULES: tuple[Rule, ...] = (too_short, repeats_phrases)
-RULES = (*BASE_RULES, repeats_lines, full_of_symbols, odd_word_length, shouts, abusive)
+RULES = (*BASE_RULES, repeats_lines, full_of_symbols, odd_word_length, shouts, stutters)
 
 
 @dataclass(frozen=True)

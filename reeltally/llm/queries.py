@@ -16,9 +16,11 @@ from reeltally.llm import (
     suffix_dedup,
     warc,
 )
+from reeltally.llm.block_list import learn_block_list
 from reeltally.llm.corpus import (
     read_benchmark,
     read_documents,
+    read_labels,
     read_pages,
     texts_of,
     unique_documents,
@@ -59,7 +61,16 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the rules keep it."""
-    return quality.assess(read_documents(spark, data_dir)).drop("rejected_by")
+    docs = read_documents(spark, data_dir)
+    return quality.assess(docs, quality_rules(docs, data_dir)).drop("rejected_by")
+
+
+def quality_rules(docs: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The standard rules, and a block list if the data folder has labels to learn one from."""
+    labels = read_labels(docs.sparkSession, data_dir)
+    if labels is None:
+        return quality.RULES
+    return *quality.RULES, quality.blocking(learn_block_list(docs, labels))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
