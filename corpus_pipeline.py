@@ -12,14 +12,14 @@ from reeltally.llm.corpus import read_benchmark, read_documents
 from reeltally.llm.decontamination import decontaminate
 from reeltally.llm.line_dedup import dedup_lines
 from reeltally.llm.quality import keep_good
-from reeltally.llm.queries import pack_for_training
+from reeltally.llm.queries import pack_for_training, quality_rules
 from reeltally.llm.runtime import checkpoint
 from reeltally.llm.simhash import drop_near_duplicates
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return keep_good(docs)
+    return keep_good(docs, quality_rules(docs, sf_dir))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
