@@ -163,14 +163,19 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
         for batch in batches:
             keys = np.frombuffer(b"".join(batch["bands"].to_pylist()), np.int64)
             nodes = np.repeat(batch["node"].to_numpy(), len(keys) // len(batch))
-            yield {"bucket": keys, "node": nodes, "follower": _followers(nodes, keys)}
+            yield {
+                "bucket": keys,
+                "node": nodes,
+                "follower": _followers(nodes, keys),
+                "collided": occurs_twice(keys),
+            }
 
     distinct = paragraphs.groupBy("digest", "bands").agg(F.min("node").alias("node"))
-    schema = "bucket bigint, node bigint, follower bigint"
+    schema = "bucket bigint, node bigint, follower bigint, collided boolean"
     return (
         map_batches(distinct.drop("digest"), unpack, schema)
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket", "follower")))
-        .where(F.col("follower").isNotNull() | (F.col("size") > 1))
+        .where(F.col("collided") | (F.col("size") > 1))
         .select("bucket", "node")
     )
 

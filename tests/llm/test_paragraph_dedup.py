@@ -29,10 +29,11 @@ def test_sets_collide_as_often_as_their_banding_says(shared):
     assert (one == other).any(axis=0).mean() == pytest.approx(expected, abs=noise)
 
 
-@pytest.mark.usefixtures("small_batches")
-@pytest.mark.parametrize("block_words", [16_000, 400], ids=["one tile", "many tiles"])
-def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, block_words):
-    monkeypatch.setattr(bucket_links, "BLOCK_WORDS", block_words)
+@pytest.mark.parametrize("spread", [False, True], ids=["one batch", "many batches and tiles"])
+def test_classes_are_the_components_of_all_similar_pairs(request, spark, monkeypatch, spread):
+    if spread:
+        request.getfixturevalue("small_batches")
+        monkeypatch.setattr(bucket_links, "BLOCK_WORDS", 400)
     chain = [prose(1, 120)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 2))
