@@ -30,7 +30,7 @@ def group_titles(
     """Write one line per like count with all its titles, from kept count files.
 
     Lines whose count does not fit ``count_type`` are skipped. A bucket continues over further lines
-    if it has more than ``titles_per_line`` titles, or would make a line of over a gigabyte.
+    only if ``titles_per_line`` is given, and it has more titles than that.
     """
     check_outputs(spark, [counts_path], [output_path])
     parsed = parse_title_counts(read_lines(spark, counts_path), count_type)
@@ -57,7 +57,9 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_buckets(counts: DataFrame, path: str, per_line: int | None) -> JobResult:
-    pages = bucket_lists(counts) if per_line is None else bucket_pages(counts, per_line)
-    order = ["like_count", "page"]
-    write_tsv(join_titles(pages), path, ["like_count", "titles"], order, replace=True)
+    if per_line is None:
+        buckets, order = bucket_lists(counts), ["like_count"]
+    else:
+        buckets, order = bucket_pages(counts, per_line), ["like_count", "page"]
+    write_tsv(join_titles(buckets), path, ["like_count", "titles"], order, replace=True)
     return JobResult(read_buckets(counts.sparkSession, path))

@@ -7,10 +7,6 @@ from reeltally.operators.catalog import cut_titles, extract_titles
 from reeltally.operators.ordering import number_rows, partition_by_range
 from reeltally.operators.picks import likes_per_movie, top_picks
 
-# A Spark row cannot exceed 2 GB. Each title in an array takes up to 16 bytes besides its text.
-MAX_BUCKET_BYTES = 2**30
-_BYTES_PER_ENTRY = 16
-
 
 def count_likes(named_picks: DataFrame) -> DataFrame:
     """Each cut title's ``like_count``. Every row counts, and movies with one title merge."""
@@ -31,33 +27,20 @@ def likes_per_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def bucket_lists(title_counts: DataFrame) -> DataFrame:
-    """One row per ``like_count``, with all its ``titles`` as an ascending array, on ``page`` 0.
+    """One row per ``like_count``, with all its ``titles`` as an ascending array.
 
     About half of a catalog shares one count. The titles are therefore sorted in ranges across the
-    cluster, and a bucket's last step only strings the finished runs together. A bucket that is
-    measured to be too large for one row keeps its runs apart instead, on ascending pages.
+    cluster, and a bucket's last step only strings the finished runs together. A bucket beyond
+    Spark's 2 GB for a row fails the job; ``bucket_pages`` has no such limit.
     """
-    counts = title_counts.select("like_count", "title")
-    too_large = (
-        counts.groupBy("like_count")
-        .agg(F.sum(F.octet_length("title") + _BYTES_PER_ENTRY).alias("bytes"))
-        .where(F.col("bytes") > MAX_BUCKET_BYTES)
-        .agg(F.collect_list("like_count"))
-        .scalar()
-    )
     runs = (
-        partition_by_range(counts, ["like_count", "title"])
+        partition_by_range(title_counts.select("like_count", "title"), ["like_count", "title"])
         .withColumn("run", F.spark_partition_id())
         .groupBy("like_count", "run")
         .agg(F.sort_array(F.collect_list("title")).alias("titles"))
     )
-    page = F.when(F.array_contains(too_large, F.col("like_count")), F.col("run")).otherwise(0)
     in_order = F.sort_array(F.collect_list(F.struct("run", "titles")))
-    return (
-        runs.withColumn("page", page)
-        .groupBy("like_count", "page")
-        .agg(F.flatten(in_order["titles"]).alias("titles"))
-    )
+    return runs.groupBy("like_count").agg(F.flatten(in_order["titles"]).alias("titles"))
 
 
 def bucket_pages(title_counts: DataFrame, page_size: int) -> DataFrame:
