@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.incremental.picks import pick_table
 from reeltally.incremental.ratings import current_rating_table, current_ratings
 from reeltally.operators.picks import top_picks
+from reeltally.scratch import materialize, scratch_scope
 from reeltally.sources.stored import KeyedTable
 
 
@@ -34,13 +35,13 @@ class LikeLedger:
         The counts are committed last and set the version, so a run that stopped is done over.
         """
         version = self.counts.next_version()
-        self.ratings.merge(version, current_ratings(load), current_ratings)
-        touched = self.ratings.written_at(version)
-        standing = self.ratings.rows_like(touched, ["user_id"], before=version)
-        current = standing.join(touched, self.ratings.keys, "anti").unionByName(touched)
-        former = self.picks.rows_like(touched, ["user_id"], before=version)
-        self.picks.replace(version, former, top_picks(current))
-        add_likes(self.counts, version, like_shifts(former, self.picks.written_at(version)))
+        with scratch_scope(load.sparkSession):
+            standing = self.ratings.revise(version, current_ratings(load), current_ratings)
+            touched = self.ratings.written_at(version)
+            current = standing.join(touched, self.ratings.keys, "anti").unionByName(touched)
+            former = materialize(self.picks.rows_like(touched, ["user_id"], before=version))
+            self.picks.replace(version, former, top_picks(current))
+            add_likes(self.counts, version, like_shifts(former, self.picks.written_at(version)))
 
     def changes_since(self, version: int) -> DataFrame:
         """Per movie, its likes before that version and now, and the fans gained and lost."""
@@ -76,8 +77,10 @@ def like_shifts(former_picks: DataFrame, new_picks: DataFrame) -> DataFrame:
 
 def add_likes(counts: KeyedTable, version: int, shifts: DataFrame) -> None:
     """Add signed shifts to a table's ``like_count``, and remove the rows that reach zero."""
+    counts.merge(version, sum_likes(shifts), sum_likes, remove_if=F.col("like_count") == 0)
 
-    def added(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*counts.keys).agg(F.sum("like_count").alias("like_count"))
 
-    counts.merge(version, added(shifts), added, remove_if=F.col("like_count") == 0)
+def sum_likes(counts: DataFrame) -> DataFrame:
+    """The total ``like_count`` of the rows that agree in all other columns."""
+    keys = counts.drop("like_count").columns
+    return counts.groupBy(*keys).agg(F.sum("like_count").alias("like_count"))

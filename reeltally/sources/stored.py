@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from reeltally import filesystem
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import sort_across_partitions, top_per_group
-from reeltally.scratch import materialize_measuring, scratch_scope
+from reeltally.scratch import materialize, materialize_measuring, scratch_scope
 from reeltally.sources.sinks import read_table, write_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -24,6 +24,10 @@ Transform = Callable[[DataFrame], DataFrame]
 _COMMIT = "commit"
 _SNAPSHOT = "snapshot"
 
+# A snapshot pays once the commits over a base reach this share of its size, or this number.
+SNAPSHOT_SHARE = 0.25
+MAX_OVERLAID_COMMITS = 1_000
+
 # Key columns carry their place in the key under this name in the Parquet schema.
 _KEY_PLACE = "key_place"
 
@@ -74,8 +78,9 @@ class AppendTable(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table with one row per non-null key, whose commits hold only the rows that they change.
 
-    Reading lays the recent commits over a base: the first commit, or the latest of the snapshots
-    that are written after every ``snapshot_every`` commits.
+    Reading lays the recent commits over a base: the first commit, or the latest snapshot. After
+    every ``snapshot_every`` commits, a new snapshot is written if enough has changed. All files
+    are sorted by key, so a filter on the first key reads only the pages that it needs.
     """
 
     def __init__(
@@ -91,21 +96,32 @@ class KeyedTable(_CommittedTable):
         self._snapshot_every = snapshot_every
         self._own_folders: dict[str, int] = {}
 
-    def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, only: Transform | None = None, near: Column | bool = True
+    ) -> DataFrame:
         """The current rows, or those before a version was committed.
 
         ``only`` is a filter or semi-join. It is applied to the base before the recent commits are,
-        so that a few rows can be fetched without shuffling the whole table.
+        so that a few rows can be fetched without shuffling the whole table. ``near`` is a condition
+        for the scans of all files; once it holds for a row, it must hold for its later versions.
         """
         commits = self._finished(_COMMIT, before)
         if not commits:
             return self._scan([], self.schema).limit(0)
-        return self._overlay(self._base(before=commits[-1] + 1), commits[-1], only)
+        return self._overlay(self._base(before=commits[-1] + 1), commits[-1], only, near)
+
+    def rows_like(
+        self, rows: DataFrame, on: Sequence[str], before: int, near: Column | bool = True
+    ) -> DataFrame:
+        """The stored rows, before a version, that agree with any of ``rows`` in some columns.
 
-    def rows_like(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """The stored rows, before a version, that agree with any of ``rows`` in some columns."""
+        ``rows`` should be a written table. If it has the first key, its range there limits the scan.
+        """
+        if before and self.keys[0] in on:
+            lead = F.col(self.keys[0])
+            near = lead.between(*rows.agg(F.min(lead), F.max(lead)).first()) & near
         wanted = rows.select(*on).distinct()
-        return self.read(before, only=lambda stored: lookup(stored, wanted, on, "semi"))
+        return self.read(before, lambda stored: lookup(stored, wanted, on, "semi"), near)
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one commit wrote, without those that it removed."""
@@ -117,9 +133,9 @@ class KeyedTable(_CommittedTable):
         changes = rows.withColumns(marks).select(*self.columns, *marks)
         for place, key in enumerate(self.keys):
             changes = changes.withMetadata(key, {_KEY_PLACE: place})
-        self._write_commit(version, changes)
+        self._write_commit(version, changes.sortWithinPartitions(*self.keys))
         self._own_folders[self._folder(_COMMIT, version)] = version
-        if version and version % self._snapshot_every == 0:
+        if version and version % self._snapshot_every == 0 and self._snapshot_pays(version):
             self._write_snapshot(version)
 
     def replace(self, version: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
@@ -145,14 +161,33 @@ class KeyedTable(_CommittedTable):
         with scratch_scope(self.spark):
             load, span = materialize_measuring(rows, least=F.min(lead), greatest=F.max(lead))
             near = lead.between(span["least"], span["greatest"])
-            stored = self.read(version, lambda old: old.where(near).join(load, self.keys, "semi"))
+            stored = self.read(version, lambda old: old.join(load, self.keys, "semi"), near)
             self.upsert(version, combine(stored.unionByName(load)), remove_if)
 
+    def revise(
+        self, version: int, rows: DataFrame, combine: Transform, remove_if: Column | bool = False
+    ) -> DataFrame:
+        """``merge`` that also returns what was stored under the rows' values of the first key.
+
+        One scan serves both. The former rows are kept in the caller's scratch space.
+        """
+        if not version:
+            self.upsert(version, rows, remove_if)
+            return self.read(before=version)
+        load = materialize(rows)
+        former = materialize(self.rows_like(load, self.keys[:1], version))
+        merged = combine(former.join(load, self.keys, "semi").unionByName(load))
+        self.upsert(version, merged, remove_if)
+        return former
+
     def _base(self, before: int) -> int:
         return max(self._finished(_SNAPSHOT, before), default=0)
 
-    def _overlay(self, base: int, last: int, only: Transform | None = None) -> DataFrame:
+    def _overlay(
+        self, base: int, last: int, only: Transform | None = None, near: Column | bool = True
+    ) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.lit(near))
             return (only(rows) if only else rows).select(*self.columns)
 
         if base:
@@ -161,7 +196,7 @@ class KeyedTable(_CommittedTable):
             rows = wanted(self.written_at(0))
         if last == base:
             return rows
-        changes = self._changes(range(base + 1, last + 1))
+        changes = self._changes(range(base + 1, last + 1)).where(F.col("_removed") | near)
         untouched = rows.join(changes, self.keys, "anti").select(*self.columns)
         if last > base + 1:
             changes = top_per_group(changes, self.keys, [F.desc("_version")], 1, name="_age")
@@ -174,6 +209,15 @@ class KeyedTable(_CommittedTable):
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).select(*self.columns)
 
+    def _snapshot_pays(self, version: int) -> bool:
+        def size(kind: str, number: int) -> int:
+            return filesystem.size_of(self.spark, filesystem.escape(self._folder(kind, number)))
+
+        base = self._base(before=version)
+        changed = sum(size(_COMMIT, number) for number in range(base + 1, version + 1))
+        enough = SNAPSHOT_SHARE * size(_SNAPSHOT if base else _COMMIT, base)
+        return changed >= enough or version - base >= MAX_OVERLAID_COMMITS
+
     def _write_snapshot(self, version: int) -> None:
         """Also remove the folders that this object wrote before the previous snapshot."""
         base = self._base(before=version)

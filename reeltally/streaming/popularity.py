@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.filesystem import finished_at
-from reeltally.incremental.likes import add_likes, like_shifts
+from reeltally.incremental.likes import add_likes, like_shifts, sum_likes
 from reeltally.incremental.picks import pick_table
 from reeltally.operators.catalog import cut_titles
 from reeltally.operators.likes import bucket_lists, count_likes
 from reeltally.operators.picks import top_picks
+from reeltally.scratch import materialize
 from reeltally.sources.formats import accepted, parse_named_picks
 from reeltally.sources.lines import locate
 from reeltally.sources.sinks import read_table, write_table
@@ -39,10 +40,9 @@ class LikeCounter(StreamJob):
         return rating_feed(self.spark, source, files_per_batch).select(*self.picks.columns)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.picks.merge(version, top_picks(batch), top_picks)
-        revised = self.picks.written_at(version)
-        shifts = like_shifts(self.picks.rows_like(revised, ["user_id"], before=version), revised)
-        add_likes(self.counts, version, shifts.join(self._titles, "movie_id"))
+        former = self.picks.revise(version, top_picks(batch), top_picks)
+        shifts = like_shifts(former, self.picks.written_at(version))
+        add_likes(self.counts, version, shifts.join(self._titles, "movie_id").drop("movie_id"))
 
 
 class BucketTracker(StreamJob):
@@ -57,8 +57,8 @@ class BucketTracker(StreamJob):
         self.buckets = KeyedTable(
             spark,
             self.path("buckets"),
-            "like_count bigint, page int, title_count bigint, titles array<string>",
-            ["like_count", "page"],
+            "like_count bigint, title_count bigint, titles array<string>",
+            ["like_count"],
         )
 
     def read(self, source: str, files_per_batch: int) -> DataFrame:
@@ -66,12 +66,10 @@ class BucketTracker(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         named_picks = accepted(parse_named_picks(locate(batch)), "movie_name")
-        add_likes(self.counts, version, count_likes(named_picks))
+        former = self.counts.revise(version, count_likes(named_picks), sum_likes)
         entered = self.counts.written_at(version)
-        touched = self.counts.rows_like(entered, ["title"], before=version).union(entered)
-        rebuilt = bucket_lists(self.counts.rows_like(touched, ["like_count"], before=version + 1))
-        self.buckets.replace(
-            version,
-            self.buckets.rows_like(touched, ["like_count"], before=version),
-            rebuilt.withColumn("title_count", F.size("titles").cast("bigint")),
-        )
+        touched = materialize(self.buckets.rows_like(former.union(entered), ["like_count"], version))
+        listed = touched.select(F.explode("titles").alias("title"), "like_count")
+        rebuilt = bucket_lists(listed.join(entered, "title", "anti").union(entered))
+        sized = rebuilt.withColumn("title_count", F.size("titles").cast("bigint"))
+        self.buckets.replace(version, touched, sized)

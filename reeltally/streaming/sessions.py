@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import preference
-from reeltally.functions.times import micros, period_number
+from reeltally.functions.times import micros, period_number, utc_day
 from reeltally.operators.joins import lookup
 from reeltally.operators.picks import eligible_ratings
 from reeltally.scratch import materialize
 from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.feeds import rating_feed
 from reeltally.streaming.job import StreamJob
+from reeltally.streaming.reach import near_days
 
 # A pause longer than this ends a session.
 SESSION_GAP = timedelta(minutes=30)
@@ -21,7 +22,8 @@ SESSION_GAP = timedelta(minutes=30)
 class SessionTracker(StreamJob):
     """Keeps ``sessions`` current, replacing those that a late row extends or joins.
 
-    Spark's session windows need a watermark, beyond which they would drop late rows.
+    Spark's session windows need a watermark, beyond which they would drop late rows. Sessions are
+    stored in order of time, and a batch reads only those that touch its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,7 +33,7 @@ class SessionTracker(StreamJob):
             self.path("sessions"),
             "user_id bigint, session_start timestamp, session_end timestamp,"
             " rating_count bigint, movie_id bigint, rating double",
-            ["user_id", "session_start"],
+            ["session_start", "user_id"],
         )
 
     def read(self, source: str, files_per_batch: int) -> DataFrame:
@@ -40,7 +42,9 @@ class SessionTracker(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(_spans(batch))
-        nearby = self.sessions.read(version, only=lambda stored: _within_reach(stored, arrived))
+        near = near_days(arrived.select(utc_day("session_start").alias("day")), _touches_days)
+        stored = self.sessions.read(version, lambda rows: _within_reach(rows, arrived), near)
+        nearby = materialize(stored)
         self.sessions.replace(version, nearby, _join_spans(nearby.unionByName(arrived)))
 
 
@@ -54,6 +58,12 @@ def _spans(ratings: DataFrame) -> DataFrame:
     return _combine(rows, period_number(at, SESSION_GAP))
 
 
+def _touches_days(first: Column, last: Column) -> Column:
+    day, gap = F.lit(micros(timedelta(days=1))), micros(SESSION_GAP)
+    opens, closes = F.timestamp_micros(first * day - gap), F.timestamp_micros(last * day + day + gap)
+    return (F.col("session_start") <= closes) & (F.col("session_end") >= opens)
+
+
 def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     """The sessions that lie among their user's new spans, or a short pause away from them."""
     reach = spans.groupBy("user_id").agg(

@@ -1,14 +1,16 @@
 """A rolling chart of the movies that most users rated highly."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_high
 from reeltally.functions.times import utc_day
 from reeltally.operators.ordering import top_per_group
+from reeltally.scratch import materialize
 from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.feeds import rating_feed
 from reeltally.streaming.job import StreamJob
+from reeltally.streaming.reach import near_days
 
 WINDOW_DAYS = 7
 CHART_SIZE = 10
@@ -21,14 +23,14 @@ class TrendingChart(StreamJob):
     """Keeps the ``chart`` of every seven-day window, revising it for rows that come late.
 
     ``votes`` remembers the days on which a user rated a movie highly, so that a batch can tell in
-    which windows the user is new. ``counts`` only ever grow, so a window's new chart is found among
-    its old chart and the counts that the batch raised.
+    which windows the user is new; it reads only the days within a window of its own. ``counts``
+    only ever grow, so a window's new chart is found among its old chart and the raised counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.votes = KeyedTable(
-            spark, self.path("votes"), "user_id bigint, movie_id bigint, day date", [*_VOTER, "day"]
+            spark, self.path("votes"), "user_id bigint, movie_id bigint, day date", ["day", *_VOTER]
         )
         self.counts = KeyedTable(
             spark,
@@ -51,7 +53,8 @@ class TrendingChart(StreamJob):
     def commit(self, batch: DataFrame, version: int) -> None:
         self.votes.upsert(version, batch.distinct())
         arrived = self.votes.written_at(version)
-        known = self.votes.rows_like(arrived, _VOTER, before=version)
+        near = near_days(arrived.select("day"), _shares_a_window)
+        known = materialize(self.votes.rows_like(arrived, _VOTER, version, near))
         gains = _add_counts(_windows(known.union(arrived), 1).union(_windows(known, -1)))
         self.counts.merge(version, gains.where(F.col("user_count") > 0), _add_counts)
 
@@ -62,6 +65,11 @@ class TrendingChart(StreamJob):
         self.chart.upsert(version, top_per_group(entrants, ["window_start"], order, CHART_SIZE))
 
 
+def _shares_a_window(first: Column, last: Column) -> Column:
+    reach = WINDOW_DAYS - 1
+    return F.col("day").between(*map(F.date_from_unix_date, (first - reach, last + reach)))
+
+
 def _windows(votes: DataFrame, sign: int) -> DataFrame:
     """One row per user, movie and window: a vote claims the windows that no earlier one is in."""
     previous = F.lag("day").over(Window.partitionBy(*_VOTER).orderBy("day"))

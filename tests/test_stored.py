@@ -33,6 +33,16 @@ def test_a_keyed_table_follows_its_commits_across_snapshots(spark, tmp_path):
     assert commits == [0, 3, 4, 5, 6, 7], "only its own superseded commits may go"
 
 
+def test_tiny_commits_do_not_rewrite_a_large_base(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    base = spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    table.upsert(0, base)
+    for version in range(1, 11):
+        table.upsert(version, frame(spark, [(version, 0)], SCHEMA))
+    assert not list(tmp_path.glob("snapshot-*"))
+    assert table.read().where("value = 0").count() == 10
+
+
 def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = keyed(spark, tmp_path / "odd [name]")
     assert rows_of(table.read()) == []

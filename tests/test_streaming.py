@@ -1,6 +1,8 @@
 """Each stream over several files, stopped in mid-batch and resumed, must equal the batch result."""
 
+import os
 import random
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -14,6 +16,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from reeltally.cli import main
 from reeltally.plans import definitions as sql
 from reeltally.sources.lines import read_lines
+from reeltally.sources.stored import KeyedTable
 from reeltally.sources.tables import read_movies
 from reeltally.streaming.daily import DailyRatingTracker
 from reeltally.streaming.ingest import RatingDeduplicator, RatingLoader
@@ -29,6 +32,8 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     rows_of,
+    scanned_rows,
+    settings,
     side_by_side,
     stop,
     write_text_files,
@@ -87,7 +92,7 @@ CASES = {
     "buckets": Case(
         lambda spark, folder, _: BucketTracker(spark, folder),
         "named_pick_lines",
-        lambda job: {STATEMENTS["stream_popularity_buckets"]: job.buckets.read().drop("page")},
+        lambda job: {STATEMENTS["stream_popularity_buckets"]: job.buckets.read()},
     ),
     "daily ratings": Case(
         lambda spark, folder, _: DailyRatingTracker(spark, folder),
@@ -201,6 +206,61 @@ def test_a_late_row_joins_two_sessions_while_the_stream_runs(spark, tmp_path):
     assert rows_of(job.sessions.read()) == [(1, NOON, one, 3, 6, 4.0)]
 
 
+@pytest.mark.parametrize("kind", ["parquet", "text"])
+def test_a_file_with_an_old_date_is_counted_once(spark, tmp_path, kind):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+
+    def deliver(number: int) -> None:
+        if kind == "parquet":
+            deliver_ratings(inbox, [(number, 1, 3.0, NOON, NOON)])
+        else:
+            write_text_files(inbox, {f"load-{number}": [f"{number}\tOld Film (1950)"]})
+
+    def counted_after_a_restart() -> list[tuple]:
+        if kind == "parquet":
+            days = DailyRatingTracker(spark, folder).catch_up(str(inbox)).days.read()
+            return rows_of(days.select("rating_count"))
+        return rows_of(BucketTracker(spark, folder).catch_up(str(inbox)).counts.read().drop("title"))
+
+    deliver(0)
+    assert counted_after_a_restart() == [(1,)]
+    deliver(1)
+    a_year_ago = (datetime.now(UTC) - timedelta(days=365)).timestamp()
+    os.utime(inbox / "load-1", (a_year_ago, a_year_ago))
+    assert counted_after_a_restart() == [(2,)]
+    assert counted_after_a_restart() == [(2,)]
+
+
+@pytest.mark.parametrize(("job_class", "name"), [(TrendingChart, "votes"), (SessionTracker, "sessions")])
+def test_a_batch_reads_only_the_stored_days_near_its_own(spark, tmp_path, job_class, name):
+    days = [NOON + timedelta(days=day) for day in range(400)]
+    job = job_class(spark, str(tmp_path / "job"))
+    table = getattr(job, name)
+    history = [(user, 1, 5.0, day, day) for user in range(25) for day in days]
+    with settings(spark, {"parquet.page.row.count.limit": 100}):
+        job.catch_up(deliver_ratings(tmp_path / "inbox", history))
+    late = [(1, 1, 5.0, day, day) for day in (days[20], days[380])]
+    with patch.object(table, "_overlay", wraps=table._overlay) as overlay:
+        job.catch_up(deliver_ratings(tmp_path / "inbox", late))
+    overlay.assert_called_once()
+    nearby = table.read(before=1, near=overlay.call_args.args[-1])
+    assert 0 < scanned_rows(nearby) < len(history) / 5
+
+
+@pytest.mark.parametrize("name", ["like counts", "buckets", "trending", "sessions"])
+def test_a_batch_fetches_each_stored_table_once(spark, odd_dir, tmp_path, name):
+    case, inbox = CASES[name], tmp_path / "inbox"
+    job = case.make(spark, str(tmp_path / "job"), odd_dir)
+    for number in range(2):
+        if case.source == "ratings":
+            deliver_ratings(inbox, [(1, 1 + 2 * number, 4.0 + number, NOON, NOON)])
+        else:
+            write_text_files(inbox, {f"load-{number}": ["1\tOld Film (1950)"]})
+    with patch.object(KeyedTable, "_overlay", autospec=True, side_effect=KeyedTable._overlay) as read:
+        job.catch_up(str(inbox), files_per_batch=1)
+    assert set(Counter(call.args[0].path for call in read.call_args_list).values()) == {1}
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         TopPickTracker(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "missing"))
