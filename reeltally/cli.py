@@ -90,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     chaining = command("chain", chain.run_chain, "ratings", "catalog", "output")
     for writes_buckets in (grouping, ranking, chaining):
         writes_buckets.add_argument("--titles-per-line", type=int, metavar="N")
+    chaining.add_argument(
+        "--resume-from", choices=chain.STAGE_FOLDERS, help="trust this folder, whatever made it"
+    )
 
     command("load-ratings", ingest.load_ratings, "ratings", "table", "quarantine")
     command("load-catalog", ingest.load_clean_catalog, "catalog", "table", "quarantine")
@@ -98,7 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compare-readers", _compare_readers, "ratings", "output")
     command("list-rejected", _list_rejected, "input", "output", source=audit.PARSERS)
 
-    command("query", _query, "data", "output", query=all_queries())
+    query = command("query", _query, "data", "output", query=all_queries())
+    query.add_argument(
+        "--keep-in", metavar="FOLDER", help="where to keep the query's model, centers or sketches"
+    )
     command("merge", _merge, "load", "table", kind=["picks", "ratings", "likes", "catalog"])
     command("export", _export, "table", "output")
     stream = command("stream", _stream, "source", "output", job=STREAMS)
@@ -174,7 +180,12 @@ def _export(spark: SparkSession, table_path: str, output_path: str) -> None:
     write_table(open_table(spark, table_path).read(), output_path)
 
 
-def _query(spark: SparkSession, query: str, data_path: str, output_path: str) -> None:
+def _query(
+    spark: SparkSession, query: str, data_path: str, output_path: str, keep_in: str | None
+) -> None:
     """Run a named query on a data folder, and write its result as a Parquet table."""
-    check_outputs(spark, [data_path], [output_path])
-    write_table(all_queries()[query](spark, data_path), output_path)
+    run, kept = all_queries()[query], {"keep_in": keep_in} if keep_in else {}
+    if kept and "keep_in" not in inspect.signature(run).parameters:
+        raise ValueError(f"the {query} query makes nothing to keep")
+    check_outputs(spark, [data_path], [output_path, *kept.values()])
+    write_table(run(spark, data_path, **kept), output_path)

@@ -1,6 +1,7 @@
 """Paths on whichever Hadoop file system holds them: local, HDFS or an object store."""
 
 import functools
+import hashlib
 import posixpath
 import re
 from contextlib import closing
@@ -45,16 +46,31 @@ def escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def glob_root_depth(spark: SparkSession, pattern: str) -> int | None:
+    """How many folders lie above a pattern's first wildcard; None if it has no wildcard."""
+    fixed = re.match(r"(?:\\.|[^\\*?\[{])*", pattern)[0]
+    return None if fixed == pattern else resolve(spark, posixpath.dirname(fixed) or ".")[1].depth()
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When a job finished writing the folder, in epoch milliseconds; None if none has."""
     markers = _statuses(spark, posixpath.join(escape(folder), SUCCESS_MARKER))
     return markers[0].getModificationTime() if markers else None
 
 
-def changed_at(spark: SparkSession, pattern: str) -> int:
-    """When the matching paths or the files in them last changed; 0 if there are none."""
-    statuses = _statuses(spark, pattern) + _statuses(spark, posixpath.join(pattern, "*"))
-    return max((status.getModificationTime() for status in statuses), default=0)
+def fingerprint(spark: SparkSession, pattern: str) -> str | None:
+    """A digest of the path, size and date of every file to read there; None if nothing matches."""
+    waiting, files = _statuses(spark, pattern), []
+    if not waiting:
+        return None
+    while waiting:
+        status = waiting.pop()
+        location = status.getPath()
+        if status.isDirectory():
+            waiting += _statuses(spark, posixpath.join(escape(location.toString()), "[!_.]*"))
+        else:
+            files.append((location.toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 
 def size_of(spark: SparkSession, pattern: str) -> int:
@@ -78,6 +94,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; None if there is none."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def set_aside(spark: SparkSession, path: str) -> str:
     """Free a path by keeping what is there under a sibling name that Spark's readers ignore."""
     system, location = resolve(spark, path)

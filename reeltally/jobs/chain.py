@@ -1,14 +1,14 @@
 """All analyses in a row, from raw ratings to buckets, with every stage's folder kept."""
 
+import json
 import logging
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from reeltally.filesystem import changed_at, escape, finished_at
+from reeltally.filesystem import create_file, escape, fingerprint, finished_at, read_file
 from reeltally.jobs.favorites import name_picks, pick_permissively
 from reeltally.jobs.popularity import count_title_likes, group_titles, read_buckets
 from reeltally.jobs.result import Counters, JobResult
@@ -18,12 +18,19 @@ logger = logging.getLogger(__name__)
 
 STAGE_FOLDERS = ("picks", "named_picks", "title_counts", "buckets")
 
+# A file in each finished folder with two lines: the stage's origin, and the folder it read.
+ORIGIN_FILE = "_ORIGIN"
+
 
 @dataclass(frozen=True)
 class _Stage:
+    """A job that reads the ``previous`` stage's folder, if any, and then its ``sources``."""
+
     job: Callable[..., JobResult]
-    inputs: list[str]
+    previous: list[str]
+    sources: list[str]
     output: str
+    options: dict[str, object]
 
 
 def run_chain(
@@ -33,36 +40,63 @@ def run_chain(
     output_path: str,
     *,
     titles_per_line: int | None = None,
+    resume_from: str | None = None,
 ) -> JobResult:
     """Write picks, named picks, title counts and buckets, resuming after the last finished one.
 
-    A folder is finished if it has Spark's success marker and nothing that it derives from has
-    changed since. The counters are those of the stages that had to run.
+    A folder is finished if it has Spark's success marker and was made from the same input files,
+    by path, size and date, with the same options. ``resume_from`` instead names a kept folder to
+    take on trust, so that the inputs before it may be gone. The counters are those of the stages
+    that had to run.
     """
     folders = [posixpath.join(output_path, name) for name in STAGE_FOLDERS]
     check_outputs(spark, [ratings_path, catalog_path], folders)
     picks, named_picks, title_counts, buckets = folders
     # The chain's own counts are trusted beyond 32 bits, or its greatest hit could vanish.
-    group_own_counts = partial(group_titles, count_type="bigint", titles_per_line=titles_per_line)
+    grouping = {"count_type": "bigint", "titles_per_line": titles_per_line}
     stages = [
-        _Stage(pick_permissively, [ratings_path], picks),
-        _Stage(name_picks, [escape(picks), catalog_path], named_picks),
-        _Stage(count_title_likes, [escape(named_picks)], title_counts),
-        _Stage(group_own_counts, [escape(title_counts)], buckets),
+        _Stage(pick_permissively, [], [ratings_path], picks, {}),
+        _Stage(name_picks, [escape(picks)], [catalog_path], named_picks, {}),
+        _Stage(count_title_likes, [escape(named_picks)], [], title_counts, {}),
+        _Stage(group_titles, [escape(title_counts)], [], buckets, grouping),
     ]
+    if resume_from is not None:
+        trusted = STAGE_FOLDERS.index(resume_from)
+        if finished_at(spark, folders[trusted]) is None:
+            raise FileNotFoundError(f"there is no finished folder at {folders[trusted]}")
+        stages = stages[trusted + 1 :]
+
+    plan = list(zip(stages, _origins(spark, stages), strict=True))
     counters: Counters = {}
-    for stage in _stages_to_run(spark, stages):
+    for stage, origin in plan[_stages_done(spark, plan) :]:
         logger.info("writing %s", stage.output)
-        counters |= stage.job(spark, *stage.inputs, stage.output).counters
+        paths = [*stage.previous, *stage.sources, stage.output]
+        counters |= stage.job(spark, *paths, **stage.options).counters
+        record = "\n".join([origin, *(fingerprint(spark, path) for path in stage.previous)])
+        create_file(spark, posixpath.join(stage.output, ORIGIN_FILE), record.encode())
     return JobResult(read_buckets(spark, buckets), counters)
 
 
-def _stages_to_run(spark: SparkSession, stages: list[_Stage]) -> list[_Stage]:
-    resume_at = 0
-    newest_input = 0
-    for index, stage in enumerate(stages):
-        newest_input = max(newest_input, *(changed_at(spark, path) for path in stage.inputs))
-        finished = finished_at(spark, stage.output)
-        if finished is not None and finished >= newest_input:
-            resume_at = index + 1
-    return stages[resume_at:]
+def _origins(spark: SparkSession, stages: list[_Stage]) -> Iterator[str]:
+    """For each stage, all the input files and options that its folder derives from."""
+    so_far = []
+    for stage in stages:
+        for path in stage.sources:
+            if (found := fingerprint(spark, path)) is None:
+                raise FileNotFoundError(f"there is no input at {path}")
+            so_far.append(found)
+        so_far.append(stage.options)
+        yield json.dumps(so_far)
+
+
+def _stages_done(spark: SparkSession, plan: list[tuple[_Stage, str]]) -> int:
+    """An earlier folder may be gone, but one that has changed voids all that were made from it."""
+    done = 0
+    for number, (stage, origin) in enumerate(plan, start=1):
+        record = read_file(spark, posixpath.join(stage.output, ORIGIN_FILE)) or b""
+        made_from, *read = record.decode().split("\n")
+        if made_from == origin and finished_at(spark, stage.output) is not None:
+            if any(fingerprint(spark, path) not in (None, *read) for path in stage.previous):
+                break
+            done = number
+    return done

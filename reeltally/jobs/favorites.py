@@ -44,7 +44,7 @@ def name_picks(
 ) -> JobResult:
     """Write each pick with its movie's name in place of the id, in order of the id."""
     check_outputs(spark, [picks_path, catalog_path], [output_path])
-    picks = parse_picks(read_lines(spark, picks_path))
+    picks = materialize(parse_picks(read_lines(spark, picks_path)).select(*PICK_COLUMNS, "status"))
     catalog = parse_catalog(read_lines(spark, catalog_path))
     named = join_names(accepted(picks, *PICK_COLUMNS), accepted(catalog, "movie_id", "movie_name"))
     write_tsv(named, output_path, NAMED_PICK_COLUMNS, order=["movie_id", "user_id"], replace=True)

@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.jobs.result import JobResult
 from reeltally.operators.catalog import name_conflicts
+from reeltally.scratch import materialize
 from reeltally.sources.formats import (
+    VALID,
     accepted,
+    has_status,
     parse_catalog,
     parse_catalog_csv,
     parse_ratings,
@@ -49,6 +53,9 @@ def load_catalog_names(spark: SparkSession, catalog_path: str, table_path: str)
 def _load(
     parsed: DataFrame, columns: Sequence[str], table_path: str, quarantine_path: str
 ) -> JobResult:
-    """The quarantine comes first, so a finished table always has a finished quarantine."""
+    """Parse once. The quarantine comes first, so a finished table has a finished quarantine."""
+    bad_line = F.when(~has_status(VALID), F.col("line"))
+    needed = dict.fromkeys([*columns, *QUARANTINE_COLUMNS, "status"])
+    parsed = materialize(parsed.withColumn("line", bad_line).select(*needed))
     write_table(rejected(parsed, *QUARANTINE_COLUMNS), quarantine_path, replace=True)
     return JobResult(write_table(accepted(parsed, *columns), table_path, replace=True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import estimates
 from reeltally.plans.steps import ingest_named_picks
-from reeltally.scratch import scratch_path
+from reeltally.scratch import kept_path
 from reeltally.sources.tables import read_movies, read_ratings
 
 
@@ -16,14 +16,14 @@ def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.raters_per_movie(read_ratings(spark, data_dir))
 
 
-def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_genre_reach(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Estimated distinct raters per genre by month, year and overall, from stored sketches.
 
     Distinct counts cannot be added up, but sketches can, so longer periods never need the ratings
     again.
     """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    sketches = estimates.store_genre_sketches(ratings, movies, scratch_path(spark, "sketches"))
+    sketches = estimates.store_genre_sketches(ratings, movies, kept_path(spark, keep_in, "sketches"))
     return estimates.genre_reach(sketches)
 
 

@@ -1,4 +1,8 @@
-"""Queries that fit a model to the ratings."""
+"""Queries that fit a model to the ratings.
+
+Those that save a model put it in the folder ``keep_in``. Without one, it lasts only as long as the
+application.
+"""
 
 from datetime import UTC, datetime
 
@@ -14,7 +18,7 @@ from reeltally.models import (
     preference,
     recommender,
 )
-from reeltally.scratch import scratch_path
+from reeltally.scratch import kept_path
 from reeltally.sources.tables import read_movies, read_ratings
 
 # Ratings from this instant on are held out of training, so that the models can be tested on them.
@@ -48,16 +52,16 @@ def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return biases.debiased_movie_ratings(read_ratings(spark, data_dir))
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Predicted and actual ratings of the movies that users first rated after the cutoff.
 
     The model is saved, and its error is logged beside that of predicting each movie's mean.
     """
-    ratings, model_path = read_ratings(spark, data_dir), scratch_path(spark, "model")
+    ratings, model_path = read_ratings(spark, data_dir), kept_path(spark, keep_in, "model")
     return prediction.backtest_ratings(ratings, TRAINING_CUTOFF, model_path).predictions
 
 
-def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_movies(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Ten unseen movies for each user, learned from the ratings before the cutoff.
 
     ``score`` is the share of users with a similar taste who rated the movie. The model and the
@@ -66,8 +70,8 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.recommend_movies(
         read_ratings(spark, data_dir),
         TRAINING_CUTOFF,
-        scratch_path(spark, "model"),
-        scratch_path(spark, "recommendations"),
+        kept_path(spark, keep_in, "model"),
+        kept_path(spark, keep_in, "recommendations"),
     )
 
 
@@ -79,14 +83,16 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.backtest_recommendations(read_ratings(spark, data_dir), TRAINING_CUTOFF)
 
 
-def cluster_users_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_users_by_taste(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Each user's segment, one of eight, by the genres they rate.
 
     For addressing groups rather than single users. Each segment's center is written by genre, and
     ``distance`` tells how typical the user is.
     """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return clustering.cluster_users_by_taste(ratings, movies, scratch_path(spark, "centers"))
+    return clustering.cluster_users_by_taste(ratings, movies, kept_path(spark, keep_in, "centers"))
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:

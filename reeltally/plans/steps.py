@@ -6,6 +6,7 @@ from reeltally.filesystem import escape
 from reeltally.jobs.favorites import NAMED_PICK_COLUMNS, PICK_COLUMNS
 from reeltally.jobs.popularity import COUNT_COLUMNS
 from reeltally.operators import catalog, picks
+from reeltally.operators.likes import count_likes
 from reeltally.operators.ordering import number_rows
 from reeltally.plans import definitions as sql
 from reeltally.scratch import scratch_path
@@ -166,8 +167,13 @@ EXPORT_TSV_CREATE_SQL = f"SELECT user_id || chr(9) || movie_id AS line FROM ({IN
 
 
 def export_tsv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a folder after the validated counts were exported in place of its content."""
+    """The lines of a folder after the validated counts were exported in place of its content.
+
+    That content is an earlier export: the counts of the named picks.
+    """
     folder = scratch_path(spark, "title_counts")
+    earlier = count_likes(ingest_named_picks(spark, data_dir))
+    write_tsv(earlier, folder, COUNT_COLUMNS, order=["title"])
     counts = ingest_title_counts(spark, data_dir)
     write_tsv(counts, folder, COUNT_COLUMNS, order=["title"], replace=True)
     return read_lines(spark, escape(folder)).select("line")

@@ -29,6 +29,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
+def kept_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where a by-product such as a model goes: into the caller's folder, or else to scratch."""
+    return posixpath.join(folder, name) if folder else scratch_path(spark, name)
+
+
 def application_folder(spark: SparkSession) -> str:
     """The shared folder that lasts until the application exits, whatever scope is open."""
     return _application_folder(spark, checkpoint_root(spark))

@@ -3,7 +3,8 @@
 Lines come from a file, folder or glob of UTF-8 text files, or from a *line table*: Parquet with
 the columns ``file_name``, ``byte_offset`` and ``line``, recognized by its ``.parquet`` suffix.
 Either way the result has ``file_name``, ``line`` and ``is_first`` (whether the line opens its
-file), and ``byte_offset`` on request.
+file), and ``byte_offset`` on request. Under a glob, a file's name is its path from the first part
+with a wildcard on, so that files of one name in different folders stay apart.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reeltally import filesystem
 from reeltally.operators.joins import lookup
 from reeltally.scratch import materialize
 from reeltally.sources.tables import LINE_SCHEMA, TABLE_SUFFIX
@@ -39,9 +41,14 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, offsets: bo
 
     For offsets, records end only at line feeds, so that carriage returns can be counted.
     """
-    return reader.text(path, lineSep="\n" if offsets else None).select(
+    records = reader.text(path, lineSep="\n" if offsets else None)
+    below_root = F.col("_metadata.file_name")
+    if (depth := filesystem.glob_root_depth(records.sparkSession, path)) is not None:
+        root = f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
+        below_root = F.regexp_replace("_metadata.file_path", root, "")
+    return records.select(
         "_metadata.file_path",
-        "_metadata.file_name",
+        below_root.alias("file_name"),
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split_start"),
         "value",

@@ -5,6 +5,7 @@ import shutil
 import subprocess
 import sys
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +15,7 @@ from reeltally.sources.lines import read_lines
 from reeltally.sources.sinks import write_tsv
 from tests.samples import CATALOG_FILE, RATING_FILE, TEXT_TABLES
 from tests.support import (
+    QUERIES,
     STATEMENTS,
     assert_matches_sql,
     frame,
@@ -230,23 +232,31 @@ def test_a_named_query_is_written_as_a_table(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), STATEMENTS["lost_likes"], odd_dir)
 
 
-@pytest.fixture(scope="module")
-def finished_chain(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("chain")
-    write_text_files(root / "ratings", {"ratings.csv": RATING_FILE})
-    write_text_files(root / "catalog", {"movies.csv": CATALOG_FILE})
-    rewritten_by_the_chain(root)
-    return root
+def test_a_query_keeps_its_by_products_where_it_is_told_to(spark, odd_dir, tmp_path):
+    keep = ["--keep-in", tmp_path / "kept"]
+    assert run("query", "approx_genre_reach", odd_dir, tmp_path / "reach", *keep) == 0
+    assert not spark.read.parquet(f"{tmp_path}/kept/sketches").isEmpty()
+    assert run("query", "top_pick_per_user", odd_dir, tmp_path / "picks", *keep) == 1
+
+
+def test_the_replacing_export_sets_other_content_aside(spark, odd_dir):
+    (part, *_) = QUERIES["export_tsv_overwrite"](spark, odd_dir).inputFiles()
+    folder = Path(urlparse(part).path).parent
+    (earlier,) = folder.parent.glob(f"_{folder.name}.replaced-*")
+    assert written_lines(earlier) and written_lines(earlier) != written_lines(folder)
 
 
 @pytest.fixture
-def root(finished_chain, tmp_path):
-    return shutil.copytree(finished_chain, tmp_path / "copy")
+def root(spark, tmp_path):
+    write_text_files(tmp_path / "ratings", {"ratings.csv": RATING_FILE})
+    write_text_files(tmp_path / "catalog", {"movies.csv": CATALOG_FILE})
+    assert rewritten_by_the_chain(tmp_path) == list(chain.STAGE_FOLDERS)
+    return tmp_path
 
 
-def rewritten_by_the_chain(root: Path, status: int = 0) -> list[str]:
+def rewritten_by_the_chain(root: Path, *options, ratings="ratings", status=0) -> list[str]:
     before = set(root.glob("out/*/part-*"))
-    assert run("chain", root / "ratings", root / "catalog", root / "out") == status
+    assert run("chain", root / ratings, root / "catalog", root / "out", *options) == status
     fresh = {part.parent.name for part in set(root.glob("out/*/part-*")) - before}
     return [name for name in chain.STAGE_FOLDERS if name in fresh]
 
@@ -273,13 +283,40 @@ def test_a_new_catalog_file_redoes_all_but_the_picks(root):
     assert contents(root)["buckets"][0] == f"{BUCKETS[0]} Found Again (2020)"
 
 
-def test_one_kept_folder_is_enough_to_go_on(tmp_path):
+def test_other_ratings_redo_everything_however_old_they_are(root):
+    for folder in ("other", "ratings"):
+        write_text_files(root / folder, {"old.csv": ["77,20,5.0,1"]})
+        for path in (root / folder / "old.csv", root / folder):
+            os.utime(path, (1, 1))
+    assert rewritten_by_the_chain(root) == list(chain.STAGE_FOLDERS)
+    assert rewritten_by_the_chain(root, ratings="other") == list(chain.STAGE_FOLDERS)
+    assert contents(root)["picks"] == ["77\t20"]
+
+
+def test_a_changed_option_redoes_its_stage_and_a_mistyped_path_fails(root):
+    assert rewritten_by_the_chain(root, ratings="mistyped", status=1) == []
+    assert rewritten_by_the_chain(root, "--titles-per-line", 1) == ["buckets"]
+    assert len(contents(root)["buckets"]) == len(TITLE_COUNTS)
+
+
+def test_the_chain_goes_on_from_its_own_folder_without_the_earlier_ones(spark, root):
+    shutil.copytree(root / "out/title_counts", root / "again/title_counts")
+    assert run("chain", root / "ratings", root / "catalog", root / "again") == 0
+    assert sorted(path.name for path in (root / "again").iterdir()) == ["buckets", "title_counts"]
+    assert written_lines(root / "again/buckets") == BUCKETS
+
+
+def test_a_folder_from_elsewhere_is_used_only_on_request(tmp_path):
     kept = {"part-00000": ["Huge Hit (2000)\t5000000000"], "_SUCCESS": []}
     write_text_files(tmp_path / "out/title_counts", kept)
-    assert rewritten_by_the_chain(tmp_path) == ["buckets"]
+    assert rewritten_by_the_chain(tmp_path, status=1) == []
+    assert rewritten_by_the_chain(tmp_path, "--resume-from", "picks", status=1) == []
+    assert rewritten_by_the_chain(tmp_path, "--resume-from", "title_counts") == ["buckets"]
     assert contents(tmp_path)["buckets"] == ["5000000000\tHuge Hit (2000)"]
 
 
 def test_a_failed_stage_stops_the_later_ones(tmp_path):
     write_text_files(tmp_path / "ratings", {"ratings.csv": RATING_FILE})
+    # Made up for the test: a file that claims to be compressed, and is not.
+    write_text_files(tmp_path / "catalog", {"movies.csv.gz": CATALOG_FILE})
     assert rewritten_by_the_chain(tmp_path, status=1) == ["picks"]

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from reeltally.filesystem import escape
 from reeltally.sources.formats import drop_headers
 from reeltally.sources.lines import read_lines
 from tests.support import assert_same_rows, executed_plan, rows_of, settings, write_text_files
@@ -79,3 +80,16 @@ def test_headers_go_always_or_only_with_their_word(spark, tmp_path):
     lines = read_lines(spark, write_text_files(tmp_path, files))
     assert rows_of(drop_headers(lines).select("line")) == [("more",), ("userid again",)]
     assert drop_headers(lines, "userid").count() == 3
+
+
+@pytest.mark.parametrize("offsets", [False, True])
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, offsets):
+    for name in ("d1", "d 2"):
+        write_text_files(tmp_path / "in [x]" / name, {"r.csv": [name]})
+    root = escape(str(tmp_path / "in [x]"))
+
+    def names(pattern: str) -> list[tuple]:
+        return rows_of(read_lines(spark, f"{root}/{pattern}", offsets).select("file_name", "line"))
+
+    assert names("d*") == names("*/r.csv") == [("d 2/r.csv", "d 2"), ("d1/r.csv", "d1")]
+    assert names("d1") == names("d1/r.csv") == names("d1/*.csv") == [("r.csv", "d1")]
