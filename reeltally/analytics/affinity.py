@@ -4,15 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_join
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.pairs import PairMeasure, count_pairs
 from reeltally.operators.picks import rated_movies, top_sets, user_scores
 from reeltally.operators.set_similarity import similar_baskets
-from reeltally.scratch import materialize
+from reeltally.scratch import materialize, materialize_measuring
 
 _CORRELATION_DECIMALS = 9
 
+# Sums of squares lose too many digits to a variance below this share of the mean square.
+_LEAST_SAFE_VARIANCE = 1e-4
+
+_PAIR = ["movie_id", "other_movie_id"]
+
 
 def co_favorite_pairs(ratings: DataFrame, min_users: int = 2) -> DataFrame:
     """Pairs of movies that at least ``min_users`` users put jointly at the top."""
@@ -72,13 +77,23 @@ def movie_rating_correlations(ratings: DataFrame, min_users: int = 10) -> DataFr
     for name in ("x", "y"):
         measures[f"min_{name}"] = PairMeasure(F.min, sums[name])
         measures[f"max_{name}"] = PairMeasure(F.max, sums[name])
-    pairs = count_pairs(materialize(user_scores(ratings)), min_users, measures)
 
     def comoment(first: str, second: str) -> Column:
         return F.col("common_users") * F.col(first + second) - F.col(first) * F.col(second)
 
+    def cancels(name: str) -> Column:
+        return comoment(name, name) < _LEAST_SAFE_VARIANCE * F.col("common_users") * F.col(2 * name)
+
+    scores = materialize(user_scores(ratings))
     both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    is_delicate = both_vary & (cancels("x") | cancels("y"))
+    pairs, found = materialize_measuring(
+        count_pairs(scores, min_users, measures), delicate=F.count_if(is_delicate)
+    )
     pearson = F.try_divide(comoment("x", "y"), F.sqrt(comoment("x", "x") * comoment("y", "y")))
+    if found["delicate"]:
+        pairs = pairs.join(_centered_correlations(pairs.where(is_delicate), scores), _PAIR, "left")
+        pearson = F.coalesce("centered", pearson)
     in_id_order = F.col("movie_id") < F.col("other_movie_id")
     return pairs.select(
         *_ids_ascending(),
@@ -96,6 +111,15 @@ def similar_users(
     return similar_baskets(materialize(rated_movies(ratings)), min_similarity, min_movies)
 
 
+def _centered_correlations(pairs: DataFrame, scores: DataFrame) -> DataFrame:
+    """A second pass for pairs with nearly equal scores, on their exact distances from the least."""
+    raters = salted_join(scores, pairs.select(*_PAIR, "min_x", "min_y"), "movie_id")
+    others = scores.withColumnsRenamed({"movie_id": "other_movie_id", "score": "other_score"})
+    centered = F.corr(F.col("score") - F.col("min_x"), F.col("other_score") - F.col("min_y"))
+    common = lookup(raters, others, ["user_id", "other_movie_id"])
+    return common.groupBy(*_PAIR).agg(centered.alias("centered"))
+
+
 def _audience_overlaps(baskets: DataFrame, min_users: int) -> DataFrame:
     common = F.col("common_users")
     either = F.col("audience") + F.col("other_audience") - common

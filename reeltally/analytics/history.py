@@ -73,6 +73,30 @@ def like_counts_over_time(ratings: DataFrame) -> DataFrame:
     return flows.withColumn("like_count", F.sum(F.col("gained") - F.col("lost")).over(movie_months))
 
 
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Of the users who first rated in a month, how many rated in each month from then on.
+
+    Any row with a user, a movie and a time counts. A user's months are bounded by the calendar, and
+    are gathered before the shuffle.
+    """
+    active = (
+        ratings.dropna(subset=["user_id", "movie_id", "rated_at"])
+        .groupBy("user_id")
+        .agg(F.collect_set(utc_month("rated_at")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_users"))
+    )
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        cohort_size.alias("cohort_size"),
+        "active_users",
+        (F.col("active_users") / cohort_size).alias("retention"),
+    )
+
+
 def _pick_changes(ratings: DataFrame) -> DataFrame:
     """The instants at which a user's pick becomes another movie.
 

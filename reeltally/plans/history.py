@@ -174,3 +174,27 @@ SELECT movie_id, count(picks.rating) AS like_count, count(calm_picks.rating) AS
 FROM picks FULL JOIN ({sql.best_per_user("calm")}) calm_picks USING (user_id, movie_id)
 GROUP BY movie_id HAVING like_count <> calm_like_count
 """
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new raters rate again in every later month.
+
+    Shows whether newer users stay longer than earlier ones did. A user who skips months counts
+    again when they return.
+    """
+    return history.rater_retention(read_ratings(spark, data_dir))
+
+
+RATER_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, date_trunc('month', rated_at AT TIME ZONE 'UTC')::DATE AS month_start
+    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
+), cohorts AS (
+    SELECT user_id, min(month_start) AS cohort_month,
+           count(*) OVER (PARTITION BY min(month_start)) AS cohort_size
+    FROM active GROUP BY user_id
+)
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+       cohort_size, count(*) AS active_users, count(*) / cohort_size AS retention
+FROM active JOIN cohorts USING (user_id) GROUP BY cohort_month, month_start, cohort_size
+"""

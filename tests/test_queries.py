@@ -1,5 +1,7 @@
 """Every named query against the SQL that states its result, on generated, odd and empty tables."""
 
+import os
+
 import pytest
 
 from tests.samples import scrambled_tables
@@ -14,19 +16,19 @@ from tests.support import (
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, odd_dir, empty_dir, tmp_path_factory):
+def checks(request, spark, odd_dir, empty_dir, tmp_path_factory):
     """The session's time zone is far from UTC meanwhile, which no result may depend on."""
     folders = {
-        "generated": str(data_root / "sf0.001"),
         "odd": odd_dir,
         "empty": empty_dir,
         "scrambled": write_data_dir(tmp_path_factory.mktemp("scrambled"), **scrambled_tables()),
     }
 
     def check(name, data_set):
-        result = QUERIES[name](spark, folders[data_set])
+        folder = folders.get(data_set) or os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+        result = QUERIES[name](spark, folder)
         if name in STATEMENTS:
-            assert_matches_sql(result, STATEMENTS[name], folders[data_set])
+            assert_matches_sql(result, STATEMENTS[name], folder)
         else:
             assert result.isEmpty()
         plan = result._jdf.queryExecution().executedPlan().toString()
