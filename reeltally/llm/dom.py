@@ -234,6 +234,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """As in a browser, a tag or comment that never ends takes the rest of the page along."""
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         while self._stack[-1].is_silent:
             self._stack.pop()

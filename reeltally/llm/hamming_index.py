@@ -57,7 +57,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
                 part = batch.slice(start, _PAGES_AT_ONCE)
                 yield _spanning_links(part["probes"], part["members"], max_distance)
 
-    return map_batches(within.union(across), search, "node bigint, root bigint").distinct()
+    links = map_batches(within.union(across), search, "node bigint, root bigint")
+    return checkpoint(links).distinct()
 
 
 def with_gray_rank(rows: DataFrame) -> DataFrame:

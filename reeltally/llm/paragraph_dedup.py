@@ -81,14 +81,7 @@ def remove_words(text: Column, spans: Column) -> Column:
 
     A cut leaves a line break if it touches or holds one, and otherwise a space.
     """
-
-    @F.arrow_udf("text string, removed_words bigint, cuts bigint")
-    def remove(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        kind = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "cuts": pa.int64()})
-        pairs = zip(texts, span_lists, strict=True)
-        return pa.array([_remove(data.as_py(), found.values) for data, found in pairs], kind)
-
-    return remove(text.cast("binary"), spans)
+    return map_texts(text, _remove, "text string, removed_words bigint, cuts bigint", spans)
 
 
 def _repeats(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -173,7 +166,7 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
     distinct = paragraphs.groupBy("digest", "bands").agg(F.min("node").alias("node"))
     schema = "bucket bigint, node bigint, follower bigint, collided boolean"
     return (
-        map_batches(distinct.drop("digest"), unpack, schema)
+        map_batches(distinct.drop("digest").sortWithinPartitions("node"), unpack, schema)
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket", "follower")))
         .where(F.col("collided") | (F.col("size") > 1))
         .select("bucket", "node")
@@ -207,7 +200,7 @@ def _repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     schema = "key bigint, check bigint, doc_id bigint, start int, follower bigint"
     return (
-        map_batches(texts, stretches, schema)
+        map_batches(texts.sortWithinPartitions("doc_id"), stretches, schema)
         .withColumn("keeper", F.min("doc_id").over(Window.partitionBy("key", "check", "follower")))
         .where(F.col("follower").isNotNull() | (F.col("doc_id") != F.col("keeper")))
         .select("doc_id", "start", F.lit(length).alias("length"))
@@ -228,10 +221,10 @@ def _followers(owners: np.ndarray, *keys: np.ndarray) -> pa.Array:
     return pa.array(owners, mask=leads)
 
 
-def _remove(data: bytes | None, spans: pa.StructArray | None) -> tuple[bytes | None, int, int]:
-    if spans is None:
+def _remove(data: bytes, spans: pa.ListScalar) -> tuple[bytes, int, int]:
+    if not spans.is_valid:
         return data, 0, 0
-    starts, lengths = (field.to_numpy() for field in spans.flatten())
+    starts, lengths = (field.to_numpy() for field in spans.values.flatten())
     starts, ends = merge_spans(starts, starts + lengths)
     # Gaps and words alternate: word ``i`` is at ``2 * i + 1``.
     parts = _WORD.split(data)

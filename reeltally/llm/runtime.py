@@ -35,7 +35,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, which get the schema's types."""
+    """``mapInArrow`` for a function that yields plain columns, which get the schema's types.
+
+    If the output depends on how rows fall into batches, and is then shuffled, the rows must be
+    sorted within their partitions. A task that is retried after a loss then gives the same output.
+    """
     _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
@@ -46,16 +50,22 @@ def map_batches(
     return rows.mapInArrow(typed, schema)
 
 
-def map_texts(text: Column | str, function: Callable[[bytes], object], kind: str) -> Column:
-    """A function of each text's UTF-8 bytes, run in Arrow batches. A null text is empty."""
+def map_texts(
+    text: Column | str, function: Callable[..., object], kind: str, *details: Column
+) -> Column:
+    """A function of each text's UTF-8 bytes, run in Arrow batches. A null text is empty.
+
+    Any ``details`` follow as Arrow scalars.
+    """
     _ship_package(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py() or b"") for value in texts], arrow_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*columns, strict=True)
+        return pa.array([function(data.as_py() or b"", *rest) for data, *rest in rows], arrow_type)
 
-    return apply((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    return apply((F.col(text) if isinstance(text, str) else text).cast("binary"), *details)
 
 
 def in_blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -111,9 +111,9 @@ def _find_repeats(texts: DataFrame, depth: int) -> DataFrame:
             findings = np.concatenate(list(_sort_shard(shard, depth, size)))
             yield dict(zip(_FINDING, findings.T, strict=True))
 
-    dealt = map_batches(texts, deal, _PARCEL_SCHEMA).repartitionById(tasks, "shard")
-    schema = "doc_id bigint, start int, count int, shift int"
-    return map_batches(dealt.sortWithinPartitions("shard"), sort, schema)
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, _PARCEL_SCHEMA)
+    dealt = parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+    return map_batches(dealt, sort, "doc_id bigint, start int, count int, shift int")
 
 
 def _tally_anchors(texts: DataFrame, depth: int) -> tuple[int, np.ndarray]:

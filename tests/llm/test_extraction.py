@@ -103,3 +103,9 @@ def test_very_deep_and_very_wide_pages_are_kept_whole():
     wide = "<nav><a>Home</a></nav><article>" + "<p>One more line.</p>" * 20_000
     texts = starter_model().main_texts([deep, wide])
     assert texts == [f"Title\n{FIRST}�", "\n".join(["One more line."] * 20_000)]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--"])
+def test_markup_that_never_ends_is_dropped_in_one_step(opening):
+    page = f"<article><p>{FIRST}</p>{opening * 100_000}"
+    assert starter_model().main_texts([page]) == [FIRST]
