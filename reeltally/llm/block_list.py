@@ -21,7 +21,7 @@ def learn_block_list(
 ) -> frozenset[bytes]:
     """The ``max_words`` most used words that nearly only documents labelled ``toxic`` have.
 
-    It is fitted on at most ``max_labels`` rows of ``labels``, chosen by their hash. Uses are counted
+    It is fitted on at most ``max_labels`` labels, chosen by their hash. Uses are counted
     by the different words that precede them, so that copies of one toxic document do not get its
     rare words blocked. Null labels are ignored, and no labels give no words.
     """

@@ -38,7 +38,7 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """Judgements of some documents: ``doc_id``, ``quality`` and ``toxic``; None if there are none."""
+    """Labels of some documents: ``doc_id``, ``quality`` and ``toxic``; None if there are none."""
     path = table_path(data_dir, "labels")
     return spark.read.parquet(path) if filesystem.exists(spark, path) else None
 

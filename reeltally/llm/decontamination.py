@@ -82,7 +82,7 @@ class SizePartition:
         self._present[keys >> self._shift] = True
 
     def collisions(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Pairs of a text, whose shingles are ``hashes[start:end]``, and an item that it may hold."""
+        """Pairs of a text, with shingles ``hashes[start:end]``, and an item that it may hold."""
         texts, steps = expand(np.maximum(0, ends - starts + self._stride - 1) // self._stride)
         firsts = starts[texts] + steps * self._stride
         lasts = np.minimum(firsts + 2 * self._stride, ends[texts])

@@ -43,8 +43,9 @@ class ContentModel:
         if not labelled:
             raise ValueError("there are no labelled pages to train on")
         pages = [page for page, _ in labelled]
-        seen = (feature for page in pages for row in dom.describe(page) for feature in enumerate(row))
-        numbers = {feature: number for number, feature in enumerate(dict.fromkeys(seen), 1)}
+        rows = (row for page in pages for row in dom.describe(page))
+        seen = dict.fromkeys(feature for row in rows for feature in enumerate(row))
+        numbers = {feature: number for number, feature in enumerate(seen, 1)}
         states = np.concatenate([_states(page, text) for page, text in labelled])
         return cls(numbers, fit_weights(_forest(pages, numbers), states, len(numbers) + 1))
 

@@ -63,10 +63,10 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def with_gray_rank(rows: DataFrame) -> DataFrame:
     """Add the ``rank`` of each ``fingerprint`` in the reflected Gray code, less 2 to the 63rd."""
-    rows = rows.withColumn("rank", F.col("fingerprint"))
+    rows, rank = rows.withColumn("rank", F.col("fingerprint")), F.col("rank")
     for shift in (1, 2, 4, 8, 16, 32):
-        rows = rows.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
-    return rows.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-(2**63))))
+        rows = rows.withColumn("rank", rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)))
+    return rows.withColumn("rank", rank.bitwiseXOR(F.lit(-(2**63))))
 
 
 class Level(NamedTuple):
@@ -154,7 +154,7 @@ def _pages(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _close_pages(pages: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of a ``left`` and a later ``right`` page of one index that no upper node rules out."""
+    """Each ``left`` and later ``right`` page of one index that no upper node rules out."""
     index = ["blocks", "key"]
     several = pages.groupBy(*index).count().where(F.col("count") > 1)
     place = F.row_number().over(Window.partitionBy(*index).orderBy("rank")) - 1

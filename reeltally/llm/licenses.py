@@ -118,7 +118,7 @@ class Scanner:
         return sorted(chosen)
 
     def _match_at(self, text: list[int], index: int, origin: int) -> tuple[int, Match] | None:
-        """The aligned less the missing words, and the match, if the template starts near ``origin``.
+        """The score and the match, if the template starts near ``origin``.
 
         A margin makes room for inserted words. It may also take in words of a neighboring notice,
         so the stretch is aligned both without and with it.

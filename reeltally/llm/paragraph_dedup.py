@@ -30,7 +30,7 @@ from reeltally.llm.arrays import MIX_A, merge_spans, occurs_twice, opens_run, wi
 from reeltally.llm.bucket_links import bucket_links
 from reeltally.llm.corpus import rewrite, texts_of, unique_documents
 from reeltally.llm.minhash import Banding
-from reeltally.llm.runtime import Batches, Columns, checkpoint, in_blocks, map_batches
+from reeltally.llm.runtime import Batches, Columns, checkpoint, in_blocks, map_batches, map_texts
 from reeltally.llm.words import Words, shingle_hashes
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import salted_join
@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
 
 def paragraph_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each paragraph that has a copy or near copy, with its ``class_id`` and the class's ``keeper``.
+    """Each paragraph that has a copy or near copy, with its ``class_id`` and ``keeper``.
 
     A paragraph is given by ``doc_id``, its ``line``, and its ``start`` and ``length`` in words.
     """

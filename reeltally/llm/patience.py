@@ -22,8 +22,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         if not (here and there):
             continue
         mine, theirs = _unique_places(text, here), _unique_places(template, there)
-        chain = longest_increasing([(at, theirs[word]) for word, at in mine.items() if word in theirs])
-        if chain := chain or _common_ends(text, template, here, there):
+        anchors = [(place, theirs[word]) for word, place in mine.items() if word in theirs]
+        if chain := longest_increasing(anchors) or _common_ends(text, template, here, there):
             pairs += chain
             posts = [(here.start - 1, there.start - 1), *chain, (here.stop, there.stop)]
             gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in pairwise(posts)]

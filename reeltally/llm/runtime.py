@@ -69,7 +69,7 @@ def map_texts(
 
 
 def in_blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches that hold at most ``size`` bytes of ``text`` besides their first row."""
+    """Slices of the batches with at most ``size`` bytes of ``text`` besides their first row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))

@@ -43,7 +43,7 @@ def drop_near_duplicates(
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each ``doc_id``, its signed ``fingerprint``, and its group's smallest id, ``component_id``."""
+    """Each ``doc_id``, its ``fingerprint``, and its group's least id as ``component_id``."""
     return _groups(unique_documents(texts_of(docs)), shingle_words, max_distance)
 
 
@@ -63,9 +63,9 @@ def _groups(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     computed = map_texts("text", lambda data: fingerprint(data, shingle_words), "bigint")
     signed = checkpoint(texts.select("doc_id", computed.alias("fingerprint")))
     least = F.min("component_id").alias("component_id")
-    distinct = checkpoint(signed.toDF("component_id", "fingerprint").groupBy("fingerprint").agg(least))
+    distinct = checkpoint(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id")))
     labels = connected_components(hamming_links(distinct, max_distance))
     linked = checkpoint(distinct.join(labels.toDF("fingerprint", "label"), "fingerprint"))
     merged = salted_join(linked.drop("component_id"), linked.groupBy("label").agg(least), "label")
     groups = distinct.unionByName(merged.drop("label")).groupBy("fingerprint").agg(least)
-    return salted_join(signed, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return salted_join(signed, groups, "fingerprint").select(*signed.columns, "component_id")

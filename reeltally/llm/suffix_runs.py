@@ -87,7 +87,7 @@ class Runs:
         return cls(depth, doc.cumsum(), start.ravel(), fields[:, 12], rows)
 
     def to_bytes(self) -> tuple[bytes, bytes]:
-        """The places and the text. Ids are differences and bytes lie in planes, to compress well."""
+        """The places and the text. Ids are differences, in planes of bytes that compress well."""
         columns = np.diff(self.doc, prepend=0), self.start, self.anchor
         planes = (column.view(np.uint8).reshape(len(self), -1).T.tobytes() for column in columns)
         return b"".join(planes), self.text.tobytes()
@@ -148,8 +148,9 @@ class Runs:
         run, shift = expand(self.count)
         width = self.text.shape[1]
         text = _rows(self._flat(), run * width + shift, np.ones_like(run), self.depth, width)
-        start, anchor = self.start[run] + shift, self.anchor[run] - shift
-        return Runs(self.depth, self.doc[run], start.astype(np.int32), anchor.astype(np.uint8), text)
+        start = (self.start[run] + shift).astype(np.int32)
+        anchor = (self.anchor[run] - shift).astype(np.uint8)
+        return Runs(self.depth, self.doc[run], start, anchor, text)
 
     def _columns(self) -> tuple[np.ndarray, ...]:
         return self.doc, self.start, self.anchor, self.text

@@ -77,9 +77,11 @@ def paragraph_keepers(corpus, min_words=20, size=5, similarity=0.8):
         for number, line in enumerate((text or "").split("\n"))
         if len(words(line)) >= min_words
     }
-    firsts = least_reachable(
-        sets, lambda one, other: len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= similarity
-    )
+
+    def similar(one, other):
+        return len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= similarity
+
+    firsts = least_reachable(sets, similar)
     shared = {first for place, first in firsts.items() if first != place}
     return {place: first[0] for place, first in firsts.items() if first in shared}
 

@@ -68,9 +68,10 @@ def test_records_come_back_byte_for_byte_and_payloads_are_stored_once(spark, tmp
     archive.archive_records(warc.read_warc_files(spark, f"{tmp_path}/*.warc*"), f"{tmp_path}/kept")
     assert spark.read.parquet(f"{tmp_path}/kept/payloads").count() == 2
 
-    warc.write_warc_files(archive.read_archive(spark, f"{tmp_path}/kept"), f"{tmp_path}/out", compress)
+    rebuilt = archive.read_archive(spark, f"{tmp_path}/kept")
+    warc.write_warc_files(rebuilt, f"{tmp_path}/out", compress)
     parts = rows_of(warc.read_warc_files(spark, f"{tmp_path}/out"))
-    assert sorted(header + payload + warc.RECORD_END for header, payload in parts) == sorted(records)
+    assert sorted(b"".join(part) + warc.RECORD_END for part in parts) == sorted(records)
 
 
 def test_a_truncated_file_fails(spark, tmp_path):
@@ -91,5 +92,6 @@ def test_a_damaged_archive_is_not_read(spark, tmp_path, damage):
 
 def test_a_collision_of_digests_is_noticed(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(archive, "_address", lambda payload: payload.substr(1, 1).alias("address"))
+    pages = frame(spark, [(1, "", "ab"), (2, "", "ac")], PAGE_SCHEMA)
     with pytest.raises(ValueError, match="same digest"):
-        archive.archive_pages(frame(spark, [(1, "", "ab"), (2, "", "ac")], PAGE_SCHEMA), str(tmp_path))
+        archive.archive_pages(pages, str(tmp_path))

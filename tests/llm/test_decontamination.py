@@ -22,8 +22,9 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, monkeypat
     corpus = {}
     for doc_id in range(300):
         quote = rng.choice(list(items.values())) or "nothing"
-        disguises = [quote, f'"{quote.upper()}!"', quote.replace(" ", " - \n"), edited(quote, doc_id)]
-        quote = rng.choice([*disguises, quote[: len(quote) * rng.randint(5, 9) // 10]])
+        disguises = [quote, f'"{quote.upper()}!"', quote.replace(" ", " - \n")]
+        part = quote[: len(quote) * rng.randint(5, 9) // 10]
+        quote = rng.choice([*disguises, edited(quote, doc_id), part])
         before, after = (prose(seed + doc_id, rng.choice([0, 7, 2_000])) for seed in (1_000, 2_000))
         corpus[doc_id] = f"{before} {quote} {after}"
     benchmark = frame(spark, [*items.items()] * 2, ITEM_SCHEMA)
@@ -39,5 +40,6 @@ def test_four_fifths_are_a_leak_and_shingles_never_cross_documents(spark):
     docs = documents(spark, {doc_id: " ".join(part) for doc_id, part in parts.items()})
     benchmark = frame(spark, [(None, " ".join(words))], ITEM_SCHEMA)
     in_order = docs.coalesce(1).sortWithinPartitions("doc_id")
-    assert [row[0] for row in rows_of(decontamination.decontaminate(in_order, benchmark))] == [2, 3, 4]
+    clean = decontamination.decontaminate(in_order, benchmark)
+    assert [row[0] for row in rows_of(clean)] == [2, 3, 4]
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == 4

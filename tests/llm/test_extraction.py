@@ -80,15 +80,17 @@ def test_generated_pages_give_exactly_their_articles(spark, data_root):
 
 def test_a_model_learns_what_its_labels_say(spark):
     def page(seed: int) -> tuple[int, str, str, str]:
-        wanted = prose(seed, 5 + seed)
-        return seed, "", f"<article><p>{prose(-seed, 50)}</article><aside><p>{wanted}</aside>", wanted
+        wanted, other = prose(seed, 5 + seed), prose(100 + seed, 50)
+        return seed, "", f"<article><p>{other}</article><aside><p>{wanted}</aside>", wanted
 
-    pages = frame(spark, map(page, range(40)), "page_id bigint, url string, html string, text string")
-    model, unseen = train_content_model(pages.where("page_id < 30"), 20), pages.where("page_id >= 30")
+    schema = "page_id bigint, url string, html string, text string"
+    model = train_content_model(frame(spark, map(page, range(30)), schema), max_pages=20)
+    unseen = frame(spark, map(page, range(30, 40)), schema)
     assert rows_of(extract_main_text(unseen, model)) == rows_of(unseen.drop("html"))
 
 
-MARKUP = "<p> </p> <div> </div> <b> </b> <a> <li> <td> <tr> <svg> </svg> <h1> <br/> <p/> <![ <!-- &# < x"
+MARKUP = """<p> </p> <div> </div> <b> </b> <a> <li> <td> <tr> <svg> </svg> <h1> <br/> <p/>
+    <![ <!-- &# < x"""
 
 
 @hypothesis_settings(max_examples=300, deadline=None, database=None)

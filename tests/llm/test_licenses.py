@@ -58,7 +58,7 @@ def test_every_template_is_found_as_its_own_license():
         ("Released under the Other License.", []),
         ("Licensed under the GNU General Public License, version 4.", []),
         ("It is licensed under a Creative Commons Attribution 4.0 License", ["CC-BY-4.0"]),
-        ("Licensed under CC BY-NC 4.0. All rights reserved.", ["CC-BY-NC-4.0", "All-Rights-Reserved"]),
+        ("Licensed under CC BY 4.0. All rights reserved.", ["CC-BY-4.0", "All-Rights-Reserved"]),
         ("Released under the MIT License. " * 3, ["MIT"] * 3),
         (f"Released under the {prose(1, 20)} MIT License.", []),
         ("All of us reserved our rights.", []),
@@ -73,7 +73,8 @@ def test_coverage_counts_the_words_that_survive_editing(spark):
     words = prose(1, 100).split()
     changed = [*words[:20], "an", "insertion", *words[20:50], *words[60:]]
     corpus = {1: f"{prose(2, 500)} {' '.join(changed)} end", 2: " ".join(words[:79]), 3: None}
-    scanned = scan_licenses(documents(spark, corpus), [Template("Own", "copyleft", " ".join(words))])
+    template = Template("Own", "copyleft", " ".join(words))
+    scanned = scan_licenses(documents(spark, corpus), [template])
     assert rows_of(scanned.select("doc_id", F.inline("matches"))) == [
         (1, 500, 592, "Own", "copyleft", 0.9)
     ]

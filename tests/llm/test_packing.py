@@ -54,7 +54,7 @@ def test_every_token_is_placed_once_and_classes_have_their_count(lengths, capaci
             assert len(sizes) == size_class
             assert all(0 <= capacity // size_class - size <= gap for size in sizes)
         placed += [(piece.doc_id, token) for piece in pieces for token in piece.ids]
-    assert sorted(placed) == [(doc, token) for doc, size in enumerate(lengths) for token in range(size)]
+    assert sorted(placed) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
 
 
 def test_cutting_brings_the_padding_under_one_percent():
@@ -74,9 +74,10 @@ def test_pieces_add_up_to_their_documents_and_lie_side_by_side(spark):
         assert piece.ids_crc32 == zlib.crc32(piece.token_ids)
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, TOKEN).tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == used[piece.sequence_id] and piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.offset == used[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         used[piece.sequence_id] += piece.length
-    encoded = {key: tokenizer.encode(text, add_special_tokens=False) for key, text in corpus.items()}
+    encoded = [tokenizer.encode(text, add_special_tokens=False) for text in corpus.values()]
     assert ids == {-1: [2]} | {doc_id: [*encoded[doc_id].ids, 2] for doc_id in corpus}
     assert max(used.values()) == 4096
 

@@ -49,7 +49,8 @@ def test_classes_are_the_components_of_all_similar_pairs(request, spark, monkeyp
 def test_a_crowd_of_near_copies_takes_one_link_each(spark, monkeypatch):
     monkeypatch.setattr(bucket_links, "BLOCK_WORDS", 2_000)
     original = prose(3, 60)
-    crowd = [(0, 9, 60, original), *((node, 1, 60, edited(original, node)) for node in range(1, 600))]
+    crowd = [(node, 1, 60, edited(original, node)) for node in range(1, 600)]
+    crowd.append((0, 9, 60, original))
     texts = frame(spark, crowd, "node bigint, copies bigint, length int, text string")
     links = bucket_links.bucket_links(texts.selectExpr("7L AS bucket", "node"), texts, 5, 0.8)
     assert rows_of(links) == [(node, 0) for node in range(1, 600)]
@@ -79,5 +80,6 @@ def test_a_passage_inside_unrelated_paragraphs_stays_only_in_the_first(spark):
         if doc_id < 3 or doc_id % 3 == 2:
             assert text == corpus[doc_id]
         else:
-            assert text.startswith(prose(100 + doc_id, 60)) and text.endswith(prose(200 + doc_id, 60))
+            assert text.startswith(prose(100 + doc_id, 60))
+            assert text.endswith(prose(200 + doc_id, 60))
             assert len(text.split()) <= 120 + 20

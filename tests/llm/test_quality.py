@@ -66,7 +66,7 @@ def test_the_cascade_is_measured_and_stops_at_the_first_rejection(spark):
     def quick(text):
         return text.n_words < 10
 
-    docs = documents(spark, {doc_id: prose(doc_id, 5 if doc_id % 4 else 20) for doc_id in range(80)})
+    docs = documents(spark, {seed: prose(seed, 5 if seed % 4 else 20) for seed in range(80)})
     kept = quality.keep_good(docs, [slow, quick])
     calls.value = 0
     assert [row[0] for row in rows_of(kept)] == list(range(0, 80, 4))

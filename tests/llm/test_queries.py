@@ -8,7 +8,7 @@ import corpus_pipeline
 from reeltally.llm import queries
 from reeltally.llm.corpus import read_documents
 from tests.llm.support import edited, prose
-from tests.support import assert_same_rows, frame, rows_of, side_by_side
+from tests.support import assert_same_rows, frame, losing_shuffle_output, rows_of, side_by_side
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLASHING = "kept verdict spans keep_runs fingerprint component_id containment position count _ a.b"
@@ -118,6 +118,14 @@ def test_query_matches_its_sql(spark, data_root, query, statement):
         assert_same_rows(query(spark, data_dir).select(expected.columns), expected.fetchall())
 
 
+@pytest.mark.parametrize("query", [queries.deduplicated_substrings, queries.deduplicated_lines])
+def test_results_survive_the_loss_of_shuffle_output(spark, data_root, query):
+    data_dir = str(data_root / "sf0.001")
+    expected = rows_of(query(spark, data_dir))
+    with losing_shuffle_output(spark, times=10, every=0.3):
+        assert rows_of(query(spark, data_dir)) == expected
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {
         **{doc_id: f"{prose(doc_id, 50)}\n{FOOTER}" for doc_id in range(1, 6)},

@@ -73,4 +73,5 @@ def test_groups_and_their_survivors(spark):
     assert len(set(groups.values())) < len(set(prints.values()))
     docs = documents(spark, corpus)
     assert dict(rows_of(simhash.near_duplicate_groups(docs).drop("fingerprint"))) == groups
-    assert dict(rows_of(simhash.drop_near_duplicates(docs))) == {i: corpus[i] for i in groups.values()}
+    survivors = {doc_id: corpus[doc_id] for doc_id in groups.values()}
+    assert dict(rows_of(simhash.drop_near_duplicates(docs))) == survivors
