@@ -8,8 +8,9 @@ pairs are counted where they are unpacked, and only those with enough users beco
   array of the basket's more popular movies. The greatest hit therefore receives nothing.
 * Large baskets are cut into tiles and large audiences into shards, so that no array, group or
   task grows with a hot user or movie.
-* A pair with ``n`` users also occurs outside any ``n - 1`` baskets. Up to that many giant baskets
-  are never unpacked; they are only probed for the pairs that the others turn up.
+* Giant baskets are never unpacked, however many there are. They are probed for the pairs that the
+  others turn up, and for those that enough giants hold. To find the latter, all movies that the
+  same giants hold are counted as one.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,7 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import LookupTable, every_shard, lookup, shard_count, shard_of
+from reeltally.operators.joins import (
+    LookupTable,
+    every_shard,
+    lookup,
+    salted_join,
+    shard_count,
+    shard_of,
+)
 from reeltally.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 512
@@ -58,16 +66,14 @@ def count_pairs(
     measures. Of two equally rare movies, the smaller id comes first.
     """
     carried = ["movie_id", "score"] if measures else ["movie_id"]
-    measures = {"common_users": PairMeasure(F.sum, F.lit(1)), **(measures or {})}
+    measures = {**_user_count(), **(measures or {})}
     audiences = LookupTable(audience_sizes(baskets).where(F.col("audience") >= min_users))
     entries = audiences.join_to(baskets.select("user_id", *carried), "movie_id")
-    layout = _Layout.measure(entries, max_giants=min_users - 1)
-
-    is_giant = F.col("user_id").isin(layout.giants)
-    stripes = _stripes(entries.where(~is_giant), carried, layout)
-    counts = _count_stripes(stripes, carried, measures, min_users - len(layout.giants), layout)
-    if layout.giants:
-        counts = _add_giants(materialize(counts), entries.where(is_giant), carried, measures)
+    layout = _Layout.measure(entries, set_aside_giants=True)
+    if layout.giants is None:
+        counts = _count(entries, carried, measures, min_users, layout)
+    else:
+        counts = _count_around_giants(materialize(entries), carried, measures, min_users, layout)
     return lookup(
         counts.where(F.col("common_users") >= min_users),
         audiences.rows.toDF("other_movie_id", "other_audience"),
@@ -79,35 +85,50 @@ def count_pairs(
 class _Layout:
     """How the baskets' sizes say the work should be cut."""
 
-    giants: list[int]
+    giants: LookupTable | None
     tile_counts: DataFrame | None
     tasks: int
 
     @classmethod
-    def measure(cls, entries: DataFrame, max_giants: int) -> "_Layout":
+    def measure(cls, entries: DataFrame, set_aside_giants: bool) -> "_Layout":
         size = F.col("size")
         sizes, totals = materialize_measuring(
             entries.groupBy("user_id").agg(F.count("*").alias("size")),
             pairs=F.zeroifnull(F.sum(F.pow(size, 2) / 2)),
-            large=F.count_if(size > TILE_SIZE),
-            giant=F.count_if(size > GIANT_BASKET_SIZE),
+            largest=F.zeroifnull(F.max(size)),
         )
-        largest = sizes.orderBy(-size, "user_id").take(min(totals["giant"], max_giants))
-        pairs_of = {user: movies**2 / 2 for user, movies in largest}
-        ordinary = totals["pairs"] - sum(pairs_of.values())
-        giants = [user for user, pairs in pairs_of.items() if pairs >= GIANT_PAIR_SHARE * ordinary]
-        unpacked = totals["pairs"] - sum(pairs_of[user] for user in giants)
+        giant_size, unpacked = None, totals["pairs"]
+        if set_aside_giants and totals["largest"] > GIANT_BASKET_SIZE:
+            giant_size, unpacked = _giant_size(sizes)
         tile_counts = sizes.where(size > TILE_SIZE).select(
             "user_id", shard_count(size, TILE_SIZE).alias("tiles")
         )
         cores = entries.sparkSession.sparkContext.defaultParallelism
         return cls(
-            giants=giants,
-            tile_counts=tile_counts if totals["large"] > len(giants) else None,
+            giants=giant_size and LookupTable(sizes.where(size >= giant_size).select("user_id")),
+            tile_counts=tile_counts if totals["largest"] > TILE_SIZE else None,
             tasks=min(max(cores, int(unpacked / PAIRS_PER_TASK)), MAX_TASKS),
         )
 
 
+def _giant_size(sizes: DataFrame) -> tuple[int | None, float]:
+    """The least size from which probing pays, if any, and the pairs in all smaller baskets."""
+    size = F.col("size")
+    by_magnitude = sizes.groupBy(size > GIANT_BASKET_SIZE, F.floor(F.log2(size))).agg(
+        F.min(size).alias("least"), F.sum(F.pow(size, 2) / 2).alias("pairs")
+    )
+    smaller = 0.0
+    for least, pairs in sorted(by_magnitude.select("least", "pairs").collect()):
+        if least > GIANT_BASKET_SIZE and least**2 / 2 >= GIANT_PAIR_SHARE * smaller:
+            return least, smaller
+        smaller += pairs
+    return None, smaller
+
+
+def _user_count() -> dict[str, PairMeasure]:
+    return {"common_users": PairMeasure(F.sum, F.lit(1))}
+
+
 def _stripes(entries: DataFrame, carried: list[str], layout: _Layout) -> DataFrame:
     """Per entry and tile of its basket, that tile's more popular entries as ``other_`` arrays."""
     if layout.tile_counts is None:
@@ -150,8 +171,8 @@ def _stripes_between_tiles(tiles: DataFrame, carried: list[str]) -> DataFrame:
     )
 
 
-def _count_stripes(
-    stripes: DataFrame,
+def _count(
+    entries: DataFrame,
     carried: list[str],
     measures: Mapping[str, PairMeasure],
     min_users: int,
@@ -159,6 +180,7 @@ def _count_stripes(
 ) -> DataFrame:
     """Count inside each shard of an anchor's audience, then add up the shards."""
     shards = shard_count("audience", USERS_PER_SHARD)
+    stripes = _stripes(entries, carried, layout)
     gathered = stripes.withColumn("shard", shard_of("user_id", shards)).repartition(
         layout.tasks, "movie_id", "shard"
     )
@@ -172,20 +194,63 @@ def _count_stripes(
     return _combine(per_shard.where((F.col("common_users") >= min_users) | (shards > 1)), measures)
 
 
-def _add_giants(
-    counts: DataFrame,
-    giant_entries: DataFrame,
+def _count_around_giants(
+    entries: DataFrame,
     carried: list[str],
     measures: Mapping[str, PairMeasure],
+    min_users: int,
+    layout: _Layout,
 ) -> DataFrame:
-    """Add what each giant basket contributes to the pairs that are already known."""
-    held = materialize(giant_entries.select("user_id", *carried))
-    as_other = held.toDF("user_id", *(f"other_{name}" for name in carried))
-    with_anchor = lookup(counts.select(*_PAIR, "audience"), held, "movie_id")
-    shares = lookup(with_anchor, as_other, ["user_id", "other_movie_id"]).select(
-        *_PAIR, "audience", *(measure.value.alias(name) for name, measure in measures.items())
+    """Count the ordinary baskets, and add the giants' share of each pair that may have enough."""
+    held = materialize(layout.giants.join_to(entries, "user_id", "semi"))
+    holders = F.struct(*(F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in (0, 1)))
+    movies, found = materialize_measuring(
+        held.groupBy("movie_id", "audience").agg(
+            holders.alias("holders"), F.count("*").alias("giants")
+        ),
+        most=F.max("giants"),
+    )
+    ordinary = layout.giants.join_to(entries, "user_id", "anti")
+    counts = materialize(_count(ordinary, carried, measures, min_users - found["most"], layout))
+    wanted = counts.select(*_PAIR, "audience")
+    if found["most"] >= min_users:
+        shared = movies.where(F.col("giants") >= min_users)
+        wanted = wanted.union(_pairs_among_giants(held, shared, min_users)).distinct()
+
+    as_anchor = held.select("user_id", *carried)
+    as_other = as_anchor.toDF("user_id", *(f"other_{name}" for name in carried))
+    shares = lookup(lookup(wanted, as_anchor, "movie_id"), as_other, ["user_id", "other_movie_id"])
+    values = (measure.value.alias(name) for name, measure in measures.items())
+    return _combine(counts.unionByName(shares.select(*_PAIR, "audience", *values)), measures)
+
+
+def _pairs_among_giants(held: DataFrame, movies: DataFrame, min_users: int) -> DataFrame:
+    """The pairs that giants alone hold often enough, found with one movie per set of holders."""
+    kinds = materialize(
+        movies.groupBy("holders").agg(
+            F.min("movie_id").alias("kind"), shard_count(F.count("*"), TILE_SIZE).alias("tiles")
+        )
+    )
+    examples = materialize(lookup(held, kinds.selectExpr("kind AS movie_id"), "movie_id", "semi"))
+    layout = _Layout.measure(examples, set_aside_giants=False)
+    counted = _count(examples, ["movie_id"], _user_count(), min_users, layout)
+    linked = materialize(counted.where(F.col("common_users") >= min_users).select(*_PAIR))
+    partners = linked.union(linked.select(*reversed(_PAIR))).union(kinds.select("kind", "kind"))
+    tiled = lookup(partners.toDF("own_kind", "kind"), kinds, "kind").select(
+        "own_kind", "kind", every_shard(F.col("tiles")).alias("tile")
+    )
+
+    entry, tile = F.struct("audience", "movie_id"), shard_of("movie_id", F.col("tiles"))
+    members = materialize(salted_join(movies, kinds, "holders"))
+    anchors = members.select(F.col("kind").alias("own_kind"), entry.alias("anchor"))
+    others = members.select("kind", tile.alias("tile"), entry.alias("other"))
+    return (
+        salted_join(anchors, tiled, "own_kind")
+        .repartition("kind", "tile")
+        .join(others, ["kind", "tile"])
+        .where(F.col("anchor") < F.col("other"))
+        .select("anchor.movie_id", "other.movie_id", "anchor.audience")
     )
-    return _combine(counts.unionByName(shares), measures)
 
 
 def _combine(partial_counts: DataFrame, measures: Mapping[str, PairMeasure]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -140,6 +141,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int, every: float) -> Iterator[None]:
+    """Forget all map output every so many seconds, which is what losing executors looks like."""
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def keep_losing_output():
+        for _ in range(times):
+            if not finished.wait(every):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing_output)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
     """Start ``check`` with the parameters of every selected test that uses the fixture.
 

@@ -88,19 +88,14 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_bucket_that_spans_partitions_is_whole_and_sorted(spark, monkeypatch):
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_a_bucket_that_spans_partitions_is_one_sorted_row(spark, partitions):
     rng = random.Random(2)
     rows = [(rng.choice(["same", f"title {n}"]), rng.choice([1, 1, 1, n])) for n in range(400)]
     counts = frame(spark, rows, "title string, like_count bigint").repartition(5)
     expected = {count: sorted(t for t, c in rows if c == count) for _, count in rows}
-    assert_same_rows(likes.bucket_lists(counts).drop("page"), expected.items())
-
-    monkeypatch.setattr(likes, "MAX_BUCKET_BYTES", 1_000)
-    pages = defaultdict(list)
-    for count, _, titles in rows_of(likes.bucket_lists(counts)):
-        pages[count].append(titles)
-    assert {count: sum(parts, []) for count, parts in pages.items()} == expected
-    assert [count for count, parts in pages.items() if len(parts) > 1] == [1]
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert_same_rows(likes.bucket_lists(counts), expected.items())
 
 
 @pytest.mark.parametrize(("aggregate", "brute_force"), [(F.min, min), (F.max, max), (F.sum, sum)])
@@ -128,8 +123,10 @@ def test_running_aggregates_carry_over_slices(spark, aggregate, brute_force):
         (1, {"TILE_SIZE": 4, "GIANT_BASKET_SIZE": 10}),
         (3, {"TILE_SIZE": 4, "GIANT_BASKET_SIZE": 10, "USERS_PER_SHARD": 5}),
         (4, {"TILE_SIZE": 20, "GIANT_BASKET_SIZE": 20}),
+        (2, {"TILE_SIZE": 4}),
+        (2, {"TILE_SIZE": 2, "GIANT_BASKET_SIZE": 5, "GIANT_PAIR_SHARE": 0}),
     ],
-    ids=["plain", "tiles", "tiles, shards and more giants than can be held", "giants"],
+    ids=["plain", "single users", "shards and giants", "few giants", "tiles", "many giants"],
 )
 def test_pair_counts_are_exact(monkeypatch, baskets, entries, min_users, limits):
     for name, value in limits.items():
@@ -182,7 +179,9 @@ def test_no_similar_pair_is_missed(monkeypatch, baskets, entries, threshold, min
     assert_same_rows(found, expected)
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
+@pytest.mark.parametrize("shard_size", [20, 1_000], ids=["salted", "unsalted"])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, monkeypatch, shard_size):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", shard_size)
     chain = [(node, node + 1) for node in range(300)]
     star = [(leaf, -1) for leaf in range(1_000, 1_200)]
     links = [*chain, *star, (2_000, 2_001), (2_001, 2_000), (2**60, 2**60)]

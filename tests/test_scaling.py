@@ -1,7 +1,6 @@
 """Properties of the physical plans that only matter at scale."""
 
 import re
-import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,6 +16,7 @@ from tests.support import (
     STATEMENTS,
     assert_matches_sql,
     executed_plan,
+    losing_shuffle_output,
     rows_of,
     settings,
     write_text_files,
@@ -76,6 +76,8 @@ def test_a_table_too_large_to_broadcast_is_salted(spark, monkeypatch, hot_rows,
         "favorite_names",
         "stream_favorite_names",
         "co_favorite_pairs",
+        "favorite_genre_per_user",
+        "user_rating_profiles",
         "recommend_unseen_popular",
         "recommend_from_fellow_fans",
     ],
@@ -105,6 +107,15 @@ def test_a_basket_with_a_third_of_all_rows_is_never_unpacked(spark):
     assert rows_of(counted.groupBy("common_users").count()) == [(3, movies // 2)]
 
 
+def test_no_number_of_giant_baskets_is_unpacked(spark):
+    """Unpacked, these five would come to over six billion pairs."""
+    movies = 250_000
+    giants = spark.range(movies).selectExpr("-1 - id div 50000 AS user_id", "id AS movie_id")
+    couples = spark.range(movies).selectExpr("id div 2", "id")
+    counted = count_pairs(giants.union(couples), min_users=2)
+    assert rows_of(counted.groupBy("common_users").count()) == [(2, movies // 2)]
+
+
 def test_pinned_rows_are_balanced_and_never_shuffled_again(spark, monkeypatch, hot_rows):
     monkeypatch.setattr(matrix, "ROWS_PER_SHARD", 500)
     monkeypatch.setattr(matrix, "ROWS_PER_PARTITION", 5_000)
@@ -156,20 +167,5 @@ def test_shuffles_are_sized_by_the_input_unless_chosen(spark, monkeypatch, tmp_p
 
 @pytest.mark.parametrize("name", ["titles_by_count", "order_by_key", "quality_counters"])
 def test_results_survive_the_loss_of_shuffle_output(spark, odd_dir, name):
-    """Forgetting all map output every so often is what losing the executors looks like."""
-    environment = spark._jsc.sc().env()
-    finished = threading.Event()
-
-    def keep_losing_output():
-        for _ in range(20):
-            if not finished.wait(0.25):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=keep_losing_output)
-    saboteur.start()
-    try:
-        with settings(spark, AS_IF_HUGE):
-            assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
-    finally:
-        finished.set()
-        saboteur.join()
+    with losing_shuffle_output(spark, times=20, every=0.25), settings(spark, AS_IF_HUGE):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
