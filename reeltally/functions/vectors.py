@@ -33,11 +33,6 @@ def length(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def distance(left: str, right: str) -> Column:
-    """The Euclidean distance."""
-    return length(F.zip_with(left, right, lambda x, y: x - y))
-
-
 def unit(vector: str) -> Column:
     """The vector scaled to length 1. The zero vector stays as it is."""
     lengths = F.array_repeat(length(vector), F.size(vector))

@@ -1,25 +1,30 @@
 """K-means over a column of vectors, and taste segments by genre."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from reeltally.functions.vectors import distance
-from reeltally.operators.catalog import genre_sizes, movie_genres
+from reeltally.operators.catalog import movie_genres, ranked_genres
 from reeltally.operators.joins import LookupTable
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import write_table
 
-KMEANS_OPTIONS = {"seed": 1, "maxIter": 20, "tol": 0.005}
+logger = logging.getLogger(__name__)
+
+# K-means runs until no center moves by more than ``tol``, which it always comes to.
+KMEANS_OPTIONS = {"seed": 1, "maxIter": 2**31 - 1, "tol": 0.005}
 POINTS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 
 
 def with_cluster(rows: DataFrame, key: str, name: str, clusters: int) -> DataFrame:
-    """Add the number, from 0, of each row's k-means cluster by its ``vector``.
+    """Add the number, from 0, of each row's k-means cluster by its ``vector``, dense or sparse.
 
     K-means draws its start by position, so it is given the rows in an order that follows from
     their ``key`` alone. The same rows then give the same clusters in every run.
@@ -27,11 +32,14 @@ def with_cluster(rows: DataFrame, key: str, name: str, clusters: int) -> DataFra
     points, counted = materialize_measuring(rows, points=F.count("*"))
     if not counted["points"]:
         return points.limit(0).withColumn(name, F.lit(0))
-    featured = points.withColumn("features", array_to_vector("vector"))
+    is_array = points.schema["vector"].dataType != VectorUDT()
+    features = array_to_vector("vector") if is_array else F.col("vector")
+    featured = points.withColumn("features", features)
     partitions = max(MIN_PARTITIONS, counted["points"] // POINTS_PER_PARTITION)
     # The block solver fails if there are fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, predictionCol=name, solver="row", **KMEANS_OPTIONS)
     model = kmeans.fit(featured.repartition(partitions, key).sortWithinPartitions(key))
+    logger.info("k-means settled after %d iterations", model.summary.numIter)
     return model.transform(featured).drop("features")
 
 
@@ -41,31 +49,67 @@ def cluster_users_by_taste(
     """Each user's ``segment`` by the shares of genres among their movies.
 
     ``distance`` is how far the user is from the mean of the segment. Those means are written to
-    ``centers_path`` as ``segment``, ``genre`` and ``share``.
+    ``centers_path`` as ``segment``, ``genre`` and ``share``. Tastes are sparse, so a user costs
+    only as much as the genres that they rate.
     """
-    genres = LookupTable(movie_genres(movies))
-    names = F.lit(list(genre_sizes(genres.rows))).cast("array<string>")
-    tallies = (
-        genres.join_to(rated_movies(ratings), "movie_id")
-        .groupBy("user_id", "genre")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("counts"),
-            F.sum("count").alias("total"),
-        )
+    genres = materialize(movie_genres(movies))
+    axes = LookupTable(ranked_genres(genres).drop("size"))
+    tastes = _tastes(ratings, LookupTable(axes.join_to(genres, "genre").drop("genre")), axes.rows)
+    users = materialize(with_cluster(tastes, "user_id", "segment", segments).drop("vector"))
+    entries = users.select("user_id", "segment", F.inline("taste"))
+
+    # One row per segment, so these broadcasts do not grow with the data.
+    sizes = F.broadcast(users.groupBy("segment").count())
+    centers = LookupTable(
+        entries.join(sizes, "segment")
+        .groupBy("segment", "position")
+        .agg((F.sum("share") / F.first("count")).alias("center"))
     )
-    shares = F.transform(
-        names, lambda genre: F.zeroifnull(F.try_element_at("counts", genre)) / F.col("total")
+    square, gap = F.pow("center", 2), F.pow(F.col("share") - F.col("center"), 2)
+    wholes = centers.rows.groupBy("segment").agg(
+        F.sum(square).alias("squares"), F.count("*").alias("genres")
     )
-    tastes = tallies.select("user_id", shares.alias("vector"))
-    users = with_cluster(tastes, "user_id", "segment", segments)
+    by_genre = (
+        axes.rows.withColumn("segment", F.explode(sizes.agg(F.collect_list("segment")).scalar()))
+        .join(centers.rows, ["segment", "position"], "left")
+        .select("segment", "genre", F.zeroifnull("center").alias("share"))
+    )
+    write_table(by_genre, centers_path)
 
-    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centers = materialize(users.groupBy("segment").agg(mean.alias("center")))
-    by_genre = F.explode(F.map_from_arrays(names, "center")).alias("genre", "share")
-    write_table(centers.select("segment", by_genre), centers_path)
-    # One row per segment, so the broadcast does not grow with the data.
-    return users.join(F.broadcast(centers), "segment").select(
-        "user_id", "segment", distance("vector", "center").alias("distance")
+    # In the genres that a user lacks, the whole of the center counts.
+    lacking = F.when(F.count("*") < F.first("genres"), F.first("squares") - F.sum(square))
+    return (
+        centers.join_to(entries, ["segment", "position"])
+        .join(F.broadcast(wholes), "segment")
+        .groupBy("user_id", "segment")
+        .agg(F.sqrt(F.sum(gap) + F.greatest(lacking, F.lit(0.0))).alias("distance"))
+    )
+
+
+def _tastes(ratings: DataFrame, genres: LookupTable, axes: DataFrame) -> DataFrame:
+    """Each user's ``taste`` as genre positions with shares, and the same as a sparse ``vector``."""
+    tallies = F.sort_array(F.collect_list(F.struct("position", "count")))
+    taste = F.transform(
+        "tallies",
+        lambda tally: F.struct(
+            tally["position"].alias("position"), (tally["count"] / F.col("total")).alias("share")
+        ),
+    )
+    # No function makes a sparse vector, but Spark reads one from the JSON of its four fields.
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(axes.count() + 1).alias("size"),
+        F.col("taste.position").alias("indices"),
+        F.col("taste.share").alias("values"),
+    )
+    holder = StructType([StructField("vector", VectorUDT())])
+    vector = F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
+    return (
+        genres.join_to(rated_movies(ratings), "movie_id")
+        .groupBy("user_id", "position")
+        .count()
+        .groupBy("user_id")
+        .agg(tallies.alias("tallies"), F.sum("count").alias("total"))
+        .select("user_id", taste.alias("taste"))
+        .withColumn("vector", vector)
     )

@@ -2,93 +2,119 @@
 
 Modularity is the share of high ratings that stay inside a community, less the share that would by
 chance. With the movies' communities fixed, every user can take their best one independently, and
-so can the movies in turn. Modularity therefore never falls, and there is none of the oscillation
-that plain label propagation shows on bipartite graphs. Clusters of the movies' taste vectors give
-the start, and communities that belong together are merged along the way.
+so can the movies in turn, without the oscillation that plain label propagation shows on bipartite
+graphs. Every movie starts as a community of its own, and after each two turns, communities that
+belong together merge (Liu and Murata, 2010). Their number follows from the data: labels, tallies
+and volumes are all tables. The links are pinned once, and only labels travel to them.
 """
 
 import logging
+import math
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.vectors import sum_vectors
-from reeltally.models.clustering import with_cluster
-from reeltally.models.embeddings import embed
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
+from reeltally.operators.matrix import PinnedRows, rating_matrix
 from reeltally.operators.picks import highly_rated_movies
-from reeltally.scratch import materialize
+from reeltally.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
 
-def fan_communities(
-    ratings: DataFrame, max_communities: int = 24, min_gain: float = 0.005
-) -> DataFrame:
+def fan_communities(ratings: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """One row per user and per movie with a high rating, and the community that it belongs to.
 
-    ``node_type`` is ``user`` or ``movie``, and ``node_id`` the id. Users and movies take turns at
-    changing community until the movies' turn raises modularity by no more than ``min_gain``.
+    ``node_type`` is ``user`` or ``movie``, and ``node_id`` the id. A community is named after the
+    movie that it grew from. Turns and merges go on while they gain over ``min_gain``.
     """
-    links = materialize(highly_rated_movies(ratings))
-    vectors = embed(links.withColumn("weight", F.lit(1.0))).movies
-    movies = with_cluster(vectors, "movie_id", "community_id", max_communities)
-    volumes = np.zeros(max_communities)
-    for community, volume in movies.groupBy("community_id").sum("audience").collect():
-        volumes[community] = volume
-
-    while True:
-        users, volumes, before = _take_turn(links, "user_id", movies, "movie_id", volumes)
-        movies, volumes, modularity = _take_turn(links, "movie_id", users, "user_id", volumes)
-        logger.info("%d communities, modularity %.4f", np.count_nonzero(volumes), modularity)
-        if modularity - before <= min_gain:
-            return _nodes(users, "user").union(_nodes(movies, "movie"))
-
-
-def _take_turn(
-    links: DataFrame, key: str, settled: DataFrame, settled_key: str, volumes: np.ndarray
-) -> tuple[DataFrame, np.ndarray, float]:
-    """Give each node on one side the community where its links most exceed chance, then merge.
-
-    A side's ``volumes`` are its communities' numbers of links. The result has this side's members
-    and volumes, and the modularity. Only the link counts between communities leave the cluster.
-    """
-    size = len(volumes)
-    tallies = ", ".join(f"count_if(community_id = {number})" for number in range(size))
-    chances = F.lit((volumes / max(volumes.sum(), 1)).tolist())
-    surpluses = F.zip_with("tallies", chances, lambda n, share: n - F.col("degree") * share)
-    best = F.array_position(surpluses, F.array_max(surpluses)) - 1
-    members = materialize(
-        lookup(links, settled.select(settled_key, "community_id"), settled_key)
-        .groupBy(key)
-        .agg(F.count("*").alias("degree"), F.expr(f"array({tallies})").alias("tallies"))
-        .select(key, "tallies", best.cast("int").alias("community_id"))
+    links = rated = materialize(highly_rated_movies(ratings))
+    for side in ("user", "movie"):
+        degrees = rated.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+        links = LookupTable(degrees).join_to(links, f"{side}_id")
+    links, found = materialize_measuring(links, total=F.count("*"))
+    total = max(found["total"], 1)
+
+    with rating_matrix(links, width=2) as matrix:
+        movies = matrix.by_movie.sizes.selectExpr(
+            "movie_id", "size AS degree", "movie_id AS community_id"
+        )
+        best, reached = None, -math.inf
+        while True:
+            users = materialize(_choose(_tally(matrix.by_movie, movies, "user"), "user", total))
+            tallies = materialize(_tally(matrix.by_user, users, "movie"))
+            movies, found = materialize_measuring(
+                _choose(tallies, "movie", total), modularity=F.zeroifnull(F.sum("surplus")) / total
+            )
+            logger.info("modularity %(modularity).4f", found)
+            gain, reached = found["modularity"] - reached, found["modularity"]
+            if gain > 0:
+                best = _nodes(users, "user").union(_nodes(movies, "movie"))
+            if gain <= min_gain:
+                return best
+            movies = materialize(_merge(movies, users, tallies, total))
+
+
+def _tally(links: PinnedRows, settled: DataFrame, side: str) -> DataFrame:
+    """Each node's ``links`` to each community of the other side, and the latter's ``volume``."""
+    labels = LookupTable(_volumes(settled)).join_to(settled, "community_id")
+    degree = F.col(f"{side}_degree").alias("degree")
+    return (
+        links.join(labels.drop("degree", "surplus"))
+        .groupBy(f"{side}_id", degree, "community_id", "volume")
+        .agg(F.count("*").alias("links"))
+    )
+
+
+def _choose(tallies: DataFrame, side: str, total: int) -> DataFrame:
+    """The community where each node's links exceed chance the most, by its ``surplus``."""
+    surplus = F.col("links") - F.col("degree") * (F.col("volume") / total)
+    best = F.max(F.struct(surplus.alias("surplus"), "community_id")).alias("best")
+    node = [f"{side}_id", "degree"]
+    return tallies.groupBy(*node).agg(best).select(*node, "best.*")
+
+
+def _merge(movies: DataFrame, users: DataFrame, tallies: DataFrame, total: int) -> DataFrame:
+    """Each community joins its best partner, if that one is larger and stays where it is."""
+    described = F.struct(
+        (F.col("users") + F.col("movies")).alias("volume"), F.col("id"), "users", "movies"
     )
-    between = np.zeros((size, size))
-    totals = members.groupBy("community_id").agg(sum_vectors("tallies", size))
-    for community, row in totals.collect():
-        between[community] = row
-
-    merged_into, modularity = _merge(between)
-    label = F.get(F.lit(merged_into.tolist()), "community_id").alias("community_id")
-    own_volumes = np.bincount(merged_into, between.sum(axis=1), size)
-    return members.select(key, label), own_volumes, modularity
-
-
-def _merge(between: np.ndarray) -> tuple[np.ndarray, float]:
-    """Merge the best pair of communities while that pays. Gives the new numbers and modularity."""
-    shares = between / max(between.sum(), 1)
-    surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    merged_into = np.arange(len(between))
-    while True:
-        membership = np.eye(len(between))[merged_into]
-        merged = membership.T @ surplus @ membership
-        gains = np.triu(merged + merged.T, k=1)
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[kept, absorbed] <= 0:
-            return merged_into, float(merged.trace())
-        merged_into[merged_into == absorbed] = kept
+    communities = (
+        _volumes(users).toDF("id", "users").join(_volumes(movies).toDF("id", "movies"), "id")
+    ).select("id", described)
+    ends = ["community_id", "own"]
+    between = (
+        lookup(tallies, movies.selectExpr("movie_id", "community_id AS own"), "movie_id")
+        .where(F.col("community_id") != F.col("own"))
+        .groupBy(F.least(*ends).alias("lesser"), F.greatest(*ends).alias("greater"))
+        .agg(F.sum("links").alias("links"))
+    )
+    between = lookup(between, communities.toDF("lesser", "one"), "lesser")
+    between = lookup(between, communities.toDF("greater", "other"), "greater")
+
+    one, other = F.col("one"), F.col("other")
+    chance = one.users * (other.movies / total) + other.users * (one.movies / total)
+    gain = F.col("links") - chance
+
+    def offer(chooser: Column, partner: Column) -> Column:
+        return F.struct(chooser.alias("chooser"), F.struct(gain, partner.alias("partner")))
+
+    moves = materialize(
+        between.where(gain > 0)
+        .select(F.inline(F.array(offer(one, other), offer(other, one))).alias("chooser", "offer"))
+        .groupBy("chooser")
+        .agg(F.max("offer")["partner"].alias("partner"))
+        .where(F.col("chooser") < F.col("partner"))
+        .selectExpr("chooser.id AS community_id", "partner.id AS target")
+    )
+    final = lookup(moves, moves.selectExpr("community_id AS target"), "target", "anti")
+    return lookup(movies, final, "community_id", "left").select(
+        "movie_id", "degree", F.coalesce("target", "community_id").alias("community_id")
+    )
+
+
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community_id").agg(F.sum("degree").alias("volume"))
 
 
 def _nodes(members: DataFrame, node_type: str) -> DataFrame:

@@ -7,7 +7,7 @@ joins and sums only, so unlike alternating least squares it never gathers a hit'
 task, and ids need not fit 32 bits.
 """
 
-import math
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,12 @@ from reeltally.operators.matrix import rating_matrix
 from reeltally.operators.picks import best_ratings
 from reeltally.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 DIMENSIONS = 16
-MIN_PASSES = 3
+
+# Passes end once one more raises the sum of the captured singular values by less than this share.
+TOLERANCE = 0.01
 
 # Directions this much weaker than the strongest are rounding noise, and are set to zero.
 _NEGLIGIBLE = 1e-12
@@ -47,7 +51,9 @@ def movie_embeddings(ratings: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
     return movies.select("movie_id", F.col("vector").cast("array<float>").alias("embedding"))
 
 
-def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> TasteSpace:
+def embed(
+    entries: DataFrame, dimensions: int = DIMENSIONS, tolerance: float = TOLERANCE
+) -> TasteSpace:
     """Embed a written table with one ``weight`` per ``user_id`` and ``movie_id``.
 
     Vectors stay plain sums between passes. The division on the way into a row or column and the
@@ -64,11 +70,14 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> TasteSpace:
         }
         way_out = 1 / F.sqrt(F.col("size") + matrix.by_movie.mean_size)
         movies = matrix.by_movie.sizes.withColumns({"vector": _noise(dimensions), "scale": way_out})
-        # The more movies, the less of a random start lies in the leading directions.
-        for _ in range(max(MIN_PASSES, math.ceil(math.log10(matrix.by_movie.key_count + 1)))):
+        captured = []
+        # The first pass starts from noise of any length, so its sum says nothing yet.
+        while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
             orthonormal = movies.withColumn("vector", project("vector", basis))
             movies = materialize(matrix.through_users(orthonormal, per_user, per_movie))
-            basis, axes = _orthogonalize(movies, dimensions)
+            basis, axes, singular_values = _orthogonalize(movies, dimensions)
+            captured.append(singular_values.sum())
+            logger.info("pass %d: singular values sum to %.4f", len(captured), captured[-1])
 
     principal = movies.select("movie_id", "audience", project("vector", axes).alias("vector"))
     movies = principal.withColumn("vector", unit("vector"))
@@ -86,10 +95,11 @@ def _noise(dimensions: int) -> Column:
     return F.transform(axes, lambda axis: F.xxhash64("movie_id", axis) / 2.0**63)
 
 
-def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, ...]:
     """Rotations onto the vectors' principal axes, strongest first: rescaled to 1, and as they are.
 
-    Only the small square matrix of the coordinates' inner products leaves the cluster.
+    They come with the singular value that each axis stands for. Only the small square matrix of the
+    coordinates' inner products leaves the cluster.
     """
     rows = (
         movies.select("vector", "scale", F.posexplode("vector").alias("axis", "coordinate"))
@@ -104,4 +114,4 @@ def _orthogonalize(movies: DataFrame, dimensions: int) -> tuple[np.ndarray, np.n
     directions *= np.copysign(1, directions.sum(axis=0))
     squares, axes = squares[::-1], directions.T[::-1]
     lengths = np.sqrt(np.where(squares > _NEGLIGIBLE * squares[0], squares, np.inf))
-    return axes / lengths[:, np.newaxis], axes
+    return axes / lengths[:, np.newaxis], axes, np.sqrt(lengths[np.isfinite(lengths)])

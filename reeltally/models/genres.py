@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalog import genre_sizes, movie_genres
+from reeltally.operators.catalog import movie_genres, ranked_genres
 from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
@@ -34,26 +34,34 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     """
     rated = materialize(rated_movies(ratings))
     genres = LookupTable(movie_genres(movies))
-    own_genres = genres.rows.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-    guesses = (
-        rated.select("movie_id")
-        .distinct()
-        .join(_polls(rated, genres), "movie_id", "left")
-        .join(own_genres, "movie_id", "left")
-        .select("movie_id", "genres", _winner(genre_sizes(genres.rows)).alias("predicted_genre"))
+    ranked = ranked_genres(genres.rows)
+    options = materialize(
+        _polls(rated, genres)
+        .unionByName(_fallbacks(rated, genres, ranked), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("movie_id", "genre")
+        .agg(*(F.max(name).alias(name) for name in ("votes", "stakes", "own")))
+    )
+    winners = (
+        LookupTable(ranked)
+        .join_to(options, "genre")
+        .groupBy("movie_id")
+        .agg(F.min(_standing()).alias("winner"), F.max("own").alias("own"))
     )
-    has_genres = F.col("genres").isNotNull()
-    is_right = F.array_contains("genres", F.col("predicted_genre"))
+    has_genres = F.col("own").eqNullSafe(1)
     written, measured = materialize_measuring(
-        guesses, accuracy=F.try_divide(F.count_if(is_right), F.count_if(has_genres))
+        rated.select("movie_id").distinct().join(winners, "movie_id", "left"),
+        accuracy=F.try_divide(F.count_if(F.col("winner.own") == 1), F.count_if(has_genres)),
     )
     logger.info("accuracy on movies with known genres: %(accuracy)s", measured)
-    predictions = written.select("movie_id", has_genres.alias("has_genres"), "predicted_genre")
+    predictions = written.select(
+        "movie_id", has_genres.alias("has_genres"), F.col("winner.genre").alias("predicted_genre")
+    )
     return GenreGuesses(predictions, measured["accuracy"])
 
 
 def _polls(rated: DataFrame, genres: LookupTable) -> DataFrame:
-    """Each movie's ``poll``: per genre, its raters' ``votes`` and their ``stakes`` in one movie."""
+    """Per movie and genre, the movie's raters' ``votes`` and their ``stakes`` in one movie."""
     stakes = rated.groupBy("user_id").agg(F.ceil(VOTES_PER_USER / F.count("*")).alias("stake"))
     voters = (
         genres.join_to(rated, "movie_id")
@@ -63,31 +71,37 @@ def _polls(rated: DataFrame, genres: LookupTable) -> DataFrame:
         .agg(F.collect_list(F.struct("genre", "movies")).alias("ballot"))
         .join(stakes, "user_id")
     )
-    tally = F.struct(
-        F.sum(F.col("stake") * F.col("movies")).alias("votes"), F.sum("stake").alias("stakes")
-    )
     return (
         lookup(rated, voters, "user_id")
         .select("movie_id", "stake", F.inline("ballot"))
         .groupBy("movie_id", "genre")
-        .agg(tally.alias("tally"))
-        .groupBy("movie_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "tally"))).alias("poll"))
+        .agg(F.sum(F.col("stake") * F.col("movies")).alias("votes"), F.sum("stake").alias("stakes"))
     )
 
 
-def _winner(sizes: dict[str, int]) -> Column:
-    """The best of the genres that other movies have; ties go to more movies, then by name.
+def _fallbacks(rated: DataFrame, genres: LookupTable, ranked: DataFrame) -> DataFrame:
+    """The genres that could win without votes, and whether they are the movie's ``own``.
 
-    Votes are divided by the root of the genre's size, or the largest genres would win too often.
+    That is one of its own or the largest of the others, which is either the largest of all or next
+    in size to one of its own.
     """
+    movies = rated.select("movie_id").distinct()
+    following = ranked.selectExpr("position - 1 AS position", "genre AS next")
+    neighbors = LookupTable(ranked.join(following, "position", "left").select("genre", "next"))
+    own = neighbors.join_to(genres.rows, "genre").join(movies, "movie_id")
+    largest = ranked.where(F.col("position") == 1).select("genre").scalar()
+    return (
+        own.select("movie_id", "genre", F.lit(1).alias("own"))
+        .union(own.select("movie_id", "next", F.lit(0)))
+        .union(movies.select("movie_id", largest, F.lit(0)))
+    )
 
-    def standing(genre: Column, size: Column) -> Column:
-        own = F.zeroifnull(F.array_contains("genres", genre).cast("int"))
-        tally = F.try_element_at("poll", genre)
-        votes, others = F.zeroifnull(tally["votes"] - own * tally["stakes"]), size - own
-        return F.when(others > 0, F.struct(-votes / F.sqrt(others), -others, genre.alias("genre")))
 
-    names = F.lit(list(sizes)).cast("array<string>")
-    counts = F.lit(list(sizes.values())).cast("array<bigint>")
-    return F.array_min(F.zip_with(names, counts, standing))["genre"]
+def _standing() -> Column:
+    """Least for the best genre that other movies have; ties go to more movies, then by name.
+
+    Votes are divided by the root of the genre's size, or the largest genres would win too often.
+    """
+    own = F.col("own")
+    votes, others = F.col("votes") - own * F.col("stakes"), F.col("size") - own
+    return F.when(others > 0, F.struct(-votes / F.sqrt(others), -others, "genre", "own"))

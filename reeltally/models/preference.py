@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.likes import tie_shared_like_counts
+from reeltally.operators.components import connected_components
 from reeltally.operators.fixed_point import solve
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.matrix import pin, rating_matrix
 from reeltally.operators.picks import rated_movies, top_picks
 from reeltally.scratch import materialize
@@ -59,13 +60,17 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
     exposure sums ``1 / total strength of the user's movies`` over the movie's users. If
     ``(wins + 1) / strength - exposure`` is within ``e`` of 1 for every movie, then every strength
     is within about a share ``e`` of the truth. The solver works on logarithms.
+
+    The picks only fix ratios among movies that users connect, and the weak prior alone would take
+    thousands of steps to set the level of each such group. The equations imply that its strengths
+    average 1, so every step starts by scaling them to that.
     """
     entries = materialize(rated_movies(ratings))
     wins = tie_shared_like_counts(ratings).select("movie_id", F.col("shared_likes").alias("wins"))
     start = materialize(
-        wins.union(entries.select("movie_id", F.lit(0.0)))
-        .groupBy("movie_id")
-        .agg(F.sum("wins").alias("wins"), F.lit(0.0).alias("value"))
+        _rival_groups(entries)
+        .join(wins, "movie_id", "left")
+        .withColumns({"wins": F.zeroifnull("wins"), "value": F.lit(0.0)})
     )
     strength = F.exp("value")
     per_user = {"share": 1 / F.sum("strength")}
@@ -82,9 +87,19 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
     with rating_matrix(entries) as matrix:
 
         def step(movies: DataFrame) -> DataFrame:
+            levels = movies.groupBy("group").agg(F.log(F.avg(strength)).alias("level"))
+            leveled = LookupTable(levels).join_to(movies, "group")
+            movies = leveled.withColumn("value", F.col("value") - F.col("level"))
             strengths = movies.select("movie_id", strength.alias("strength"))
             exposures = matrix.through_users(strengths, per_user, per_movie)
             return movies.join(exposures, "movie_id").withColumns(update)
 
         solved = solve(start, step, relative_error / (1 + relative_error), _MAX_LEAP)
     return solved.select("movie_id", strength.alias("strength"))
+
+
+def _rival_groups(entries: DataFrame) -> DataFrame:
+    """Each movie's ``group``: the movies that it is connected with through common users."""
+    firsts = LookupTable(entries.groupBy("user_id").agg(F.min("movie_id").alias("first")))
+    links = firsts.join_to(entries, "user_id").select("movie_id", "first").distinct()
+    return connected_components(links).toDF("movie_id", "group")

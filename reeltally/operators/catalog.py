@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.titles import cut_title, genre_list
 from reeltally.operators.joins import LookupTable, lookup
+from reeltally.operators.ordering import number_rows
+from reeltally.scratch import materialize, materialize_measuring
 
 # The tags that tell picks from catalog entries in a tagged union.
 PICK_TAG = "U"
 CATALOG_TAG = "M"
 
-MAX_GENRES = 10_000
-
 
 def one_name_per_movie(catalog: DataFrame, name: str = "movie_name") -> DataFrame:
     """Each named movie's bytewise greatest name, a choice that does not depend on row order."""
@@ -63,12 +63,11 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_sizes(genres: DataFrame) -> dict[str, int]:
-    """The number of movies in each genre, by genre name, for models with one slot per genre."""
-    rows = genres.groupBy("genre").count().take(MAX_GENRES + 1)
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"the catalog has over {MAX_GENRES} genres; is that the right column?")
-    return dict(sorted(rows))
+def ranked_genres(genres: DataFrame) -> DataFrame:
+    """Each ``genre``, its ``size`` in movies, and its ``position``: largest first, then by name."""
+    sizes = genres.groupBy("genre").agg(F.count("*").alias("size"))
+    written, found = materialize_measuring(sizes, genres=F.count("*"))
+    return materialize(number_rows(written, [], [F.desc("size"), "genre"], found["genres"]))
 
 
 def tagged_union(picks: DataFrame, catalog: DataFrame) -> DataFrame:

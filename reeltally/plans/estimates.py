@@ -23,8 +23,8 @@ def approx_genre_reach(spark: SparkSession, data_dir: str, keep_in: str | None =
     again.
     """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    sketches = estimates.store_genre_sketches(ratings, movies, kept_path(spark, keep_in, "sketches"))
-    return estimates.genre_reach(sketches)
+    path = kept_path(spark, keep_in, "sketches")
+    return estimates.genre_reach(estimates.store_genre_sketches(ratings, movies, path))
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ class KeyedTable(_CommittedTable):
     ) -> DataFrame:
         """The stored rows, before a version, that agree with any of ``rows`` in some columns.
 
-        ``rows`` should be a written table. If it has the first key, its range there limits the scan.
+        ``rows`` should be a written table. Its range in the first key, if any, limits the scan.
         """
         if before and self.keys[0] in on:
             lead = F.col(self.keys[0])

@@ -68,7 +68,8 @@ class BucketTracker(StreamJob):
         named_picks = accepted(parse_named_picks(locate(batch)), "movie_name")
         former = self.counts.revise(version, count_likes(named_picks), sum_likes)
         entered = self.counts.written_at(version)
-        touched = materialize(self.buckets.rows_like(former.union(entered), ["like_count"], version))
+        moves = former.union(entered)
+        touched = materialize(self.buckets.rows_like(moves, ["like_count"], before=version))
         listed = touched.select(F.explode("titles").alias("title"), "like_count")
         rebuilt = bucket_lists(listed.join(entered, "title", "anti").union(entered))
         sized = rebuilt.withColumn("title_count", F.size("titles").cast("bigint"))

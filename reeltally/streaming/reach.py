@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Late rows scatter a batch over the calendar. The narrowest gaps are closed to leave so many ranges.
+# Late rows scatter a batch over the calendar. Narrow gaps are closed to leave so many ranges.
 MAX_RANGES = 32
 
 

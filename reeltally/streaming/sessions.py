@@ -60,7 +60,7 @@ def _spans(ratings: DataFrame) -> DataFrame:
 
 def _touches_days(first: Column, last: Column) -> Column:
     day, gap = F.lit(micros(timedelta(days=1))), micros(SESSION_GAP)
-    opens, closes = F.timestamp_micros(first * day - gap), F.timestamp_micros(last * day + day + gap)
+    opens, closes = map(F.timestamp_micros, (first * day - gap, (last + 1) * day + gap))
     return (F.col("session_start") <= closes) & (F.col("session_end") >= opens)
 
 

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.models import clustering, embeddings, genres, prediction, recommender
+from reeltally.models import clustering, embeddings, genres, prediction, preference, recommender
 from reeltally.models.biases import BiasModel
+from reeltally.operators import fixed_point
 from reeltally.operators.picks import rated_movies
 from reeltally.plans import definitions as sql
 from reeltally.plans.models import TRAINING_CUTOFF
@@ -57,8 +58,23 @@ def islands_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, islands_dir, taste_dir, odd_dir):
-    paths = {"islands_dir": islands_dir, "taste_dir": taste_dir, "odd_dir": odd_dir}
+def cliques_dir(tmp_path_factory):
+    """A hundred groups in which five users rate the same four movies, which have 50 genres each."""
+    at = datetime(2024, 1, 1, tzinfo=UTC)
+    ratings = [(u, u // 5 * 4 + m, 5.0, at, at) for u in range(500) for m in range(4)]
+    own = ["|".join(f"Tag {movie}-{tag}" for tag in range(50)) for movie in range(400)]
+    movies = [(movie, "Title", f"Group {movie // 4}|{tags}") for movie, tags in enumerate(own)]
+    return write_data_dir(tmp_path_factory.mktemp("cliques"), ratings=ratings, movies=movies)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, islands_dir, taste_dir, odd_dir, cliques_dir):
+    paths = {
+        "islands_dir": islands_dir,
+        "taste_dir": taste_dir,
+        "odd_dir": odd_dir,
+        "cliques_dir": cliques_dir,
+    }
     yield from side_by_side(request, lambda name, data: rows_of(QUERIES[name](spark, paths[data])))
 
 
@@ -103,6 +119,21 @@ def test_strengths_solve_their_equations(found, islands_dir):
     assert dict(found) == pytest.approx(dict(zip(movies, expected)), rel=0.01)
 
 
+def test_strengths_settle_in_many_large_isolated_groups(spark, monkeypatch):
+    """In a group whose users all rate all its movies, strengths are proportional to wins plus 1."""
+    monkeypatch.setattr(fixed_point, "MAX_STEPS", 30)
+    rng, rows, expected = np.random.default_rng(1), [], {}
+    for group in range(40):
+        size, users = 2 + group % 3, 1_000 + 50 * group
+        picks = rng.choice(size, users, p=rng.dirichlet(np.ones(size)))
+        for user, pick in enumerate(picks, start=10_000 * group):
+            rows += [(user, 10 * group + m, 5.0 if m == pick else 1.0) for m in range(size)]
+        credit = np.bincount(picks, minlength=size) + 1
+        expected |= dict(enumerate(credit / credit.mean(), start=10 * group))
+    ratings = materialize(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"))
+    assert dict(rows_of(preference.pick_strengths(ratings))) == pytest.approx(expected, rel=0.01)
+
+
 @runs("debiased_movie_ratings", "islands_dir")
 def test_debiased_ratings_are_the_ridge_solution(found, islands_dir):
     users, movies, scores = dense(exact(islands_dir, "FROM scores"))
@@ -270,6 +301,34 @@ def test_communities_are_at_least_as_dense_as_the_planted_ones(request, found, d
     assert modularity([row[2] for row in found]) >= max(planted - 0.01, 0)
 
 
+@runs("fan_communities", "cliques_dir")
+def test_every_isolated_group_is_a_community_of_its_own(found):
+    groups = {(node // (5 if kind == "user" else 4), community) for kind, node, community in found}
+    assert len(found) == 900 and len(groups) == len({community for _, community in groups}) == 100
+
+
+@runs("predict_missing_genres", "cliques_dir")
+def test_genres_are_predicted_among_twenty_thousand(found):
+    assert found == [(movie, True, f"Group {movie // 4}") for movie in range(400)]
+
+
+@runs("cluster_users_by_taste", "cliques_dir")
+def test_users_are_clustered_over_twenty_thousand_genres(found):
+    assert len(found) == 500 and len({segment for _, segment, _ in found}) == 8
+    assert len({(user // 5, segment) for user, segment, _ in found}) == 100
+
+
+def test_embedding_goes_on_until_it_has_the_leading_singular_values(spark, taste_dir, caplog):
+    _, _, rated = dense(exact(taste_dir, "SELECT DISTINCT user_id, movie_id, 1 FROM eligible"))
+    rows, columns = (sums + sums.mean() for sums in (rated.sum(axis=1), rated.sum(axis=0)))
+    leading = np.linalg.svd(rated / np.sqrt(np.outer(rows, columns)), compute_uv=False)[:TASTES]
+    entries = rated_movies(read_ratings(spark, taste_dir)).withColumn("weight", F.lit(1.0))
+    with caplog.at_level("INFO", embeddings.logger.name):
+        embeddings.embed(materialize(entries), TASTES, tolerance=0.001)
+    sums = [record.args[1] for record in caplog.records if record.threadName == "MainThread"]
+    assert sums[-1] == pytest.approx(leading.sum(), rel=0.002) and sums[-2] > 1.001 * sums[-3]
+
+
 def test_models_do_not_depend_on_row_order_or_partitioning(spark, taste_dir):
     rated = rated_movies(read_ratings(spark, taste_dir)).withColumn("weight", F.lit(1.0))
 

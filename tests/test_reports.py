@@ -125,4 +125,5 @@ def test_correlations_keep_nine_decimals_on_nearly_equal_scores(check, step):
     scores = {movie: [4.1 + step * level for level in levels[movie]] for movie in levels}
     ratings = [rated(user, m, score) for m in scores for user, score in enumerate(scores[m])]
     centered = ([float(Fraction(x) - Fraction(4.1)) for x in scores[movie]] for movie in scores)
-    check("movie_rating_correlations", ratings, [(1, 2, 10, 3, 3, round(correlation(*centered), 9))])
+    expected = round(correlation(*centered), 9)
+    check("movie_rating_correlations", ratings, [(1, 2, 10, 3, 3, expected)])

@@ -220,7 +220,8 @@ def test_a_file_with_an_old_date_is_counted_once(spark, tmp_path, kind):
         if kind == "parquet":
             days = DailyRatingTracker(spark, folder).catch_up(str(inbox)).days.read()
             return rows_of(days.select("rating_count"))
-        return rows_of(BucketTracker(spark, folder).catch_up(str(inbox)).counts.read().drop("title"))
+        counts = BucketTracker(spark, folder).catch_up(str(inbox)).counts.read()
+        return rows_of(counts.select("like_count"))
 
     deliver(0)
     assert counted_after_a_restart() == [(1,)]
@@ -231,7 +232,9 @@ def test_a_file_with_an_old_date_is_counted_once(spark, tmp_path, kind):
     assert counted_after_a_restart() == [(2,)]
 
 
-@pytest.mark.parametrize(("job_class", "name"), [(TrendingChart, "votes"), (SessionTracker, "sessions")])
+@pytest.mark.parametrize(
+    ("job_class", "name"), [(TrendingChart, "votes"), (SessionTracker, "sessions")]
+)
 def test_a_batch_reads_only_the_stored_days_near_its_own(spark, tmp_path, job_class, name):
     days = [NOON + timedelta(days=day) for day in range(400)]
     job = job_class(spark, str(tmp_path / "job"))
@@ -256,7 +259,8 @@ def test_a_batch_fetches_each_stored_table_once(spark, odd_dir, tmp_path, name):
             deliver_ratings(inbox, [(1, 1 + 2 * number, 4.0 + number, NOON, NOON)])
         else:
             write_text_files(inbox, {f"load-{number}": ["1\tOld Film (1950)"]})
-    with patch.object(KeyedTable, "_overlay", autospec=True, side_effect=KeyedTable._overlay) as read:
+    overlay = KeyedTable._overlay
+    with patch.object(KeyedTable, "_overlay", autospec=True, side_effect=overlay) as read:
         job.catch_up(str(inbox), files_per_batch=1)
     assert set(Counter(call.args[0].path for call in read.call_args_list).values()) == {1}
 
