@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reeltally import filesystem
 from reeltally.llm import warc
 from reeltally.llm.corpus import or_empty
-from reeltally.llm.runtime import checkpoint, freeing_shuffles
+from reeltally.llm.runtime import checkpoint, lean_steps
 from reeltally.operators.joins import salted_join
 
 PAYLOAD_SCHEMA = "address binary, payload binary"
@@ -116,7 +116,7 @@ def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     """Headers are written last, so an archive that has them has all its payloads."""
     spark = headers.sparkSession
     distinct = payloads.distinct().select(_address(F.col("payload")), "payload")
-    with freeing_shuffles(spark):
+    with lean_steps(spark):
         _write(distinct, path, "payloads")
         stored = _table(spark, path, "payloads", PAYLOAD_SCHEMA)
         if stored.groupBy("address").count().where(F.col("count") > 1).count():

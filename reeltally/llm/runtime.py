@@ -29,7 +29,13 @@ Columns = dict[str, object]
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
 BLOCK_BYTES = 2**20
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Settings for the steps that an operator runs itself, unless the session has chosen a value.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The default batches are sized for short rows. With documents they take tens of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def map_batches(
@@ -79,18 +85,18 @@ def in_blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBa
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, free the shuffles behind them, and read them again."""
-    with freeing_shuffles(rows.sparkSession):
+    with lean_steps(rows.sparkSession):
         return materialize(rows)
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffles of each write in the block as soon as the write ends.
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Run the block's writes in small batches, and free the shuffles of each as soon as it ends.
 
     A written table survives the loss of any executor, so nothing will read those shuffles again.
     A job then needs the disk of its largest step, not that of all its steps.
     """
-    changed = apply_defaults(spark, _FREE_SHUFFLES)
+    changed = apply_defaults(spark, STEP_SETTINGS)
     try:
         yield
     finally:
