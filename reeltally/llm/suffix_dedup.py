@@ -151,7 +151,7 @@ def _gather(chunks: Iterable[Runs], size: int) -> Iterator[Runs]:
 
 def _parcels(runs: Runs, shards: np.ndarray, findings: np.ndarray) -> Columns:
     """A row with the compressed runs for each shard, and one that takes the findings along."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor().compress
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(opens_run(shards[order]))
     rows = [(int(shards[0]) if len(runs) else 0, b"", b"", findings.tobytes())]

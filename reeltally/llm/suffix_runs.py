@@ -5,6 +5,7 @@ there of a third of that length, so equal suffixes have equal anchors. Neighbori
 share their anchor, and are kept as one run that holds their bytes once.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,6 +28,8 @@ from reeltally.llm.arrays import (
 MIN_DEPTH, MAX_DEPTH = 3, 256
 CHUNK_BYTES = 2**16
 
+_PLACE = np.dtype([("id_step", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("count", "u1")])
+
 
 @dataclass(frozen=True)
 class Runs:
@@ -69,7 +72,7 @@ class Runs:
                 doc_ids[rows],
                 (low + starts - bounds[rows]).astype(np.int32),
                 (anchors[starts] - starts).astype(np.uint8),
-                _rows(chunk, starts, counts, depth, width),
+                _rows(chunk, starts, counts, depth),
             )
 
     @classmethod
@@ -81,16 +84,18 @@ class Runs:
     @classmethod
     def from_bytes(cls, places: bytes, text: bytes, depth: int) -> "Runs":
         """The inverse of ``to_bytes``."""
-        rows = np.frombuffer(text, np.uint8).reshape(-1, _row_width(depth))
-        fields = np.frombuffer(places, np.uint8).reshape(-1, len(rows)).T
-        doc, start = fields[:, :8].copy().view(np.int64), fields[:, 8:12].copy().view(np.int32)
-        return cls(depth, doc.cumsum(), start.ravel(), fields[:, 12], rows)
+        fields = np.frombuffer(places, np.uint8).reshape(_PLACE.itemsize, -1).T.copy()
+        steps, start, anchor, count = (fields.view(_PLACE)[name].ravel() for name in _PLACE.names)
+        rows = np.zeros((len(count), _row_width(depth)), np.uint8)
+        rows[_filled(count, depth)] = np.frombuffer(text, np.uint8)
+        rows[:, -1] = count
+        return cls(depth, steps.cumsum(), start, anchor, rows)
 
     def to_bytes(self) -> tuple[bytes, bytes]:
-        """The places and the text. Ids are differences, in planes of bytes that compress well."""
-        columns = np.diff(self.doc, prepend=0), self.start, self.anchor
-        planes = (column.view(np.uint8).reshape(len(self), -1).T.tobytes() for column in columns)
-        return b"".join(planes), self.text.tobytes()
+        """The places, in planes of bytes that compress well, and the text without its padding."""
+        columns = np.diff(self.doc, prepend=0), self.start, self.anchor, self.count
+        places = np.rec.fromarrays(columns, _PLACE).view(np.uint8).reshape(len(self), -1)
+        return places.T.tobytes(), self.text[_filled(self.count, self.depth)].tobytes()
 
     def __len__(self) -> int:
         return len(self.doc)
@@ -147,7 +152,7 @@ class Runs:
         """Every suffix as a run of its own."""
         run, shift = expand(self.count)
         width = self.text.shape[1]
-        text = _rows(self._flat(), run * width + shift, np.ones_like(run), self.depth, width)
+        text = _rows(self._flat(), run * width + shift, np.ones_like(run), self.depth)
         start = (self.start[run] + shift).astype(np.int32)
         anchor = (self.anchor[run] - shift).astype(np.uint8)
         return Runs(self.depth, self.doc[run], start, anchor, text)
@@ -175,11 +180,19 @@ def _row_width(depth: int) -> int:
     return (depth + _longest_run(depth) + 7) // 8 * 8
 
 
-def _rows(
-    data: np.ndarray, starts: np.ndarray, counts: np.ndarray, depth: int, width: int
-) -> np.ndarray:
-    rows = sliding_window_view(data, width)[starts]
-    rows *= np.tri(width, dtype=np.uint8).take(counts + depth - 2, axis=0)
+@functools.cache
+def _masks(depth: int) -> np.ndarray:
+    return np.tri(_longest_run(depth) + 1, _row_width(depth), depth - 2, dtype=bool)
+
+
+def _filled(counts: np.ndarray, depth: int) -> np.ndarray:
+    """Which bytes of the rows hold text, for runs of so many suffixes."""
+    return _masks(depth).take(counts, axis=0)
+
+
+def _rows(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+    rows = sliding_window_view(data, _row_width(depth))[starts]
+    rows *= _filled(counts, depth).view(np.uint8)
     rows[:, -1] = counts
     return rows
 
