@@ -1,51 +1,74 @@
 """Exact Jaccard links between the texts that share a bucket, however large the bucket is.
 
 Texts are compared in tiles of bounded size, and a tile returns only a spanning forest of its
-links. A bucket that outgrows one tile takes two steps. First it is cut into blocks that each get a
-copy of its pivot; a crowd of near copies ends here, connected through the pivot, at linear cost.
-Then the texts that did not reach the pivot meet every block, so that no link is lost.
+links. A bucket that outgrows one tile takes further steps, none of which loses a link:
+
+1. It is cut into blocks that each get a copy of its pivot. A crowd of near copies ends here,
+   connected through the pivot, at linear cost.
+2. The *loose* texts, which did not reach the pivot, meet every block.
+3. If those are many, that would be quadratic. They are then first regrouped by their rarest
+   shingles, which separates texts that are only half alike.
 """
 
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from reeltally.llm.runtime import Batches, Columns, checkpoint, in_blocks, map_batches
+from reeltally.llm.runtime import Batches, Columns, checkpoint, in_blocks, map_batches, map_texts
 from reeltally.llm.words import shingles
 from reeltally.operators.joins import every_shard, salted_join, shard_count, shard_of
 
 BLOCK_WORDS = 16_000
+MAX_LOOSE_BLOCKS = 4
+
 _LINKS_PER_BATCH = 10_000
+_ROUNDING = 1e-6
 _TILE = ["bucket", "left", "right"]
 
 
 def bucket_links(
-    members: DataFrame, texts: DataFrame, shingle_words: int, similarity: float
+    members: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    similarity: float,
+    may_regroup: bool = True,
 ) -> DataFrame:
-    """Pairs of ``node`` and ``root`` that connect exactly what the similar pairs would connect.
+    """Pairs of ``node`` and ``root`` that connect all similar texts of a bucket, by similar pairs.
 
     ``members`` is a written table of ``bucket`` and ``node``. ``texts`` is one with each node's
     ``text``, its ``length`` in words and its number of ``copies``; the most copied is the pivot.
     """
-    buckets = checkpoint(_distinct_buckets(members.join(texts.drop("text"), "node")))
-    placed = salted_join(members, buckets, "bucket")
 
     def compare(tiles: DataFrame) -> DataFrame:
         return checkpoint(_compare(tiles.join(texts, "node"), shingle_words, similarity))
 
+    buckets = checkpoint(_distinct_buckets(members.join(texts.drop("text"), "node")))
+    placed = salted_join(members, buckets, "bucket")
     links = compare(_blocks_with_pivot(placed))
-    if not buckets.where(F.col("blocks") > 1).isEmpty():
-        large = (
-            placed.where(F.col("blocks") > 1)
-            .join(links.distinct(), ["bucket", "node"], "left")
-            .withColumn("loose", F.coalesce("root", "node") != F.col("pivot"))
-            .join(texts.select("node", "length"), "node")
-        )
-        links = links.union(compare(_loose_with_all(checkpoint(large))))
-    return links.select("node", "root").distinct()
+    if buckets.where(F.col("blocks") > 1).isEmpty():
+        return links.drop("bucket")
+
+    large = checkpoint(
+        placed.where(F.col("blocks") > 1)
+        .join(links, ["bucket", "node"], "left")
+        .withColumn("loose", F.coalesce("root", "node") != F.col("pivot"))
+        .join(texts.select("node", "length"), "node")
+    )
+    loose_blocks = _block_count(F.col("length")).alias("loose_blocks")
+    sizes = large.where("loose").groupBy("bucket").agg(loose_blocks)
+    unsettled = salted_join(large, sizes, "bucket")
+    is_crowd = (F.col("loose_blocks") > MAX_LOOSE_BLOCKS) & may_regroup
+    links = links.union(compare(_loose_with_all(unsettled.where(~is_crowd)))).drop("bucket")
+    if not sizes.where(is_crowd).count():
+        return links
+
+    crowd = unsettled.where(is_crowd).groupBy("node").agg(F.bool_or("loose").alias("loose"))
+    regrouped = _by_rare_shingles(crowd.join(texts, "node"), shingle_words, similarity)
+    return links.union(bucket_links(regrouped, texts, shingle_words, similarity, may_regroup=False))
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
@@ -76,21 +99,51 @@ def _blocks_with_pivot(placed: DataFrame) -> DataFrame:
     return tiles.withColumns({"left": F.col("block"), "right": F.col("block")})
 
 
-def _loose_with_all(large: DataFrame) -> DataFrame:
+def _loose_with_all(unsettled: DataFrame) -> DataFrame:
     """Loose texts get the first blocks. Two of the later blocks are connected, and never meet."""
     loose, blocks, loose_blocks = F.col("loose"), F.col("blocks"), F.col("loose_blocks")
-    sizes = large.where(loose).groupBy("bucket").agg(_block_count(F.col("length")))
     block = F.when(loose, shard_of("node", loose_blocks)).otherwise(
         loose_blocks + shard_of("node", blocks)
     )
     return (
-        salted_join(large, sizes.toDF("bucket", "loose_blocks"), "bucket")
-        .withColumn("block", block)
+        unsettled.withColumn("block", block)
         .withColumn("partner", every_shard(loose_blocks + F.when(loose, blocks).otherwise(0)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
     )
 
 
+def _by_rare_shingles(crowd: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """New buckets in which every loose text meets all that are similar to it (Xiao et al., 2008).
+
+    With each text's shingles in order of rarity, two texts meet under the first that they share.
+    They can share no more than remain from there on, which rules out all but the rarest few.
+    """
+
+    def hashed(data: bytes) -> list[int]:
+        joined = map(b" ".join, set(shingles(data.split(), shingle_words)))
+        return [xxh3_64_intdigest(shingle) >> 1 for shingle in joined]
+
+    sets = crowd.withColumn("set", map_texts("text", hashed, "array<bigint>"))
+    entries = checkpoint(
+        sets.select("node", "loose", F.size("set").alias("size"), "set").select(
+            "node", "loose", "size", F.explode("set").alias("bucket")
+        )
+    )
+    holders = entries.groupBy("bucket").agg(
+        F.count("*").alias("holders"), F.min("size").alias("smallest")
+    )
+    size, by_rarity = F.col("size"), Window.partitionBy("node").orderBy("holders", "bucket")
+    needed = (size + F.greatest("smallest", similarity * size)) * similarity / (1 + similarity)
+    hopeful = checkpoint(
+        salted_join(entries, holders, "bucket")
+        .withColumn("remaining", size + 1 - F.rank().over(by_rarity))
+        .where((F.col("holders") > 1) & (F.col("remaining") > needed - _ROUNDING))
+        .select("bucket", "node", "loose")
+    )
+    with_loose = hopeful.where("loose").select("bucket").distinct()
+    return checkpoint(salted_join(hopeful.drop("loose"), with_loose, "bucket", "semi"))
+
+
 def _compare(tiles: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     def link(batches: Batches) -> Iterator[Columns]:
         rows = (row for block in in_blocks(batches) for row in block.to_pylist())

@@ -111,7 +111,7 @@ def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
         members, checkpoint(candidates), matching.shingle_words, matching.similarity
     )
     classed = checkpoint(
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(connected_components(links.distinct()), "node", "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("digest", "keeper", F.coalesce("component", "node").alias("class_id"))
     )

@@ -29,15 +29,18 @@ def test_sets_collide_as_often_as_their_banding_says(shared):
     assert (one == other).any(axis=0).mean() == pytest.approx(expected, abs=noise)
 
 
-@pytest.mark.parametrize("spread", [False, True], ids=["one batch", "many batches and tiles"])
-def test_classes_are_the_components_of_all_similar_pairs(request, spark, monkeypatch, spread):
-    if spread:
+@pytest.mark.parametrize("loose", [None, 1_000, 0], ids=["one batch", "many tiles", "regrouped"])
+def test_classes_are_the_components_of_all_similar_pairs(request, spark, monkeypatch, loose):
+    if loose is not None:
         request.getfixturevalue("small_batches")
         monkeypatch.setattr(bucket_links, "BLOCK_WORDS", 400)
+        monkeypatch.setattr(bucket_links, "MAX_LOOSE_BLOCKS", loose)
     chain = [prose(1, 120)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 2))
     crowd = [edited(prose(2, 70), seed, seed % 3) for seed in range(150)]
+    crowd += [edited(text, 1_000 + seed) for seed, text in enumerate(crowd[:60])]
+    crowd += [" ".join(text.split()[: 55 + seed]) for seed, text in enumerate(crowd[:15])]
     lines = [*chain, *crowd, *(prose(seed, 19 + seed % 2) for seed in [*range(10, 50), 10, 11])]
     np.random.default_rng(0).shuffle(lines)
     corpus = {doc_id: "\n\n".join(lines[doc_id::70]) for doc_id in range(70)}
@@ -56,6 +59,16 @@ def test_a_crowd_of_near_copies_takes_one_link_each(spark, monkeypatch):
     assert rows_of(links) == [(node, 0) for node in range(1, 600)]
 
 
+def test_a_crowd_of_half_similar_texts_is_not_compared_pair_by_pair(spark):
+    """All pairs would be 800 million comparisons. Only texts with the same change are similar."""
+    before, after = prose(1, 15), prose(2, 15)
+    text = f"concat('{before} ', id div 2, ' {after}', repeat(' end', id % 2)) AS text"
+    texts = spark.range(40_000).selectExpr("id AS node", "1 AS copies", "31 AS length", text)
+    links = bucket_links.bucket_links(texts.selectExpr("7L AS bucket", "node"), texts, 5, 0.8)
+    pairs = {(min(link), max(link)) for link in rows_of(links)}
+    assert pairs == {(node, node + 1) for node in range(0, 40_000, 2)}
+
+
 def test_later_paragraphs_go_and_short_lines_and_own_repeats_stay(spark):
     shared, own, short = prose(1, 48), prose(2, 30), "Thanks for reading this far."
     corpus = {
