@@ -20,10 +20,9 @@ _SILENT = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold or arrange the text of a story, and are never the story's container.
-_TEXT_HOLDERS = frozenset(
-    "blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split() + [TEXT]
-)
+_TEXT_HOLDERS = _HEADINGS | {TEXT, *"blockquote dd dl dt figcaption li ol p pre ul".split()}
 # The open elements whose end a start tag implies. Every block also ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -35,10 +34,10 @@ _IMPLIED_ENDS = {
 }
 
 # Words in a tag, class, id or role that hint at what an element is. Earlier hints win.
-CONTENT, HEADER = "content", "header"
+ADVERT, CONTENT, HEADER = "advert", "content", "header"
 _HINT_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond responses",
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
+    ADVERT: "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup",
     "form": "form login newsletter search signup subscribe",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags",
@@ -49,6 +48,8 @@ _HINT_WORDS = {
 }
 _HINTS = {hint: frozenset(words.split()) for hint, words in _HINT_WORDS.items()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as ``has-sidebar`` and ``tag-social`` do not say what their element is.
+_QUALIFIER = re.compile(r"(?<!\S)(category|has|no|tag|with)-\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits. Eight already say that the character does not exist.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -84,9 +85,13 @@ def parse(html: str) -> list[Node]:
 
 
 def describe(nodes: list[Node]) -> list[tuple]:
-    """The categorical features of each node. None depends on the words, or so on the language."""
+    """The categorical features of each node. None depends on the words, or so on the language.
+
+    Several tell where the node lies from three landmarks: the ``core``, which has the most prose of
+    its own; the ``headline``; and the ``story``, the least element with that and more prose.
+    """
     headings = [index for index, node in enumerate(nodes) if node.tag == "h1" and node.chars]
-    zones = _zones(nodes, headings)
+    zones = _zones(nodes)
     prose, own_prose = _prose(nodes, zones)
     is_marked = any(zone.in_content and size for zone, size in zip(zones, own_prose, strict=True))
 
@@ -105,10 +110,14 @@ def describe(nodes: list[Node]) -> list[tuple]:
             return "around" if landmark <= nodes[index].last else "before"
         return "inside" if index <= nodes[landmark].last else "after"
 
-    features = []
+    links = [bisect(_SHARE_STEPS, node.link_chars / (node.chars or 1)) for node in nodes]
+    # A node's branch is where its line of ancestors leaves that of the core.
+    branches, features = [], []
     for index, (node, zone) in enumerate(zip(nodes, zones, strict=True)):
         is_text = node.tag == TEXT
-        at_core = place(index, core)
+        at_core = place(index, core if prose[0] else None)
+        on_trunk = not index or node.parent <= core <= nodes[node.parent].last
+        branches.append(index if on_trunk else branches[node.parent])
         features.append(
             (
                 (is_text, nodes[node.parent].tag if is_text else node.tag),
@@ -117,11 +126,15 @@ def describe(nodes: list[Node]) -> list[tuple]:
                 (zone.aside, zone.in_content),
                 (is_marked, zone.in_content, zone.fits_story),
                 (is_text, min(node.chars.bit_length(), 10)),
-                bisect(_SHARE_STEPS, node.link_chars / (node.chars or 1)),
+                links[index],
                 bisect(_SHARE_STEPS, prose[index] / (prose[0] or 1)),
                 (at_core, place(index, story)),
+                (at_core, index == core),
                 (at_core, place(index, max(0, nodes[core].parent)), nodes[core].tag),
-                place(index, headline),
+                (at_core, place(index, headline)),
+                (at_core, nodes[branches[index]].last == nodes[0].last),
+                (at_core, nodes[branches[index]].parent == 0, zone.fits_story),
+                (at_core, nodes[branches[index]].tag, links[branches[index]]),
             )
         )
     return features
@@ -135,16 +148,17 @@ class _Zone(NamedTuple):
     fits_story: bool
 
 
-def _zones(nodes: list[Node], headings: list[int]) -> list[_Zone]:
+def _zones(nodes: list[Node]) -> list[_Zone]:
+    centers = [index for index, node in enumerate(nodes) if node.tag in ("h1", "main")]
     zones = [_Zone("", False, True)]
     for index, node in enumerate(nodes[1:], 1):
         zone = zones[node.parent]
         if node.hint == CONTENT:
             zone = zone._replace(in_content=zone.in_content or zone.fits_story)
         elif node.hint and zone.fits_story:
-            # A wrapper such as ``has-sidebar`` holds the headline and most of the page.
-            has_heading = bisect(headings, index) < bisect(headings, node.last)
-            if node.hint == HEADER or not (has_heading and 2 * node.chars > nodes[0].chars):
+            # A wrapper such as ``sidebar-layout`` holds the center and most of the page.
+            has_center = bisect(centers, index - 1) < bisect(centers, node.last)
+            if node.hint == HEADER or not (has_center and 2 * node.chars > nodes[0].chars):
                 is_title = node.hint == HEADER and zone.in_content
                 zone = _Zone(node.hint, zone.in_content, is_title)
         zones.append(zone)
@@ -159,7 +173,8 @@ def _prose(nodes: list[Node], zones: list[_Zone]) -> tuple[list[int], list[int]]
         if node.tag == TEXT and zones[index].fits_story:
             prose[index] = own[index] = node.chars - node.link_chars
         prose[node.parent] += prose[index]
-        if node.tag in _TEXT_HOLDERS:
+        is_paragraph = node.tag == "div" and not node.hint and node.last == index + 1
+        if is_paragraph or node.tag in _TEXT_HOLDERS:
             own[node.parent] += own[index]
             own[index] = 0
     return prose, own
@@ -167,7 +182,7 @@ def _prose(nodes: list[Node], zones: list[_Zone]) -> tuple[list[int], list[int]]
 
 @functools.lru_cache(maxsize=4096)
 def _hint(names: str) -> str:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
     return next((hint for hint, known in _HINTS.items() if not known.isdisjoint(words)), "")
 
 
@@ -194,7 +209,8 @@ class _TreeBuilder(HTMLParser):
             return
         names, is_silent = tag, tag in _SILENT
         for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop"):
+            # A heading's id is made from its words.
+            if name in ("class", "role", "itemprop") or (name == "id" and tag not in _HEADINGS):
                 names += f" {value}"
             elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
                 is_silent = True
@@ -206,8 +222,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(current)
         _, node, in_link, was_silent = self._stack[-1]
         hint = _hint(names)
-        # An inline element with a hint, such as an advert's span, counts if it opens a block.
-        if is_block or is_silent or (hint and not self._pending):
+        if is_block or is_silent or (hint == ADVERT and not self._pending):
             if not (is_silent or was_silent):
                 self._end_block()
             node = self._add(tag, hint)

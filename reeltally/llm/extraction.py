@@ -24,7 +24,7 @@ from reeltally.llm.starter_pages import starter_pages
 from reeltally.llm.tree_crf import Forest, edge_marginals, fit_weights
 
 MAX_TRAINING_PAGES = 1_000
-STARTER_PAGES = 400
+STARTER_PAGES = 500
 
 Page = list[dom.Node]
 
@@ -92,7 +92,7 @@ def _forest(pages: Sequence[Page], numbers: dict[tuple, int]) -> Forest:
         depths += [node.depth for node in page]
         kinds += [rows.setdefault(row, len(rows)) for row in dom.describe(page)]
     features = np.array([[numbers.get(feature, 0) for feature in enumerate(row)] for row in rows])
-    return Forest(np.array(parents), np.array(depths), features[kinds])
+    return Forest(np.array(parents), np.array(depths), np.array(kinds), features)
 
 
 def _states(page: Page, main_text: str) -> np.ndarray:

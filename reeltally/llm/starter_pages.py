@@ -20,6 +20,7 @@ _MARKUP = {
     "body": ("section", ["entry-content", "text", "post-body"]),
     "comments": ('section id="comments"', ["comments", "discussion", "responses"]),
     "comment": ("article", ["comment", "reply", "item"]),
+    "teasers": ("section", ["more", "recommended"]),
     "sidebar": ("aside", ["sidebar", "related", "widget"]),
     "form": ("form", ["newsletter", "signup", "search"]),
     "footer": ("footer", ["footer", "colophon", "legal"]),
@@ -38,37 +39,44 @@ def starter_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random, style: str) -> None:
         self._chance, self._style = chance, style
+        self._paragraph = chance.choice(["p", "p", "p", "p", "div", "br"])
         self.main_text: list[str] = []
 
     def compose(self) -> str:
         top = self._some(self._header(), self._menu(), self._box("notice"), self._box("advert"))
-        main = self._story() + self._some(self._comments(), self._box("advert"), chance=0.4)
+        bottom = self._some(self._form(), self._box("notice"), chance=0.3) + self._footer()
+        if self._is_marked and self._maybe(0.08):
+            return top + bottom
+        after = self._comments(), self._teasers(), self._box("advert")
+        main = self._story() + self._some(*after, chance=0.3)
         main = self._part("main", main) if self._maybe() else main
-        columns = [main, self._some(self._sidebar())]
+        columns = [main, self._some(self._chance.choice([self._sidebar, self._menu])())]
         self._chance.shuffle(columns)
-        if self._style == "table":
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
-        bottom = self._some(self._form(), self._box("notice"), chance=0.3) + self._footer()
-        return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>"
+        if self._style != "table":
+            return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>"
+        rows = [self._link() + " | " + self._link()], columns, [self._words(3, 15)]
+        table = "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+        return f"{self._some(top, chance=0.3)}<table>{table}</table>"
 
     def _story(self) -> str:
         title = ""
-        if self._maybe(0.9):
-            title = self._own("h1" if self._maybe(0.85) else "h2", 1, 12)
+        if self._maybe(0.7):
+            title = self._own("h1" if self._maybe(0.75) else "h2", 1, 12)
             title = self._part("title", title) if self._maybe(0.2) else title
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 1, 2, 4]))]
         if len(sections) > 1 or self._maybe(0.3):
             sections = [self._part("body", section) for section in sections]
         extras = [self._menu(), self._comments(), self._sidebar(), self._form(), self._footer()]
         after = self._some(*extras[: None if self._is_marked else 1], chance=0.15)
-        return self._part("story", title + "".join(sections) + after)
+        story = title + "".join(sections) + after
+        return story if self._style == "table" and self._maybe() else self._part("story", story)
 
     def _section(self) -> str:
         blocks = []
         for _ in range(self._chance.choice([1, 2, 3, 5, 9])):
             if self._maybe(0.2):
                 blocks.append(self._own(self._chance.choice(["h2", "h3", "h4"]), 1, 8))
-            tag = self._chance.choice(["p"] * 12 + ["div", "blockquote", "pre", "figcaption"])
+            tag = self._chance.choice([self._paragraph] * 12 + ["blockquote", "pre", "figcaption"])
             blocks.append(self._own(tag, 1, self._chance.choice([4, 40, 90, 200])))
             if self._maybe(0.1):
                 blocks += ["<ul>", *(self._own("li", 1, 15) for _ in range(3)), "</ul>"]
@@ -77,6 +85,8 @@ class _Page:
                 blocks += ["<table><tbody><tr>", *cells, "</table>"]
             if self._is_marked and self._maybe(0.1):
                 blocks.append(self._box(self._chance.choice(["advert", "sidebar", "notice"])))
+            if self._is_marked and self._maybe(0.05):
+                blocks.append(f"<span class=ad>{self._words(1, 8)}</span>")
         return "".join(blocks)
 
     def _own(self, tag: str, least: int, most: int) -> str:
@@ -85,7 +95,8 @@ class _Page:
         if len(words) > 3 and self._maybe(0.3):
             linked = self._chance.randint(1, min(6, len(words) // 2))
             words[1 : 1 + linked] = [f"<a href='/'>{' '.join(words[1 : 1 + linked])}</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        text = " ".join(words)
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
         tag = self._chance.choice(["h1", "div", "div", "p"])
@@ -99,7 +110,7 @@ class _Page:
         return self._part("menu", listed if self._maybe() else " | ".join(links))
 
     def _box(self, part: str) -> str:
-        text = f"{self._words(3, 40)} {self._some(self._link())}"
+        text = f"{self._words(2, self._chance.choice([6, 40]))} {self._some(self._link())}"
         return self._part(part, f"<p>{text}</p>" if self._maybe() else text)
 
     def _comments(self) -> str:
@@ -109,6 +120,11 @@ class _Page:
         )
         return self._part("comments", self._some(self._heading()) + "".join(entries))
 
+    def _teasers(self) -> str:
+        teasers = (f"<h3>{self._link()}</h3><p>{self._words(5, 25)}</p>" for _ in range(3))
+        listed = self._some(*(self._part("story", teaser) for teaser in teasers))
+        return self._part("teasers", self._heading() + listed) if listed else ""
+
     def _sidebar(self) -> str:
         teaser = f"<p>{self._words(5, 60)}</p>"
         return self._part("sidebar", self._heading() + self._some(teaser, self._menu()))
@@ -117,7 +133,7 @@ class _Page:
         return self._part("form", f"<label>{self._words(2, 15)}</label><input><button>go</button>")
 
     def _footer(self) -> str:
-        text = self._words(3, 40)
+        text = self._words(2, self._chance.choice([6, 40]))
         return self._part("footer", self._some(self._menu()) + self._some("<p>") + text)
 
     def _part(self, part: str, content: str) -> str:

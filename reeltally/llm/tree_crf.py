@@ -10,17 +10,21 @@ from functools import cached_property
 
 import numpy as np
 
-STEPS = 150
+STEPS = 120
 LEARNING_RATE = 0.2
 PENALTY = 0.3
 
 
 @dataclass(frozen=True)
 class Forest:
-    """For each node: its parent (-1 for a root), its depth, and a row of feature numbers."""
+    """For each node: its parent (-1 for a root), its depth and its kind.
+
+    Nodes of one kind have the same numbered ``features``, which are stored and scored once.
+    """
 
     parents: np.ndarray
     depths: np.ndarray
+    kinds: np.ndarray
     features: np.ndarray
 
     @cached_property
@@ -34,7 +38,7 @@ def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
     ``weights`` has a 2 by 2 table of log-potentials for each feature.
     """
-    tables = sum(weights[column] for column in forest.features.T)
+    tables = weights[forest.features].sum(axis=1)[forest.kinds]
     # The extra last row stands for the parent of the roots.
     from_children = np.zeros((len(tables) + 1, 2))
     for nodes in reversed(forest.levels):
@@ -58,14 +62,19 @@ def fit_weights(forest: Forest, states: np.ndarray, feature_count: int) -> np.nd
     """
     observed = np.zeros((len(states), 2, 2))
     observed[np.arange(len(states)), np.append(states, 1)[forest.parents], states] = 1
-    cells = forest.features.T[:, :, None] * 4 + np.arange(4)
     weights, momentum, scale = np.zeros((3, feature_count, 2, 2))
     for step in range(1, STEPS + 1):
-        surprise = (observed - edge_marginals(forest, weights)).ravel()
-        counts = sum(np.bincount(column.ravel(), surprise, weights.size) for column in cells)
-        gradient = counts.reshape(weights.shape) - PENALTY * weights
+        surprise = observed - edge_marginals(forest, weights)
+        by_kind = _add_up(surprise, forest.kinds, len(forest.features))
+        gradient = sum(_add_up(by_kind, column, feature_count) for column in forest.features.T)
+        gradient -= PENALTY * weights
         momentum += 0.1 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         rate = LEARNING_RATE * (1 - step / (STEPS + 1))
         weights += rate * momentum / (np.sqrt(scale) + 1e-8)
     return weights
+
+
+def _add_up(tables: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+    cells = groups[:, None] * 4 + np.arange(4)
+    return np.bincount(cells.ravel(), tables.ravel(), 4 * group_count).reshape(-1, 2, 2)

@@ -34,14 +34,22 @@ LAYOUTS = {
     "no names": f"""<div><a href=/>Home</a> | <a href=/>News</a></div><div><div><h1>Title</h1>
         <p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div><div><h3>More</h3><ul><li><a href=/>Other
         story</a></ul></div></div><div>Made by us in the year 2020</div>""",
+    "only divs": f"""<div><a href=/>Home</a> <a href=/>About</a></div><div><div>Title</div>
+        <div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><div>Made by us</div>""",
+    "table": f"""<table><tr><td><a href=/>Home</a> | <a href=/>News</a><tr><td><a href=/>One</a><br>
+        <a href=/>Two</a><td><h2>Title</h2>{FIRST}<br><br>Yes.<br>{SECOND}<tr><td>Made by us""",
+    "misleading names": f"""<form><main><article class="post tag-social"><h1>Title</h1><p>{FIRST}
+        <h2 id=related-work><span class=comment>Yes.</span></h2><p>{SECOND}</article><section>
+        <h2>More</h2><article><h3><a href=/>Other</a></h3><p>A teaser</article></section></main>""",
 }
 
 
 def test_marginals_equal_those_of_all_labellings():
     rng, parents = np.random.default_rng(0), np.array([-1, 0, 0, 1, 1, 4, -1, 6])
-    forest = Forest(parents, np.array([0, 1, 1, 2, 2, 3, 0, 1]), rng.integers(5, size=(8, 3)))
+    depths, kinds = np.array([0, 1, 1, 2, 2, 3, 0, 1]), rng.integers(6, size=8)
+    forest = Forest(parents, depths, kinds, rng.integers(5, size=(6, 3)))
     weights = rng.normal(size=(5, 2, 2))
-    potentials, expected = weights[forest.features].sum(axis=1), np.zeros((8, 2, 2))
+    potentials, expected = weights[forest.features[kinds]].sum(axis=1), np.zeros((8, 2, 2))
     for states in product((0, 1), repeat=8):
         cells = np.arange(8), np.array([*states, 1])[parents], states
         expected[cells] += np.exp(potentials[cells].sum())
@@ -59,6 +67,11 @@ def test_a_short_line_stays_and_long_chatter_goes(layout):
     assert starter_model().main_texts([LAYOUTS[layout]]) == [f"Title\n{FIRST}\nYes.\n{SECOND}"]
 
 
+def test_a_page_without_a_story_has_no_text():
+    pages = ["", "<nav><a href=/>Home</a></nav><footer>Made by us</footer>"]
+    assert starter_model().main_texts(pages) == ["", ""]
+
+
 def test_accuracy_on_held_out_pages():
     pages, texts = zip(*starter_pages(300, seed=1))
     found, wanted = (
