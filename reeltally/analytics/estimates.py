@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import load_delay, utc_month
 from reeltally.operators.catalog import extract_titles, movie_genres
 from reeltally.operators.joins import LookupTable
-from reeltally.operators.picks import eligible_ratings, rated_movies, top_picks
+from reeltally.operators.picks import best_ratings, eligible_ratings, top_picks
+from reeltally.scratch import materialize
 from reeltally.sources.sinks import write_table
 
 # HyperLogLog sketches have at most 2^12 registers, for a standard error of about 1.6%.
@@ -94,11 +95,11 @@ def heavy_titles(named_picks: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of user activity, movie audience, like counts and load delay."""
-    rated = rated_movies(ratings)
+    rated = materialize(best_ratings(ratings))
     measures = {
         "movies_per_user": rated.groupBy("user_id").count().select("count"),
         "raters_per_movie": rated.groupBy("movie_id").count().select("count"),
-        "likes_per_movie": top_picks(ratings).groupBy("movie_id").count().select("count"),
+        "likes_per_movie": top_picks(rated).groupBy("movie_id").count().select("count"),
         "delay_seconds": eligible_ratings(ratings).select(F.floor(load_delay() / 1_000_000)),
     }
     labelled = reduce(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.catalog import with_title
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordering import top_rows, with_preceding
-from reeltally.operators.picks import likes_per_movie, rated_movies, top_picks, user_scores
+from reeltally.operators.picks import best_ratings, likes_per_movie, top_picks, user_scores
 from reeltally.scratch import materialize
 
 # A movie's histogram of scores is accumulated in this many slices per star.
@@ -15,8 +15,9 @@ _SLICES_PER_STAR = 1_000
 
 def movie_pick_rates(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The share of each movie's raters who rank it first."""
-    audiences = rated_movies(ratings).groupBy("movie_id").agg(F.count("*").alias("rater_count"))
-    counts = audiences.join(likes_per_movie(top_picks(ratings)), "movie_id", "left")
+    rated = materialize(best_ratings(ratings))
+    audiences = rated.groupBy("movie_id").agg(F.count("*").alias("rater_count"))
+    counts = audiences.join(likes_per_movie(top_picks(rated)), "movie_id", "left")
     return with_title(counts.fillna({"like_count": 0}), movies).select(
         "movie_id",
         "title",
