@@ -17,15 +17,20 @@ A null text is empty, and texts under ``min_bytes`` lose nothing. For null and r
 ``corpus``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import (
+    ZstdCompressionDict,
+    ZstdCompressor,
+    ZstdDecompressor,
+    ZstdError,
+    train_dictionary,
+)
 
 from reeltally.llm.arrays import is_among, merge_spans, occurs_twice, opens_run
 from reeltally.llm.corpus import texts_of, unique_documents
@@ -51,11 +56,18 @@ TALLY_EVERY = 256
 CROWDED_RUNS = 10_000
 MAX_CROWDED_ANCHORS = 2_000_000
 
+# With many shards, parcels are too small to compress alone. They share a dictionary, which is
+# fitted to so many runs.
+DICTIONARY_RUNS = 20_000
+DICTIONARY_BYTES = 2**15
+
 # A finding covers ``count`` suffixes of a document from ``start`` on. With a ``shift`` of 0 they
 # are repeats. Otherwise they equal the suffixes that many bytes before them, and share their fate.
 _FINDING = ("doc_id", "start", "count", "shift")
 _PARCEL_SCHEMA = "shard int, places binary, text binary, findings binary"
 
+Codec = Callable[[bytes], bytes]
+
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Each document's ``doc_id``, ``n_bytes``, maximal removed ``spans`` and ``kept`` bytes.
@@ -89,26 +101,28 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 def _find_repeats(texts: DataFrame, depth: int) -> DataFrame:
     spark, size = texts.sparkSession, SORT_SIZE
-    run_count, crowded_anchors = _tally_anchors(texts, depth)
-    crowded = spark.sparkContext.broadcast(crowded_anchors)
-    shards = max(shuffle_partitions(spark), run_count // size)
+    tallied = checkpoint(_tally(texts, depth))
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(tallied))
+    dictionary = _fit_dictionary(tallied)
+    shards = max(shuffle_partitions(spark), tallied.count() * TALLY_EVERY // size)
     tasks = max(shuffle_partitions(spark), shards // SHARDS_PER_TASK)
 
     def deal(batches: Batches) -> Iterator[Columns]:
+        compress = ZstdCompressor(dict_data=ZstdCompressionDict(dictionary)).compress
         chunks = (chunk for batch in batches for chunk in Runs.cut(batch, depth))
         for gathered in _gather(chunks, size):
             runs, findings = _settle_copies(gathered)
             anchors = runs.anchor_hashes()
             spread = is_among(anchors, crowded.value)
-            yield _parcels(runs.where(~spread), anchors[~spread] % shards, findings)
+            yield _parcels(runs.where(~spread), anchors[~spread] % shards, findings, compress)
             for group in runs.where(spread).in_groups(np.flatnonzero(spread), size):
                 singles, findings = _settle_copies(group.singles())
-                yield _parcels(singles, singles.suffix_hashes() % shards, findings)
+                yield _parcels(singles, singles.suffix_hashes() % shards, findings, compress)
 
     def sort(batches: Batches) -> Iterator[Columns]:
-        parcels = (row for block in in_blocks(batches) for row in block.to_pylist())
-        for _, shard in groupby(parcels, itemgetter("shard")):
-            findings = np.concatenate(list(_sort_shard(shard, depth, size)))
+        decompress = ZstdDecompressor(ZstdCompressionDict(dictionary)).decompress
+        for _, parts in groupby(_cut_at_shards(batches), lambda part: part["shard"][0]):
+            findings = np.concatenate(list(_sort_shard(parts, depth, size, decompress)))
             yield dict(zip(_FINDING, findings.T, strict=True))
 
     parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, _PARCEL_SCHEMA)
@@ -116,25 +130,36 @@ def _find_repeats(texts: DataFrame, depth: int) -> DataFrame:
     return map_batches(dealt, sort, "doc_id bigint, start int, count int, shift int")
 
 
-def _tally_anchors(texts: DataFrame, depth: int) -> tuple[int, np.ndarray]:
-    """About how many runs there are, and the sorted hashes of the anchors that have too many."""
+def _tally(texts: DataFrame, depth: int) -> DataFrame:
     every = TALLY_EVERY
 
-    def anchors(batches: Batches) -> Iterator[Columns]:
+    def tally(batches: Batches) -> Iterator[Columns]:
         chunks = (chunk for batch in batches for chunk in Runs.cut(batch, depth, every))
         for runs in _gather(chunks, SORT_SIZE):
-            yield {"anchor": runs.anchor_hashes().view(np.int64)}
+            _, contents = runs.pack(np.arange(len(runs)))
+            yield {"anchor": runs.anchor_hashes().view(np.int64), "text": contents}
+
+    return map_batches(texts, tally, "anchor bigint, text binary")
+
 
-    tallied = checkpoint(map_batches(texts, anchors, "anchor bigint"))
+def _crowded_anchors(tallied: DataFrame) -> np.ndarray:
     crowded = (
         tallied.groupBy("anchor")
         .count()
-        .where(F.col("count") * every > CROWDED_RUNS)
+        .where(F.col("count") * TALLY_EVERY > CROWDED_RUNS)
         .orderBy(F.desc("count"), "anchor")
         .limit(MAX_CROWDED_ANCHORS)
     )
-    hashes = crowded.toArrow()["anchor"].to_numpy().view(np.uint64)
-    return tallied.count() * every, np.sort(hashes)
+    return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
+def _fit_dictionary(tallied: DataFrame) -> bytes:
+    """Empty if there is too little text to fit one to."""
+    examples = [bytes(row.text) for row in tallied.take(DICTIONARY_RUNS)]
+    try:
+        return train_dictionary(DICTIONARY_BYTES, examples, k=64, d=6).as_bytes()
+    except ZstdError:
+        return b""
 
 
 def _gather(chunks: Iterable[Runs], size: int) -> Iterator[Runs]:
@@ -149,27 +174,37 @@ def _gather(chunks: Iterable[Runs], size: int) -> Iterator[Runs]:
         yield Runs.join(held)
 
 
-def _parcels(runs: Runs, shards: np.ndarray, findings: np.ndarray) -> Columns:
+def _parcels(runs: Runs, shards: np.ndarray, findings: np.ndarray, compress: Codec) -> Columns:
     """A row with the compressed runs for each shard, and one that takes the findings along."""
-    compress = zstandard.ZstdCompressor().compress
     order = np.argsort(shards, kind="stable")
-    starts = np.flatnonzero(opens_run(shards[order]))
-    rows = [(int(shards[0]) if len(runs) else 0, b"", b"", findings.tobytes())]
-    for start, end in pairwise([*starts, len(runs)]):
-        places, text = runs.take(order[start:end]).to_bytes()
-        rows.append((int(shards[order[start]]), compress(places), compress(text), b""))
-    return dict(zip(("shard", "places", "text", "findings"), zip(*rows, strict=True), strict=True))
+    firsts = np.flatnonzero(opens_run(shards[order]))
+    places, texts = runs.take(order).pack(firsts)
+    any_shard = int(shards[0]) if len(runs) else 0
+    return {
+        "shard": [*shards[order[firsts]].tolist(), any_shard],
+        "places": [*places, b""],
+        "text": [*map(compress, texts), b""],
+        "findings": [b""] * len(firsts) + [findings.tobytes()],
+    }
+
+
+def _cut_at_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches):
+        firsts = np.flatnonzero(opens_run(block["shard"].to_numpy()))
+        for start, end in pairwise([*firsts, len(block)]):
+            yield block.slice(start, end - start)
 
 
-def _sort_shard(parcels: Iterable[dict], depth: int, size: int) -> Iterator[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _sort_shard(parts: Batches, depth: int, size: int, decompress: Codec) -> Iterator[np.ndarray]:
     held, arrived = [], 0
-    for parcel in parcels:
-        yield np.frombuffer(parcel["findings"], np.int64).reshape(-1, len(_FINDING))
-        if parcel["text"]:
-            runs = Runs.from_bytes(decompress(parcel["places"]), decompress(parcel["text"]), depth)
-            held.append(runs)
-            arrived += len(runs)
+    for part in parts:
+        places, texts, findings = (
+            list(filter(None, column.to_numpy(zero_copy_only=False))) for column in part.columns[1:]
+        )
+        yield np.frombuffer(b"".join(findings), np.int64).reshape(-1, len(_FINDING))
+        if texts:
+            held.append(Runs.unpack(places, map(decompress, texts), depth))
+            arrived += len(held[-1])
         if arrived > 2 * size:
             # Every map task may send its copy of a common run, so those are settled on the way.
             runs, findings = _settle_copies(Runs.join(held))

@@ -6,7 +6,7 @@ share their anchor, and are kept as one run that holds their bytes once.
 """
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -82,20 +82,33 @@ class Runs:
         return cls(parts[0].depth, *map(np.concatenate, columns))
 
     @classmethod
-    def from_bytes(cls, places: bytes, text: bytes, depth: int) -> "Runs":
-        """The inverse of ``to_bytes``."""
-        fields = np.frombuffer(places, np.uint8).reshape(_PLACE.itemsize, -1).T.copy()
-        steps, start, anchor, count = (fields.view(_PLACE)[name].ravel() for name in _PLACE.names)
+    def unpack(cls, places: Iterable[bytes], texts: Iterable[bytes], depth: int) -> "Runs":
+        """The runs of one or more parcels from ``pack``."""
+        planes = [np.frombuffer(part, np.uint8).reshape(_PLACE.itemsize, -1) for part in places]
+        fields = np.concatenate(planes, axis=1).T.copy().view(_PLACE).ravel()
+        steps, start, anchor, count = (fields[name] for name in _PLACE.names)
+        sums, sizes = steps.cumsum(), [plane.shape[1] for plane in planes]
+        doc = sums - np.repeat((sums - steps)[offsets_of(sizes)[:-1]], sizes)
         rows = np.zeros((len(count), _row_width(depth)), np.uint8)
-        rows[_filled(count, depth)] = np.frombuffer(text, np.uint8)
+        rows[_filled(count, depth)] = np.frombuffer(b"".join(texts), np.uint8)
         rows[:, -1] = count
-        return cls(depth, steps.cumsum(), start, anchor, rows)
+        return cls(depth, doc, start, anchor, rows)
 
-    def to_bytes(self) -> tuple[bytes, bytes]:
-        """The places, in planes of bytes that compress well, and the text without its padding."""
-        columns = np.diff(self.doc, prepend=0), self.start, self.anchor, self.count
-        places = np.rec.fromarrays(columns, _PLACE).view(np.uint8).reshape(len(self), -1)
-        return places.T.tobytes(), self.text[_filled(self.count, self.depth)].tobytes()
+    def pack(self, firsts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """The places and the unpadded text of the parcels that begin at these runs.
+
+        Places hold ids as differences and lie in planes of bytes, which compress well.
+        """
+        steps, bounds = np.diff(self.doc, prepend=0), np.append(firsts, len(self))
+        steps[firsts] = self.doc[firsts]
+        fields = np.rec.fromarrays([steps, self.start, self.anchor, self.count], _PLACE)
+        places = np.frombuffer(fields, np.uint8).reshape(-1, _PLACE.itemsize)
+        text = self.text[_filled(self.count, self.depth)].tobytes()
+        text_bounds = offsets_of(self.count + self.depth - 1)[bounds]
+        return (
+            [places[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())],
+            [text[start:end] for start, end in pairwise(text_bounds.tolist())],
+        )
 
     def __len__(self) -> int:
         return len(self.doc)
