@@ -2,7 +2,8 @@
 
 In each pass every node moves to the least of itself and its neighbors in a hashed order, and the
 graph shrinks to the links between those representatives. A constant share of the nodes is
-expected to vanish per pass, so even one long chain takes only logarithmically many.
+expected to vanish per pass, so even one long chain takes only logarithmically many. The first pass
+takes the nodes' own order, which at once settles every group that is linked to its least node.
 """
 
 from collections.abc import Callable
@@ -41,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     def shuffled(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.least(shuffled("node"), shuffled("neighbor")).alias("lesser"),
