@@ -10,8 +10,9 @@ links. A bucket that outgrows one tile takes further steps, none of which loses
    shingles, which separates texts that are only half alike.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +21,19 @@ from xxhash import xxh3_64_intdigest
 
 from reeltally.llm.runtime import Batches, Columns, checkpoint, in_blocks, map_batches, map_texts
 from reeltally.llm.words import shingles
-from reeltally.operators.joins import every_shard, salted_join, shard_count, shard_of
+from reeltally.operators.joins import (
+    LookupTable,
+    every_shard,
+    join_for,
+    salted_join,
+    shard_count,
+    shard_of,
+)
 
 BLOCK_WORDS = 16_000
 MAX_LOOSE_BLOCKS = 4
 
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _ROUNDING = 1e-6
 _TILE = ["bucket", "left", "right"]
 
@@ -44,26 +52,24 @@ def bucket_links(
     """
 
     def compare(tiles: DataFrame) -> DataFrame:
-        return checkpoint(_compare(tiles.join(texts, "node"), shingle_words, similarity))
+        filled = tiles.drop("length").join(texts, "node")
+        return checkpoint(_compare(filled, shingle_words, similarity))
 
     buckets = checkpoint(_distinct_buckets(members.join(texts.drop("text"), "node")))
-    placed = salted_join(members, buckets, "bucket")
-    links = compare(_blocks_with_pivot(placed))
-    if buckets.where(F.col("blocks") > 1).isEmpty():
-        return links.drop("bucket")
-
-    large = checkpoint(
-        placed.where(F.col("blocks") > 1)
-        .join(links, ["bucket", "node"], "left")
-        .withColumn("loose", F.coalesce("root", "node") != F.col("pivot"))
-        .join(texts.select("node", "length"), "node")
-    )
+    largest = buckets.agg(F.zeroifnull(F.max("size"))).first()[0]
+    compared = compare(_blocks_with_pivot(join_for(largest)(members, buckets, "bucket")))
+    links = _links(compared)
+    if not compared.where("loose").count():
+        return links
+
+    is_spare_pivot = (F.col("node") == F.col("pivot")) & (F.col("block") > 0)
+    large = compared.where((F.col("blocks") > 1) & ~is_spare_pivot)
     loose_blocks = _block_count(F.col("length")).alias("loose_blocks")
-    sizes = large.where("loose").groupBy("bucket").agg(loose_blocks)
-    unsettled = salted_join(large, sizes, "bucket")
+    sizes = LookupTable(large.where("loose").groupBy("bucket").agg(loose_blocks))
+    unsettled = sizes.join_to(large, "bucket")
     is_crowd = (F.col("loose_blocks") > MAX_LOOSE_BLOCKS) & may_regroup
-    links = links.union(compare(_loose_with_all(unsettled.where(~is_crowd)))).drop("bucket")
-    if not sizes.where(is_crowd).count():
+    links = links.union(_links(compare(_loose_with_all(unsettled.where(~is_crowd)))))
+    if not sizes.rows.where(is_crowd).count():
         return links
 
     crowd = unsettled.where(is_crowd).groupBy("node").agg(F.bool_or("loose").alias("loose"))
@@ -79,8 +85,9 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
             F.bit_xor(F.xxhash64("node")).alias("makeup"),
             F.max_by("node", F.struct("copies", "node")).alias("pivot"),
             _block_count(F.col("length")).alias("blocks"),
+            F.count("*").alias("size"),
         )
-        .groupBy("makeup", "pivot", "blocks")
+        .groupBy("makeup", "pivot", "blocks", "size")
         .agg(F.min("bucket").alias("bucket"))
         .drop("makeup")
     )
@@ -145,28 +152,38 @@ def _by_rare_shingles(crowd: DataFrame, shingle_words: int, similarity: float) -
 
 
 def _compare(tiles: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Each text with the least node that it reaches in its tile, and whether it is ``loose``."""
+
     def link(batches: Batches) -> Iterator[Columns]:
         rows = (row for block in in_blocks(batches) for row in block.to_pylist())
-        found = {"bucket": [], "node": [], "root": []}
-        for (bucket, left, right), group in groupby(rows, itemgetter(*_TILE)):
-            tile = list(group)
-            sets = _shingle_sets([row["text"] for row in tile], shingle_words)
-            first_block = sum(row["block"] == left for row in tile)
-            roots = _connect(sets, similarity, first_block, first_block if left < right else 0)
-            for row, root in zip(tile, roots, strict=True):
-                if row is not tile[root]:
-                    found["bucket"].append(bucket)
-                    found["node"].append(row["node"])
-                    found["root"].append(tile[root]["node"])
-            if len(found["node"]) >= _LINKS_PER_BATCH:
-                yield found
-                found = {name: [] for name in found}
-        yield found
-
-    pivot_first = F.col("node") != F.col("pivot")
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", pivot_first, "node")
-    rows = ordered.select(*_TILE, "block", "node", F.col("text").cast("binary"))
-    return map_batches(rows, link, "bucket bigint, node bigint, root bigint")
+        groups = (list(group) for _, group in groupby(rows, itemgetter(*_TILE)))
+        judged = (row for tile in groups for row in _judge(tile, shingle_words, similarity))
+        for part in batched(judged, _ROWS_PER_BATCH):
+            yield {name: [row[name] for row in part] for name in part[0]}
+
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", F.desc("copies"))
+    columns = [*_TILE, "block", "blocks", "pivot", "node", "length", F.col("text").cast("binary")]
+    schema = """bucket bigint, blocks int, block int, pivot bigint, node bigint, length bigint,
+        root bigint, loose boolean"""
+    return map_batches(ordered.select(*columns), link, schema)
+
+
+def _judge(tile: list[dict], shingle_words: int, similarity: float) -> Iterator[dict]:
+    left, right, pivot, blocks = itemgetter("left", "right", "pivot", "blocks")(tile[0])
+    sets = _shingle_sets([row.pop("text") for row in tile], shingle_words)
+    first_block = sum(row["block"] == left for row in tile)
+    labels = _connect(sets, similarity, first_block, first_block if left < right else 0)
+    components = defaultdict(list)
+    for row, label in zip(tile, labels, strict=True):
+        components[label].append(row)
+    for rows in components.values():
+        nodes = [row["node"] for row in rows]
+        verdict = {"root": min(nodes), "loose": blocks > 1 and pivot not in nodes}
+        yield from (row | verdict for row in rows)
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where(F.col("node") != F.col("root")).select("node", "root")
 
 
 def _shingle_sets(texts: Sequence[bytes], size: int) -> list[set[int]]:
