@@ -13,9 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reeltally import filesystem
+from reeltally.llm.runtime import lean_steps
+from reeltally.operators.joins import can_broadcast
 from reeltally.operators.ordering import top_per_group
+from reeltally.scratch import materialize_measuring
 from reeltally.sources.tables import table_path
 
 # The characters that separate words: space, and U+0009 to U+000D.
@@ -66,9 +70,22 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return top_per_group(docs, ["doc_id"], order, 1, position).drop(position)
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Bring findings, made of numbers and arrays of them, to texts whose ``doc_id`` is unique.
+
+    The findings are written and measured first. If they are small enough to broadcast, the texts
+    stay in the tasks that read them. Otherwise the texts are shuffled once.
+    """
+    array_bytes = F.zeroifnull(F.sum(sum(map(_array_bytes, findings.schema))))
+    with lean_steps(texts.sparkSession):
+        written, found = materialize_measuring(findings, count=F.count("*"), arrays=array_bytes)
+    is_small = can_broadcast(found["count"], len(findings.columns), found["arrays"])
+    return texts.join(F.broadcast(written) if is_small else written, "doc_id", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the unwanted."""
-    kept = docs.join(unwanted.select("doc_id"), "doc_id", "left_anti")
+    kept = join_findings(docs, unwanted.select("doc_id"), "left_anti")
     return kept.select(*map(_column, docs.columns))
 
 
@@ -88,10 +105,19 @@ def rewrite(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column])
         value = replacements[column].cast(docs.schema[column].dataType)
         return F.when(F.col(name).isNull(), F.col(column)).otherwise(value).alias(column)
 
-    joined = docs.join(edits.toDF("doc_id", name), "doc_id", "left")
+    joined = join_findings(docs, edits.toDF("doc_id", name))
     return joined.select(*map(updated, docs.columns))
 
 
+def _array_bytes(field: StructField) -> Column:
+    """An upper bound on the memory that an array takes, its header included; 0 for a number."""
+    if not isinstance(field.dataType, ArrayType):
+        return F.lit(0)
+    entry = field.dataType.elementType
+    slots = 2 + len(entry) if isinstance(entry, StructType) else 1
+    return 16 + F.array_size(field.name).cast("bigint") * (8 * slots + 1)
+
+
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

@@ -65,7 +65,7 @@ def repeated_spans(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
     A span is a ``start`` and a ``length``, counted in words from 0. Spans may overlap.
     """
-    return _repeats(unique_documents(texts_of(docs)), matching)
+    return checkpoint(_repeats(unique_documents(texts_of(docs)), matching))
 
 
 def paragraph_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -88,9 +88,7 @@ def _repeats(texts: DataFrame, matching: Matching) -> DataFrame:
     passages = checkpoint(_repeated_stretches(texts, matching.passage_words))
     paragraphs = _classes(texts, matching).where(F.col("doc_id") != F.col("keeper"))
     spans = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")
-    return checkpoint(
-        paragraphs.select(passages.columns).union(passages).groupBy("doc_id").agg(spans)
-    )
+    return paragraphs.select(passages.columns).union(passages).groupBy("doc_id").agg(spans)
 
 
 def _classes(texts: DataFrame, matching: Matching) -> DataFrame:

@@ -18,6 +18,7 @@ from reeltally.llm import (
 )
 from reeltally.llm.block_list import learn_block_list
 from reeltally.llm.corpus import (
+    join_findings,
     read_benchmark,
     read_documents,
     read_labels,
@@ -115,7 +116,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of the rest."""
     texts = unique_documents(texts_of(read_documents(spark, data_dir)))
     text, runs = F.col("text"), F.col("keep_runs")
-    return texts.join(line_dedup.keep_bitmaps(texts), "doc_id", "left").select(
+    return join_findings(texts, line_dedup.keep_bitmaps(texts)).select(
         "doc_id",
         F.size(F.split(text, "\n")).cast("bigint").alias("n_lines"),
         line_dedup.dropped_lines(runs).alias("n_dropped"),
