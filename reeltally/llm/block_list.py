@@ -30,8 +30,9 @@ def learn_block_list(
     labelled = checkpoint(texts_of(docs).join(F.broadcast(sample), "doc_id"))
 
     def entries(toxic: bool, function: Callable[[bytes], list], kind: str) -> DataFrame:
-        listed = map_texts("text", function, f"array<{kind}>").alias("listed")
-        return labelled.where(F.col("toxic") == toxic).select(listed).select(F.explode("listed"))
+        # Exploding a named column would run the function twice, in two workers for each task.
+        entry = F.explode(map_texts("text", function, f"array<{kind}>"))
+        return labelled.where(F.col("toxic") == toxic).select(entry)
 
     uses = (
         entries(True, _last_uses, "struct<word binary, before binary>")

@@ -131,9 +131,10 @@ def _by_rare_shingles(crowd: DataFrame, shingle_words: int, similarity: float) -
         return [xxh3_64_intdigest(shingle) >> 1 for shingle in joined]
 
     sets = crowd.withColumn("set", map_texts("text", hashed, "array<bigint>"))
+    # No set is empty. To test for that, a plain ``explode`` would hash each text a second time.
     entries = checkpoint(
         sets.select("node", "loose", F.size("set").alias("size"), "set").select(
-            "node", "loose", "size", F.explode("set").alias("bucket")
+            "node", "loose", "size", F.explode_outer("set").alias("bucket")
         )
     )
     holders = entries.groupBy("bucket").agg(

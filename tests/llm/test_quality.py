@@ -5,7 +5,7 @@ from reeltally.llm.block_list import learn_block_list
 from reeltally.llm.corpus import read_documents, read_labels
 from reeltally.llm.quality import Outcome, Text
 from tests.llm.support import documents, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 # Made-up junk, one text for each rule.
 JUNK = {
@@ -82,6 +82,15 @@ def test_a_block_list_has_the_words_of_many_toxic_texts_and_not_of_copies(spark)
     assert learn_block_list(docs, labels.limit(0)) == set()
 
 
+def test_learning_a_block_list_takes_one_python_step_for_each_label(spark, monkeypatch):
+    toxic = {seed: f"{prose(seed, 9)} badword" for seed in range(5)}
+    docs, plans = documents(spark, toxic | {5: "harmless"}), []
+    labels = frame(spark, enumerate([1] * 5 + [0]), "doc_id bigint, toxic int")
+    monkeypatch.setattr(type(docs), "take", lambda rows, _: plans.append(executed_plan(rows)) or [])
+    learn_block_list(docs, labels)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [2]
+
+
 def test_verdicts_agree_with_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
