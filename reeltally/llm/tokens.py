@@ -2,21 +2,23 @@
 
 import functools
 import os
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
-from reeltally.llm.arrays import offsets_of
+from reeltally.llm.arrays import expand, offsets_of
 from reeltally.llm.corpus import WHITE_SPACE
 from reeltally.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
-# Each Python worker remembers the ids of words until they take about this much memory.
-CACHE_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD = 130
+# Each Python worker remembers at most so many words and ids, which take 40 MB.
+CACHE_WORDS = 2**20
+CACHE_TOKENS = 2**22
 _WORDS_PER_CALL = 200
 
 
@@ -25,6 +27,43 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordCache:
+    """The ids of words under their 128-bit hashes, in arrays of fixed size.
+
+    A hash picks one slot, which the first word to come keeps. Frequent words tend to come first.
+    """
+
+    def __init__(self, encode: Callable[[Sequence[bytes]], pa.LargeListArray]) -> None:
+        self._encode = encode
+        self._hashes = np.zeros((CACHE_WORDS, 2), np.int64)
+        self._spans = np.zeros((CACHE_WORDS, 2), np.int32)
+        self._ids, self._used = np.zeros(CACHE_TOKENS, TOKEN), 0
+
+    def look_up(self, spellings: Sequence[bytes]) -> pa.LargeListArray:
+        """The ids of each spelling. Those that are not known yet are encoded."""
+        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, spellings)), np.int64).reshape(-1, 2)
+        slots = hashes[:, 0] % len(self._hashes)
+        is_new = (self._hashes[slots] != hashes).any(axis=1)
+        starts, counts = self._spans[slots[~is_new]].T
+        word, place = expand(counts)
+        known = pa.LargeListArray.from_arrays(offsets_of(counts), self._ids[starts[word] + place])
+        new = batched(compress(spellings, is_new.tolist()), _WORDS_PER_CALL)
+        found = pa.concat_arrays([known, *map(self._encode, new)])
+        self._remember(slots[is_new], hashes[is_new], found[len(known) :])
+        return found.take(np.where(is_new, len(known) + is_new.cumsum(), (~is_new).cumsum()) - 1)
+
+    def _remember(self, slots: np.ndarray, hashes: np.ndarray, ids: pa.LargeListArray) -> None:
+        free = np.flatnonzero(~self._hashes[slots].any(axis=1))
+        free = free[np.unique(slots[free], return_index=True)[1]]
+        bounds = self._used + offsets_of(ids.value_lengths().to_numpy()[free])
+        bounds = bounds[bounds <= len(self._ids)]
+        kept = free[: len(bounds) - 1]
+        self._hashes[slots[kept]] = hashes[kept]
+        self._spans[slots[kept]] = np.column_stack([bounds[:-1], np.diff(bounds)])
+        self._ids[self._used : bounds[-1]] = ids.take(kept).flatten().to_numpy()
+        self._used = bounds[-1]
+
+
 class Encoder:
     """Gives a tokenizer's ids for whole texts, without added special tokens.
 
@@ -36,8 +75,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._room = CACHE_BYTES
+        self._cache = WordCache(self._encode_words)
         probe = ["The", "word's", "end,", "42", "é!"]
         apart = b"".join(self._encode(probe))
         spaced = self._encode([gap.join(probe) for gap in (*WHITE_SPACE, WHITE_SPACE)])
@@ -48,31 +86,17 @@ class Encoder:
         if not self._by_word:
             return self._encode(texts.to_pylist())
         words = Words.split(texts)
-        tokens = pa.array(self._look_up(words.spellings()), pa.large_binary()).take(words.ids)
-        _, offsets, data = tokens.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.offsets].tolist()
-        return [data[start:end].to_pybytes() for start, end in pairwise(bounds)]
-
-    def _look_up(self, spellings: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, spellings))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            indexes = new[start : start + _WORDS_PER_CALL]
-            encoded = self._encode_words([spellings[index].decode() for index in indexes])
-            for index, ids in zip(indexes, encoded, strict=True):
-                found[index] = ids
-                if self._room > 0:
-                    self._known[spellings[index]] = ids
-                    self._room -= len(spellings[index]) + len(ids) + _ENTRY_OVERHEAD
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+        tokens = self._cache.look_up(words.spellings()).take(words.ids)
+        ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()[words.offsets]
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+
+    def _encode_words(self, spellings: Sequence[bytes]) -> pa.LargeListArray:
         """Tokenizes the words as one text, and tells them apart by the tokens' offsets."""
+        words = [spelling.decode() for spelling in spellings]
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = offsets_of([len(word) + 1 for word in words])
         bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        return [ids[start:end] for start, end in pairwise((bounds * TOKEN.itemsize).tolist())]
+        return pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, TOKEN))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)

@@ -12,6 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from reeltally.llm import tokens
 from reeltally.llm.packing import HarmonicPacker, Packing, Piece, pack_documents
 from reeltally.llm.queries import TOKENIZER_FILE, pack_for_training
 from reeltally.llm.tokens import TOKEN, Encoder, tokenizer_path
@@ -36,6 +37,18 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize(("words", "ids"), [(7, 10_000), (10_000, 50), (1, 0)])
+def test_a_full_cache_changes_no_id(monkeypatch, words, ids):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", words)
+    monkeypatch.setattr(tokens, "CACHE_TOKENS", ids)
+    path = tokenizer_path(TOKENIZER_FILE)
+    encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
+    for text in [prose(1, 500), f"{prose(2, 300)} {prose(1, 500)}", prose(2, 300)]:
+        (found,) = encoder.encode(pa.array([text]))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(found, TOKEN).tolist() == expected
+
+
 def packed(lengths: list[int], packing: Packing) -> list:
     packer = HarmonicPacker(packing)
     pieces = (Piece(doc_id, 0, size, np.arange(size)) for doc_id, size in enumerate(lengths))
