@@ -29,12 +29,14 @@ Columns = dict[str, object]
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
 BLOCK_BYTES = 2**20
 
-# Settings for the steps that an operator runs itself, unless the session has chosen a value.
+# Spark's batches are sized for short rows, and take tens of megabytes with documents. Unless the
+# session has chosen a value, this setting stays, since the caller runs an operator's last step.
+SESSION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+# These hold only during the steps that an operator runs itself.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # The default batches are sized for short rows. With documents they take tens of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -46,12 +48,14 @@ def map_batches(
     If the output depends on how rows fall into batches, and is then shuffled, the rows must be
     sorted within their partitions. A task that is retried after a loss then gives the same output.
     """
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives its task, and would hold on to this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
@@ -63,7 +67,7 @@ def map_texts(
 
     Any ``details`` follow as Arrow scalars.
     """
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
@@ -109,6 +113,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _prepare(spark: SparkSession) -> None:
+    apply_defaults(spark, SESSION_SETTINGS)
+    _ship_package(spark)
+
+
 @functools.cache
 def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library. One that runs from a zip file was shipped already."""
