@@ -83,8 +83,9 @@ def _merge(movies: DataFrame, users: DataFrame, tallies: DataFrame, total: int)
         _volumes(users).toDF("id", "users").join(_volumes(movies).toDF("id", "movies"), "id")
     ).select("id", described)
     ends = ["community_id", "own"]
+    homes = LookupTable(movies.selectExpr("movie_id", "community_id AS own"))
     between = (
-        lookup(tallies, movies.selectExpr("movie_id", "community_id AS own"), "movie_id")
+        homes.join_to(tallies, "movie_id")
         .where(F.col("community_id") != F.col("own"))
         .groupBy(F.least(*ends).alias("lesser"), F.greatest(*ends).alias("greater"))
         .agg(F.sum("links").alias("links"))

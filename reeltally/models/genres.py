@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import movie_genres, ranked_genres
-from reeltally.operators.joins import LookupTable, lookup
+from reeltally.operators.joins import LookupTable, salted_join
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
 
@@ -72,7 +72,7 @@ def _polls(rated: DataFrame, genres: LookupTable) -> DataFrame:
         .join(stakes, "user_id")
     )
     return (
-        lookup(rated, voters, "user_id")
+        salted_join(rated, voters, "user_id")
         .select("movie_id", "stake", F.inline("ballot"))
         .groupBy("movie_id", "genre")
         .agg(F.sum(F.col("stake") * F.col("movies")).alias("votes"), F.sum("stake").alias("stakes"))

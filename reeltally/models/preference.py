@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reeltally.analytics.likes import tie_shared_like_counts
 from reeltally.operators.components import connected_components
 from reeltally.operators.fixed_point import solve
-from reeltally.operators.joins import LookupTable, lookup
+from reeltally.operators.joins import LookupTable
 from reeltally.operators.matrix import pin, rating_matrix
-from reeltally.operators.picks import rated_movies, top_picks
+from reeltally.operators.picks import best_ratings, rated_movies, top_picks
 from reeltally.scratch import materialize
 
 # A Newton step for one strength may be at most this many times the plain update.
@@ -27,10 +27,11 @@ def preference_rank(
     change the factor. If that equation holds within ``e`` for every movie, then every number of
     visits is within a share ``e`` of the truth, and every score within about twice that.
     """
-    picks = top_picks(ratings).select("user_id", F.col("movie_id").alias("pick"))
+    rated = materialize(best_ratings(ratings))
+    picks = LookupTable(top_picks(rated).select("user_id", F.col("movie_id").alias("pick")))
     # A pick's link to itself weighs nothing; it only keeps the movie in the table.
     links = materialize(
-        lookup(rated_movies(ratings), picks, "user_id")
+        picks.join_to(rated, "user_id")
         .groupBy("movie_id", "pick")
         .agg(F.count_if(F.col("movie_id") != F.col("pick")).alias("users"))
     )

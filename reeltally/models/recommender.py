@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import is_on_scale
 from reeltally.models.clustering import with_cluster
 from reeltally.models.embeddings import embed
-from reeltally.operators.joins import LookupTable, lookup
+from reeltally.operators.joins import LookupTable, salted_join
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.unseen import first_unseen
 from reeltally.scratch import materialize, materialize_measuring
@@ -125,6 +125,6 @@ def _most_rated_unseen(users: DataFrame, seen: DataFrame, rated: DataFrame, size
 
 
 def _offers(readers: DataFrame, seen: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    history = lookup(seen, readers, "user_id").unionByName(readers, allowMissingColumns=True)
+    history = salted_join(seen, readers, "user_id").unionByName(readers, allowMissingColumns=True)
     offers = first_unseen(history, lists, [F.desc("score"), "movie_id"], size)
     return offers.select("user_id", "position", "movie_id", "score")

@@ -15,6 +15,7 @@ from tests.support import (
     QUERIES,
     STATEMENTS,
     assert_matches_sql,
+    assert_same_rows,
     executed_plan,
     losing_shuffle_output,
     rows_of,
@@ -89,6 +90,14 @@ def test_salting_does_not_change_a_result(spark, monkeypatch, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", ["predict_missing_genres", "movie_preference_rank"])
+def test_salting_does_not_change_a_model(spark, monkeypatch, odd_dir, name):
+    expected = rows_of(QUERIES[name](spark, odd_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+
+
 def test_sorting_spreads_equal_rows(spark, hot_rows):
     with settings(spark, AS_IF_HUGE):
         assert largest_partition_share(partition_by_range(hot_rows.select("key"), ["key"])) < 0.15
