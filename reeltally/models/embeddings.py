@@ -3,8 +3,8 @@
 The leading singular vectors are found by randomized subspace iteration (Halko, Martinsson and
 Tropp, 2011). Rows and columns are divided by the root of their count plus the mean count (Qin and
 Rohe, 2013), which keeps both the hits and the barely rated from taking over. A pass consists of
-joins and sums only, so unlike alternating least squares it never gathers a hit's raters in one
-task, and ids need not fit 32 bits.
+sums over blocks of users, so unlike alternating least squares it never gathers a hit's raters in
+one task, and ids need not fit 32 bits.
 """
 
 import logging
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE, clip_to_scale
-from reeltally.functions.vectors import project, sum_vectors, unit
-from reeltally.operators.joins import salted_join
-from reeltally.operators.matrix import rating_matrix
+from reeltally.functions.vectors import dot, project, sum_vectors, unit
+from reeltally.operators.blocks import UserBlocks
 from reeltally.operators.picks import best_ratings
 from reeltally.scratch import materialize
 
@@ -59,34 +58,31 @@ def embed(
     Vectors stay plain sums between passes. The division on the way into a row or column and the
     one on the way out are applied together, as its ``scale``.
     """
-    total = sum_vectors("vector", dimensions, "weight", "scale")
+    matrix = UserBlocks(entries)
+    mean_basket = matrix.mean_basket
+
+    def scaled(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return sums / (sizes + mean_basket)
+
+    scale = 1 / (F.col("audience") + matrix.mean_audience)
+    movies = matrix.movies.withColumns({"vector": _noise(dimensions), "scale": F.sqrt(scale)})
     basis = axes = np.eye(dimensions)
-    with rating_matrix(entries, width=dimensions + 1) as matrix:
-        per_user = {"vector": total, "scale": 1 / (F.count("*") + matrix.by_user.mean_size)}
-        per_movie = {
-            "vector": total,
-            "scale": 1 / (F.count("*") + matrix.by_movie.mean_size),
-            "audience": F.count("*"),
-        }
-        way_out = 1 / F.sqrt(F.col("size") + matrix.by_movie.mean_size)
-        movies = matrix.by_movie.sizes.withColumns({"vector": _noise(dimensions), "scale": way_out})
-        captured = []
-        # The first pass starts from noise of any length, so its sum says nothing yet.
-        while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
-            orthonormal = movies.withColumn("vector", project("vector", basis))
-            movies = materialize(matrix.through_users(orthonormal, per_user, per_movie))
-            basis, axes, singular_values = _orthogonalize(movies, dimensions)
-            captured.append(singular_values.sum())
-            logger.info("pass %d: singular values sum to %.4f", len(captured), captured[-1])
-
-    principal = movies.select("movie_id", "audience", project("vector", axes).alias("vector"))
+    captured = []
+    # The first pass starts from noise of any length, so its sum says nothing yet.
+    while len(captured) < 3 or captured[-1] > (1 + tolerance) * captured[-2]:
+        orthonormal = [dot("vector", axis) * F.col("scale") for axis in basis]
+        summed = matrix.through_users(movies, orthonormal, scaled)
+        movies = materialize(summed.withColumn("scale", scale))
+        basis, axes, singular_values = _orthogonalize(movies, dimensions)
+        captured.append(singular_values.sum())
+        logger.info("pass %d: singular values sum to %.4f", len(captured), captured[-1])
+
+    principal = movies.withColumn("vector", project("vector", axes))
     movies = principal.withColumn("vector", unit("vector"))
-    users = (
-        salted_join(entries, movies, "movie_id")
-        .groupBy("user_id")
-        .agg(sum_vectors("vector", dimensions, "weight").alias("vector"))
+    users = matrix.to_users(movies, [F.col("vector")[axis] for axis in range(dimensions)])
+    return TasteSpace(
+        movies.select("movie_id", "audience", "vector"), users.withColumn("vector", unit("vector"))
     )
-    return TasteSpace(movies, users.withColumn("vector", unit("vector")))
 
 
 def _noise(dimensions: int) -> Column:
