@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -38,8 +39,14 @@ def with_cluster(rows: DataFrame, key: str, name: str, clusters: int) -> DataFra
     partitions = max(MIN_PARTITIONS, counted["points"] // POINTS_PER_PARTITION)
     # The block solver fails if there are fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, predictionCol=name, solver="row", **KMEANS_OPTIONS)
-    model = kmeans.fit(featured.repartition(partitions, key).sortWithinPartitions(key))
-    logger.info("k-means settled after %d iterations", model.summary.numIter)
+    # A fit evaluates its input three times, and would repeat the shuffle for each.
+    ordered = featured.select(key, "features").repartition(partitions, key)
+    ordered = ordered.sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+    try:
+        model = kmeans.fit(ordered.drop(key))
+        logger.info("k-means settled after %d iterations", model.summary.numIter)
+    finally:
+        ordered.unpersist()
     return model.transform(featured).drop("features")
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_on_scale
@@ -18,6 +18,7 @@ from reeltally.models.clustering import with_cluster
 from reeltally.models.embeddings import embed
 from reeltally.operators.joins import LookupTable, salted_join
 from reeltally.operators.ordering import top_per_group
+from reeltally.operators.partitions import task_count
 from reeltally.operators.unseen import first_unseen
 from reeltally.scratch import materialize, materialize_measuring
 from reeltally.sources.sinks import read_table, write_table
@@ -69,7 +70,7 @@ class SegmentRecommender:
         """
         lists = self.scores.select(F.col("segment").alias("list_id"), "movie_id", "score")
         readers = self.users.select("user_id", F.col("segment").alias("list_id"))
-        own = materialize(_offers(readers, rated, lists, size))
+        own = materialize(_offers(_history(readers, rated), lists, size))
         served = own.where(F.col("position") == size)
         short, counted = materialize_measuring(
             self.users.join(served, "user_id", "anti"), users=F.count("*")
@@ -77,7 +78,8 @@ class SegmentRecommender:
         if not counted["users"]:
             return own
         taken = rated.select("user_id", "movie_id").union(own.select("user_id", "movie_id"))
-        spare = _most_rated_unseen(short, taken, rated, size).withColumn("score", F.lit(0.0))
+        history = _history(short.select("user_id"), taken)
+        spare = _most_rated_unseen(history, rated, size).withColumn("score", F.lit(0.0))
         return top_per_group(own.union(spare), ["user_id"], [F.desc("score"), "position"], size)
 
 
@@ -97,18 +99,24 @@ def backtest_recommendations(ratings: DataFrame, cutoff: datetime, size: int = 1
     different movies offered.
     """
     rated = materialize(_rated_when(ratings, F.col("rated_at") < cutoff))
-    later = _rated_when(ratings, F.col("rated_at") >= cutoff).withColumn("is_hit", F.lit(True))
+    later = _rated_when(ratings, F.col("rated_at") >= cutoff)
     model = SegmentRecommender.fit(rated)
     personal = model.recommend(rated, size).withColumn("model", F.lit("segments"))
-    chart = _most_rated_unseen(model.users, rated, rated, size)
+    chart = _most_rated_unseen(rated, rated, size)
+    offers = personal.union(chart.withColumn("model", F.lit("most_rated")))
+    # Shuffled by user alone, each user's offers stay together and compress well. Among the rows of
+    # a user and movie, one without a model is the later rating.
+    is_hit = F.bool_or(F.col("model").isNull()).over(Window.partitionBy("user_id", "movie_id"))
     return (
-        personal.union(chart.withColumn("model", F.lit("most_rated")))
-        .join(later, ["user_id", "movie_id"], "left")
+        offers.unionByName(later, allowMissingColumns=True)
+        .repartition(task_count(model.users, fan_out=2 * size), "user_id")
+        .withColumn("is_hit", is_hit)
+        .where(F.col("model").isNotNull())
         .groupBy("model")
         .agg(
             F.count("*").alias("offer_count"),
-            F.count("is_hit").alias("hit_count"),
-            (F.count("is_hit") / F.count("*")).alias("hit_rate"),
+            F.count_if("is_hit").alias("hit_count"),
+            (F.count_if("is_hit") / F.count("*")).alias("hit_rate"),
             F.count_distinct("movie_id").alias("movie_count"),
         )
     )
@@ -118,13 +126,17 @@ def _rated_when(ratings: DataFrame, period: Column) -> DataFrame:
     return ratings.where(is_on_scale() & period).select("user_id", "movie_id").distinct()
 
 
-def _most_rated_unseen(users: DataFrame, seen: DataFrame, rated: DataFrame, size: int) -> DataFrame:
+def _most_rated_unseen(history: DataFrame, rated: DataFrame, size: int) -> DataFrame:
     one_list = F.lit(0).alias("list_id")
     chart = rated.groupBy("movie_id").agg(one_list, F.count("*").cast("double").alias("score"))
-    return _offers(users.select("user_id", one_list), seen, chart, size)
+    return _offers(history.select("user_id", "movie_id", one_list), chart, size)
 
 
-def _offers(readers: DataFrame, seen: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    history = salted_join(seen, readers, "user_id").unionByName(readers, allowMissingColumns=True)
+def _history(readers: DataFrame, seen: DataFrame) -> DataFrame:
+    """What the readers have seen, and for each of them a row without a movie."""
+    return salted_join(seen, readers, "user_id").unionByName(readers, allowMissingColumns=True)
+
+
+def _offers(history: DataFrame, lists: DataFrame, size: int) -> DataFrame:
     offers = first_unseen(history, lists, [F.desc("score"), "movie_id"], size)
     return offers.select("user_id", "position", "movie_id", "score")

@@ -65,3 +65,7 @@ def bytes_per_rating(spark, monkeypatch) -> Callable[..., float]:
 
 def test_embedding_does_not_move_a_vector_per_rating(bytes_per_rating, ratings):
     assert bytes_per_rating(embeddings.movie_embeddings, ratings) < 60
+
+
+def test_a_backtest_moves_each_rating_only_a_few_times(bytes_per_rating, ratings):
+    assert bytes_per_rating(recommender.backtest_recommendations, ratings, CUTOFF) < 130
