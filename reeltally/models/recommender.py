@@ -87,7 +87,7 @@ def recommend_movies(
     ratings: DataFrame, cutoff: datetime, model_path: str, output_path: str, size: int = 10
 ) -> DataFrame:
     """Train on the on-scale ratings before the cutoff; write the model and its recommendations."""
-    rated = materialize(_rated_when(ratings, F.col("rated_at") < cutoff))
+    rated = _training_rows(ratings, cutoff)
     model = SegmentRecommender.fit(rated).save(model_path)
     return write_table(model.recommend(rated, size), output_path)
 
@@ -98,7 +98,7 @@ def backtest_recommendations(ratings: DataFrame, cutoff: datetime, size: int = 1
     A hit is an offer that its user rated from the cutoff on. ``movie_count`` is the number of
     different movies offered.
     """
-    rated = materialize(_rated_when(ratings, F.col("rated_at") < cutoff))
+    rated = _training_rows(ratings, cutoff)
     later = _rated_when(ratings, F.col("rated_at") >= cutoff)
     model = SegmentRecommender.fit(rated)
     personal = model.recommend(rated, size).withColumn("model", F.lit("segments"))
@@ -122,6 +122,13 @@ def backtest_recommendations(ratings: DataFrame, cutoff: datetime, size: int = 1
     )
 
 
+def _training_rows(ratings: DataFrame, cutoff: datetime) -> DataFrame:
+    """Written user by user, so that the many later steps per user combine before they shuffle."""
+    rated = _rated_when(ratings, F.col("rated_at") < cutoff)
+    by_user = rated.repartition(task_count(ratings), "user_id")
+    return materialize(by_user.sortWithinPartitions("user_id", "movie_id"))
+
+
 def _rated_when(ratings: DataFrame, period: Column) -> DataFrame:
     return ratings.where(is_on_scale() & period).select("user_id", "movie_id").distinct()
 

@@ -69,3 +69,8 @@ def test_embedding_does_not_move_a_vector_per_rating(bytes_per_rating, ratings):
 
 def test_a_backtest_moves_each_rating_only_a_few_times(bytes_per_rating, ratings):
     assert bytes_per_rating(recommender.backtest_recommendations, ratings, CUTOFF) < 130
+
+
+def test_recommending_moves_each_rating_only_a_few_times(bytes_per_rating, ratings, tmp_path):
+    folders = f"{tmp_path}/model", f"{tmp_path}/offers"
+    assert bytes_per_rating(recommender.recommend_movies, ratings, CUTOFF, *folders) < 110
