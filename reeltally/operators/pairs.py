@@ -6,6 +6,8 @@ pairs are counted where they are unpacked, and only those with enough users beco
 * Movies with too small an audience to reach the threshold are removed first.
 * Each pair belongs to its rarer movie, the *anchor*. A basket sends every movie one *stripe*, an
   array of the basket's more popular movies. The greatest hit therefore receives nothing.
+* Stripes are most of what moves, so they hold movies as 32-bit numbers, and scores as one byte
+  each if there are few different ones.
 * Large baskets are cut into tiles and large audiences into shards, so that no array, group or
   task grows with a hot user or movie.
 * Giant baskets are never unpacked, however many there are. They are probed for the pairs that the
@@ -14,7 +16,7 @@ pairs are counted where they are unpacked, and only those with enough users beco
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from reeltally.operators.joins import (
     shard_count,
     shard_of,
 )
+from reeltally.operators.ordering import number_rows
 from reeltally.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 512
@@ -39,6 +42,9 @@ MAX_TASKS = 500_000
 GIANT_BASKET_SIZE = 2_048
 GIANT_PAIR_SHARE = 0.25
 
+# Scores travel as one-byte codes if there are at most this many different ones.
+MAX_SCORE_CODES = 127
+
 _PAIR = ["movie_id", "other_movie_id"]
 
 
@@ -67,27 +73,54 @@ def count_pairs(
     """
     carried = ["movie_id", "score"] if measures else ["movie_id"]
     measures = {**_user_count(), **(measures or {})}
-    audiences = LookupTable(audience_sizes(baskets).where(F.col("audience") >= min_users))
-    entries = audiences.join_to(baskets.select("user_id", *carried), "movie_id")
+    movies = LookupTable(_numbered(audience_sizes(baskets).where(F.col("audience") >= min_users)))
+    entries = (
+        movies.join_to(baskets.select("user_id", *carried), "movie_id")
+        .drop("movie_id")
+        .withColumnRenamed("number", "movie_id")
+    )
     layout = _Layout.measure(entries, set_aside_giants=True)
+    if "score" in carried:
+        layout = replace(layout, scores=_few_scores(baskets))
     if layout.giants is None:
         counts = _count(entries, carried, measures, min_users, layout)
     else:
         counts = _count_around_giants(materialize(entries), carried, measures, min_users, layout)
-    return lookup(
-        counts.where(F.col("common_users") >= min_users),
-        audiences.rows.toDF("other_movie_id", "other_audience"),
-        "other_movie_id",
-    )
+    counts = counts.where(F.col("common_users") >= min_users).drop("audience")
+    for side in ("", "other_"):
+        ids = movies.rows.selectExpr(
+            "number", f"movie_id AS {side}movie_id", f"audience AS {side}audience"
+        )
+        counts = lookup(counts.withColumnRenamed(f"{side}movie_id", "number"), ids, "number")
+        counts = counts.drop("number")
+    return counts.select(*_PAIR, "audience", "other_audience", *measures)
+
+
+def _numbered(movies: DataFrame) -> DataFrame:
+    """Add each movie's ``number`` in the order of the ids."""
+    written, found = materialize_measuring(movies, count=F.count("*"))
+    number = F.col("position").cast("int" if found["count"] < 2**31 else "bigint")
+    numbered = number_rows(written, [], ["movie_id"], found["count"])
+    return numbered.select(*movies.columns, number.alias("number"))
+
+
+def _few_scores(baskets: DataFrame) -> Column | None:
+    """All different scores as a constant array, unless a byte cannot tell them apart."""
+    scores = baskets.select("score").where(F.col("score").isNotNull())
+    found = scores.distinct().take(MAX_SCORE_CODES + 1)
+    if not 0 < len(found) <= MAX_SCORE_CODES:
+        return None
+    return F.array(*(F.lit(score).cast(baskets.schema["score"].dataType) for (score,) in found))
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How the baskets' sizes say the work should be cut."""
+    """How the baskets' sizes say the work should be cut, and the ``scores`` that have a code."""
 
     giants: LookupTable | None
     tile_counts: DataFrame | None
     tasks: int
+    scores: Column | None = None
 
     @classmethod
     def measure(cls, entries: DataFrame, set_aside_giants: bool) -> "_Layout":
@@ -154,7 +187,8 @@ def _stripes(entries: DataFrame, carried: list[str], layout: _Layout) -> DataFra
 
 def _stripes_between_tiles(tiles: DataFrame, carried: list[str]) -> DataFrame:
     """Each two tiles of a basket meet under a join key of their own."""
-    copies = tiles.withColumn("partner", every_shard(F.col("tiles"))).where("partner != tile")
+    copies = tiles.where("tiles > 1").withColumn("partner", every_shard(F.col("tiles")))
+    copies = copies.where("partner != tile")
     partners = copies.select(
         "user_id",
         F.col("partner").alias("tile"),
@@ -180,6 +214,9 @@ def _count(
 ) -> DataFrame:
     """Count inside each shard of an anchor's audience, then add up the shards."""
     shards = shard_count("audience", USERS_PER_SHARD)
+    if layout.scores is not None:
+        code = F.array_position(layout.scores, F.col("score")).cast("tinyint")
+        entries = entries.withColumn("score", code)
     stripes = _stripes(entries, carried, layout)
     gathered = stripes.withColumn("shard", shard_of("user_id", shards)).repartition(
         layout.tasks, "movie_id", "shard"
@@ -188,6 +225,10 @@ def _count(
     unpacked = gathered.withColumn("index", every_index).withColumns(
         {f"other_{name}": F.get(f"other_{name}", "index") for name in carried}
     )
+    if layout.scores is not None:
+        unpacked = unpacked.withColumns(
+            {name: F.get(layout.scores, F.col(name) - 1) for name in ("score", "other_score")}
+        )
     per_shard = unpacked.groupBy(*_PAIR, "audience", "shard").agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )

@@ -149,6 +149,17 @@ def test_pair_counts_are_exact(monkeypatch, baskets, entries, min_users, limits)
     assert_same_rows(counted, expected)
 
 
+@pytest.mark.parametrize("users", [127, 128], ids=["coded", "too many to code"])
+def test_pair_measures_see_every_score_as_it_is(spark, users):
+    rows = [(user, movie, user / 7) for user in range(users) for movie in (-5, 2**40)]
+    rows += [(-1, -5, None), (-1, 2**40, None)]
+    scores = frame(spark, rows, "user_id bigint, movie_id bigint, score double")
+    product = pairs.PairMeasure(F.sum, F.col("score") * F.col("other_score"))
+    total = sum((user / 7) ** 2 for user in range(users))
+    expected = [(-5, 2**40, users + 1, users + 1, users + 1, total)]
+    assert_same_rows(pairs.count_pairs(scores, 2, {"product": product}), expected)
+
+
 def test_frequent_sets_are_exact(baskets, entries):
     counts = Counter(
         movies

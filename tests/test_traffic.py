@@ -74,3 +74,7 @@ def test_a_backtest_moves_each_rating_only_a_few_times(bytes_per_rating, ratings
 def test_recommending_moves_each_rating_only_a_few_times(bytes_per_rating, ratings, tmp_path):
     folders = f"{tmp_path}/model", f"{tmp_path}/offers"
     assert bytes_per_rating(recommender.recommend_movies, ratings, CUTOFF, *folders) < 110
+
+
+def test_correlations_move_few_bytes_per_pair(bytes_per_rating, ratings):
+    assert bytes_per_rating(affinity.movie_rating_correlations, ratings) < 85
