@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.catalog import movie_genres, with_title
 from reeltally.operators.joins import LookupTable, lookup
 from reeltally.operators.ordering import top_per_group
+from reeltally.operators.partitions import task_count
 from reeltally.operators.picks import best_ratings, picks_of_all_users, top_sets, user_scores
 from reeltally.scratch import materialize
 
@@ -36,6 +37,7 @@ def favorite_genre_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_genre = (
         LookupTable(movie_genres(movies))
         .join_to(user_scores(ratings), "movie_id")
+        .repartition(task_count(ratings), "user_id")
         .groupBy("user_id", "genre")
         .agg(F.avg("score").alias("mean_score"), F.count("*").alias("movie_count"))
     )
