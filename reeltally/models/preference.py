@@ -1,14 +1,17 @@
 """Two rankings of movies by whom they beat. A pick beats every other movie that its user rated."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.likes import tie_shared_like_counts
+from reeltally.operators.blocks import UserBlocks
 from reeltally.operators.components import connected_components
 from reeltally.operators.fixed_point import solve
 from reeltally.operators.joins import LookupTable
-from reeltally.operators.matrix import pin, rating_matrix
-from reeltally.operators.picks import best_ratings, rated_movies, top_picks
+from reeltally.operators.matrix import pin
+from reeltally.operators.partitions import task_count
+from reeltally.operators.picks import best_ratings, top_picks
 from reeltally.scratch import materialize
 
 # A Newton step for one strength may be at most this many times the plain update.
@@ -66,16 +69,17 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
     thousands of steps to set the level of each such group. The equations imply that its strengths
     average 1, so every step starts by scaling them to that.
     """
-    entries = materialize(rated_movies(ratings))
-    wins = tie_shared_like_counts(ratings).select("movie_id", F.col("shared_likes").alias("wins"))
+    entries = _baskets(ratings)
+    matrix = UserBlocks(entries.withColumn("weight", F.lit(1.0)))
+    likes = tie_shared_like_counts(entries.where("is_top"))
+    wins = likes.select("movie_id", F.col("shared_likes").alias("wins"))
     start = materialize(
         _rival_groups(entries)
+        .join(matrix.movies.select("movie_id", "blocks"), "movie_id")
         .join(wins, "movie_id", "left")
         .withColumns({"wins": F.zeroifnull("wins"), "value": F.lit(0.0)})
     )
     strength = F.exp("value")
-    per_user = {"share": 1 / F.sum("strength")}
-    per_movie = {"exposure": F.sum("share"), "slope": F.sum(F.col("share") * F.col("share"))}
     credit, exposure = F.col("wins") + 1, F.col("exposure") + 1
     # A strong movie inflates its own users' totals, which makes the plain update fall short.
     stretch = exposure / F.greatest(exposure - strength * F.col("slope"), exposure / _MAX_STRETCH)
@@ -85,22 +89,37 @@ def pick_strengths(ratings: DataFrame, relative_error: float = 0.01) -> DataFram
         "weight": credit,
     }
 
-    with rating_matrix(entries) as matrix:
+    def shares_and_squares(totals: np.ndarray, _sizes: np.ndarray) -> np.ndarray:
+        return np.vstack([1 / totals, np.square(1 / totals)])
 
-        def step(movies: DataFrame) -> DataFrame:
-            levels = movies.groupBy("group").agg(F.log(F.avg(strength)).alias("level"))
-            leveled = LookupTable(levels).join_to(movies, "group")
-            movies = leveled.withColumn("value", F.col("value") - F.col("level"))
-            strengths = movies.select("movie_id", strength.alias("strength"))
-            exposures = matrix.through_users(strengths, per_user, per_movie)
-            return movies.join(exposures, "movie_id").withColumns(update)
-
-        solved = solve(start, step, relative_error / (1 + relative_error), _MAX_LEAP)
+    def step(movies: DataFrame) -> DataFrame:
+        levels = movies.groupBy("group").agg(F.log(F.avg(strength)).alias("level"))
+        leveled = LookupTable(levels).join_to(movies, "group")
+        movies = leveled.withColumn("value", F.col("value") - F.col("level"))
+        exposures = matrix.through_users(movies, [strength], shares_and_squares).selectExpr(
+            "movie_id", "vector[0] AS exposure", "vector[1] AS slope"
+        )
+        return movies.join(exposures, "movie_id").withColumns(update)
+
+    solved = solve(start, step, relative_error / (1 + relative_error), _MAX_LEAP)
     return solved.select("movie_id", strength.alias("strength"))
 
 
+def _baskets(ratings: DataFrame) -> DataFrame:
+    """Each user's best rating of each movie, whether it ``is_top``, and their ``first`` movie."""
+    basket = Window.partitionBy("user_id")
+    return materialize(
+        best_ratings(ratings)
+        .repartition(task_count(ratings), "user_id")
+        .select(
+            "*",
+            (F.col("rating") == F.max("rating").over(basket)).alias("is_top"),
+            F.min("movie_id").over(basket).alias("first"),
+        )
+    )
+
+
 def _rival_groups(entries: DataFrame) -> DataFrame:
     """Each movie's ``group``: the movies that it is connected with through common users."""
-    firsts = LookupTable(entries.groupBy("user_id").agg(F.min("movie_id").alias("first")))
-    links = firsts.join_to(entries, "user_id").select("movie_id", "first").distinct()
+    links = entries.select("movie_id", "first").distinct()
     return connected_components(links).toDF("movie_id", "group")

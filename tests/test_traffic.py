@@ -78,3 +78,7 @@ def test_recommending_moves_each_rating_only_a_few_times(bytes_per_rating, ratin
 
 def test_correlations_move_few_bytes_per_pair(bytes_per_rating, ratings):
     assert bytes_per_rating(affinity.movie_rating_correlations, ratings) < 85
+
+
+def test_the_steps_towards_strengths_do_not_move_the_ratings(bytes_per_rating, ratings):
+    assert bytes_per_rating(preference.pick_strengths, ratings) < 45
