@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import movie_genres, ranked_genres
-from reeltally.operators.joins import LookupTable, salted_join
+from reeltally.operators.joins import LookupTable, partition_by_key, salted_join
+from reeltally.operators.partitions import task_count
 from reeltally.operators.picks import rated_movies
 from reeltally.scratch import materialize, materialize_measuring
 
@@ -34,17 +35,16 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     """
     rated = materialize(rated_movies(ratings))
     genres = LookupTable(movie_genres(movies))
-    ranked = ranked_genres(genres.rows)
+    ranked = LookupTable(ranked_genres(genres.rows))
     options = materialize(
-        _polls(rated, genres)
-        .unionByName(_fallbacks(rated, genres, ranked), allowMissingColumns=True)
+        _polls(rated, genres, ranked)
+        .unionByName(_fallbacks(rated, genres, ranked.rows), allowMissingColumns=True)
         .fillna(0)
         .groupBy("movie_id", "genre")
         .agg(*(F.max(name).alias(name) for name in ("votes", "stakes", "own")))
     )
     winners = (
-        LookupTable(ranked)
-        .join_to(options, "genre")
+        ranked.join_to(options, "genre")
         .groupBy("movie_id")
         .agg(F.min(_standing()).alias("winner"), F.max("own").alias("own"))
     )
@@ -60,23 +60,34 @@ def predict_genres(ratings: DataFrame, movies: DataFrame) -> GenreGuesses:
     return GenreGuesses(predictions, measured["accuracy"])
 
 
-def _polls(rated: DataFrame, genres: LookupTable) -> DataFrame:
-    """Per movie and genre, the movie's raters' ``votes`` and their ``stakes`` in one movie."""
+def _polls(rated: DataFrame, genres: LookupTable, ranked: LookupTable) -> DataFrame:
+    """Per movie and genre, the movie's raters' ``votes`` and their ``stakes`` in one movie.
+
+    A ballot is unpacked only once it has reached its movie, so that a task counts for few movies.
+    It names genres by their position, which keeps it short on the way.
+    """
+    tasks = task_count(rated)
+    positions = ranked.join_to(genres.rows, "genre").selectExpr("movie_id", "int(position)")
     stakes = rated.groupBy("user_id").agg(F.ceil(VOTES_PER_USER / F.count("*")).alias("stake"))
     voters = (
-        genres.join_to(rated, "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("movies"))
+        LookupTable(positions)
+        .join_to(rated, "movie_id")
+        .repartition(tasks, "user_id")
+        .groupBy("user_id", "position")
+        .agg(F.count("*").cast("int").alias("movies"))
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("genre", "movies")).alias("ballot"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "movies"))).alias("ballot"))
+        .select("user_id", "ballot.position", "ballot.movies")
         .join(stakes, "user_id")
     )
-    return (
-        salted_join(rated, voters, "user_id")
-        .select("movie_id", "stake", F.inline("ballot"))
-        .groupBy("movie_id", "genre")
+    ballots = salted_join(rated, voters, "user_id").drop("user_id")
+    polls = materialize(
+        partition_by_key(ballots, "movie_id", tasks, like=rated)
+        .select("movie_id", "stake", F.inline(F.arrays_zip("position", "movies")))
+        .groupBy("movie_id", "position")
         .agg(F.sum(F.col("stake") * F.col("movies")).alias("votes"), F.sum("stake").alias("stakes"))
     )
+    return ranked.join_to(polls, "position").select("movie_id", "genre", "votes", "stakes")
 
 
 def _fallbacks(rated: DataFrame, genres: LookupTable, ranked: DataFrame) -> DataFrame:

@@ -51,14 +51,7 @@ def salted_join(
     separates rows that are exact copies.
     """
     keys = _as_list(on)
-    hottest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"))
-        .where(F.col("_size") > ROWS_PER_SHARD)
-        .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    shards = F.least(shard_count("_size", ROWS_PER_SHARD), F.lit(MAX_SHARDS))
+    hottest, shards = _hot_keys(rows, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hottest), keys, "left")
@@ -70,6 +63,21 @@ def salted_join(
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def partition_by_key(rows: DataFrame, key: str, tasks: int, like: DataFrame) -> DataFrame:
+    """Bring each key's rows into one of ``tasks`` partitions, or into several if the key is hot.
+
+    The keys are counted in ``like``, a written table that holds them about as often as ``rows``.
+    """
+    hottest, shards = _hot_keys(like, [key])
+    return (
+        rows.withColumn("_salt", F.spark_partition_id())
+        .join(F.broadcast(hottest), key, "left")
+        .select(*rows.columns, F.pmod("_salt", shards).alias("_salt"))
+        .repartition(tasks, key, "_salt")
+        .drop("_salt")
+    )
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -109,5 +117,17 @@ def every_shard(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), shards - 1))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The hottest keys with their ``_size``, and the number of shards for that size."""
+    hottest = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"))
+        .where(F.col("_size") > ROWS_PER_SHARD)
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    return hottest, F.least(shard_count("_size", ROWS_PER_SHARD), F.lit(MAX_SHARDS))
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

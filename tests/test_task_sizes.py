@@ -49,3 +49,8 @@ def widest_stage(spark, monkeypatch) -> Iterator[Callable[[], int]]:
 def test_genre_means_are_taken_in_tasks_of_bounded_size(widest_stage, ratings, movies):
     assert len(favorite_genre_per_user(ratings, movies).collect()) == RATINGS // 6
     assert widest_stage() >= TASKS
+
+
+def test_genre_votes_are_counted_in_tasks_of_bounded_size(widest_stage, ratings, movies):
+    assert predict_genres(ratings, movies).predictions.count() == 101
+    assert widest_stage() >= TASKS
