@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import is_high
 from reeltally.functions.times import utc_day
 from reeltally.operators.ordering import top_per_group
+from reeltally.operators.partitions import task_count
 from reeltally.scratch import materialize
 from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.feeds import rating_feed
@@ -55,12 +56,16 @@ class TrendingChart(StreamJob):
         arrived = self.votes.written_at(version)
         near = near_days(arrived.select("day"), _shares_a_window)
         known = materialize(self.votes.rows_like(arrived, _VOTER, version, near))
-        gains = _add_counts(_windows(known.union(arrived), 1).union(_windows(known, -1)))
+        votes = known.union(arrived)
+        tasks = task_count(votes, fan_out=WINDOW_DAYS)
+        gains = _window_counts(_claims(votes, 1).union(_claims(known, -1)), tasks)
         self.counts.merge(version, gains.where(F.col("user_count") > 0), _add_counts)
 
         raised = self.counts.written_at(version)
         charted = self.chart.rows_like(raised, ["window_start"], before=version).drop("position")
         entrants = charted.join(raised, _ENTRY, "anti").unionByName(raised)
+        # Stored counts compress so well that a task of their scan would have too many to sort.
+        entrants = entrants.repartition(tasks, "movie_id")
         order = [F.desc("user_count"), "movie_id"]
         self.chart.upsert(version, top_per_group(entrants, ["window_start"], order, CHART_SIZE))
 
@@ -70,18 +75,28 @@ def _shares_a_window(first: Column, last: Column) -> Column:
     return F.col("day").between(*map(F.date_from_unix_date, (first - reach, last + reach)))
 
 
-def _windows(votes: DataFrame, sign: int) -> DataFrame:
-    """One row per user, movie and window: a vote claims the windows that no earlier one is in."""
+def _claims(votes: DataFrame, sign: int) -> DataFrame:
+    """How many windows each vote has ``claimed``: those that no earlier one is in."""
     previous = F.lag("day").over(Window.partitionBy(*_VOTER).orderBy("day"))
-    claims = votes.withColumn("claimed", F.least(F.datediff("day", previous), F.lit(WINDOW_DAYS)))
+    claimed = F.least(F.datediff("day", previous), F.lit(WINDOW_DAYS))
     return (
-        claims.where(F.col("claimed") > 0)
+        votes.repartition(task_count(votes), *_VOTER)
+        .select("movie_id", "day", claimed.alias("claimed"), F.lit(sign).alias("user_count"))
+        .where(F.col("claimed") > 0)
+    )
+
+
+def _window_counts(claims: DataFrame, tasks: int) -> DataFrame:
+    """Add up the claims per movie and window, in the task that unpacks them.
+
+    Equal claims are merged first, which leaves even the greatest hit only a few rows a day.
+    """
+    return _add_counts(
+        claims.groupBy("movie_id", "day", "claimed")
+        .agg(F.sum("user_count").alias("user_count"))
+        .repartition(tasks, "movie_id")
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.col("claimed") - 1)))
-        .select(
-            F.date_sub("day", "days_back").alias("window_start"),
-            "movie_id",
-            F.lit(sign).alias("user_count"),
-        )
+        .withColumn("window_start", F.date_sub("day", "days_back"))
     )
 
 

@@ -54,3 +54,11 @@ def test_genre_means_are_taken_in_tasks_of_bounded_size(widest_stage, ratings, m
 def test_genre_votes_are_counted_in_tasks_of_bounded_size(widest_stage, ratings, movies):
     assert predict_genres(ratings, movies).predictions.count() == 101
     assert widest_stage() >= TASKS
+
+
+def test_windows_are_counted_in_tasks_of_bounded_size(spark, widest_stage, tmp_path):
+    columns = "id AS user_id", "id % 3 AS movie_id", "DATE '2024-01-10' AS day"
+    job = TrendingChart(spark, str(tmp_path))
+    job.commit(spark.range(RATINGS // WINDOW_DAYS).selectExpr(*columns), 0)
+    assert [row.user_count for row in job.chart.read().collect()] == [200] * 3 * WINDOW_DAYS
+    assert widest_stage() >= TASKS
