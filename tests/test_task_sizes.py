@@ -62,3 +62,8 @@ def test_windows_are_counted_in_tasks_of_bounded_size(spark, widest_stage, tmp_p
     job.commit(spark.range(RATINGS // WINDOW_DAYS).selectExpr(*columns), 0)
     assert [row.user_count for row in job.chart.read().collect()] == [200] * 3 * WINDOW_DAYS
     assert widest_stage() >= TASKS
+
+
+def test_tastes_are_tallied_in_tasks_of_bounded_size(widest_stage, ratings, movies, tmp_path):
+    assert cluster_users_by_taste(ratings, movies, f"{tmp_path}/centers").count() == RATINGS // 6
+    assert widest_stage() >= TASKS
